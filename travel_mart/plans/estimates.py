@@ -11,6 +11,7 @@ from travel_mart.plans.demand import ROUTE
 from travel_mart.plans.reports import COUNTRY
 from travel_mart.plans.staging import feed
 from travel_mart.plans.trips import HOME, Market, per_booking, trips
+from travel_mart.scratch import materialize
 from travel_mart.warehouse import Place, Warehouse
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
@@ -91,38 +92,30 @@ def approx_lead_time_quantiles(
 def approx_busiest_routes(spark: SparkSession, location: Place, share: float = 0.01) -> DataFrame:
     """The routes that take at least a given share of the feed's products, with estimated counts.
 
-    The sketch is off by less than a quarter of that share and the cut lies at three quarters of
-    it, so every such route is listed and none with less than half the share.
+    The sketches are off by less than a quarter of that share and the cut lies at three quarters
+    of it, so every such route is listed and none with less than half the share.
     """
     ends = F.arrays_zip(
         F.col("products.flight.originAirport").alias(ROUTE[0]),
         F.col("products.flight.destinationAirport").alias(ROUTE[1]),
     )
     routes = feed(Warehouse.at(spark, location)).select(F.inline(ends)).dropna()
-    tracked, listed = round(20 / share), round(2 / share)
-    sketches = (
-        routes.select(
-            F.to_json(F.array(*ROUTE)).alias("route"),
-            (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"),
-        )
+    listed, tracked = round(10 / share), round(20 / share)
+    group = (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+    summaries = materialize(
+        routes.select(F.to_json(F.array(*ROUTE)).alias("route"), group)
         .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"),
+            F.expr(f"approx_top_k(route, {listed}, {tracked})").alias("busiest"),
             F.count("*").alias("entries"),
         )
     )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})").alias("top"),
-        F.sum("entries").alias("entries"),
-    )
-    route = F.from_json("item", "array<string>")
+    route, entries = F.from_json("item", "array<string>"), summaries.agg(F.sum("entries")).scalar()
     return (
-        merged.select("entries", F.inline("top"))
-        .where(F.col("count") >= 0.75 * share * F.col("entries"))
-        .select(
-            *[route[position].alias(name) for position, name in enumerate(ROUTE)],
-            F.col("count").alias("product_entries"),
-        )
+        summaries.select(F.inline("busiest"))
+        .groupBy(*[route[position].alias(name) for position, name in enumerate(ROUTE)])
+        .agg(F.sum("count").alias("product_entries"))
+        .where(F.col("product_entries") >= 0.75 * share * entries)
     )
 
 
