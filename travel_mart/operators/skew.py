@@ -21,6 +21,8 @@ HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS = "spark.travel_mart.hotKeyRows", 100_000
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 ROW_OVERHEAD_BYTES, FIELD_BYTES = 24, 8
+# Files this many times smaller than the limit fit without being read to measure them.
+COMPRESSION_ALLOWANCE = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -28,6 +30,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = _broadcast_limit(rows.sparkSession)
     if limit <= 0:
         return False
+    if _stored_bytes(rows) * COMPRESSION_ALLOWANCE <= limit:
+        return True
     size = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.ArrayType, T.StructType)):
@@ -91,6 +95,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer derives from the files behind the rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0

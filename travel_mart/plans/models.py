@@ -85,43 +85,48 @@ def forecast_country_demand(
     first = F.trunc(F.lit(str(first_month)).cast("date"), "month")
     departure = times.month_of(F.col("departure_ts"))
     month = (F.year(departure) - F.year(first)) * 12 + F.month(departure) - F.month(first)
-    span = range(-history_months, months)
     flown = _dated_trips(Warehouse.at(spark, location), market, month.alias("month"))
-    counts = (
-        flown.where(F.col("month").between(span[0], span[-1]))
-        .groupBy(COUNTRY, "month")
-        .count()
-        .groupBy(COUNTRY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("counts"))
-    )
-
-    def total(*offsets: int) -> Column:
-        return reduce(add, [F.coalesce(F.col("counts")[offset], F.lit(0)) for offset in offsets])
-
-    def of_market(value: Column) -> Column:
-        return F.sum(value).over(Window.partitionBy())
+    monthly = flown.groupBy(COUNTRY, "month").count()
 
-    recent = range(-min(6, history_months - 12), 0)
-    growth = F.try_divide(
-        of_market(total(*recent)), of_market(total(*[offset - 12 for offset in recent]))
-    )
-    # The level is last year's mean, pulled toward the whole history's so that it is never zero.
-    level = 0.9 * total(*range(-12, 0)) / 12 + 0.1 * total(*range(span[0], 0)) / history_months
-    trust = level / (level + OWN_SEASON_PASSENGERS)
+    def total(first_offset: int, last_offset: int) -> Column:
+        within = F.col("month").between(first_offset, last_offset)
+        return F.sum(F.when(within, F.col("count")).otherwise(0))
 
-    def forecast(offset: int) -> Column:
-        year_before = total(offset - 13, offset - 12, offset - 12, offset - 11) / 4
-        common = level * of_market(year_before) / of_market(level)
-        expected = (trust * year_before + (1 - trust) * common) * F.coalesce(growth, F.lit(1.0))
+    def outlook(offset: int) -> Column:
+        smoothed = (total(offset - 13, offset - 11) + total(offset - 12, offset - 12)) / 4
         return F.struct(
             F.add_months(first, offset).alias("departure_month"),
-            total(offset).alias("actual_passengers"),
-            expected.alias("forecast_passengers"),
+            total(offset, offset).alias("actual_passengers"),
+            smoothed.alias("year_before"),
         )
 
-    known = counts.where(total(*range(span[0], 0)) > 0)
-    per_country = known.select(COUNTRY, F.array(*map(forecast, range(months))).alias("months"))
-    return per_country.select(COUNTRY, F.inline("months"))
+    # The level is last year's mean, pulled toward the whole history's so that it is never zero.
+    level = 0.9 * total(-12, -1) / 12 + 0.1 * total(-history_months, -1) / history_months
+    recent = min(6, history_months - 12)
+    countries = monthly.groupBy(COUNTRY).agg(
+        level.alias("level"),
+        total(-recent, -1).alias("recent"),
+        total(-recent - 12, -13).alias("recent_year_before"),
+        F.array(*map(outlook, range(months))).alias("months"),
+    )
+
+    def of_market(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("departure_month"))
+
+    growth = F.try_divide(of_market("recent"), of_market("recent_year_before"))
+    common = F.col("level") * of_market("year_before") / of_market("level")
+    trust = F.col("level") / (F.col("level") + OWN_SEASON_PASSENGERS)
+    blended = trust * F.col("year_before") + (1 - trust) * common
+    return (
+        countries.where(F.col("level") > 0)
+        .select("*", F.inline("months"))
+        .select(
+            COUNTRY,
+            "departure_month",
+            "actual_passengers",
+            (blended * F.coalesce(growth, F.lit(1.0))).alias("forecast_passengers"),
+        )
+    )
 
 
 def cluster_destinations(

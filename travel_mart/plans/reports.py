@@ -64,11 +64,10 @@ def calendar_flights(flights: DataFrame, market: Market) -> DataFrame:
 
 
 def publish(warehouse: Warehouse, name: str, totals: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Write a report of demography totals, most passengers first, and return it in that order."""
+    """Write stored demography totals as a report, most passengers first, and return it."""
     report = totals.select(*groups, *demography())
     order = [F.desc("number_of_passengers"), *map(F.asc_nulls_last, groups)]
-    write_report(report, order, warehouse.report_file(name))
-    return report.orderBy(*order)
+    return write_report(report, order, warehouse.report_file(name))
 
 
 def publish_reports(
@@ -154,9 +153,8 @@ def report_by_requirements(
     order = Window.orderBy(
         "season", "day_of_week", F.desc("number_of_passengers"), F.asc_nulls_last(COUNTRY)
     )
-    report = materialize(counts.select(F.row_number().over(order).alias("row_position"), "*"))
-    write_report(report, ["row_position"], warehouse.report_file(PLANNING_REPORT))
-    return report.orderBy("row_position")
+    report = materialize(counts).select(F.row_number().over(order).alias("row_position"), "*")
+    return write_report(report, ["row_position"], warehouse.report_file(PLANNING_REPORT))
 
 
 def report_as_of(

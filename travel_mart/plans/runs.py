@@ -1,30 +1,18 @@
 """The whole batch run, from the inboxes to the reports, in one session."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from travel_mart.plans import airports, loads, reports, staging
 from travel_mart.plans.trips import HOME, Market, Period
 from travel_mart.session import run_together
 from travel_mart.warehouse import Place, Warehouse
 
-
-def load_bookings(spark: SparkSession, location: Place, inbox: object, archive: object) -> None:
-    """Stage the booking files and merge whatever is staged into the three stored tables.
-
-    Every step finds its place from what is on storage, so after a stop anywhere the same call
-    finishes the work.
-    """
-    warehouse = Warehouse.at(spark, location)
-    staging.stage_bookings(spark, warehouse, inbox, archive)
-    if warehouse.has("staged_bookings"):
-        run_together(
-            spark,
-            lambda: loads.load_flights(spark, warehouse),
-            lambda: loads.load_passengers(spark, warehouse),
-            lambda: loads.load_flight_bookings(spark, warehouse),
-        )
+MERGED_TABLES = ("flights", "passengers", "flight_bookings")
 
 
 def run_warehouse(
@@ -43,8 +31,56 @@ def run_warehouse(
     None as long as no booking was ever delivered.
     """
     warehouse, period = Warehouse.at(spark, location), Period.of(start, end)
-    airports.load_airports(spark, warehouse, airports_inbox, archive)
-    load_bookings(spark, warehouse, bookings_inbox, archive)
+    run_together(
+        spark,
+        lambda: airports.load_airports(spark, warehouse, airports_inbox, archive),
+        lambda: staging.stage_bookings(spark, warehouse, bookings_inbox, archive),
+    )
+    _merge_staged(warehouse)
     if not warehouse.has("flight_bookings"):
         return None
     return reports.publish_reports(warehouse, period, market)
+
+
+def load_bookings(spark: SparkSession, location: Place, inbox: object, archive: object) -> None:
+    """Stage the booking files and merge whatever is staged into the three stored tables.
+
+    Every step finds its place from what is on storage, so after a stop anywhere the same call
+    finishes the work.
+    """
+    warehouse = Warehouse.at(spark, location)
+    staging.stage_bookings(spark, warehouse, inbox, archive)
+    _merge_staged(warehouse)
+
+
+def table_versions(warehouse: Warehouse) -> dict[str, int]:
+    """The current version of each table that the loads merge into."""
+    return {name: warehouse.table(name).number for name in MERGED_TABLES}
+
+
+def table_growth(warehouse: Warehouse, since: Mapping[str, int]) -> DataFrame:
+    """The rows of each table at a version noted by :func:`table_versions`, and its rows now."""
+    marked = []
+    for name, number in since.items():
+        table = warehouse.table(name)
+        states = {True: table.read(), False: table.read(number)} if number else {True: table.read()}
+        rows = [state.select(F.lit(is_now).alias("is_now")) for is_now, state in states.items()]
+        marked.append(
+            reduce(DataFrame.union, rows).agg(
+                F.lit(name).alias("table_name"),
+                F.count_if(~F.col("is_now")).alias("rows_before"),
+                F.count_if("is_now").alias("rows_after"),
+            )
+        )
+    return reduce(DataFrame.union, marked)
+
+
+def _merge_staged(warehouse: Warehouse) -> None:
+    spark = warehouse.spark
+    if warehouse.has("staged_bookings"):
+        run_together(
+            spark,
+            lambda: loads.load_flights(spark, warehouse),
+            lambda: loads.load_passengers(spark, warehouse),
+            lambda: loads.load_flight_bookings(spark, warehouse),
+        )

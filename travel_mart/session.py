@@ -7,6 +7,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,11 +24,11 @@ def build_session(
 ) -> SparkSession:
     """Return a session suited to the jobs.
 
-    No master is chosen here and whatever ``spark-submit`` sets is kept, so the same code runs on
-    a laptop and on a cluster. The jobs give the same results in any other session.
+    Master and resources are left to ``spark-submit``, so the same code runs on a laptop and on a
+    cluster. The jobs give the same results in any other session.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name in _unset(spark, PREFERRED_SETTINGS):
         spark.conf.set(name, PREFERRED_SETTINGS[name])
     return spark

@@ -50,9 +50,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._system.isDirectory(self._path)
-
     def holds(self, wildcard: str) -> bool:
         matches = self._system.globStatus(self._java("fs.Path")(f"{self.pattern}/{wildcard}"))
         return matches is not None and len(matches) > 0

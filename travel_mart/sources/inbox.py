@@ -16,6 +16,8 @@ from travel_mart.sources.files import Entry, Location
 from travel_mart.sources.table import Marks
 
 PARALLEL_MOVES = 16
+# Left to itself, a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def deliveries(inbox: Location) -> list[Entry]:
@@ -40,7 +42,7 @@ def read_lines(inbox: Location, waiting: Sequence[Entry]) -> DataFrame:
 def stream_lines(inbox: Location, max_files: int) -> DataFrame:
     """Follow the folder as a stream of ``file_name`` and ``body`` that reads each file once."""
     reader = inbox.spark.readStream.option("maxFilesPerTrigger", max_files)
-    lines = reader.option("maxFileAge", "36500d").text(inbox.uri, recursiveFileLookup=True)
+    lines = reader.option("maxFileAge", ANY_FILE_AGE).text(inbox.uri, recursiveFileLookup=True)
     return lines.select(_delivery_name(inbox).alias("file_name"), F.col("value").alias("body"))
 
 

@@ -14,15 +14,16 @@ CSV_OPTIONS = {
 }
 
 
-def write_report(report: DataFrame, order: Sequence[Column | str], target: Location) -> None:
-    """Write a report as one ordered file with a header, in place of the former one.
+def write_report(report: DataFrame, order: Sequence[Column | str], target: Location) -> DataFrame:
+    """Write a report as one ordered file with a header, and return it in that order.
 
-    This is for aggregates of bounded size, such as one row per country, weekday and season.
-    Readers see the former file or the new one, never a part of either.
+    One task does this, so ``report`` must come from stored totals of bounded size, such as one row
+    per country, weekday and season. Readers see the former file or the new one, never a part.
     """
-    ordered = report.repartition(1).sortWithinPartitions(*order)
+    ordered = report.coalesce(1).sortWithinPartitions(*order)
     with target.parent.draft_folder() as draft:
         written = draft / "report"
         ordered.write.options(**CSV_OPTIONS).csv(written.uri)
         (name,) = [entry.name for entry in written.entries() if entry.name.endswith(".csv")]
         (written / name).move_over(target)
+    return ordered

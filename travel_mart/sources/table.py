@@ -22,10 +22,13 @@ from pyspark.sql import types as T
 
 from travel_mart.operators.merge import upsert
 from travel_mart.operators.picking import greatest_per_key
+from travel_mart.session import preferring
 from travel_mart.sources.files import Location
 
 MAX_PARTS = 6
 OWN_PART = "part="
+# Opening a file per day costs more than a small batch's rows, so even those use all cores.
+DAY_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 Marks = Mapping[str, Any]
 
@@ -151,7 +154,8 @@ class Table:
             # Rebalancing gathers each day for few files, yet splits a day too large for one task.
             days = with_event_day(rows).hint("rebalance", "event_day").observe(written, count)
             ordered = days.sortWithinPartitions("event_day", "event_ts")
-            ordered.write.partitionBy("event_day").parquet(self._part(part).uri)
+            with preferring(rows.sparkSession, DAY_WRITE_SETTINGS):
+                ordered.write.partitionBy("event_day").parquet(self._part(part).uri)
             rows = rows.drop("event_day")
         else:
             rows.observe(written, count).write.parquet(self._part(part).uri)
@@ -182,12 +186,19 @@ class Table:
         adopted = [self._part(name) for name in parts if not name.startswith(OWN_PART)]
         scans = [read_plain(source, layout) for source in adopted]
         if own:
-            day = [T.StructField("event_day", T.DateType())] if layout.by_day else []
-            schema = T.StructType(layout.schema.fields + day)
-            reader = self.folder.spark.read.option("basePath", (self.folder / "data").uri)
-            scans.append(reader.schema(schema).parquet(*own).select(*schema.names))
+            scans.append(self._scan_own(own, layout))
         return reduce(DataFrame.union, scans)
 
+    def _scan_own(self, folders: Sequence[str], layout: Layout) -> DataFrame:
+        spark = self.folder.spark
+        day = [T.StructField("event_day", T.DateType())] if layout.by_day else []
+        schema = T.StructType(layout.schema.fields + day)
+        reader = spark.read.schema(schema).option("basePath", (self.folder / "data").uri)
+        # Spark would list the folders with one task each; one task per core is enough.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return reader.parquet(*folders).select(*schema.names)
+
     def _part(self, name: str) -> Location:
         if name.startswith(OWN_PART):
             return self.folder / "data" / name

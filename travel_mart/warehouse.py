@@ -10,11 +10,14 @@
     checkpoints/  progress of the streaming jobs
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from travel_mart import schemas
 from travel_mart.scratch import scratch_folder
 from travel_mart.sources.files import Location
+from travel_mart.sources.inbox import ANY_FILE_AGE
 from travel_mart.sources.table import Layout, Table, read_plain
 
 PAIR = ("uci", "flight_id")
@@ -98,16 +101,21 @@ class Warehouse:
         return table.read()
 
     def stream(self, name: str, max_files: int) -> DataFrame:
-        """Follow the files that others land for a table, or else those that loads add to it."""
-        layout, source = TABLES[name], self._landed(name)
+        """Follow the files that others land for a table and those that loads add to it.
+
+        Rows of a stored table come again when it is compacted, so readers must ignore copies.
+        """
+        layout, landed = TABLES[name], self._landed(name)
         reader = self.spark.readStream.schema(layout.schema).options(
-            maxFilesPerTrigger=max_files, maxFileAge="36500d", recursiveFileLookup=True
+            maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
         )
-        if source.is_folder():
-            return reader.parquet(source.uri)
-        if source.exists():
-            return reader.parquet(f"{self.landing.pattern}/{{{name}.parquet}}")
-        return reader.parquet((self._stored(name).folder / "data").uri)
+        folders = []
+        if landed.exists() or layout.layer == "landing":
+            # A stream refuses the path of a single file, but takes a pattern that matches it.
+            folders.append(f"{self.landing.pattern}/{{{name}.parquet}}")
+        if layout.layer != "landing":
+            folders.append(f"{self._stored(name).folder.pattern}/{{data}}")
+        return reduce(DataFrame.union, map(reader.parquet, folders))
 
     def register_views(self, *names: str) -> None:
         """Make the named tables, or all that exist, available to ``spark.sql``."""
