@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of all rows.
 
-Nothing is broadcast before its size was measured, and every join has a way beyond that size. Two
-session settings draw the lines; they change the plan and never the result:
+No broadcast is asked for before the rows were measured, and every join has a way beyond that size.
+Two session settings draw the lines; they change the plan and never the result:
 
 ``spark.travel_mart.broadcastBytes``
     The most bytes to broadcast. Broadcasting is off if the session has turned it off.
@@ -21,22 +21,25 @@ HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS = "spark.travel_mart.hotKeyRows", 100_000
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 ROW_OVERHEAD_BYTES, FIELD_BYTES = 24, 8
-# Files this many times smaller than the limit fit without being read to measure them.
-COMPRESSION_ALLOWANCE = 32
+# Well under the size up to which Spark broadcasts a table without being asked.
+TINY_TABLE_BYTES = 4 * 1024 * 1024
+# A Parquet table with less than this per core is unlikely to have a row group for every core.
+SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows and say whether they are small enough to send to every executor."""
+def broadcastable(rows: DataFrame) -> DataFrame | None:
+    """The rows as the small side of a join, or None if they are too large for every executor."""
     limit = _broadcast_limit(rows.sparkSession)
     if limit <= 0:
-        return False
-    if _stored_bytes(rows) * COMPRESSION_ALLOWANCE <= limit:
-        return True
+        return None
+    if _stored_bytes(rows) <= min(limit, TINY_TABLE_BYTES):
+        return rows
     size = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.ArrayType, T.StructType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (rows.agg(F.sum(size)).collect()[0][0] or 0) <= limit
+    ((measured,),) = rows.agg(F.sum(size)).collect()
+    return F.broadcast(rows) if (measured or 0) <= limit else None
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -63,12 +66,13 @@ def join_unique(
 ) -> DataFrame:
     """Inner join to a ``lookup`` that has one row per key, followed by ``then``.
 
-    A small lookup is broadcast. Otherwise only its rows for hot keys are, so that the rows of those
-    keys stay spread out, and the rest is shuffled by key. ``then`` must treat each key on its own;
-    an aggregate there reuses that shuffle.
+    A small lookup is broadcast. Otherwise only its rows for hot keys are, :data:`MAX_HOT_KEYS` at
+    most, so that the rows of those keys stay spread out, and the rest is shuffled by key. ``then``
+    must treat each key on its own; an aggregate there reuses that shuffle.
     """
-    if fits_broadcast(lookup):
-        return then(rows.join(F.broadcast(lookup), key))
+    small = broadcastable(lookup)
+    if small is not None:
+        return then(rows.join(small, key))
     is_hot = hot_key_test(rows, [key])
     if is_hot is None:
         return then(rows.join(lookup, key))
@@ -83,20 +87,21 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     Other rows may remain, so an exact join or aggregate must follow. It then shuffles about as
     much as the batch instead of the whole table.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    if not fits_broadcast(hashes):
+    hashes = broadcastable(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    if hashes is None:
         return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input so small that it has fewer splits than cores."""
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Give every core a share of a small table before costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    is_small = _stored_bytes(rows) < cores * SPREAD_BELOW_BYTES_PER_CORE
+    return rows.repartition(cores, unique_key) if is_small else rows
 
 
 def _stored_bytes(rows: DataFrame) -> int:
-    """The size that the optimizer derives from the files behind the rows."""
+    """The size that Spark derives from the files behind the rows, without reading them."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -8,9 +8,9 @@ from datetime import date
 from functools import reduce
 from operator import add
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -232,7 +232,10 @@ def _cancellation_chance(past: DataFrame) -> Column:
         F.col("cancelled").cast("double").alias("label"),
         "count",
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
+    # With this few features, reweighted least squares takes far fewer passes than L-BFGS.
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-3, tol=1e-3
+    ).fit(training)
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-reduce(add, terms, F.lit(model.intercept))))
 

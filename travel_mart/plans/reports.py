@@ -23,6 +23,7 @@ from travel_mart.plans.trips import (
     per_booking,
     travellers,
     trips,
+    with_passengers,
 )
 from travel_mart.scratch import materialize
 from travel_mart.session import run_together
@@ -310,10 +311,10 @@ def _calendar_totals(warehouse: Warehouse, period: Period | None, market: Market
 
 
 def _totals(warehouse: Warehouse, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    people = travellers(rows, warehouse.read("passengers"), groups)
+    people = with_passengers(rows, warehouse.read("passengers"), groups)
     return people.groupBy(*groups).agg(*demography_sums())
 
 
 def _passenger_counts(warehouse: Warehouse, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    people = travellers(rows, warehouse.read("passengers"), groups)
+    people = with_passengers(rows, warehouse.read("passengers"), groups)
     return people.groupBy(*groups).agg(F.sum("trips").alias("number_of_passengers"))

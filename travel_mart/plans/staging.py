@@ -24,7 +24,7 @@ def raw_lines(warehouse: Warehouse, inbox: object | None = None) -> DataFrame:
     Lines of files get a ``line_id`` that is unique within this read.
     """
     if inbox is None:
-        return spread(warehouse.read("booking_lines"))
+        return spread(warehouse.read("booking_lines"), "line_id")
     inbox = Location(warehouse.spark, inbox)
     lines = _delivered_lines(inbox, deliveries(inbox))
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
@@ -188,7 +188,7 @@ def flatten_passenger_legs(spark: SparkSession, location: Place) -> DataFrame:
 
 def _delivered_lines(inbox: Location, waiting: list[Entry]) -> DataFrame:
     if waiting:
-        return spread(read_lines(inbox, waiting))
+        return read_lines(inbox, waiting)
     return inbox.spark.createDataFrame([], T.StructType(schemas.BOOKING_LINE.fields[1:]))
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from travel_mart.functions.statuses import ADULT, CHILD, CONFIRMED, ends_in
 from travel_mart.functions.times import moment
-from travel_mart.operators.skew import join_unique
+from travel_mart.operators.skew import broadcastable, join_unique
+
+PASSENGER_DETAILS = ("uci", "passenger_type", "age")
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,9 @@ def trips(history: DataFrame, flights: DataFrame, period: Period | None = None)
     With a period, only those whose latest row lies in it.
     """
     recent = period.from_start(history) if period else history
-    bookings = per_booking(recent, flights, confirmed=ends_in(CONFIRMED), event_ts=F.max("event_ts"))
+    bookings = per_booking(
+        recent, flights, confirmed=ends_in(CONFIRMED), event_ts=F.max("event_ts")
+    )
     confirmed = bookings.where("confirmed").drop("confirmed")
     return confirmed.where(period.holds()) if period else confirmed
 
@@ -92,7 +96,20 @@ def travellers(trip_rows: DataFrame, passengers: DataFrame, groups: Sequence[str
     Counting comes first, so a uci with very many trips enters the join as a few rows.
     """
     counts = trip_rows.groupBy("uci", *groups).agg(F.count("*").alias("trips"))
-    return counts.join(passengers.select("uci", "passenger_type", "age"), "uci")
+    return counts.join(passengers.select(*PASSENGER_DETAILS), "uci")
+
+
+def with_passengers(
+    trip_rows: DataFrame, passengers: DataFrame, groups: Sequence[str]
+) -> DataFrame:
+    """Like :func:`travellers`, for sums: a passenger may have several rows in a group.
+
+    That saves the shuffles where the passengers are few enough to broadcast.
+    """
+    details = broadcastable(passengers.select(*PASSENGER_DETAILS))
+    if details is None:
+        return travellers(trip_rows, passengers, groups)
+    return trip_rows.select("uci", *groups, F.lit(1).alias("trips")).join(details, "uci")
 
 
 def demography_amounts(trip_count: Column) -> dict[str, Column]:
