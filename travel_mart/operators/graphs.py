@@ -55,8 +55,10 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     edges, is held by one extra null node that behaves like the average node. A step is then one
     join and one aggregate, with no total to fetch in between.
     """
-    ends = edges.select(F.inline(F.array(_end("source", F.col("weight")), _end("target", F.lit(0)))))
-    nodes, size = materialize_counting(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
+    ends = F.array(_end("source", F.col("weight")), _end("target", F.lit(0)))
+    nodes, size = materialize_counting(
+        edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("out_weight"))
+    )
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"), "out_weight")
 

@@ -10,7 +10,7 @@ TASK_TOTALS = "field_path string, value_kind string, line_count bigint, first_fi
 
 
 def field_totals_per_task(lines: DataFrame) -> DataFrame:
-    """Per task, path and kind of value: the lines of ``body`` that hold it, and their first file."""
+    """Per task, path and kind of value: the lines that hold it, and their first file."""
 
     # Defined in here so that it travels to the executors without this package.
     def count_fields(batches):
@@ -54,9 +54,10 @@ def field_totals_per_task(lines: DataFrame) -> DataFrame:
                     line_counts[field] += repeats
                     first_files[field] = min(file_name, first_files.get(field, file_name))
         if line_counts:
+            paths = [path.encode(errors="replace").decode() for path, _ in line_counts]
             yield pa.RecordBatch.from_pydict(
                 {
-                    "field_path": [path.encode(errors="replace").decode() for path, _ in line_counts],
+                    "field_path": paths,
                     "value_kind": [kinds[kind] for _, kind in line_counts],
                     "line_count": list(line_counts.values()),
                     "first_file": [first_files[field] for field in line_counts],

@@ -52,7 +52,7 @@ class Tally:
         amounts = self._amounts(changes, 1).union(self._amounts(self._replaced(changes), -1))
         if self.totals.exists:
             amounts = amounts.unionByName(self.totals.read())
-        sums = amounts.groupBy(*self.groups).agg(*[F.sum(name).alias(name) for name in self.measures])
+        sums = amounts.groupBy(*self.groups).sum(*self.measures).toDF(*amounts.columns)
         self.latest.tidy()
         self.totals.replace(
             sums.where(F.col(next(iter(self.measures))) > 0),

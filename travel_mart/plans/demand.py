@@ -127,12 +127,9 @@ def booking_curve(
 def passenger_kilometres(spark: SparkSession, location: Place) -> DataFrame:
     """Confirmed passengers times great-circle distance, per airline and month of departure."""
     warehouse, groups = Warehouse.at(spark, location), ["operating_airline", "departure_month"]
-    flights = warehouse.read("flights").withColumn("departure_month", month_of(F.col("departure_ts")))
-    routes = (
-        trips(warehouse.read("flight_bookings"), flights.select("flight_id", *groups, *ROUTE))
-        .groupBy(*groups, *ROUTE)
-        .count()
-    )
+    month = month_of(F.col("departure_ts")).alias("departure_month")
+    flights = warehouse.read("flights").select("flight_id", "operating_airline", month, *ROUTE)
+    routes = trips(warehouse.read("flight_bookings"), flights).groupBy(*groups, *ROUTE).count()
     for role in ROLES:
         routes = look_up(routes, warehouse.read("airports"), role, "latitude", "longitude")
     corners = [F.col(f"{role}_{axis}") for role in ROLES for axis in ("latitude", "longitude")]

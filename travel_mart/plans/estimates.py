@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_mart.functions.statuses import CONFIRMED, first_confirmation, has_status
+from travel_mart.functions.statuses import CONFIRMED, first_confirmation
 from travel_mart.functions.times import DAY, elapsed
 from travel_mart.plans.demand import ROUTE
 from travel_mart.plans.reports import COUNTRY
@@ -37,7 +37,9 @@ def approx_travellers_by_country(
     )
 
 
-def approx_rolling_bookers(spark: SparkSession, location: Place, window_days: int = 30) -> DataFrame:
+def approx_rolling_bookers(
+    spark: SparkSession, location: Place, window_days: int = 30
+) -> DataFrame:
     """Estimate the different passengers active on each day and in the days up to it.
 
     One sketch per day is stored as ``daily_booker_sketches``; see :func:`bookers_between`.
@@ -76,13 +78,14 @@ def approx_lead_time_quantiles(
     """Per country, how many days before departure passengers first get a confirmed seat."""
     warehouse = Warehouse.at(spark, location)
     flights = market.select(warehouse.read("flights")).where(F.col("departure_ts").isNotNull())
+    confirmations = warehouse.read("flight_bookings").where(F.col("booking_status") == CONFIRMED)
     bookings = per_booking(
-        warehouse.read("flight_bookings").where(has_status(CONFIRMED) & F.col("event_ts").isNotNull()),
+        confirmations.where(F.col("event_ts").isNotNull()),
         flights.select("flight_id", COUNTRY, "departure_ts"),
         confirmed_ts=first_confirmation(),
     )
     lead_days = elapsed(F.col("confirmed_ts"), F.col("departure_ts"), DAY)
-    quantiles = F.percentile_approx(lead_days, list(LEAD_TIME_QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(lead_days, [*LEAD_TIME_QUANTILES.values()], QUANTILE_ACCURACY)
     return bookings.groupBy(COUNTRY).agg(
         F.count("*").alias("bookings"),
         *[quantiles[position].alias(name) for position, name in enumerate(LEAD_TIME_QUANTILES)],

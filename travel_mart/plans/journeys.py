@@ -17,6 +17,7 @@ from travel_mart.warehouse import Place, Warehouse
 
 LONGEST_WAIT = "INTERVAL 24 HOURS"
 LEG = (*ROUTE, "departure_ts", "arrival_ts")
+COUNTRIES = ("origin_country", "destination_country")
 
 
 def flyable(flights: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def hub_connections(spark: SparkSession, location: Place) -> DataFrame:
         )
 
     return (
-        _along_legs(Warehouse.at(spark, location), transfers, "origin_country", "destination_country")
+        _along_legs(Warehouse.at(spark, location), transfers, *COUNTRIES)
         .groupBy("hub_airport", "origin_country", "destination_country")
         .agg(F.count("*").alias("connections"), F.avg("wait").alias("mean_wait_minutes"))
     )
@@ -49,7 +50,7 @@ def passenger_journeys(spark: SparkSession, location: Place) -> DataFrame:
 
 
 def new_route_candidates(spark: SparkSession, location: Place, market: Market = HOME) -> DataFrame:
-    """Airports reached from the market's country with transfers, which its airline lacks nonstop."""
+    """Airports reached from the market's country with transfers, but not nonstop on its airline."""
     warehouse = Warehouse.at(spark, location)
     journeys = _along_legs(warehouse, _journeys, "origin_country")
     served = market.select(warehouse.read("flights")).select("destination_airport").distinct()
@@ -88,7 +89,7 @@ def length_of_stay(spark: SparkSession, location: Place, market: Market = HOME)
         )
 
     return (
-        _along_legs(Warehouse.at(spark, location), stays, "origin_country", "destination_country")
+        _along_legs(Warehouse.at(spark, location), stays, *COUNTRIES)
         .groupBy("destination_country")
         .agg(
             F.count("*").alias("stays"),

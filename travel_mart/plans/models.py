@@ -8,9 +8,9 @@ from datetime import date
 from functools import reduce
 from operator import add
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from travel_mart.plans.trips import HOME, Market, per_booking, trips
 from travel_mart.scratch import materialize, materialize_counting
 from travel_mart.warehouse import PAIR, Place, Warehouse
 
+# Lead times are taken relative to this one, which lets the fit settle in fewer passes.
+USUAL_LEAD_DAYS = 30
 PASSENGER_TRAITS = ["category", "passenger_type"]
 # The most common values of those traits get a weight of their own; the others share the baseline.
 MAX_TRAIT_VALUES, MIN_BOOKINGS_PER_VALUE = 32, 30
@@ -52,11 +54,12 @@ def predict_cancellation(
         confirmed_ts=first_confirmation(),
         cancelled=ends_in(CANCELLED),
     ).where(F.col("confirmed_ts").isNotNull())
+    lead_days = times.elapsed(F.col("confirmed_ts"), F.col("departure_ts"), times.DAY)
     # Both sides are shuffled just for this join, so adaptive execution may split a hot uci.
     bookings = materialize(
         outcomes.join(warehouse.read("passengers"), "uci", "left").select(
             *PAIR,
-            times.elapsed(F.col("confirmed_ts"), F.col("departure_ts"), times.DAY).alias("lead_days"),
+            lead_days.alias("lead_days"),
             "cancelled",
             *PASSENGER_TRAITS,
             (departure_day < str(first_day)).alias("is_past"),
@@ -179,7 +182,9 @@ def recommend_destinations(
     )
     visits = vector_to_array(Summarizer.sum(F.col("vector"), F.col("weight")))
     by_country = tastes.withColumn(COUNTRY, F.explode("visited"))
-    together = by_country.groupBy(COUNTRY).agg(visits.alias("visits"), F.sum("weight").alias("size"))
+    together = by_country.groupBy(COUNTRY).agg(
+        visits.alias("visits"), F.sum("weight").alias("size")
+    )
     chances = F.zip_with(
         "visits",
         "overall",
@@ -211,7 +216,9 @@ def _cancellation_chance(past: DataFrame) -> Column:
     cells = past.groupBy(lead_day, *PASSENGER_TRAITS, "cancelled").count()
     # One imagined booking of each outcome keeps the fit defined when the past holds only one.
     imagined = past.sparkSession.range(2, numPartitions=1).select(
-        F.lit(0.0).alias("lead_days"), (F.col("id") == 1).alias("cancelled"), F.lit(1).alias("count")
+        F.lit(0.0).alias("lead_days"),
+        (F.col("id") == 1).alias("cancelled"),
+        F.lit(1).alias("count"),
     )
     cells = materialize(cells.unionByName(imagined, allowMissingColumns=True))
 
@@ -223,7 +230,7 @@ def _cancellation_chance(past: DataFrame) -> Column:
         .orderBy(F.desc("bookings"), "trait", "value")
         .limit(MAX_TRAIT_VALUES)
     )
-    log_lead = F.log1p(F.greatest("lead_days", F.lit(0.0)))
+    log_lead = F.log((1 + F.greatest("lead_days", F.lit(0.0))) / USUAL_LEAD_DAYS)
     features = [log_lead, log_lead * log_lead]
     features += [F.col(row.trait).eqNullSafe(row.value).cast("double") for row in common.collect()]
 
@@ -232,10 +239,7 @@ def _cancellation_chance(past: DataFrame) -> Column:
         F.col("cancelled").cast("double").alias("label"),
         "count",
     )
-    # With this few features, reweighted least squares takes far fewer passes than L-BFGS.
-    model = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1e-3, tol=1e-3
-    ).fit(training)
+    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-reduce(add, terms, F.lit(model.intercept))))
 

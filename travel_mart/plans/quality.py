@@ -9,8 +9,10 @@ from travel_mart.functions.times import flight_time
 from travel_mart.operators.json_fields import field_totals_per_task
 from travel_mart.operators.skew import narrow
 from travel_mart.plans.airports import ROLES
+from travel_mart.plans.history import latest_statuses
 from travel_mart.plans.records import product_entries
 from travel_mart.plans.staging import feed, raw_lines
+from travel_mart.plans.trips import HOME, Market
 from travel_mart.warehouse import PAIR, Place, Warehouse
 
 
@@ -61,7 +63,8 @@ def validate_booking_events(spark: SparkSession, location: Place) -> DataFrame:
     """Count, in one pass, the feed messages that break each of the :func:`input_rules`."""
     rules = input_rules()
     failures = [F.count_if(~kept.eqNullSafe(True)).alias(name) for name, kept in rules.items()]
-    counts = feed(Warehouse.at(spark, location)).agg(F.count("*").alias("checked_events"), *failures)
+    messages = feed(Warehouse.at(spark, location))
+    counts = messages.agg(F.count("*").alias("checked_events"), *failures)
     per_rule = counts.unpivot("checked_events", list(rules), "rule_name", "failed_events")
     return per_rule.select("rule_name", "failed_events", "checked_events")
 
@@ -123,6 +126,38 @@ def orphan_bookings(spark: SparkSession, location: Place) -> DataFrame:
     return orphans.select(*PAIR, *flags, "booking_rows", "last_event_ts")
 
 
+def report_reconciliation(spark: SparkSession, location: Place, market: Market = HOME) -> DataFrame:
+    """Account for every booking: counted by the reports, or the first reason why it is not.
+
+    The bookings with the ``outcome`` ``counted`` are the passengers of the reports, so the other
+    rows say how many are lost to gaps and spellings in the data.
+    """
+    warehouse, status = Warehouse.at(spark, location), F.col("booking_status")
+    flights = warehouse.read("flights").select(
+        "flight_id",
+        F.col("operating_airline").eqNullSafe(market.airline).alias("own_airline"),
+        market.departs_here().alias("departs_here"),
+    )
+    passengers = warehouse.read("passengers").select("uci", F.lit(True).alias("stored"))
+    outcome = (
+        F.when(F.col("own_airline").isNull(), "flight_missing")
+        .when(~(F.col("own_airline") & F.col("departs_here")), "other_market")
+        .when(F.col("departs_here").isNull(), "origin_unknown")
+        .when(~F.upper(F.trim(status)).eqNullSafe(CONFIRMED), "not_confirmed")
+        .when(status != CONFIRMED, "status_misspelt")
+        .when(F.col("stored").isNull(), "passenger_missing")
+        .otherwise("counted")
+    )
+    # Each join has a shuffle of its own, so adaptive execution may split a hot uci or flight.
+    return (
+        latest_statuses(warehouse.read("flight_bookings"))
+        .join(flights, "flight_id", "left")
+        .join(passengers, "uci", "left")
+        .groupBy(outcome.alias("outcome"))
+        .agg(F.count("*").alias("bookings"))
+    )
+
+
 def flight_key_conflicts(spark: SparkSession, location: Place) -> DataFrame:
     """The flight keys of the feed that cover several flight numbers or field combinations.
 

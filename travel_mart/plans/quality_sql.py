@@ -1,6 +1,7 @@
 """The results of :mod:`travel_mart.plans.quality` in DuckDB SQL."""
 
 from travel_mart.plans.records_sql import FEED_ENTRIES, JUDGED_LINES, flight_time
+from travel_mart.plans.trips_sql import latest
 
 RAW_FIELD_CENSUS = f"""
 WITH RECURSIVE {JUDGED_LINES},
@@ -85,8 +86,8 @@ WHERE passenger_missing OR flight_missing
 FLIGHT_KEY_CONFLICTS = f"""
 WITH {FEED_ENTRIES}
 SELECT flight_id,
-    count(DISTINCT [arrivalDate, departureDate, originAirport, destinationAirport, operatingAirline])
-        AS field_combinations,
+    count(DISTINCT [arrivalDate, departureDate, originAirport, destinationAirport,
+        operatingAirline]) AS field_combinations,
     list_sort(list_distinct(list(operatingFlightNumber))) AS flight_numbers,
     count(*) AS product_entries
 FROM product_entries GROUP BY flight_id HAVING field_combinations > 1 OR len(flight_numbers) > 1
@@ -101,3 +102,17 @@ FROM (
 )
 GROUP BY uci, flight_id, event_ts HAVING count(DISTINCT booking_status) > 1
 """
+
+BOOKINGS_BY_REPORT_OUTCOME = f"""
+SELECT CASE
+        WHEN flights.flight_id IS NULL THEN 'flight_missing'
+        WHEN operating_airline IS DISTINCT FROM 'KL' THEN 'other_market'
+        WHEN origin_country <> 'Netherlands' THEN 'other_market'
+        WHEN origin_country IS NULL THEN 'origin_unknown'
+        WHEN upper(trim(booking_status, ' ')) IS DISTINCT FROM 'CONFIRMED' THEN 'not_confirmed'
+        WHEN booking_status <> 'CONFIRMED' THEN 'status_misspelt'
+        WHEN passengers.uci IS NULL THEN 'passenger_missing'
+        ELSE 'counted' END AS outcome,
+    count(*) AS bookings
+FROM {latest()} LEFT JOIN flights USING (flight_id) LEFT JOIN passengers USING (uci) GROUP BY ALL
+"""

@@ -64,7 +64,8 @@ records AS (
     SELECT line_id, file_name, {event_time("(doc ->> 'timestamp')")} AS event_ts,
         from_json(doc -> '{_RECORD}.passengersList', '[{{"uci": "VARCHAR", "age": "INTEGER",
             "category": "VARCHAR", "crid": "VARCHAR", "passengerType": "VARCHAR",
-            "tattoo": "INTEGER", "weight": "INTEGER", "loyaltyTier": "VARCHAR"}}]') AS passenger_list,
+            "tattoo": "INTEGER", "weight": "INTEGER", "loyaltyTier": "VARCHAR"}}]')
+            AS passenger_list,
         from_json(doc -> '{_RECORD}.productsList', '[{{"bookingStatus": "VARCHAR", "flight": {{
             "arrivalDate": "VARCHAR", "departureDate": "VARCHAR", "originAirport": "VARCHAR",
             "destinationAirport": "VARCHAR", "marketingAirline": "VARCHAR",

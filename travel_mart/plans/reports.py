@@ -1,11 +1,13 @@
 """The destination reports: who flies where, on which weekday and in which season.
 
-Windows in this module run over finished totals, which hold one row per country, weekday and season
-at most.
+Rankings and shares are windows over finished totals, which hold one row per country, weekday and
+season at most.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,7 +30,7 @@ from travel_mart.plans.trips import (
 from travel_mart.scratch import materialize
 from travel_mart.session import run_together
 from travel_mart.sources.report_csv import write_report
-from travel_mart.warehouse import Place, Warehouse
+from travel_mart.warehouse import PAIR, Place, Warehouse
 
 COUNTRY = "destination_country"
 CALENDAR_GROUPS = (COUNTRY, "day_of_week", "season")
@@ -142,7 +144,7 @@ def report_by_requirements(
         market.select(warehouse.read("flights")), warehouse.read("airports"), "origin", "tz"
     )
     local_time = times.in_zone(F.col("departure_ts"), F.col("origin_tz"))
-    flights = zoned.where(local_time.isNotNull()).select("flight_id", COUNTRY, *calendar(local_time))
+    flights = zoned.select("flight_id", COUNTRY, *calendar(local_time)).dropna(subset="day_of_week")
     history = warehouse.read("flight_bookings").withColumn(
         "booking_status", F.upper(F.trim("booking_status"))
     )
@@ -219,16 +221,24 @@ def report_all_markets(spark: SparkSession, location: Place) -> DataFrame:
     groups = ["origin_country", "operating_airline", COUNTRY]
     flights = warehouse.read("flights").select("flight_id", *groups)
     rows = trips(warehouse.read("flight_bookings"), flights)
-    totals = (
-        travellers(rows, warehouse.read("passengers"), groups)
-        .rollup(*groups)
-        .agg(
-            (len(groups) - F.bit_count(F.grouping_id())).alias("detail_level"),
-            F.count_distinct("uci").alias("travellers"),
-            *demography_sums(),
-        )
+    people = travellers(rows, warehouse.read("passengers"), groups)
+
+    # Marking each passenger's first row per subtotal makes travellers a sum, which spares the
+    # rollup a copy of every row per level. A passenger has one row per market here at most.
+    levels = range(len(groups) + 1)
+    previous = F.lag(F.struct(*groups)).over(Window.partitionBy("uci").orderBy(*groups))
+    changes = [~F.col(name).eqNullSafe(F.col("previous")[name]) for name in groups]
+    is_first = list(accumulate(changes, or_, initial=F.col("previous").isNull()))
+    firsts = [F.count_if(is_first[level]).alias(f"first_at_{level}") for level in levels]
+    markets = people.withColumn("previous", previous).groupBy(*groups)
+    markets = markets.agg(*firsts, *demography_sums())
+
+    totals = markets.rollup(*groups).agg(
+        (len(groups) - F.bit_count(F.grouping_id())).alias("detail_level"),
+        *[F.sum(name).alias(name) for name in markets.columns if name not in groups],
     )
-    return totals.select("detail_level", *groups, *demography(), "travellers")
+    different = F.array(*[f"first_at_{level}" for level in levels])[F.col("detail_level")]
+    return totals.select("detail_level", *groups, *demography(), different.alias("travellers"))
 
 
 def top_destination_countries(
@@ -292,9 +302,7 @@ def confirmed_trips(spark: SparkSession, location: Place, market: Market = HOME)
         warehouse.read("passengers"), "uci"
     )
     table = warehouse.table("confirmed_trips")
-    table.replace(
-        detailed.select("uci", "flight_id", "event_ts", *flights.columns[1:], "passenger_type", "age")
-    )
+    table.replace(detailed.select(*PAIR, "event_ts", *flights.columns[1:], "passenger_type", "age"))
     warehouse.register_views("confirmed_trips")
     return table.read()
 

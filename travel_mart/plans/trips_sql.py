@@ -6,14 +6,15 @@ DEMOGRAPHY = """
     count(*) AS number_of_passengers,
     count(*) FILTER (passenger_type = 'ADT') AS number_of_adults,
     count(*) FILTER (passenger_type = 'CHD') AS number_of_children,
-    sign(sum(age)) * ((200 * abs(sum(age)) + count(age)) // (2 * count(age))) / 100 AS average_age"""
+    sign(sum(age)) * ((200 * abs(sum(age)) + count(age)) // (2 * count(age))) / 100
+        AS average_age"""
 
 
 def latest(history: str = "flight_bookings") -> str:
     return f"""(
     SELECT * FROM {history} WHERE uci IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY uci, flight_id ORDER BY event_ts DESC NULLS LAST, booking_status NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY uci, flight_id
+        ORDER BY event_ts DESC NULLS LAST, booking_status NULLS LAST) = 1
 )"""
 
 

@@ -4,6 +4,7 @@ A delivery is an entry of that folder: a file, or a folder of part files. Sender
 name that starts with ``_`` or ``.`` and rename the delivery once it is complete.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,14 +20,18 @@ PARALLEL_MOVES = 16
 # Left to itself, a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+log = logging.getLogger(__name__)
+
 
 def deliveries(inbox: Location) -> list[Entry]:
     """The complete deliveries now waiting. Jobs read and archive this list, never the folder."""
-    return [
+    waiting = [
         entry
         for entry in inbox.entries()
         if not entry.name.startswith(("_", ".")) and not entry.name.endswith("._COPYING_")
     ]
+    log.info("%s: %d deliveries waiting", inbox, len(waiting))
+    return waiting
 
 
 def paths(inbox: Location, waiting: Sequence[Entry]) -> list[str]:
@@ -70,6 +75,7 @@ def archive_receipted(inbox: Location, marks: Marks, archive: Location) -> None:
     names = {entry.name for entry in left} - {entry.name for entry in folder.entries()}
     with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
         list(pool.map(lambda name: (inbox / name).move_to(folder / name), names))
+    log.info("%s: archived %d deliveries", folder, len(names))
 
 
 def _delivery_name(inbox: Location) -> Column:

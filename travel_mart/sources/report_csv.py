@@ -1,5 +1,6 @@
 """Reports as CSV files."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+log = logging.getLogger(__name__)
+
 
 def write_report(report: DataFrame, order: Sequence[Column | str], target: Location) -> DataFrame:
     """Write a report as one ordered file with a header, and return it in that order.
@@ -26,4 +29,5 @@ def write_report(report: DataFrame, order: Sequence[Column | str], target: Locat
         ordered.write.options(**CSV_OPTIONS).csv(written.uri)
         (name,) = [entry.name for entry in written.entries() if entry.name.endswith(".csv")]
         (written / name).move_over(target)
+    log.info("%s: published", target)
     return ordered

@@ -8,10 +8,12 @@ folder. A write that stops halfway therefore changes nothing, and former version
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 from functools import reduce
 from itertools import takewhile
 from typing import Any
@@ -32,6 +34,8 @@ DAY_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 
 Marks = Mapping[str, Any]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -54,6 +58,7 @@ class Version:
     number: int = 0
     id: str = ""
     action: str = ""
+    made_at: str = ""
     parts: list[str] = field(default_factory=list)
     fields: list[dict] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
@@ -159,15 +164,17 @@ class Table:
             rows = rows.drop("event_day")
         else:
             rows.observe(written, count).write.parquet(self._part(part).uri)
+        log.info("%s: wrote %d rows", self.folder, written.get["rows"])
         return part, rows.schema.toNullable().jsonValue()["fields"], written.get["rows"]
 
     def _commit(
         self, action: str, parts: list[str], fields: list[dict], marks: Marks | None = None
     ) -> None:
-        marks = {**self.marks, **(marks or {})}
-        version = Version(self.number + 1, uuid.uuid4().hex, action, parts, fields, marks)
+        marks, now = {**self.marks, **(marks or {})}, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
+        version = Version(self.number + 1, uuid.uuid4().hex, action, now, parts, fields, marks)
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self.current = version
+        log.info("%s: version %d (%s)", self.folder, version.number, action)
 
     def _combine(self, parts: Sequence[str], fields: list[dict]) -> DataFrame:
         key = self.layout.key

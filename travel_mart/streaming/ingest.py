@@ -12,7 +12,14 @@ from travel_mart.sources import booking_json
 from travel_mart.sources.files import Location
 from travel_mart.sources.inbox import stream_lines
 from travel_mart.sources.table import Marks
-from travel_mart.streaming.runner import CATCH_UP, Pace, feed_stream, follow, has_applied, merge_into
+from travel_mart.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    feed_stream,
+    follow,
+    has_applied,
+    merge_into,
+)
 from travel_mart.warehouse import Place, Warehouse
 
 
@@ -28,7 +35,8 @@ def stream_load_bookings(
     start = warehouse.table("flight_bookings").number
 
     def load(lines: DataFrame, marks: Marks) -> None:
-        history, quarantine = warehouse.table("flight_bookings"), warehouse.table("stream_quarantine")
+        history = warehouse.table("flight_bookings")
+        quarantine = warehouse.table("stream_quarantine")
         with cached(booking_json.parse_lines(lines)) as parsed:
             add_bookings(history, records.booking_rows(booking_json.accepted(parsed)))
             if not has_applied(quarantine, marks):
@@ -41,7 +49,9 @@ def stream_load_bookings(
     return warehouse.table("flight_bookings").read_appended(since=start).drop("event_day")
 
 
-def stream_dedupe_bookings(spark: SparkSession, location: Place, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_dedupe_bookings(
+    spark: SparkSession, location: Place, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append each timed status row of the feed to ``feed_bookings`` once, however often it is sent.
 
     A copy can come months later, which no watermark allows for. A batch is checked against the
@@ -68,7 +78,8 @@ def stream_latest_status(spark: SparkSession, location: Place, pace: Pace = CATC
     """
     warehouse = Warehouse.at(spark, location)
     latest = latest_statuses(records.booking_rows(feed_stream(warehouse, pace)))
-    follow(latest, warehouse, "latest_status", merge_into(warehouse, "feed_statuses"), pace, "update")
+    merge = merge_into(warehouse, "feed_statuses")
+    follow(latest, warehouse, "latest_status", merge, pace, output_mode="update")
     return warehouse.read("feed_statuses")
 
 
@@ -83,7 +94,8 @@ def stream_upsert_passengers(
     warehouse = Warehouse.at(spark, location)
     entries = records.passenger_entries(feed_stream(warehouse, pace))
     newest = records.newest_passengers(entries.where(F.col("uci").isNotNull()))
-    follow(newest, warehouse, "upsert_passengers", merge_into(warehouse, "passengers"), pace, "update")
+    merge = merge_into(warehouse, "passengers")
+    follow(newest, warehouse, "upsert_passengers", merge, pace, output_mode="update")
     return warehouse.read("passengers")
 
 
