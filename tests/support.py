@@ -1,11 +1,62 @@
-"""Comparing results with DuckDB and with plain Python values."""
+"""Comparing results with DuckDB and with plain Python values, and making jobs fail."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from travel_mart.sources.files import Location
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows that needs no Python worker."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def read_csv(path: object) -> list[list[str]]:
+    with open(str(path), newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
+def visible_files(folder: Path) -> list[str]:
+    return sorted(path.name for path in folder.rglob("[!._]*") if path.is_file())
+
+
+@contextmanager
+def stopped_at(path_part: str) -> Iterator[None]:
+    """Expect the block to fail when it first puts a file under a path with this part.
+
+    Table versions and archived files both appear by a move, so this stops a job between any two
+    of its lasting effects.
+    """
+    move = Location.move_to
+
+    def failing_move(source: Location, target: Location) -> None:
+        if path_part in target.uri:
+            raise OSError("stopped on purpose")
+        move(source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "move_to", failing_move)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
