@@ -95,7 +95,8 @@ def land(warehouse: Warehouse, **tables: Iterable[Mapping]) -> None:
     """Add one more file to each of these tables in the warehouse's landing folder."""
     for name, rows in tables.items():
         folder = Path(warehouse.landing.uri) / f"{name}.parquet"
-        write_table(folder / f"{len(list(folder.glob('*')))}.parquet", name, rows)
+        write_table(folder / "_incoming", name, rows)
+        (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def store(warehouse: Warehouse, **tables: Iterable[Mapping]) -> None:

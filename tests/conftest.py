@@ -25,6 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "travel_mart tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            # The queries are too short for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",

@@ -8,6 +8,7 @@ from tests.support import plan_of, rows_of
 from travel_mart.plans import airports, incremental, loads, upkeep
 from travel_mart.plans.trips import Period, trips
 from travel_mart.session import preferring
+from travel_mart.sources.table import MAX_PARTS
 
 AIRPORTS = [
     airport(1, "AMS", "Netherlands", utc_offset=1.0),
@@ -50,6 +51,20 @@ def test_a_day_too_large_for_one_task_is_split(spark, warehouse):
     assert len(warehouse.read("flight_bookings").inputFiles()) == 4
 
 
+def test_tidying_the_history_keeps_its_rows_and_spares_its_large_old_part(spark, warehouse):
+    store(warehouse, flight_bookings=[booking(f"{n**5:x}", "f") for n in range(5000)])
+    old_files = set(warehouse.read("flight_bookings").inputFiles())
+    history = warehouse.table("flight_bookings")
+    batch = history.read().where("uci = '0'")
+    for _ in range(MAX_PARTS):
+        history.append(batch)
+
+    upkeep.tidy_table(spark, warehouse, "flight_bookings")
+    tidied = warehouse.read("flight_bookings")
+    assert tidied.count() == 5000 + MAX_PARTS
+    assert len(set(tidied.inputFiles()) ^ old_files) == 1
+
+
 def test_a_batch_without_the_new_passenger_field_still_merges(spark, warehouse, tmp_path):
     store(warehouse, passengers=[passenger("A")])
     tiers = [{"uci": uci, "loyaltyTier": "GOLD"} for uci in "BC"]

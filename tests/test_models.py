@@ -101,6 +101,18 @@ def test_the_forecast_beats_each_countrys_mean(spark, large_sample):
     assert error < sum(abs(past[key[0]] / 21 - monthly[key]) for key in wanted)
 
 
+def test_one_overfull_flight_hardly_moves_the_forecast(spark, tmp_path):
+    months = [f"{year}-{month:02}" for year in (2023, 2024) for month in range(1, 13)]
+    sizes = {**dict.fromkeys(months, 10), "2023-11": 2000}
+    export = write_export(
+        tmp_path,
+        flights=[flight(month, departure_ts=at(f"{month}-15")) for month in months],
+        flight_bookings=[booking(str(n), month) for month in months for n in range(sizes[month])],
+    )
+    result = models.forecast_country_demand(spark, export).collect()
+    assert [row.forecast_passengers for row in result] == pytest.approx([10] * 3, abs=2)
+
+
 def test_recommendations_are_new_personal_and_hit_as_often_as_popular_ones(spark, large_sample):
     visited, later = defaultdict(set), defaultdict(set)
     for uci, country, time in query(DATED_TRIPS, large_sample):

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tests.builders import at
 from tests.support import frame, ordered, plan_of, rows_of, stopped_at
 from travel_mart.operators.merge import missing_rows
-from travel_mart.operators.skew import BROADCAST_BYTES, broadcastable, hot_key_test, join_unique
+from travel_mart.operators.skew import (
+    BROADCAST_BYTES,
+    hot_key_test,
+    join_salted,
+    join_unique,
+    narrow,
+    small_side,
+)
 from travel_mart.operators.tally import Tally
 from travel_mart.operators.timelines import along_timelines, periods
 from travel_mart.session import preferring
@@ -37,8 +44,17 @@ def test_a_broadcast_depends_on_the_measured_bytes_and_not_on_the_rows(spark):
         return spark.range(1000).where("id < 10").select(F.repeat(F.lit("x"), length).alias("text"))
 
     with preferring(spark, {BROADCAST_BYTES: "1000"}):
-        assert broadcastable(texts(10)) is not None
-        assert broadcastable(texts(100)) is None
+        assert small_side(texts(10)) is not None
+        assert small_side(texts(100)) is None
+
+
+def test_rows_are_narrowed_to_a_few_keys_null_included_but_not_to_many(spark):
+    rows = spark.range(1000).select(F.nullif("id", F.lit(7)).alias("key"))
+    few = frame(spark, "key long", [(3,), (3,), (None,)])
+
+    with preferring(spark, {BROADCAST_BYTES: "1000"}):
+        assert rows_of(narrow(rows, few, ["key"])) == [(3,), (None,)]
+        assert narrow(rows, rows, ["key"]) is rows
 
 
 @pytest.mark.usefixtures("large_table_plans")
@@ -48,6 +64,12 @@ def test_only_the_hot_key_is_found_hot(spark):
     assert hot_key_test(rows, ["time"]) is None
 
 
+def test_by_default_a_key_is_hot_once_it_exceeds_the_share_of_one_task(spark):
+    key = F.when(F.col("id") < 500_000, -1).when(F.col("id") < 600_000, -2).otherwise(F.col("id"))
+    rows = spark.range(1_000_000).select(key.alias("key"))
+    assert rows_of(rows.where(hot_key_test(rows, ["key"])).distinct()) == [(-1,)]
+
+
 @pytest.mark.usefixtures("large_table_plans")
 def test_a_join_keeps_the_rows_of_a_hot_key_spread_out(spark):
     lookup = spark.range(-1, 450).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
@@ -58,6 +80,16 @@ def test_a_join_keeps_the_rows_of_a_hot_key_spread_out(spark):
     assert largest_task(joined) <= 200
 
 
+@pytest.mark.parametrize(("how", "first_key"), [("inner", -1), ("left", -1), ("left", 0)])
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_salted_join_deals_a_hot_key_out_whether_or_not_it_has_a_partner(spark, how, first_key):
+    rows, lookup = skewed(spark), spark.range(first_key, 450).selectExpr("id AS key", "id * 2")
+    joined = join_salted(rows, lookup, "key", how, sized_by=rows)
+
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert largest_task(joined) < 400
+
+
 @pytest.mark.usefixtures("large_table_plans")
 def test_periods_of_a_hot_key_are_stitched_across_tasks(spark):
     rows = skewed(spark).withColumn("value", F.when(F.col("time") % 400 < 350, "on"))

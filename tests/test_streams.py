@@ -1,5 +1,7 @@
 """Streams over several batches, with restarts and failures in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -17,8 +19,8 @@ from tests.builders import (
     product,
     store,
 )
+from tests.stated import STATED_IN_SQL
 from tests.support import assert_matches_sql, read_csv, rows_of, stopped_at
-from tests.test_results import STATED_IN_SQL
 from travel_mart.plans import loads
 from travel_mart.streaming import ingest, reports
 from travel_mart.streaming.runner import Pace
@@ -55,6 +57,27 @@ def test_batches_and_a_failure_in_one_do_not_change_the_result(
     assert_matches_sql(job(spark, warehouse, pace=one_by_one), STATED_IN_SQL[job], awkward)
 
 
+def test_a_stream_with_an_interval_follows_its_source_until_it_is_stopped(spark, warehouse):
+    def wait_for_version(number):
+        deadline = time.monotonic() + 120
+        while warehouse.table("feed_delays").number < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    land(warehouse, booking_events=[message("2025-01-01", A, [])])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(ingest.stream_late_events, spark, warehouse, pace=pace)
+        try:
+            wait_for_version(1)
+            land(warehouse, booking_events=[message("2025-01-02", A, [])])
+            wait_for_version(2)
+        finally:
+            for active in spark.streams.active:
+                active.stop()
+    assert running.result().count() == 2
+
+
 def test_late_messages_are_kept_once_although_their_batch_runs_twice(spark, warehouse):
     on_time = message("2025-01-01", A, [], received="2025-01-02")
     late = message("2025-01-01", B, [], received="2025-01-02 00:00:01")

@@ -75,6 +75,17 @@ def test_earlier_versions_stay_readable_and_can_be_restored(spark, open_table):
     assert rows_of(open_table().read(2)) == [("a", 2)]
 
 
+def test_unused_folders_are_those_that_no_kept_version_reads(spark, open_table):
+    table, rows = open_table(), frame(spark, COLUMNS, [("a", 1)])
+    table.replace(rows)
+    table.replace(rows)
+    table.append(rows)
+
+    (unused,) = table.unused_folders(keep_versions=1)
+    assert all(unused.uri in name for name in table.read(1).inputFiles())
+    assert table.unused_folders(keep_versions=3) == []
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(FileNotFoundError, match="normalized/flights"):
         warehouse.read("flights")

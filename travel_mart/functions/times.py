@@ -63,6 +63,11 @@ def month_of(time: Column) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_number(time: Column) -> Column:
+    """A number that goes up by one from each month to the next, across years too."""
+    return 12 * F.year(day_of(time)) + F.month(day_of(time))
+
+
 def day_of_week(time: Column) -> Column:
     """1 for Sunday to 7 for Saturday."""
     return F.dayofweek(day_of(time))

@@ -7,13 +7,17 @@ advances all starts side by side; only their centres ever leave the executors.
 import json
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STARTS = 96
 MAX_PASSES = 50
 MIN_GAIN = 1e-3
 
+NEAREST_CENTRE = """array_min(transform(centres, (centre, cluster) -> named_struct(
+    'distance', aggregate(zip_with(point, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d),
+    'cluster', cluster)))"""
+
 Centres = list[list[float]]
 
 
@@ -37,8 +41,8 @@ def k_means(points: DataFrame, column: str, k: int) -> DataFrame:
         if not gained:
             break
         starts = list(moved.values())
-    centres = F.from_json(F.lit(json.dumps(sorted(best))), "array<array<double>>")
-    return points.withColumn("cluster_id", _nearest(F.col(column), centres)["cluster"])
+    assigned = _assigned(points.withColumn("point", F.col(column)), [sorted(best)])
+    return assigned.select(*points.columns, F.col("cluster").alias("cluster_id"))
 
 
 def _seeds(vectors: DataFrame, k: int) -> list[Centres]:
@@ -58,7 +62,7 @@ def _advance(
     vectors: DataFrame, starts: list[Centres]
 ) -> tuple[dict[int, float], dict[int, Centres]]:
     """The cost of each start that fills all its clusters, and its centres moved to their means."""
-    mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(starts[0][0]))])
+    mean = F.array(*[F.expr(f"avg(point[{axis}])") for axis in range(len(starts[0][0]))])
     clusters = _assigned(vectors, starts).groupBy("start", "cluster").agg(F.sum("distance"), mean)
     costs, moved = defaultdict(float), defaultdict(list)
     for start, _, cost, centre in sorted(clusters.collect()):
@@ -70,15 +74,5 @@ def _advance(
 
 def _assigned(vectors: DataFrame, starts: list[Centres]) -> DataFrame:
     all_centres = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
-    per_start = vectors.select("point", F.posexplode(all_centres).alias("start", "centres"))
-    nearest = F.array(_nearest(F.col("point"), F.col("centres")))
-    return per_start.select("point", "start", F.inline(nearest))
-
-
-def _nearest(point: Column, centres: Column) -> Column:
-    def measured(centre: Column, cluster: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
-
-    return F.array_min(F.transform(centres, measured))
+    per_start = vectors.select("*", F.posexplode(all_centres).alias("start", "centres"))
+    return per_start.selectExpr(*vectors.columns, "start", f"inline(array({NEAREST_CENTRE}))")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from travel_mart.operators.picking import least_per_key
 from travel_mart.scratch import materialize, materialize_counting
 
-RANK_STEPS_PER_WRITE = 5
+PATH_STEPS_PER_WRITE, RANK_STEPS_PER_WRITE = 3, 5
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -32,18 +32,21 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, nearest_only: bool = Fa
         F.lit(True).alias("improved"),
     )
     edges = edges.withColumnRenamed("cost", "edge_cost")
-    improved = True
+    leads_on = F.col("improved") & (F.col("node") == F.col("source"))
+    kept = F.struct("node", "cost", "hops", "origin", F.lit(False).alias("improved"))
+    extended = F.struct(
+        F.col("target").alias("node"),
+        (F.col("cost") + F.col("edge_cost")).alias("cost"),
+        (F.col("hops") + 1).alias("hops"),
+        "origin",
+        "improved",
+    )
+    both, improved = F.inline(F.array(kept, extended)), True
     while improved:
-        extended = paths.where("improved").join(edges, F.col("node") == F.col("source"))
-        offers = extended.select(
-            F.col("target").alias("node"),
-            (F.col("cost") + F.col("edge_cost")).alias("cost"),
-            (F.col("hops") + 1).alias("hops"),
-            "origin",
-            "improved",
-        )
-        best = least_per_key(paths.withColumn("improved", F.lit(False)).unionByName(offers), keys)
-        paths, improved = materialize_counting(best, F.col("improved"))
+        for _ in range(PATH_STEPS_PER_WRITE):
+            offers = paths.join(edges, leads_on, "left").select(both).where("node IS NOT NULL")
+            paths = least_per_key(offers, keys)
+        paths, improved = materialize_counting(paths, F.col("improved"))
     return paths.drop("improved")
 
 

@@ -4,6 +4,10 @@ Spark's JSON functions need a schema or a fixed depth, so this is the one step t
 It takes Arrow batches and hands back only each task's totals.
 """
 
+import json
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TASK_TOTALS = "field_path string, value_kind string, line_count bigint, first_file string"
@@ -14,11 +18,6 @@ def field_totals_per_task(lines: DataFrame) -> DataFrame:
 
     # Defined in here so that it travels to the executors without this package.
     def count_fields(batches):
-        import json
-        from collections import Counter
-
-        import pyarrow as pa
-
         def refuse(constant):
             raise ValueError(constant)
 

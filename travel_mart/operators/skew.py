@@ -1,12 +1,14 @@
 """Joins that stay balanced when one key holds a large share of all rows.
 
-No broadcast is asked for before the rows were measured, and every join has a way beyond that size.
-Two session settings draw the lines; they change the plan and never the result:
+Every broadcast lies behind a check of its size, and every join has a way beyond that size. Two
+session settings draw the lines; they change the plan and never the result:
 
 ``spark.travel_mart.broadcastBytes``
-    The most bytes to broadcast. Broadcasting is off if the session has turned it off.
+    The most bytes to broadcast of a table that grows with the bookings. None of those is broadcast
+    if the session has turned Spark's own broadcasts off.
 ``spark.travel_mart.hotKeyRows``
-    The number of rows from which a key is hot.
+    The number of rows from which a key is hot. If unset, a key is hot when it alone would fill a
+    shuffle partition's even share of the rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,30 +18,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES = "spark.travel_mart.broadcastBytes", 64 * 1024 * 1024
-HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS = "spark.travel_mart.hotKeyRows", 100_000
+HOT_KEY_ROWS, MIN_HOT_KEY_ROWS = "spark.travel_mart.hotKeyRows", 50_000
 
 MAX_HOT_KEYS = 10_000
-SAMPLED_ROWS_PER_HOT_KEY = 50
+SALTS_PER_HOT_KEY = 1_024
+SAMPLED_ROWS_PER_HOT_KEY = 100
 ROW_OVERHEAD_BYTES, FIELD_BYTES = 24, 8
 # Well under the size up to which Spark broadcasts a table without being asked.
-TINY_TABLE_BYTES = 4 * 1024 * 1024
+TINY_TABLE_BYTES = 2 * 1024 * 1024
 # A Parquet table with less than this per core is unlikely to have a row group for every core.
 SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def broadcastable(rows: DataFrame) -> DataFrame | None:
-    """The rows as the small side of a join, or None if they are too large for every executor."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows and say whether they are small enough to send to every executor."""
     limit = _broadcast_limit(rows.sparkSession)
     if limit <= 0:
-        return None
-    if _stored_bytes(rows) <= min(limit, TINY_TABLE_BYTES):
-        return rows
+        return False
     size = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.ArrayType, T.StructType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     ((measured,),) = rows.agg(F.sum(size)).collect()
-    return F.broadcast(rows) if (measured or 0) <= limit else None
+    return (measured or 0) <= limit
+
+
+def small_side(rows: DataFrame) -> DataFrame | None:
+    """The rows made ready for a join that shuffles neither side, or None if they are too large."""
+    if _is_tiny(rows):
+        return rows
+    return F.broadcast(rows) if fits_broadcast(rows) else None
+
+
+def dimension(rows: DataFrame) -> DataFrame:
+    """Mark a table that does not grow with the bookings for broadcast, while its files are tiny."""
+    return F.broadcast(rows) if stored_bytes(rows) <= TINY_TABLE_BYTES else rows
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -49,12 +62,16 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     other path, and both paths are exact. A key beyond the :data:`MAX_HOT_KEYS` largest holds less
     than a ten-thousandth of the rows.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    hashes = [f"{row.key}L" for row in hot.limit(MAX_HOT_KEYS).collect()]
+    settings = rows.sparkSession.conf
+    fixed = settings.get(HOT_KEY_ROWS, None)
+    least_rows = int(fixed or MIN_HOT_KEY_ROWS)
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    counts = sample.rollup("key").count().where(F.col("count") >= least_rows * fraction)
+    largest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+
+    even_share = largest.pop(None, 0) / int(settings.get("spark.sql.shuffle.partitions"))
+    hashes = [f"{key}L" for key, count in largest.items() if fixed or count >= even_share]
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(hashes)})") if hashes else None
 
 
@@ -70,7 +87,7 @@ def join_unique(
     most, so that the rows of those keys stay spread out, and the rest is shuffled by key. ``then``
     must treat each key on its own; an aggregate there reuses that shuffle.
     """
-    small = broadcastable(lookup)
+    small = small_side(lookup)
     if small is not None:
         return then(rows.join(small, key))
     is_hot = hot_key_test(rows, [key])
@@ -81,30 +98,54 @@ def join_unique(
     return then(calm).unionByName(then(hot))
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, sized_by: DataFrame
+) -> DataFrame:
+    """Inner or left join of distinct rows that are too costly to compute more than once.
+
+    A small lookup is broadcast. Otherwise the rows of each key that is hot in ``sized_by``, the
+    table they come from, are dealt out to copies of that key's row in the lookup.
+    """
+    small = small_side(lookup)
+    if small is not None:
+        return rows.join(small, key, how)
+    is_hot = hot_key_test(sized_by, [key])
+    if is_hot is None:
+        return rows.join(lookup, key, how)
+    salts = F.when(is_hot, SALTS_PER_HOT_KEY).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, rows whose key is not ``wanted``, if few enough keys are.
 
     Other rows may remain, so an exact join or aggregate must follow. It then shuffles about as
     much as the batch instead of the whole table.
     """
-    hashes = broadcastable(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    if hashes is None:
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    if _is_tiny(rows) or not fits_broadcast(hashes):
         return rows
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a small table before costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _stored_bytes(rows) < cores * SPREAD_BELOW_BYTES_PER_CORE
+    is_small = stored_bytes(rows) < cores * SPREAD_BELOW_BYTES_PER_CORE
     return rows.repartition(cores, unique_key) if is_small else rows
 
 
-def _stored_bytes(rows: DataFrame) -> int:
+def stored_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the files behind the rows, without reading them."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_tiny(rows: DataFrame) -> bool:
+    return stored_bytes(rows) <= min(_broadcast_limit(rows.sparkSession), TINY_TABLE_BYTES)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0

@@ -48,8 +48,7 @@ class Tally:
             nothing = F.when(F.lit(False), F.struct(*self._values(offered)))
             self.latest.append(offered.withColumn("replaced", nothing))
 
-        changes = self.latest.read_appended(since=start)
-        amounts = self._amounts(changes, 1).union(self._amounts(self._replaced(changes), -1))
+        amounts = self._amounts(self.latest.read_appended(since=start))
         if self.totals.exists:
             amounts = amounts.unionByName(self.totals.read())
         sums = amounts.groupBy(*self.groups).sum(*self.measures).toDF(*amounts.columns)
@@ -71,9 +70,12 @@ class Tally:
     def _values(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in self.latest.layout.key]
 
-    def _replaced(self, changes: DataFrame) -> DataFrame:
-        return changes.select(*self.latest.layout.key, "replaced.*")
-
-    def _amounts(self, rows: DataFrame, sign: int) -> DataFrame:
-        amounts = [(value.cast("long") * sign).alias(name) for name, value in self.measures.items()]
-        return rows.where(has_status(CONFIRMED)).select(*self.groups, *amounts)
+    def _amounts(self, changes: DataFrame) -> DataFrame:
+        """What each winning row adds to the totals, and what the row it replaced takes back."""
+        values = self._values(changes.drop("replaced"))
+        added = F.struct(F.lit(1).alias("sign"), *values)
+        removed = F.struct(F.lit(-1).alias("sign"), *[f"replaced.{name}" for name in values])
+        signed = changes.select(*self.latest.layout.key, F.inline(F.array(added, removed)))
+        sign = F.col("sign").cast("long")
+        amounts = [(sign * value).alias(name) for name, value in self.measures.items()]
+        return signed.where(has_status(CONFIRMED)).select(*self.groups, *amounts)

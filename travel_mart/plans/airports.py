@@ -7,6 +7,7 @@ from travel_mart import schemas
 from travel_mart.functions import times
 from travel_mart.operators.merge import changed_names
 from travel_mart.operators.picking import least_per_key, nulls_last
+from travel_mart.operators.skew import dimension
 from travel_mart.scratch import materialize
 from travel_mart.sources.airport_csv import parse_airports, read_airports
 from travel_mart.sources.files import Location
@@ -26,15 +27,12 @@ def airport_lookup(airports: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, airports: DataFrame, role: str, *columns: str) -> DataFrame:
-    """Add ``<role>_<column>`` of the airport named in ``<role>_airport``; null if it is unknown.
-
-    No broadcast is forced: Spark does it by itself as long as the airports are under its limit.
-    """
+    """Add ``<role>_<column>`` of the airport named in ``<role>_airport``; null if unknown."""
     code = f"{role}_airport"
     lookup = airport_lookup(airports).select(
         F.col("iata").alias(code), *[F.col(name).alias(f"{role}_{name}") for name in columns]
     )
-    return rows.join(lookup, code, "left").select(*rows.columns, *lookup.columns[1:])
+    return rows.join(dimension(lookup), code, "left").select(*rows.columns, *lookup.columns[1:])
 
 
 def with_places(flights: DataFrame, airports: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Demand per flight, route, airline and country."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from travel_mart.functions.statuses import (
     has_status,
     latest_first,
 )
-from travel_mart.functions.times import month_of
+from travel_mart.functions.times import month_number, month_of
 from travel_mart.operators.picking import least_per_key, nulls_last
 from travel_mart.plans.airports import ROLES, look_up
 from travel_mart.plans.records import per_passenger, product_entries
-from travel_mart.plans.reports import COUNTRY
+from travel_mart.plans.reports import COUNTRY, PLANNING_END
 from travel_mart.plans.staging import feed
 from travel_mart.plans.trips import HOME, Market, per_booking, trips
 from travel_mart.warehouse import PAIR, Place, Warehouse
@@ -66,8 +67,8 @@ def route_monthly_demand(
             F.count("uci").alias("number_of_passengers"),
         )
     )
-    month_number = 12 * F.year("departure_month") + F.month("departure_month")
-    year_before = Window.partitionBy(*ROUTE).orderBy(month_number).rangeBetween(-12, -12)
+    by_month = Window.partitionBy(*ROUTE).orderBy(month_number(F.col("departure_month")))
+    year_before = by_month.rangeBetween(-12, -12)
     return months.withColumn(
         "passengers_year_before", F.max("number_of_passengers").over(year_before)
     ).withColumn("growth", F.try_divide("number_of_passengers", "passengers_year_before") - 1)
@@ -124,6 +125,42 @@ def booking_curve(
     )
 
 
+def booking_pace(
+    spark: SparkSession, location: Place, as_of: date | str = PLANNING_END, market: Market = HOME
+) -> DataFrame:
+    """The passengers on the books for each country and coming month, against a year before.
+
+    Bookings count as they stood at the end of the day ``as_of``, for departures in the twelve
+    months after that day's month. They are compared with the same months a year earlier, as they
+    stood a year earlier, which shows where demand runs ahead or behind before anyone has flown.
+    """
+    warehouse, today = Warehouse.at(spark, location), F.lit(str(as_of)).cast("date")
+    month = month_of(F.col("departure_ts"))
+    ahead = month_number(month) - month_number(today)
+    flights = market.select(warehouse.read("flights")).where(ahead.between(-11, 12))
+    flights = flights.select(
+        "flight_id",
+        COUNTRY,
+        (ahead > 0).alias("is_coming"),
+        F.when(ahead > 0, month).otherwise(F.add_months(month, 12)).alias("departure_month"),
+    )
+    last_day = F.when(F.col("is_coming"), today).otherwise(F.add_months(today, -12))
+    bookings = per_booking(
+        warehouse.read("flight_bookings").where(F.col("event_day") <= today),
+        flights,
+        on_the_books=ends_in(CONFIRMED, among=F.col("event_day") <= last_day),
+    )
+    return (
+        bookings.where("on_the_books")
+        .groupBy(COUNTRY, "departure_month")
+        .agg(
+            F.count_if("is_coming").alias("number_of_passengers"),
+            F.count_if(~F.col("is_coming")).alias("passengers_year_before"),
+        )
+        .withColumn("growth", F.try_divide("number_of_passengers", "passengers_year_before") - 1)
+    )
+
+
 def passenger_kilometres(spark: SparkSession, location: Place) -> DataFrame:
     """Confirmed passengers times great-circle distance, per airline and month of departure."""
     warehouse, groups = Warehouse.at(spark, location), ["operating_airline", "departure_month"]

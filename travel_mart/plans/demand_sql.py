@@ -94,3 +94,22 @@ FROM sold
 WHERE booking_status = 'CONFIRMED' AND operatingAirline IS NOT NULL AND marketingAirline IS NOT NULL
 GROUP BY operatingAirline, marketingAirline
 """
+
+
+def _on_the_books(year: int) -> str:
+    known = f"(SELECT * FROM flight_bookings WHERE event_ts < TIMESTAMP '{year}-10-01')"
+    return f"""
+    SELECT destination_country, {year} AS stood_in,
+        (date_trunc('month', departure_ts) + to_years({2024 - year}))::DATE AS departure_month
+    FROM {confirmed(known)}
+    WHERE {HOME_FLIGHT} AND departure_ts >= '{year}-10-01' AND departure_ts < '{year + 1}-10-01'"""
+
+
+BOOKING_PACE = f"""
+SELECT destination_country, departure_month,
+    count(*) FILTER (stood_in = 2024) AS number_of_passengers,
+    count(*) FILTER (stood_in = 2023) AS passengers_year_before,
+    number_of_passengers / nullif(passengers_year_before, 0) - 1 AS growth
+FROM ({_on_the_books(2024)} UNION ALL {_on_the_books(2023)})
+GROUP BY destination_country, departure_month
+"""

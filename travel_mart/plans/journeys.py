@@ -13,7 +13,7 @@ from travel_mart.functions.times import DAY, HOUR, MINUTE, elapsed
 from travel_mart.operators.timelines import Neighbours, along_timelines
 from travel_mart.plans.demand import ROUTE
 from travel_mart.plans.trips import HOME, Market, trips
-from travel_mart.warehouse import Place, Warehouse
+from travel_mart.warehouse import PAIR, Place, Warehouse
 
 LONGEST_WAIT = "INTERVAL 24 HOURS"
 LEG = (*ROUTE, "departure_ts", "arrival_ts")
@@ -99,6 +99,31 @@ def length_of_stay(spark: SparkSession, location: Place, market: Market = HOME)
     )
 
 
+def double_bookings(spark: SparkSession, location: Place) -> DataFrame:
+    """The confirmed legs that depart before the passenger's leg before them has landed.
+
+    Nobody can fly both, yet the reports count both. Each leg is compared with that one neighbour,
+    so the result has one row per leg at most.
+    """
+
+    def clashes(legs: DataFrame, neighbours: Neighbours) -> DataFrame:
+        earlier = F.col("previous")
+        overlap_ends = F.least("arrival_ts", earlier["arrival_ts"])
+        same_route = F.array(*ROUTE) == F.array(*[earlier[name] for name in ROUTE])
+        return (
+            neighbours(legs)
+            .where(F.col("departure_ts") < earlier["arrival_ts"])
+            .select(
+                *PAIR,
+                earlier["flight_id"].alias("earlier_flight_id"),
+                elapsed(F.col("departure_ts"), overlap_ends, MINUTE).alias("overlap_minutes"),
+                same_route.alias("same_route"),
+            )
+        )
+
+    return _along_legs(Warehouse.at(spark, location), clashes)
+
+
 def _along_legs(
     warehouse: Warehouse, analyse: Callable[[DataFrame, Neighbours], DataFrame], *carried: str
 ) -> DataFrame:

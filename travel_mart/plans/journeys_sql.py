@@ -66,3 +66,14 @@ SELECT destination_country, count(*) AS stays, avg(length) AS mean_days,
     count(*) FILTER (length < 7) AS under_a_week
 FROM visits GROUP BY ALL
 """
+
+OVERLAPPING_LEGS = f"""
+SELECT uci, flight_id, lag(flight_id) OVER passenger AS earlier_flight_id,
+    epoch(least(arrival_ts, lag(arrival_ts) OVER passenger) - departure_ts) / 60 AS overlap_minutes,
+    origin_airport = lag(origin_airport) OVER passenger
+        AND destination_airport = lag(destination_airport) OVER passenger AS same_route
+FROM {confirmed()}
+WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL AND arrival_ts > departure_ts
+WINDOW passenger AS (PARTITION BY uci ORDER BY departure_ts, flight_id)
+QUALIFY departure_ts < lag(arrival_ts) OVER passenger
+"""

@@ -33,17 +33,16 @@ def pending_batches(
         yield staged.read(version.number), {staged_name: version.id}
 
 
-def add_bookings(history: Table, batch: DataFrame, marks: Marks | None = None) -> None:
-    """Append the distinct status rows that the history lacks.
+def unseen_rows(history: Table, batch: DataFrame) -> DataFrame:
+    """The distinct status rows of a batch that the history lacks.
 
-    Only the days that the batch touches are read, and no stored file is rewritten. The batch is
-    read more than once, so it should be stored or cached.
+    Only the days that the batch touches are read. The batch is read more than once, so it should
+    be stored or cached.
     """
     if not history.exists:
-        history.append(batch.distinct(), marks)
-        return
+        return batch.distinct()
     stored = narrow(on_days(history.read(), event_days(batch)), batch, batch.columns)
-    history.append(missing_rows(batch, stored), marks)
+    return missing_rows(batch, stored)
 
 
 def event_days(batch: DataFrame) -> list:
@@ -89,7 +88,7 @@ def load_flight_bookings(spark: SparkSession, location: Place) -> DataFrame:
     warehouse = Warehouse.at(spark, location)
     history = warehouse.table("flight_bookings")
     for batch, marks in pending_batches(warehouse, "staged_bookings", history.marks):
-        add_bookings(history, batch, marks)
+        history.append(unseen_rows(history, batch), marks)
     return history.read().drop("event_day")
 
 

@@ -8,17 +8,18 @@ from datetime import date
 from functools import reduce
 from operator import add
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_mart.functions import times
 from travel_mart.functions.statuses import CANCELLED, ends_in, first_confirmation
 from travel_mart.operators.clustering import k_means
-from travel_mart.operators.skew import join_unique
+from travel_mart.operators.skew import join_salted, join_unique
 from travel_mart.plans.reports import COUNTRY
 from travel_mart.plans.trips import HOME, Market, per_booking, trips
 from travel_mart.scratch import materialize, materialize_counting
@@ -29,8 +30,8 @@ USUAL_LEAD_DAYS = 30
 PASSENGER_TRAITS = ["category", "passenger_type"]
 # The most common values of those traits get a weight of their own; the others share the baseline.
 MAX_TRAIT_VALUES, MIN_BOOKINGS_PER_VALUE = 32, 30
-# A country with this many passengers a month gets half its own season and half the common one.
-OWN_SEASON_PASSENGERS = 30
+# A country's usual peak is its busiest month after this many, which may be one-off rushes.
+RUSH_MONTHS = 2
 # What visitors of a country do is mixed with what this many average passengers do.
 AVERAGE_VISITORS = 50
 
@@ -48,16 +49,17 @@ def predict_cancellation(
     """
     warehouse, departure_day = Warehouse.at(spark, location), times.day_of(F.col("departure_ts"))
     flights = warehouse.read("flights").where(departure_day <= str(last_day))
+    history = warehouse.read("flight_bookings")
     outcomes = per_booking(
-        warehouse.read("flight_bookings"),
+        history,
         flights.select("flight_id", "departure_ts"),
         confirmed_ts=first_confirmation(),
         cancelled=ends_in(CANCELLED),
     ).where(F.col("confirmed_ts").isNotNull())
     lead_days = times.elapsed(F.col("confirmed_ts"), F.col("departure_ts"), times.DAY)
-    # Both sides are shuffled just for this join, so adaptive execution may split a hot uci.
+    traits = warehouse.read("passengers").select("uci", *PASSENGER_TRAITS)
     bookings = materialize(
-        outcomes.join(warehouse.read("passengers"), "uci", "left").select(
+        join_salted(outcomes, traits, "uci", "left", sized_by=history).select(
             *PAIR,
             lead_days.alias("lead_days"),
             "cancelled",
@@ -80,54 +82,34 @@ def forecast_country_demand(
 ) -> DataFrame:
     """Forecast each country's monthly passengers from the months before, beside the true count.
 
-    A forecast is the same time a year earlier, smoothed over three months, times the growth of the
-    whole market. Small countries lean on the market's season, as their own is mostly noise.
+    Each country gets a level and one yearly wave. They are fitted to the square roots of its
+    counts, and a one-off rush counts as no more than twice its usual peak, so that a few full
+    flights do not bend the wave.
     """
-    if not 1 <= months <= 11 or history_months < 14:
-        raise ValueError("forecast 1 to 11 months from a history of at least 14")
+    if months < 1 or history_months < 12:
+        raise ValueError("forecast at least one month from a history of at least twelve")
     first = F.trunc(F.lit(str(first_month)).cast("date"), "month")
-    departure = times.month_of(F.col("departure_ts"))
-    month = (F.year(departure) - F.year(first)) * 12 + F.month(departure) - F.month(first)
+    month = times.month_number(F.col("departure_ts")) - times.month_number(first)
     flown = _dated_trips(Warehouse.at(spark, location), market, month.alias("month"))
-    monthly = flown.groupBy(COUNTRY, "month").count()
-
-    def total(first_offset: int, last_offset: int) -> Column:
-        within = F.col("month").between(first_offset, last_offset)
-        return F.sum(F.when(within, F.col("count")).otherwise(0))
-
-    def outlook(offset: int) -> Column:
-        smoothed = (total(offset - 13, offset - 11) + total(offset - 12, offset - 12)) / 4
-        return F.struct(
-            F.add_months(first, offset).alias("departure_month"),
-            total(offset, offset).alias("actual_passengers"),
-            smoothed.alias("year_before"),
-        )
-
-    # The level is last year's mean, pulled toward the whole history's so that it is never zero.
-    level = 0.9 * total(-12, -1) / 12 + 0.1 * total(-history_months, -1) / history_months
-    recent = min(6, history_months - 12)
-    countries = monthly.groupBy(COUNTRY).agg(
-        level.alias("level"),
-        total(-recent, -1).alias("recent"),
-        total(-recent - 12, -13).alias("recent_year_before"),
-        F.array(*map(outlook, range(months))).alias("months"),
-    )
 
-    def of_market(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy("departure_month"))
+    def series(offsets: range) -> Column:
+        return F.array(*[F.expr(f"count_if(month = {offset})") for offset in offsets])
 
-    growth = F.try_divide(of_market("recent"), of_market("recent_year_before"))
-    common = F.col("level") * of_market("year_before") / of_market("level")
-    trust = F.col("level") / (F.col("level") + OWN_SEASON_PASSENGERS)
-    blended = trust * F.col("year_before") + (1 - trust) * common
+    countries = flown.groupBy(COUNTRY).agg(
+        series(range(-history_months, 0)).alias("past"), series(range(months)).alias("actual")
+    )
+    ceiling = 2 * F.sort_array("past", asc=False)[RUSH_MONTHS] + 1
+    terms = F.zip_with("past", "weights", lambda n, weight: F.sqrt(F.least(n, ceiling)) * weight)
+    root = F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), F.lit(0.0))
+    weights = F.array(*map(F.lit, _wave_weights(history_months, months)))
     return (
-        countries.where(F.col("level") > 0)
-        .select("*", F.inline("months"))
+        countries.where(F.array_max("past") > 0)
+        .select("*", F.posexplode(weights).alias("offset", "weights"))
         .select(
             COUNTRY,
-            "departure_month",
-            "actual_passengers",
-            (blended * F.coalesce(growth, F.lit(1.0))).alias("forecast_passengers"),
+            F.add_months(first, "offset").alias("departure_month"),
+            F.col("actual")[F.col("offset")].alias("actual_passengers"),
+            F.pow(root, 2).alias("forecast_passengers"),
         )
     )
 
@@ -213,14 +195,11 @@ def recommend_destinations(
 def _cancellation_chance(past: DataFrame) -> Column:
     """Fit on counts of alike bookings, and return the model as a plain column expression."""
     lead_day = F.round("lead_days").alias("lead_days")
-    cells = past.groupBy(lead_day, *PASSENGER_TRAITS, "cancelled").count()
-    # One imagined booking of each outcome keeps the fit defined when the past holds only one.
-    imagined = past.sparkSession.range(2, numPartitions=1).select(
-        F.lit(0.0).alias("lead_days"),
-        (F.col("id") == 1).alias("cancelled"),
-        F.lit(1).alias("count"),
+    cells, size = materialize_counting(
+        past.groupBy(lead_day, *PASSENGER_TRAITS, "cancelled").count()
     )
-    cells = materialize(cells.unionByName(imagined, allowMissingColumns=True))
+    if not size:
+        return F.lit(0.5)
 
     values = cells.unpivot("count", PASSENGER_TRAITS, "trait", "value").dropna()
     common = (
@@ -244,6 +223,17 @@ def _cancellation_chance(past: DataFrame) -> Column:
     return 1 / (1 + F.exp(-reduce(add, terms, F.lit(model.intercept))))
 
 
+def _wave_weights(history_months: int, months: int) -> np.ndarray:
+    """What each past month contributes to each forecast month under a ridge fit of level and wave.
+
+    This depends on the calendar alone, so the same weights serve every country.
+    """
+    angles = np.arange(-history_months, months) * 2 * np.pi / 12
+    terms = np.column_stack([np.ones_like(angles), np.cos(angles), np.sin(angles)])
+    past, future = terms[:history_months], terms[history_months:]
+    return future @ np.linalg.solve(past.T @ past + np.diag([0, 1, 1]), past.T)
+
+
 def _dated_trips(warehouse: Warehouse, market: Market, *features: Column) -> DataFrame:
     """The market's trips that have a country and a departure, with features of their flight."""
     flights = market.select(warehouse.read("flights")).dropna(subset=[COUNTRY, "departure_ts"])

@@ -7,7 +7,7 @@ from travel_mart.functions.flights import KEY_FIELDS
 from travel_mart.functions.statuses import ADULT, CHILD, CONFIRMED, STATUSES
 from travel_mart.functions.times import flight_time
 from travel_mart.operators.json_fields import field_totals_per_task
-from travel_mart.operators.skew import narrow
+from travel_mart.operators.skew import dimension, join_salted, narrow, small_side
 from travel_mart.plans.airports import ROLES
 from travel_mart.plans.history import latest_statuses
 from travel_mart.plans.records import product_entries
@@ -94,7 +94,7 @@ def unmatched_airports(spark: SparkSession, location: Place) -> DataFrame:
     affected = (
         warehouse.read("flights")
         .select("flight_id", F.inline(F.array(*ends)))
-        .join(known, "airport_code", "left")
+        .join(dimension(known), "airport_code", "left")
         .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
     )
@@ -112,18 +112,29 @@ def unmatched_airports(spark: SparkSession, location: Place) -> DataFrame:
 def orphan_bookings(spark: SparkSession, location: Place) -> DataFrame:
     """The bookings that the reports drop because their passenger or flight is not stored."""
     warehouse = Warehouse.at(spark, location)
-    bookings = (
-        warehouse.read("flight_bookings")
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("booking_rows"), F.max("event_ts").alias("last_event_ts"))
-    )
-    # Each join has a shuffle of its own, so adaptive execution may split a hot uci or flight.
-    flags = {"passenger_missing": ("passengers", "uci"), "flight_missing": ("flights", "flight_id")}
-    for flag, (table, key) in flags.items():
-        stored = warehouse.read(table).select(key, F.lit(False).alias(flag))
-        bookings = bookings.join(stored, key, "left").fillna({flag: True})
-    orphans = bookings.where(F.col("passenger_missing") | F.col("flight_missing"))
-    return orphans.select(*PAIR, *flags, "booking_rows", "last_event_ts")
+    history = warehouse.read("flight_bookings")
+    stored = {
+        "uci": warehouse.read("passengers").select("uci", F.lit(True).alias("has_passenger")),
+        "flight_id": warehouse.read("flights").select("flight_id", F.lit(True).alias("has_flight")),
+    }
+    counts = [F.count("*").alias("booking_rows"), F.max("event_ts").alias("last_event_ts")]
+
+    # Against small tables only the orphans need a shuffle; against large ones, count first.
+    passengers, flights = map(small_side, stored.values())
+    if passengers is not None and flights is not None:
+        marked = history.join(passengers, "uci", "left").join(flights, "flight_id", "left")
+        bookings = marked.groupBy(*PAIR, "has_passenger", "has_flight").agg(*counts)
+    else:
+        bookings = history.groupBy(*PAIR).agg(*counts)
+        for key, lookup in stored.items():
+            bookings = join_salted(bookings, lookup, key, "left", sized_by=history)
+    return bookings.select(
+        *PAIR,
+        F.col("has_passenger").isNull().alias("passenger_missing"),
+        F.col("has_flight").isNull().alias("flight_missing"),
+        "booking_rows",
+        "last_event_ts",
+    ).where("passenger_missing OR flight_missing")
 
 
 def report_reconciliation(spark: SparkSession, location: Place, market: Market = HOME) -> DataFrame:
@@ -148,14 +159,11 @@ def report_reconciliation(spark: SparkSession, location: Place, market: Market =
         .when(F.col("stored").isNull(), "passenger_missing")
         .otherwise("counted")
     )
-    # Each join has a shuffle of its own, so adaptive execution may split a hot uci or flight.
-    return (
-        latest_statuses(warehouse.read("flight_bookings"))
-        .join(flights, "flight_id", "left")
-        .join(passengers, "uci", "left")
-        .groupBy(outcome.alias("outcome"))
-        .agg(F.count("*").alias("bookings"))
-    )
+    history = warehouse.read("flight_bookings")
+    bookings = latest_statuses(history)
+    for key, lookup in {"flight_id": flights, "uci": passengers}.items():
+        bookings = join_salted(bookings, lookup, key, "left", sized_by=history)
+    return bookings.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("bookings"))
 
 
 def flight_key_conflicts(spark: SparkSession, location: Place) -> DataFrame:

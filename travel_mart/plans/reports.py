@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from travel_mart.functions import times
 from travel_mart.functions.statuses import CONFIRMED, ends_in
+from travel_mart.operators.skew import join_salted
 from travel_mart.plans.airports import look_up
 from travel_mart.plans.trips import (
     HOME,
+    PASSENGER_DETAILS,
     Market,
     Period,
     demography,
@@ -180,7 +182,7 @@ def report_as_of(
     )
     rows = bookings.where("confirmed_then")
     return (
-        travellers(rows, warehouse.read("passengers"), [COUNTRY, "confirmed_now"])
+        with_passengers(rows, warehouse.read("passengers"), [COUNTRY, "confirmed_now"])
         .groupBy(COUNTRY)
         .agg(
             F.sum("trips").alias("number_of_passengers"),
@@ -297,10 +299,9 @@ def confirmed_trips(spark: SparkSession, location: Place, market: Market = HOME)
         "destination_airport",
         COUNTRY,
     )
-    # Both sides are shuffled just for this join, so adaptive execution may split a hot uci.
-    detailed = trips(warehouse.read("flight_bookings"), flights).join(
-        warehouse.read("passengers"), "uci"
-    )
+    history = warehouse.read("flight_bookings")
+    passengers = warehouse.read("passengers").select(*PASSENGER_DETAILS)
+    detailed = join_salted(trips(history, flights), passengers, "uci", "inner", sized_by=history)
     table = warehouse.table("confirmed_trips")
     table.replace(detailed.select(*PAIR, "event_ts", *flights.columns[1:], "passenger_type", "age"))
     warehouse.register_views("confirmed_trips")

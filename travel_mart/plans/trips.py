@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from travel_mart.functions.statuses import ADULT, CHILD, CONFIRMED, ends_in
 from travel_mart.functions.times import moment
-from travel_mart.operators.skew import broadcastable, join_unique
+from travel_mart.operators.skew import join_unique, small_side
 
 PASSENGER_DETAILS = ("uci", "passenger_type", "age")
 
@@ -106,7 +106,7 @@ def with_passengers(
 
     That saves the shuffles where the passengers are few enough to broadcast.
     """
-    details = broadcastable(passengers.select(*PASSENGER_DETAILS))
+    details = small_side(passengers.select(*PASSENGER_DETAILS))
     if details is None:
         return travellers(trip_rows, passengers, groups)
     return trip_rows.select("uci", *groups, F.lit(1).alias("trips")).join(details, "uci")

@@ -18,6 +18,25 @@ def list_versions(spark: SparkSession, location: Place, table: str) -> DataFrame
     return spark.createDataFrame(rows, "version int, action string, made_at string")
 
 
+def tidy_table(spark: SparkSession, location: Place, table: str) -> None:
+    """Gather the small files of a table's many loads, leaving its large old ones as they are."""
+    Warehouse.at(spark, location).table(table).tidy()
+
+
+def list_unused_folders(
+    spark: SparkSession, location: Place, table: str, keep_versions: int = 10
+) -> DataFrame:
+    """The folders of a table that its newest versions do not need. Nothing is deleted.
+
+    Remove them while no job runs to free their space; older versions then cannot be restored. For
+    a staged table, keep at least the versions that have not been merged yet.
+    """
+    if keep_versions < 1:
+        raise ValueError("keep at least the current version")
+    folders = Warehouse.at(spark, location).table(table).unused_folders(keep_versions)
+    return spark.createDataFrame([(folder.uri,) for folder in folders], "folder string")
+
+
 def restore_version(spark: SparkSession, location: Place, table: str, version: int) -> None:
     """Make an earlier version of a stored table current again. No rows are rewritten."""
     stored = Warehouse.at(spark, location).table(table)

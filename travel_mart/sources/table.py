@@ -15,7 +15,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
-from itertools import takewhile
+from itertools import islice, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -24,13 +24,13 @@ from pyspark.sql import types as T
 
 from travel_mart.operators.merge import upsert
 from travel_mart.operators.picking import greatest_per_key
+from travel_mart.operators.skew import stored_bytes
 from travel_mart.session import preferring
 from travel_mart.sources.files import Location
 
 MAX_PARTS = 6
 OWN_PART = "part="
-# Opening a file per day costs more than a small batch's rows, so even those use all cores.
-DAY_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+MIN_TASK_BYTES, MAX_TASK_BYTES = 8 * 1024 * 1024, 256 * 1024 * 1024
 
 Marks = Mapping[str, Any]
 
@@ -152,6 +152,12 @@ class Table:
             small = (i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :]))
             self.compact(keep=next(small, len(sizes) - 2))
 
+    def unused_folders(self, keep_versions: int) -> list[Location]:
+        """The parts that none of the newest versions lists, those of stopped writes included."""
+        used = {part for kept in islice(self.versions(), keep_versions) for part in kept.parts}
+        written = [entry.name for entry in (self.folder / "data").entries()]
+        return [self.folder / "data" / name for name in written if name not in used]
+
     def _write(self, rows: DataFrame) -> tuple[str, list[dict], int]:
         part, written = f"{OWN_PART}p{uuid.uuid4().hex}", Observation()
         count = F.count("*").alias("rows")
@@ -159,7 +165,7 @@ class Table:
             # Rebalancing gathers each day for few files, yet splits a day too large for one task.
             days = with_event_day(rows).hint("rebalance", "event_day").observe(written, count)
             ordered = days.sortWithinPartitions("event_day", "event_ts")
-            with preferring(rows.sparkSession, DAY_WRITE_SETTINGS):
+            with preferring(rows.sparkSession, _day_write_settings(rows)):
                 ordered.write.partitionBy("event_day").parquet(self._part(part).uri)
             rows = rows.drop("event_day")
         else:
@@ -237,6 +243,19 @@ def read_plain(source: Location, layout: Layout) -> DataFrame:
     return with_event_day(rows) if layout.by_day else rows
 
 
+def _day_write_settings(rows: DataFrame) -> dict[str, str]:
+    """Aim at large files, but split a day that is more than one core's share of the rows.
+
+    Opening a file per day costs more than a small batch's rows, so even those use all cores.
+    """
+    share = stored_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
+
 def _widened(stored: list[dict], written: list[dict]) -> list[dict]:
     kinds = {column["name"]: column["type"] for column in stored}
     for column in written:

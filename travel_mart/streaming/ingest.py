@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from travel_mart.functions.times import HOUR, day_of, elapsed, event_time
 from travel_mart.plans import records
 from travel_mart.plans.history import latest_statuses
-from travel_mart.plans.loads import add_bookings
+from travel_mart.plans.loads import unseen_rows
 from travel_mart.scratch import cached
 from travel_mart.sources import booking_json
 from travel_mart.sources.files import Location
@@ -38,7 +38,8 @@ def stream_load_bookings(
         history = warehouse.table("flight_bookings")
         quarantine = warehouse.table("stream_quarantine")
         with cached(booking_json.parse_lines(lines)) as parsed:
-            add_bookings(history, records.booking_rows(booking_json.accepted(parsed)))
+            rows = records.booking_rows(booking_json.accepted(parsed))
+            history.append(unseen_rows(history, rows))
             if not has_applied(quarantine, marks):
                 quarantine.append(booking_json.rejected(parsed), marks)
         history.tidy()
@@ -62,7 +63,7 @@ def stream_dedupe_bookings(
     def append_new(rows: DataFrame, _: Marks) -> None:
         table = warehouse.table("feed_bookings")
         with cached(rows):
-            add_bookings(table, rows)
+            table.append(unseen_rows(table, rows))
         table.tidy()
 
     timed = feed_stream(warehouse, pace).where(F.col("event_ts").isNotNull())

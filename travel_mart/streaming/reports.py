@@ -7,13 +7,13 @@ from travel_mart import schemas
 from travel_mart.functions import times
 from travel_mart.functions.statuses import CANCELLED, CONFIRMED, has_status
 from travel_mart.operators.picking import least_per_key
-from travel_mart.operators.skew import narrow
+from travel_mart.operators.skew import join_salted, narrow
 from travel_mart.operators.tally import Tally
 from travel_mart.plans import records
 from travel_mart.plans.airports import ROLES, look_up
-from travel_mart.plans.loads import add_bookings, event_days, on_days
+from travel_mart.plans.loads import event_days, on_days, unseen_rows
 from travel_mart.plans.reports import CALENDAR_GROUPS, COUNTRY, calendar_flights, publish
-from travel_mart.plans.trips import HOME, Market, demography, demography_amounts
+from travel_mart.plans.trips import HOME, PASSENGER_DETAILS, Market, demography, demography_amounts
 from travel_mart.scratch import cached
 from travel_mart.sources.table import Marks, with_event_day
 from travel_mart.streaming.runner import CATCH_UP, Pace, feed_stream, follow, merge_into
@@ -38,7 +38,9 @@ def stream_daily_country_counts(
         events, counts = warehouse.table("counted_events"), warehouse.table("daily_country_counts")
         flights = market.select(warehouse.read("flights")).select("flight_id", COUNTRY)
         with cached(rows.join(flights, "flight_id")) as batch:
-            add_bookings(events, with_event_day(batch))
+            # Files that hold few days each can be skipped by their statistics.
+            new = unseen_rows(events, with_event_day(batch)).hint("rebalance", "event_day")
+            events.append(new.sortWithinPartitions("event_day"))
             touched = on_days(events.read(), event_days(batch))
         counts.append(touched.groupBy("event_day", COUNTRY).agg(*_activity()))
         events.tidy()
@@ -124,14 +126,20 @@ def stream_season_report(
     warehouse = Warehouse.at(spark, location)
 
     def update(rows: DataFrame, _: Marks) -> None:
-        flights = calendar_flights(warehouse.read("flights"), market)
-        passengers = warehouse.read("passengers").select("uci", "passenger_type", "age")
+        flights = narrow(calendar_flights(warehouse.read("flights"), market), rows, ["flight_id"])
+        passengers = narrow(warehouse.read("passengers").select(*PASSENGER_DETAILS), rows, ["uci"])
+
+        def describe(latest: DataFrame) -> DataFrame:
+            for key, lookup in {"flight_id": flights, "uci": passengers}.items():
+                latest = join_salted(latest, lookup, key, "inner", sized_by=rows)
+            return latest
+
         tally = Tally(
             latest=warehouse.table("season_report_bookings"),
             totals=warehouse.table("season_report_totals"),
             groups=CALENDAR_GROUPS,
             measures=demography_amounts(F.lit(1)),
-            describe=lambda latest: latest.join(flights, "flight_id").join(passengers, "uci"),
+            describe=describe,
         )
         tally.apply(narrow(rows, flights, ["flight_id"]))
         publish(warehouse, LIVE_SEASON_REPORT, tally.totals.read(), CALENDAR_GROUPS)

@@ -23,37 +23,46 @@ from travel_mart.sources.table import Layout, Table, read_plain
 PAIR = ("uci", "flight_id")
 
 TABLES = {
+    # Written by others: lines of CSV and JSON files, and the messages of the live feed.
     "airport_lines": Layout("landing", schemas.AIRPORT_LINE),
     "booking_lines": Layout("landing", schemas.BOOKING_LINE),
     "booking_events": Layout("landing", schemas.FEED_MESSAGE),
+    # The latest delivery, ready to be merged.
     "staged_passengers": Layout("staging", schemas.PASSENGER),
     "staged_flights": Layout("staging", schemas.STAGED_FLIGHT),
     "staged_bookings": Layout("staging", schemas.BOOKING),
+    # The valid and the invalid lines of the last inspection of raw lines.
     "booking_records": Layout("staging"),
     "rejected_lines": Layout("staging"),
-    "ingested_records": Layout("staging"),
+    # All invalid lines that the batch runs and the file stream have met.
     "quarantine": Layout("staging"),
     "stream_quarantine": Layout("staging"),
+    # The valid records of every file ingested so far, and the names of those files.
+    "ingested_records": Layout("staging"),
     "archived_files": Layout("staging", schemas.ARCHIVED_FILE),
+    # Everything loaded so far. flight_bookings is the status history, and by far the largest.
     "airports": Layout("normalized", schemas.AIRPORT),
     "flights": Layout("normalized", schemas.FLIGHT, key=("flight_id",)),
     "passengers": Layout("normalized", schemas.PASSENGER, key=("uci",)),
     "flight_bookings": Layout("normalized", schemas.BOOKING, by_day=True),
+    # Kept by batch jobs: the rows that the reports count, daily sketches and running counts.
     "confirmed_trips": Layout("derived"),
     "daily_booker_sketches": Layout("derived"),
     "latest_statuses": Layout("derived", key=PAIR),
     "confirmed_per_flight": Layout("derived"),
     "confirmed_per_country": Layout("derived"),
+    # Published by the streams.
     "feed_bookings": Layout("derived", by_day=True),
     "feed_statuses": Layout("derived", key=PAIR),
     "feed_delays": Layout("derived"),
     "late_messages": Layout("derived"),
-    "counted_events": Layout("derived"),
     "daily_country_counts": Layout("derived", key=("event_day", "destination_country")),
     "closed_day_counts": Layout("derived", key=("event_day", "destination_country")),
+    "top_country_per_day": Layout("derived"),
+    # What the streams have counted, so that they can ignore copies and take counts back.
+    "counted_events": Layout("derived"),
     "top_country_bookings": Layout("derived", key=PAIR),
     "top_country_totals": Layout("derived"),
-    "top_country_per_day": Layout("derived"),
     "season_report_bookings": Layout("derived", key=PAIR),
     "season_report_totals": Layout("derived"),
 }
