@@ -7,15 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import write_export
+from tests.support import LARGE_TABLE_SETTINGS
 from travel_mart import Warehouse, build_session
-from travel_mart.operators.skew import HOT_KEY_ROWS
-
-# Under these settings a few rows take the plans meant for very large and very skewed tables.
-LARGE_TABLE_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    HOT_KEY_ROWS: "8",
-}
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # The queries are too short for the optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",

@@ -3,7 +3,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import airport, booking, deliver, flight, line, passenger, store
+from tests.builders import airport, at, booking, deliver, flight, line, passenger, store
 from tests.support import plan_of, rows_of
 from travel_mart.plans import airports, incremental, loads, upkeep
 from travel_mart.plans.trips import Period, trips
@@ -91,6 +91,16 @@ def test_a_rolled_back_load_stays_undone_until_its_version_is_restored(spark, wa
         upkeep.restore_version(spark, warehouse, "passengers", 9)
 
 
+def test_a_history_from_elsewhere_is_imported_into_day_folders(spark, warehouse):
+    statement = """SELECT '2024-03-10 02:30:00' AS EVENT_TS, 7 AS uci, 'f' AS flight_id,
+        NULL AS booking_status, 'ignored' AS remark"""
+    upkeep.import_table(spark, warehouse, "flight_bookings", statement)
+
+    history = warehouse.read("flight_bookings")
+    assert rows_of(history.drop("event_day")) == [("7", "f", None, at("2024-03-10 02:30"))]
+    assert "event_day=2024-03-10" in history.inputFiles()[0]
+
+
 def test_a_second_refresh_of_the_airports_finds_nothing(spark, warehouse):
     store(warehouse, airports=AIRPORTS, flights=[flight("current"), flight("outdated", "Castile")])
 

@@ -11,7 +11,7 @@ from travel_mart.operators.merge import missing_rows
 from travel_mart.operators.skew import (
     BROADCAST_BYTES,
     hot_key_test,
-    join_salted,
+    join_lookup,
     join_unique,
     narrow,
     small_side,
@@ -84,7 +84,7 @@ def test_a_join_keeps_the_rows_of_a_hot_key_spread_out(spark):
 @pytest.mark.usefixtures("large_table_plans")
 def test_a_salted_join_deals_a_hot_key_out_whether_or_not_it_has_a_partner(spark, how, first_key):
     rows, lookup = skewed(spark), spark.range(first_key, 450).selectExpr("id AS key", "id * 2")
-    joined = join_salted(rows, lookup, "key", how, sized_by=rows)
+    joined = join_lookup(rows, lookup, "key", how, sized_by=rows)
 
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
     assert largest_task(joined) < 400

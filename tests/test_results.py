@@ -1,23 +1,41 @@
-"""Every job with an exact result, against the same result stated in DuckDB SQL."""
+"""Every job with an exact result, against the same result stated in DuckDB SQL.
+
+Each runs on the sample with the default plans, and on awkward rows with the plans for large tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.stated import STATED_IN_SQL
-from tests.support import assert_matches_sql, plan_of
+from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, plan_of
+
+JOBS_AT_ONCE = 5
+
 
-each_job = pytest.mark.parametrize("job", STATED_IN_SQL)
+def compare(spark, export, job):
+    result = job(spark, export)
+    assert assert_matches_sql(result, STATED_IN_SQL[job], export) > 0
+    return result
 
 
-@each_job
-def test_on_the_sample(spark, sample, job):
-    assert_matches_sql(job(spark, sample), STATED_IN_SQL[job], sample)
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark):
+    """Start the selected comparisons side by side; one alone would leave most cores idle."""
+    export, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "awkward":
+        for name, value in LARGE_TABLE_SETTINGS.items():
+            session.conf.set(name, value)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    jobs = [params["job"] for params in selected if params["comparisons"] == request.param]
 
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {job: pool.submit(compare, session, export, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
-@each_job
-@pytest.mark.usefixtures("large_table_plans")
-def test_on_awkward_rows_with_the_plans_for_large_tables(spark, awkward, job):
-    result = job(spark, awkward)
 
+@pytest.mark.parametrize("job", STATED_IN_SQL)
+def test_a_job_matches_its_sql_without_cross_joins_or_row_wise_python(comparisons, job):
+    plan = plan_of(comparisons[job].result())
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
-    assert assert_matches_sql(result, STATED_IN_SQL[job], awkward) > 0
+        assert operator not in plan

@@ -4,12 +4,11 @@ The state is written to the shared scratch folder as it develops, so plans stay
 executor costs only the current step.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travel_mart.operators.picking import least_per_key
+from travel_mart.operators.skew import join_salted
 from travel_mart.scratch import materialize, materialize_counting
 
 PATH_STEPS_PER_WRITE, RANK_STEPS_PER_WRITE = 3, 5
@@ -105,14 +104,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         choices = [_choice(node, other, len(joined)) for node in "ab" for other in "ab"]
         groups = least_per_key(links.select(F.inline(F.array(*choices))), ["node"])
         groups = materialize(groups.drop("priority"))
-        for end in "ab":
-            group_of_end = groups.toDF(end, "component")
-            links = links.join(group_of_end, end).drop(end).withColumnRenamed("component", end)
-        links, remaining = materialize_counting(_simplified(links))
+        redrawn = _regrouped(_regrouped(links, "a", groups, links), "b", groups, links)
+        links, remaining = materialize_counting(_simplified(redrawn))
         joined.append(groups)
-    if not joined:
-        return links.toDF("node", "component")
-    return reduce(_follow, reversed(joined))
+
+    components = joined.pop() if joined else links.toDF("node", "component")
+    for groups in reversed(joined):
+        components = _regrouped(groups, "component", components, groups)
+    return components
 
 
 def _end(name: str, weight: Column) -> Column:
@@ -132,7 +131,7 @@ def _choice(node: str, other: str, step: int) -> Column:
     )
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Carry the groups of an earlier step on to the groups that they ended in."""
-    followed = earlier.join(later.toDF("component", "final"), "component", "left")
-    return followed.select("node", F.coalesce("final", "component").alias("component"))
+def _regrouped(rows: DataFrame, column: str, groups: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by the groups that they have joined, if any."""
+    found = join_salted(rows, groups.toDF(column, "group"), column, "left", sized_by)
+    return found.withColumn(column, F.coalesce("group", column)).select(*rows.columns)

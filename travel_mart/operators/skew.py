@@ -64,6 +64,8 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     settings = rows.sparkSession.conf
     fixed = settings.get(HOT_KEY_ROWS, None)
+    if not fixed and stored_bytes(rows) <= TINY_TABLE_BYTES:
+        return None
     least_rows = int(fixed or MIN_HOT_KEY_ROWS)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
@@ -101,14 +103,11 @@ def join_unique(
 def join_salted(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, sized_by: DataFrame
 ) -> DataFrame:
-    """Inner or left join of distinct rows that are too costly to compute more than once.
+    """Inner or left join that deals the rows of each hot key out to copies of its lookup row.
 
-    A small lookup is broadcast. Otherwise the rows of each key that is hot in ``sized_by``, the
-    table they come from, are dealt out to copies of that key's row in the lookup.
+    Unlike :func:`join_unique` this computes ``rows`` only once, and needs them to be distinct. Hot
+    keys are looked for in ``sized_by``, the table that the rows come from.
     """
-    small = small_side(lookup)
-    if small is not None:
-        return rows.join(small, key, how)
     is_hot = hot_key_test(sized_by, [key])
     if is_hot is None:
         return rows.join(lookup, key, how)
@@ -118,6 +117,16 @@ def join_salted(
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, sized_by: DataFrame
+) -> DataFrame:
+    """A broadcast join if the lookup is small, else :func:`join_salted`."""
+    small = small_side(lookup)
+    if small is None:
+        return join_salted(rows, lookup, key, how, sized_by)
+    return rows.join(small, key, how)
+
+
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, rows whose key is not ``wanted``, if few enough keys are.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from travel_mart.functions import times
 from travel_mart.functions.statuses import CANCELLED, ends_in, first_confirmation
 from travel_mart.operators.clustering import k_means
-from travel_mart.operators.skew import join_salted, join_unique
+from travel_mart.operators.skew import dimension, join_lookup, join_unique
 from travel_mart.plans.reports import COUNTRY
 from travel_mart.plans.trips import HOME, Market, per_booking, trips
 from travel_mart.scratch import materialize, materialize_counting
@@ -59,7 +59,7 @@ def predict_cancellation(
     lead_days = times.elapsed(F.col("confirmed_ts"), F.col("departure_ts"), times.DAY)
     traits = warehouse.read("passengers").select("uci", *PASSENGER_TRAITS)
     bookings = materialize(
-        join_salted(outcomes, traits, "uci", "left", sized_by=history).select(
+        join_lookup(outcomes, traits, "uci", "left", sized_by=history).select(
             *PAIR,
             lead_days.alias("lead_days"),
             "cancelled",
@@ -178,7 +178,7 @@ def recommend_destinations(
     )
 
     scores = vector_to_array(Summarizer.sum(F.col("chances"))).alias("scores")
-    scored = by_country.join(materialize(likely), COUNTRY).groupBy("visited").agg(scores)
+    scored = by_country.join(dimension(materialize(likely)), COUNTRY).groupBy("visited").agg(scores)
     ranking = F.sort_array(
         F.zip_with(
             "scores",

@@ -7,7 +7,7 @@ from travel_mart.functions.flights import KEY_FIELDS
 from travel_mart.functions.statuses import ADULT, CHILD, CONFIRMED, STATUSES
 from travel_mart.functions.times import flight_time
 from travel_mart.operators.json_fields import field_totals_per_task
-from travel_mart.operators.skew import dimension, join_salted, narrow, small_side
+from travel_mart.operators.skew import dimension, join_lookup, narrow, small_side
 from travel_mart.plans.airports import ROLES
 from travel_mart.plans.history import latest_statuses
 from travel_mart.plans.records import product_entries
@@ -127,7 +127,7 @@ def orphan_bookings(spark: SparkSession, location: Place) -> DataFrame:
     else:
         bookings = history.groupBy(*PAIR).agg(*counts)
         for key, lookup in stored.items():
-            bookings = join_salted(bookings, lookup, key, "left", sized_by=history)
+            bookings = join_lookup(bookings, lookup, key, "left", sized_by=history)
     return bookings.select(
         *PAIR,
         F.col("has_passenger").isNull().alias("passenger_missing"),
@@ -162,7 +162,7 @@ def report_reconciliation(spark: SparkSession, location: Place, market: Market =
     history = warehouse.read("flight_bookings")
     bookings = latest_statuses(history)
     for key, lookup in {"flight_id": flights, "uci": passengers}.items():
-        bookings = join_salted(bookings, lookup, key, "left", sized_by=history)
+        bookings = join_lookup(bookings, lookup, key, "left", sized_by=history)
     return bookings.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("bookings"))
 
 

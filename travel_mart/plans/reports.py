@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from travel_mart.functions import times
 from travel_mart.functions.statuses import CONFIRMED, ends_in
-from travel_mart.operators.skew import join_salted
+from travel_mart.operators.skew import join_lookup
 from travel_mart.plans.airports import look_up
 from travel_mart.plans.trips import (
     HOME,
@@ -301,7 +301,7 @@ def confirmed_trips(spark: SparkSession, location: Place, market: Market = HOME)
     )
     history = warehouse.read("flight_bookings")
     passengers = warehouse.read("passengers").select(*PASSENGER_DETAILS)
-    detailed = join_salted(trips(history, flights), passengers, "uci", "inner", sized_by=history)
+    detailed = join_lookup(trips(history, flights), passengers, "uci", "inner", sized_by=history)
     table = warehouse.table("confirmed_trips")
     table.replace(detailed.select(*PAIR, "event_ts", *flights.columns[1:], "passenger_type", "age"))
     warehouse.register_views("confirmed_trips")

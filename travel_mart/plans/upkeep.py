@@ -1,6 +1,7 @@
 """Looking into a warehouse and putting it right by hand."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from travel_mart.warehouse import Place, Warehouse
 
@@ -11,6 +12,19 @@ def sql(spark: SparkSession, location: Place, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def import_table(spark: SparkSession, location: Place, table: str, statement: str) -> None:
+    """Make the result of a Spark SQL query a stored table's content, as a new version.
+
+    This takes over a table from any catalog that the session knows. The query must return the
+    table's columns by name; they are cast to its types.
+    """
+    stored = Warehouse.at(spark, location).table(table)
+    if stored.layout.schema is None:
+        raise ValueError(f"{table} is made by the jobs and cannot be imported")
+    columns = [F.col(one.name).cast(one.dataType).alias(one.name) for one in stored.layout.schema]
+    stored.replace(spark.sql(statement).select(*columns))
+
+
 def list_versions(spark: SparkSession, location: Place, table: str) -> DataFrame:
     """The versions of a stored table, newest first, with the action that made each."""
     versions = Warehouse.at(spark, location).table(table).versions()

@@ -7,7 +7,7 @@ from travel_mart import schemas
 from travel_mart.functions import times
 from travel_mart.functions.statuses import CANCELLED, CONFIRMED, has_status
 from travel_mart.operators.picking import least_per_key
-from travel_mart.operators.skew import join_salted, narrow
+from travel_mart.operators.skew import join_lookup, join_unique, narrow
 from travel_mart.operators.tally import Tally
 from travel_mart.plans import records
 from travel_mart.plans.airports import ROLES, look_up
@@ -37,7 +37,7 @@ def stream_daily_country_counts(
     def recount(rows: DataFrame, _: Marks) -> None:
         events, counts = warehouse.table("counted_events"), warehouse.table("daily_country_counts")
         flights = market.select(warehouse.read("flights")).select("flight_id", COUNTRY)
-        with cached(rows.join(flights, "flight_id")) as batch:
+        with cached(join_unique(rows, narrow(flights, rows, ["flight_id"]), "flight_id")) as batch:
             # Files that hold few days each can be skipped by their statistics.
             new = unseen_rows(events, with_event_day(batch)).hint("rebalance", "event_day")
             events.append(new.sortWithinPartitions("event_day"))
@@ -131,7 +131,7 @@ def stream_season_report(
 
         def describe(latest: DataFrame) -> DataFrame:
             for key, lookup in {"flight_id": flights, "uci": passengers}.items():
-                latest = join_salted(latest, lookup, key, "inner", sized_by=rows)
+                latest = join_lookup(latest, lookup, key, "inner", sized_by=rows)
             return latest
 
         tally = Tally(
