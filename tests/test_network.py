@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, query
 from travel_mart.plans import network
 from travel_mart.plans.records_sql import FEED_RECORDS
 from travel_mart.plans.trips_sql import confirmed
+from travel_mart.session import preferring
 
 ROUTES = """
 SELECT origin_airport, destination_airport, {cost}, origin_country = 'Netherlands' FROM flights
@@ -117,6 +118,7 @@ def test_travel_circles_along_a_long_chain_around_a_hub_and_alone(spark, tmp_pat
     messages = [message("2025-01-01", [{"uci": uci} for uci in party], []) for party in parties]
     export = write_export(tmp_path, booking_events=messages)
 
-    result = network.travel_circles(spark, export).collect()
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        result = network.travel_circles(spark, export).collect()
     assert_same_rows(result, expected_circles(export))
     assert {row[1:] for row in result} == {("C0", 300), ("A0", 101), ("alone", 1), ("z", 2)}

@@ -8,7 +8,7 @@ import pytest
 from tests.builders import at, deliver, line, product, store
 from tests.support import read_csv, rows_of, stopped_at, visible_files
 from travel_mart import cli
-from travel_mart.plans import airports, reports, runs, staging
+from travel_mart.plans import airports, quality, reports, runs, staging
 
 # All deliveries in this module are made up for the tests, the cut-off line included.
 AIRPORTS = [
@@ -139,6 +139,16 @@ def test_raw_lines_can_be_inspected_in_an_inbox_without_moving_them(spark, wareh
     assert visible_files(folders["bookings_inbox"]) == ["day-1.json"]
 
 
+def test_bytes_that_are_no_text_fail_no_job(spark, warehouse, tmp_path):
+    # Made up for the test: a Latin-1 byte inside a JSON string, and a line of binary junk.
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "day.json").write_bytes(b'{"remarks": "caf\xe9"}\n\xff\xfe\x00\n')
+
+    drift = quality.booking_schema_drift(spark, warehouse, tmp_path / "inbox")
+    assert rows_of(drift) == [("remarks", "string", 1, "day.json")]
+    assert staging.quarantine_booking_lines(spark, warehouse, tmp_path / "inbox").count() == 1
+
+
 def test_the_command_line_runs_jobs_with_their_options(warehouse, folders, tmp_path, capsys):
     base = Path(warehouse.base.uri).as_uri()
     options = [f"--{name.replace('_', '-')}={path.as_uri()}" for name, path in folders.items()]

@@ -57,6 +57,17 @@ def test_batches_and_a_failure_in_one_do_not_change_the_result(
     assert_matches_sql(job(spark, warehouse, pace=one_by_one), STATED_IN_SQL[job], awkward)
 
 
+@pytest.mark.parametrize(
+    "job", [ingest.stream_dedupe_bookings, ingest.stream_late_events, reports.stream_top_country]
+)
+def test_a_stream_may_start_before_the_first_message(spark, warehouse, job):
+    land(warehouse, airports=AIRPORTS)
+    assert job(spark, warehouse).isEmpty()
+
+    land(warehouse, booking_events=[message("2025-01-01", A, [product()])])
+    assert job(spark, warehouse).count() == 1
+
+
 def test_a_stream_with_an_interval_follows_its_source_until_it_is_stopped(spark, warehouse):
     def wait_for_version(number):
         deadline = time.monotonic() + 120

@@ -4,6 +4,11 @@ The state is written to the shared scratch folder as it develops, so plans stay
 executor costs only the current step.
 """
 
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +17,8 @@ from travel_mart.operators.skew import join_salted
 from travel_mart.scratch import materialize, materialize_counting
 
 PATH_STEPS_PER_WRITE, RANK_STEPS_PER_WRITE = 3, 5
+# This many Arrow batches, a million links by default, bound the memory that a task needs.
+LINK_BATCHES_AT_ONCE = 100
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -92,17 +99,16 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` linked to another a ``component``, which is one of the nodes in it.
 
-    ``links`` has the undirected ends ``a`` and ``b``. In each step every node joins the one among
-    itself and its neighbours that a fresh hash puts first, and the links are redrawn between the
-    groups. The graph never grows and shrinks by a constant factor on average, so a chain of any
-    length takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    ``links`` has the undirected ends ``a`` and ``b``. In each step every node joins the one that a
+    fresh hash puts first among those it is connected to within some task, and the links are redrawn
+    between the groups. Those always include its neighbours, so the graph shrinks by a constant
+    factor on average however it is split, and a chain of any length takes a logarithmic number of
+    steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     links, remaining = materialize_counting(_simplified(links))
     joined = []
     while remaining:
-        choices = [_choice(node, other, len(joined)) for node in "ab" for other in "ab"]
-        groups = least_per_key(links.select(F.inline(F.array(*choices))), ["node"])
+        groups = least_per_key(_choices_per_task(links, step=len(joined)), ["node"])
         groups = materialize(groups.drop("priority"))
         redrawn = _regrouped(_regrouped(links, "a", groups, links), "b", groups, links)
         links, remaining = materialize_counting(_simplified(redrawn))
@@ -123,12 +129,33 @@ def _simplified(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choice(node: str, other: str, step: int) -> Column:
-    return F.struct(
-        F.col(node).alias("node"),
-        F.xxhash64(F.lit(step), other).alias("priority"),
-        F.col(other).alias("component"),
-    )
+def _choices_per_task(links: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with the ``component`` of least ``priority`` that a task's links lead to."""
+
+    # Defined in here so that it travels to the executors without this package.
+    def choose(batches):
+        while chunk := list(islice(batches, LINK_BATCHES_AT_ONCE)):
+            ends = pa.Table.from_struct_array(
+                pa.chunked_array([batch[end] for end in "ab" for batch in chunk])
+            )
+            nodes = ends.group_by(ends.column_names).aggregate([]).sort_by("priority")
+            pairs = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
+            first = np.arange(len(nodes))
+            while (first[pairs[0]] != first[pairs[1]]).any():
+                np.minimum.at(first, first[pairs].max(axis=0), first[pairs].min(axis=0))
+                while (first[first] != first).any():
+                    first = first[first]
+            chosen = nodes.take(first).rename_columns({"node": "component"})
+            chosen = chosen.append_column("node", nodes["node"])
+            yield from chosen.select(["node", "priority", "component"]).to_batches()
+
+    def ranked(end: str) -> Column:
+        priority = F.xxhash64(F.lit(step), end).alias("priority")
+        return F.struct(F.col(end).alias("node"), priority).alias(end)
+
+    kind = dict(links.dtypes)["a"]
+    choices = f"node {kind}, priority bigint, component {kind}"
+    return links.select(*map(ranked, "ab")).mapInArrow(choose, choices)
 
 
 def _regrouped(rows: DataFrame, column: str, groups: DataFrame, sized_by: DataFrame) -> DataFrame:

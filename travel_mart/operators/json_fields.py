@@ -1,6 +1,6 @@
 """Counting the fields of JSON texts whose layout is not known.
 
-Spark's JSON functions need a schema or a fixed depth, so this is the one step that runs in Python.
+Spark's JSON functions need a schema or a fixed depth, so this step runs in Python.
 It takes Arrow batches and hands back only each task's totals.
 """
 
@@ -9,6 +9,7 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TASK_TOTALS = "field_path string, value_kind string, line_count bigint, first_file string"
 
@@ -63,4 +64,5 @@ def field_totals_per_task(lines: DataFrame) -> DataFrame:
                 }
             )
 
-    return lines.select("file_name", "body").mapInArrow(count_fields, TASK_TOTALS)
+    texts = lines.select("file_name", F.make_valid_utf8("body").alias("body"))
+    return texts.mapInArrow(count_fields, TASK_TOTALS)

@@ -8,6 +8,7 @@ from travel_mart.operators.tally import Tally
 from travel_mart.plans.loads import load_flights, pending_batches
 from travel_mart.plans.reports import COUNTRY
 from travel_mart.plans.trips import HOME, Market
+from travel_mart.session import run_together
 from travel_mart.warehouse import Place, Warehouse
 
 
@@ -35,9 +36,12 @@ def refresh_report_from_batch(
         per_country.replace(_add_up(tally, warehouse.read("flights"), market))
     before = per_country.read().withColumnRenamed("passengers", "passengers_before")
 
-    for batch, marks in pending_batches(warehouse, "staged_bookings", tally.totals.marks):
-        tally.apply(_named(batch), marks)
-    per_country.replace(_add_up(tally, load_flights(spark, warehouse), market))
+    def count_batches() -> None:
+        for batch, marks in pending_batches(warehouse, "staged_bookings", tally.totals.marks):
+            tally.apply(_named(batch), marks)
+
+    flights, _ = run_together(spark, lambda: load_flights(spark, warehouse), count_batches)
+    per_country.replace(_add_up(tally, flights, market))
     after = per_country.read().withColumnRenamed("passengers", "passengers_after")
 
     counts = ("passengers_before", "passengers_after")

@@ -49,8 +49,10 @@ def follow(
     """Call ``handle(batch, marks)`` for every batch of the stream, until it stops.
 
     After a failure the last batch comes again, with the same marks. A handler whose write is not
-    safe to repeat commits the marks with it and asks :func:`has_applied` first.
+    safe to repeat commits the marks with it and asks :func:`has_applied` first. As long as nothing
+    has ever arrived, the handler gets one empty batch, so that its tables exist.
     """
+    progress = warehouse.checkpoint_folder(name)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -59,11 +61,13 @@ def follow(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     with preferring(warehouse.spark, STATE_SETTINGS):
-        query = writer.start(checkpointLocation=warehouse.checkpoint_folder(name).uri)
+        query = writer.start(checkpointLocation=progress.uri)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not (progress / "offsets").entries():
+        handle(warehouse.spark.createDataFrame([], stream.schema), {name: "empty"})
 
 
 def has_applied(table: Table, marks: Marks) -> bool:

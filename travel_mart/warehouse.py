@@ -138,6 +138,8 @@ class Warehouse:
         return self.base / "checkpoints" / name
 
     def _stored(self, name: str) -> Table:
+        if name not in TABLES:
+            raise ValueError(f"no table is called {name}; there are {', '.join(TABLES)}")
         layout = TABLES[name]
         return Table(self.base / layout.layer / name, layout)
 
