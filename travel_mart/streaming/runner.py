@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from travel_mart.session import preferring
 from travel_mart.sources.booking_json import feed_records
@@ -60,7 +60,7 @@ def follow(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with preferring(warehouse.spark, STATE_SETTINGS):
+    with preferring(warehouse.spark, _state_settings(warehouse.spark)):
         query = writer.start(checkpointLocation=progress.uri)
     try:
         query.awaitTermination()
@@ -83,3 +83,11 @@ def merge_into(warehouse: Warehouse, name: str) -> Callable[[DataFrame, Marks],
         table.tidy()
 
     return merge
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark never merges partitions that hold state, so one machine gets only one per core."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STATE_SETTINGS
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
