@@ -116,3 +116,17 @@ def sliced(
     for batch in batches:
         for cut in text_cuts(batch[column], budget):
             yield batch[cut]
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by an integer key, so that no key's rows span two."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (waiting and waiting[-1][key][-1].as_py() != keys[0]):
+            yield pa.concat_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield pa.concat_batches(waiting)

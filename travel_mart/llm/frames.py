@@ -91,3 +91,13 @@ def sum_vectors(rows: DataFrame, width: int) -> DataFrame:
     """Add up, element by element, the ``vector`` arrays of each ``position``."""
     sums = ", ".join(f"sum(vector[{index}])" for index in range(width))
     return rows.groupBy("position").agg(F.expr(f"array({sums})").alias("vector"))
+
+
+def occurring_once(rows: DataFrame, key: str) -> DataFrame:
+    """The other columns of the rows that no other row shares the key with.
+
+    This is an aggregate and no join, so each task sends a key once however often it holds it.
+    """
+    others = [name for name in rows.columns if name != key]
+    counted = rows.groupBy(key).agg(F.count("*").alias("rows"), *[F.min(n).alias(n) for n in others])
+    return counted.where(F.col("rows") == 1).select(*others)

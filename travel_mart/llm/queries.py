@@ -4,14 +4,29 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from travel_mart.llm import mixing
+from travel_mart.llm.decontamination import contamination_report
 from travel_mart.llm.frames import in_fold, read_texts
+from travel_mart.llm.html_extraction import extract_main_text
+from travel_mart.llm.jaccard_join import similarity_classes
 from travel_mart.llm.license_texts import known_licenses
 from travel_mart.llm.licenses import scan_licenses
+from travel_mart.llm.lm_scoring import score_texts, train_language_model
+from travel_mart.llm.pii import find_personal_data, train_tagger
+from travel_mart.llm.pii_examples import seed_examples
+from travel_mart.llm.pii_patterns import PATTERN_KINDS
 from travel_mart.llm.quality_classifier import ACCEPTED_FROM, fit_quality_model, score_quality
 from travel_mart.llm.quality_rules import apply_quality_rules
+from travel_mart.llm.substring_dedup import remove_repeats
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document gives a benchmark item away, which one, and on what evidence."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return contamination_report(read_texts(spark, folder, "documents"), benchmark)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +50,72 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.withColumn("licenses", F.array_join("licenses", ","))
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance and place in a half that evens out sources, languages and topics."""
+    drawn = mixing.even_out(mixing.with_profile(read_texts(spark, folder, "documents")))
+    return drawn.select("doc_id", *mixing.DIMENSIONS, "n_tokens", "probability", "selected")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as one line of text."""
+    text = F.array_join("blocks", " ")
+    return extract_main_text(read_texts(spark, folder, "pages")).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the patterns' spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span["by_pattern"])
+    tagger = train_tagger(seed_examples(spark))
+    return find_personal_data(read_texts(spark, folder, "documents"), tagger).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, from a model trained with a seventh of them held out."""
+    docs, held_out = read_texts(spark, folder, "documents"), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.85 on shingles of four words."""
+    return similarity_classes(read_texts(spark, folder, "documents"), width=4, percent=85)
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when 50-byte strings stay only in the first document with them."""
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    return remove_repeats(read_texts(spark, folder, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, from rules learned with a third of the labels held out."""
     docs, held_out = read_texts(spark, folder, "documents"), in_fold(3, 1)
