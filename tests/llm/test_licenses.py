@@ -8,7 +8,8 @@ from travel_mart.llm.licenses import scan_licenses
 
 def commented(text, width):
     paragraphs = text.replace("\n1.", "\n\n-").replace("\n2.", "\n\n(b)").split("\n\n")
-    return "\r\n".join(f" * {line}" for part in paragraphs for line in textwrap.wrap(part, width))
+    wrapped = [textwrap.wrap(part, width, break_long_words=False) for part in paragraphs]
+    return "\r\n".join(f" * {line}" for lines in wrapped for line in lines)
 
 
 def test_only_insignificant_differences_keep_a_match(spark):

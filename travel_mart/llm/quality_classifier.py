@@ -26,7 +26,8 @@ def text_features(text: Column) -> Column:
             "words": n_words,
             "characters_per_word": share(n_chars, n_words),
             "words_per_line": share(n_words, n_lines),
-            "repeated_word_share": share(repeats(words), n_words),
+            # Unlike the share of distinct words, Herdan's ratio hardly falls as a text grows.
+            "word_variety": share(F.log1p(F.size(F.array_distinct(words))), F.log1p(n_words)),
             "echoed_word_share": share(F.size(echoes), n_words),
             "repeated_line_share": share(repeats(lines), n_lines),
             "capital_share": share(count_of(measures.CAPITALS, text), n_chars),
