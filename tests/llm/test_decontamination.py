@@ -11,7 +11,8 @@ ITEMS = [prose(1000 + n, 14 + 7 * n % 90).replace("\n", " ") for n in range(150)
 
 
 def benchmark(spark, texts, answers=None):
-    columns = {"item_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, "string")}
+    ids = pa.array(range(len(texts)), pa.int64())
+    columns = {"item_id": ids, "text": pa.array(texts, pa.string())}
     return spark.createDataFrame(pa.table(columns | ({"answer": answers} if answers else {})))
 
 
@@ -21,25 +22,29 @@ def hidden(text, seed):
 
 def test_copies_and_rewordings_are_found_and_clean_documents_left_alone(spark):
     copies = [hidden(item, 2000 + n) for n, item in enumerate(ITEMS)]
-    reworded = [hidden(edited(t.upper(), n, t.count(" ") // 4), 3000 + n) for n, t in enumerate(ITEMS)]
-    shuffled = [" ".join(Random(0).sample(t.split(), len(t.split()))) for t in ITEMS if len(t) > 300]
+    changed = [edited(item.upper(), n, item.count(" ") // 4) for n, item in enumerate(ITEMS)]
+    reworded = [hidden(item, 3000 + n) for n, item in enumerate(changed)]
+    long_items = [item.split() for item in ITEMS if len(item) > 300]
+    shuffled = [" ".join(Random(0).sample(words, len(words))) for words in long_items]
     clean = [prose(n, 300) for n in range(200)] + shuffled
     rows = with_odd_rows([*copies, *reworded, f"{prose(5, 20_000)} {ITEMS[0]}", *clean])
     docs, items = with_clashing_columns(documents(spark, rows)), [*ITEMS, None, "", "?!"]
     report = contamination_report(docs, benchmark(spark, items)).collect()
     assert len(report) == len(rows)
     flagged = {row.doc_id: row for row in report if row.contaminated}
-    assert {doc_id: row.item_id for doc_id, row in flagged.items()} == {n: n % 150 for n in range(301)}
+    assert {n: row.item_id for n, row in flagged.items()} == {n: n % 150 for n in range(301)}
     assert all(flagged[n].coverage == 1 and flagged[n].n_items == 1 for n in range(150))
 
 
-def test_a_loose_rewording_counts_only_with_its_answer_in_any_block(spark):
-    loose = edited(ITEMS[5], 1, 24)
+def test_an_excerpt_counts_but_a_loose_rewording_only_with_its_answer(spark):
+    loose, essay = edited(ITEMS[5], 1, 24), prose(77, 300)
     rows = [(1, f"{loose} It is forty-two."), (2, f"{loose} It is seven."), (3, ITEMS[9])]
-    rows += [(10 + n, prose(n, 300)) for n in range(40)]
-    items = benchmark(spark, ITEMS[:12], ["Forty two" if n == 5 else None for n in range(12)])
-    leaks = find_leaks(documents(spark, rows), items, block_chars=2500).collect()
-    assert sorted((r.doc_id, r.item_id, r.has_answer) for r in leaks) == [(1, 5, True), (3, 9, True)]
+    rows += [(4, hidden(essay[500:750], 4)), *[(10 + n, prose(n, 300)) for n in range(40)]]
+    answers = ["Forty two" if n == 5 else None for n in range(13)]
+    items = benchmark(spark, [*ITEMS[:12], essay], answers)
+    leaks = find_leaks(documents(spark, rows), items, block_chars=4000)
+    found = leaks.select("doc_id", "item_id", "has_answer").collect()
+    assert sorted(found) == [(1, 5, True), (3, 9, True), (4, 12, False)]
 
 
 def test_an_empty_benchmark_flags_nothing(spark):

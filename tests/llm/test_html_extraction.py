@@ -9,7 +9,8 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 
 
 def pages(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(PAGES.names, r)) for r in rows], PAGES))
+    named = [dict(zip(PAGES.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, PAGES))
 
 
 def line(seed, words):
@@ -22,7 +23,8 @@ def unmarked_page(seed, paragraphs):
     links = "".join(f"<li><a href=/{n}>{line(seed + n + 500, 6)}</a>" for n in range(2 + seed % 3))
     remarks = "".join(f"<div class=k7><p>{line(seed + n + 900, 30)}</div>" for n in range(seed % 4))
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    html = f"""<html><body class="p{seed}"><div class=k1>{line(-1, 150)}</div><ul class=k2>{links}</ul>
+    html = f"""<html><body class="p{seed}"><div class=k1>{line(-1, 150)}</div>
+        <ul class=k2>{links}</ul>
         <div class=k3><h1>{title}</h1><div class=k4 id="post-{seed}">{body}<p>Tell your friends!</p>
         <ul>{links}</ul></div></div><div class=k5>{line(seed + 300, 12)}</div>
         <div class=k6>{remarks}</div></body></html>"""
@@ -32,13 +34,14 @@ def unmarked_page(seed, paragraphs):
 def test_a_hosts_template_tells_the_article_from_unmarked_furniture(spark):
     own = [[line(50 * n + k, 40) for k in range(2 + n % 5)] for n in range(12)]
     quoting = [[line(n + 70, 60), "A saying that several articles quote."] for n in range(4)]
-    cases = [unmarked_page(n, texts) for n, texts in enumerate([*own, *quoting, *[own[0]] * 3, ["Brief."]])]
+    articles = [*own, *quoting, *[own[0]] * 3, ["Brief."]]
+    cases = [unmarked_page(n, paragraphs) for n, paragraphs in enumerate(articles)]
     cases += [cases[1]] * 20
     rows = [(n, f"https://News.example.org:8080/{n}", html) for n, (html, _) in enumerate(cases)]
     expected = [(n, blocks) for n, (_, blocks) in enumerate(cases)]
 
     revised = [[*own[3], line(n, 5)] for n in range(5)]
-    rows += [(100 + n, "http://wiki.example.org", "<p>" + "<p>".join(r)) for n, r in enumerate(revised)]
+    rows += [(100 + n, "//wiki.example", "<p>".join(["", *r])) for n, r in enumerate(revised)]
     expected += [(100 + n, blocks) for n, blocks in enumerate(revised)]
     long = [line(n, 20) for n in range(2000)]
     rows += [(200, None, None), (201, "", ""), (202, "::", "<p>".join(long)), (None, None, "bare")]
@@ -57,15 +60,16 @@ def test_an_empty_table_stays_empty(spark):
     ("html", "blocks"),
     [
         ("<p>a &amp; b&#33; &lt;i&gt;\n  c<b>d</b>e<br>f", ["a & b! <i> cde", "f"]),
-        ('<title>t</title><script>var p="</p>"</script><!-- <p>x --><p title="a>b">1 < 2', ["1 < 2"]),
-        ("<nav>long menu text</nav><div class='top-ad'>buy it now</div><p>x<footer>fine print", ["x"]),
-        ("<form><article><header><h1>T</h1><p>by me</header><p>x<aside>see also</aside>", ["T", "x"]),
+        ('<title>t</title><script>p="</p>"</script><!-- <p>x --><p title="a>b">1 < 2', ["1 < 2"]),
+        ("<nav>menu text</nav><div class='top-ad'>buy it now</div><p>x<footer>fine print", ["x"]),
+        ("<form><article><header><h1>T</h1><p>by me</header><p>x<aside>see</aside>", ["T", "x"]),
         ("<article><p>x</article><div id=comments><article><p>a long reply</article></div>", ["x"]),
-        ("<div class=has-sidebar><p>x<span hidden>y</span></i></td><p><a>z</a> and more", ["x", "z and more"]),
+        ("<div class=has-sidebar><p>x<i hidden>y</i></b></td><p><a>z</a> too", ["x", "z too"]),
+        ("<div class=sidebar-left><article><div class=post-header><h1>T</h1></div>x", ["T", "x"]),
         ("<p>cut off <a href='", ["cut off"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=["text", "raw", "furniture", "header", "comments", "stray", "cut", "deep"],
+    ids=["text", "raw", "furniture", "header", "comments", "stray", "wrapper", "cut", "deep"],
 )
 def test_a_single_page_is_judged_by_itself(html, blocks):
     assert Template(None).article(Page(html)) == blocks

@@ -20,7 +20,8 @@ from travel_mart.llm.jaccard_join import similarity_classes
 def brute_force(rows, width, percent):
     def shingles(text):
         words = words_of(text, lower=True)
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[at : at + width]) for at in starts}
 
     sets, links = [shingles(text) for _, text in rows], [0] * len(rows)
     classes = [doc_id for doc_id, _ in rows]

@@ -14,13 +14,13 @@ def commented(text, width):
 
 def test_only_insignificant_differences_keep_a_match(spark):
     # The copyright holders are made up.
-    mit, bsd = WORDINGS["MIT"], WORDINGS["BSD-2-Clause"]
+    mit, bsd, long = WORDINGS["MIT"], "BSD-2-Clause", prose(1, 9000)
     cases = {
         f"The MIT Licence\n\nCopyright (c) 2021 A. Quill\n\n{mit.upper()}": ("MIT", ["MIT"]),
         commented(mit.replace("sublicense", "sub-licence"), 11): ("MIT", ["MIT"]),
-        f"© Quill Ltd\nAll rights reserved.\n{commented(bsd, 60)}": ("BSD-2-Clause", ["BSD-2-Clause"]),
+        f"© Quill Ltd\nAll rights reserved.\n{commented(WORDINGS[bsd], 60)}": (bsd, [bsd]),
         f"{mit} Not for commercial use.": (None, []),
-        f"{prose(1, 9000)}\n\n{mit}\n\nLicensed under CC BY-NC 4.0.": (None, ["CC-BY-NC-4.0", "MIT"]),
+        f"{long}\n\n{mit}\n\nLicensed under CC BY-NC 4.0.": (None, ["CC-BY-NC-4.0", "MIT"]),
         "x\nReleased under the GNU General Public Licence, version 3": (None, ["GPL-3.0"]),
         "It is not released under the MIT License.": (None, []),
     }
@@ -34,7 +34,7 @@ def test_only_insignificant_differences_keep_a_match(spark):
 
 
 def test_a_catalogue_may_be_given_and_too_large_to_broadcast(spark, large_table_plans):
-    known = documents(spark, [(2, "Use it & smile"), (1, "use it and SMILE!"), (3, "..."), (4, None)])
+    known = documents(spark, enumerate([None, "use it and SMILE!", "Use it & smile", "..."]))
     known = known.selectExpr("concat('L', doc_id) AS license", "text")
     found = scan_licenses(documents(spark, [(1, "Use it\nand smile."), (2, None)]), known).collect()
     assert sorted(map(tuple, found)) == [

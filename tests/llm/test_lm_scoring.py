@@ -62,8 +62,8 @@ def test_backpropagation_agrees_with_finite_differences(network):
 
 
 def test_the_next_tokens_probabilities_add_up_to_one(network):
-    state = np.full((4, 1), 0.3)
-    losses = [network.loss_and_gradient(np.array([[4]]), np.array([[t]]), state)[0] for t in range(10)]
+    last, state = np.array([[4]]), np.full((4, 1), 0.3)
+    losses = [network.loss_and_gradient(last, np.array([[t]]), state)[0] for t in range(10)]
     assert np.exp(-np.array(losses)).sum() == pytest.approx(1)
 
 
@@ -72,5 +72,6 @@ def test_a_score_in_windows_and_lanes_equals_that_of_the_whole_text_alone(networ
     texts = [np.r_[np.random.default_rng(n).integers(2, 10, n), END] for n in (0, 150, 7, 33, 70)]
     scores = network.log_likelihoods(np.concatenate(texts), np.array(list(map(len, texts))))
     for text, score in zip(texts, scores):
-        loss, _, _ = network.loss_and_gradient(np.roll(text, 1)[:, None], text[:, None], np.zeros((4, 1)))
+        lane = text[:, None]
+        loss, _, _ = network.loss_and_gradient(np.roll(lane, 1), lane, np.zeros((4, 1)))
         assert score == pytest.approx(-loss * len(text))

@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, with_clashing_columns, with_odd_rows, words_of
-from travel_mart.llm.mixing import DIMENSIONS, count_cells, draw_mixture, even_out, rake, with_profile
+from travel_mart.llm.mixing import (
+    DIMENSIONS,
+    count_cells,
+    draw_mixture,
+    even_out,
+    rake,
+    with_profile,
+)
 
 
 def test_related_dimensions_all_meet_their_targets(spark):

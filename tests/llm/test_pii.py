@@ -55,14 +55,15 @@ def test_the_linear_scans_find_what_the_plain_patterns_find():
 def test_the_tagger_finds_the_values_of_lines_it_has_not_seen(tagger):
     lines = labelled_lines(500, seed=1)
     wanted = {(row, *span.values()) for row, line in enumerate(lines) for span in line["spans"]}
-    found = {(row, *span[:3]) for row, span in tagger.tag(pa.array([line["text"] for line in lines]))}
+    texts = pa.array([line["text"] for line in lines])
+    found = {(row, *span[:3]) for row, span in tagger.tag(texts)}
     assert len(found & wanted) > 0.95 * max(len(wanted), len(found))
 
 
 def test_spans_are_counted_in_code_points_to_the_end_of_long_texts(spark, tagger):
     long = prose(1, 20_000).replace("\n", " ")
-    rows = [(1, "😀é jo@example.org, 4111 1111 1111 1112"), (2, f"{long} 10.0.0.1"), (None, "x@y.z")]
-    rows += [(3, text) for text in ODD_TEXTS]
+    rows = [(1, "😀é jo@example.org, 4111 1111 1111 1112"), (2, f"{long} 10.0.0.1")]
+    rows += [(None, "x@y.z"), *[(3, text) for text in ODD_TEXTS]]
     found = find_personal_data(with_clashing_columns(documents(spark, rows)), tagger).collect()
     assert [list(map(tuple, row.spans)) for row in found] == [
         [("email", 3, 17, True), ("card", 19, 38, False)],
@@ -76,7 +77,8 @@ def test_masking_changes_nothing_but_the_personal_data(spark, tagger):
     clean = [*ODD_TEXTS, "Version 3.11.2 of 2024-05-01 costs 19.99. Is. Next", prose(2, 5000)]
     private = "Dear Ada Quill, call (555) 555-0142 or write to zoë.q@example.org."
     masked = mask_personal_data(documents(spark, enumerate([private, *clean])), tagger).collect()
-    assert [row.text for row in masked] == ["Dear [NAME], call [PHONE] or write to [EMAIL].", *clean]
+    assert masked[0].text == "Dear [NAME], call [PHONE] or write to [EMAIL]."
+    assert [row.text for row in masked[1:]] == clean
 
 
 def test_without_labelled_rows_the_patterns_still_hold(spark):
@@ -88,11 +90,13 @@ def test_without_labelled_rows_the_patterns_still_hold(spark):
 def test_decoding_and_gradients_agree_with_trying_every_labelling():
     random = np.random.default_rng(0)
     crf = Crf(random.normal(size=(5, 3)), random.normal(size=(3, 3)))
-    features, lengths, labels = random.integers(0, 5, (2, 10)), np.array([2, 4, 1, 3]), np.arange(10) % 3
+    features = random.integers(0, 5, (2, 10))
+    lengths, labels = np.array([2, 4, 1, 3]), np.arange(10) % 3
     best, d_weights, d_transitions = [], np.zeros((5, 3)), np.zeros((3, 3))
     for at in np.split(np.arange(10), np.cumsum(lengths)[:-1]):
         paths = np.array(list(product(range(3), repeat=len(at))))
-        odds = np.exp([crf.weights[features[:, at], p].sum() + crf.transitions[p[:-1], p[1:]].sum() for p in paths])
+        emitted = [crf.weights[features[:, at], path].sum() for path in paths]
+        odds = np.exp(emitted + crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         best += paths[odds.argmax()].tolist()
         for path, share in [*zip(paths, odds / odds.sum()), (labels[at], -1)]:
             np.add.at(d_weights, (features[:, at], path), share)

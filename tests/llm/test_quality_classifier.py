@@ -10,7 +10,8 @@ from travel_mart.llm.rule_ensemble import fit_rule_ensemble, lasso_logistic
 
 def labels(spark, qualities):
     ids = pa.array(range(len(qualities)), pa.int64())
-    return spark.createDataFrame(pa.table({"doc_id": ids, "quality": pa.array(qualities, pa.int32())}))
+    table = pa.table({"doc_id": ids, "quality": pa.array(qualities, pa.int32())})
+    return spark.createDataFrame(table)
 
 
 def test_rules_learned_from_a_sample_hold_for_other_documents(spark):

@@ -1,6 +1,13 @@
 from collections import Counter
 
-from tests.llm.corpus import as_bag, documents, prose, with_clashing_columns, with_odd_rows, words_of
+from tests.llm.corpus import (
+    as_bag,
+    documents,
+    prose,
+    with_clashing_columns,
+    with_odd_rows,
+    words_of,
+)
 from travel_mart.llm.quality_rules import apply_quality_rules
 
 
@@ -8,16 +15,17 @@ def counted_by_hand(doc_id, text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+    repeated = len({at + k for at, run in enumerate(windows) if seen[run] > 1 for k in range(5)})
     symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len({*lines}), repeated, failed
+    chars, duplicates = len("".join(words)), len(lines) - len(set(lines))
+    return doc_id, len(words), chars, symbols, duplicates, repeated, failed
 
 
 def test_counts_equal_those_made_by_hand(spark):
     at_the_limit = "a b c d e " * 2 + " ".join(f"w{n}" for n in range(40))
-    texts = [at_the_limit, at_the_limit[:-4], "x " * 6, "l\n \n \nl\nl\r\n<#>", prose(1, 9), prose(1, 10)]
-    rows = with_odd_rows([*texts, f"{prose(2, 15_000)}\n{prose(2, 50)}"])
+    texts = [at_the_limit, at_the_limit[:-4], "x " * 6, "l\n \n \nl\nl\r\n<#>"]
+    rows = with_odd_rows([*texts, prose(1, 9), prose(1, 10), f"{prose(2, 15_000)}\n{prose(2, 50)}"])
     found = apply_quality_rules(with_clashing_columns(documents(spark, rows)))
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
     found = found.select(*columns.split()).collect()
@@ -35,7 +43,8 @@ def test_limits_follow_the_group_and_small_groups_borrow_their_languages(spark):
     rows += [(402, marked_up(402), "en", "tiny"), (403, prose(403, 200), None, None)]
     verdicts = apply_quality_rules(documents(spark, rows))
     assert "Python" not in verdicts._jdf.queryExecution().executedPlan().toString()
-    dropped = {row.doc_id: row.broken_rules.split(",")[0] for row in verdicts.collect() if not row.kept}
+    rejected = verdicts.where("NOT kept").collect()
+    dropped = {row.doc_id: row.broken_rules.split(",")[0] for row in rejected}
     assert dropped == {400: "symbols", 401: "capitals", 402: "symbols"}
 
 

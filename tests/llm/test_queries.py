@@ -12,6 +12,7 @@ import pytest
 from tests.llm import test_jaccard_join, test_substring_dedup
 from tests.llm.test_pii import PLAIN_PATTERNS, plain_spans
 from travel_mart.llm import queries
+from travel_mart.llm.__main__ import JOBS, main
 
 COLUMNS = {
     queries.near_duplicate_classes: "doc_id:bigint,n_shingles:bigint,component_id:bigint",
@@ -101,3 +102,9 @@ def test_both_kinds_of_duplicates_equal_brute_force(result, texts):
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in test_substring_dedup.brute_force(rows, 50)
     ]
+
+
+def test_the_command_line_offers_every_query_and_writes_its_result(spark, texts, sample, tmp_path):
+    main(["personal-data", sample, str(tmp_path / "result")])
+    assert set(JOBS.values()) == set(COLUMNS)
+    assert len(pd.read_parquet(tmp_path / "result")) == len(texts)

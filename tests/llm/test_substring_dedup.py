@@ -22,7 +22,8 @@ def brute_force(rows, length):
         for at in range(len(data) - length + 1):
             if doc_id is not None and first[data[at : at + length]] < doc_id:
                 gone[at : at + length] = [True] * length
-        cuts = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        stretches = groupby(range(len(data)), gone.__getitem__)
+        cuts = [list(stretch) for is_gone, stretch in stretches if is_gone]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         yield doc_id, len(data), [(cut[0], cut[-1] + 1) for cut in cuts], kept
 
@@ -55,8 +56,8 @@ def test_deep_shallow_sorting_orders_suffixes_like_a_plain_sort(depth, shallow):
     random = Random(depth)
     data = bytes(random.choices([0, 97, 255], [1, 40, 1], k=3000))
     starts = np.arange(len(data) - depth + 1)
-    buckets = starts % 2
-    order, is_first = deep_shallow_sort(np.frombuffer(data, np.uint8), starts, buckets, depth, shallow)
+    values, buckets = np.frombuffer(data, np.uint8), starts % 2
+    order, is_first = deep_shallow_sort(values, starts, buckets, depth, shallow)
     keys = [(buckets[at], data[at : at + depth]) for at in order]
     assert sorted(order) == starts.tolist() and keys == sorted(keys)
     assert is_first.tolist() == [a != b for a, b in zip([None, *keys], keys)]

@@ -14,7 +14,7 @@ SEQUENCES_PER_STEP, LEARNING_RATE = 128, 0.5
 
 
 class _Steps:
-    """The tokens in the order: all first tokens, all second ones, and so on, longest sequence first.
+    """All first tokens, then all second ones, and so on, each time from the longest sequence.
 
     The sequences that reach a step are then the first ones of the step before, and none is padded.
     """
@@ -32,7 +32,7 @@ class _Steps:
 
 @dataclass(frozen=True)
 class Crf:
-    """``weights[feature, label]`` and ``transitions[label before, label]``. Feature 0 is unknown."""
+    """``weights[feature, label]`` and ``transitions[label before, label]``; feature 0 is none."""
 
     weights: np.ndarray
     transitions: np.ndarray

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travel_mart.llm.arrays import numbers_in, offsets_of, owners_of, ranges, sliced
+from travel_mart.llm.arrays import numbers_in, owners_of, ranges, sliced
 from travel_mart.llm.frames import stored
 from travel_mart.llm.latent_space import (
     PASSAGE_WORDS,
@@ -45,7 +45,8 @@ class Strictness:
 
     A candidate passage has ``cosine`` with an item's and carries ``weight`` of its length along it.
     A match covers ``coverage`` of the item's words in order, or ``coverage_with_answer`` if the
-    answer is there too, and never fewer than ``words`` unless the item itself is shorter.
+    answer is there too, and never fewer than ``words`` unless the item itself is shorter. A run of
+    ``excerpt`` words of the item is a match however long the item is.
     """
 
     cosine: float = 0.5
@@ -53,6 +54,7 @@ class Strictness:
     coverage: float = 0.6
     coverage_with_answer: float = 0.4
     words: int = 10
+    excerpt: int = 20
 
 
 def find_leaks(
@@ -65,23 +67,22 @@ def find_leaks(
     """The items that each document gives away: ``doc_id``, ``item_id`` and the evidence.
 
     ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``. Case and punctuation do not
-    count. The evidence is the latent ``cosine`` of the best passage, the ``coverage`` of the item by
-    the longest common subsequence there, and ``has_answer``. Null and wordless texts match nothing
-    on either side, repeated rows match once each, and other columns are ignored.
+    count. The evidence is the latent ``cosine`` of the best passage, the ``coverage`` of the item
+    by the longest common subsequence there, and ``has_answer``. Null and wordless texts match
+    nothing on either side, repeated rows match once each, and other columns are ignored.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(
+    items = benchmark.where(F.col("text") != "").select(
         F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")
     )
     ((chars,),) = items.agg(F.sum(F.length(F.concat_ws(" ", "text", "answer")))).collect()
-    blocks = ceil((chars or 0) / block_chars)
-    found = []
+    blocks, found = ceil((chars or 0) / block_chars), []
     for number in range(blocks):
-        chosen = items.where((F.pmod(F.xxhash64(*items.columns), blocks) == number) & (items.text != ""))
+        chosen = items.where(F.pmod(F.xxhash64(*items.columns), blocks) == number)
         block = Block(chosen.toArrow().sort_by("item_id"))
         if block.lengths.any():
             found.append(_search(docs, block, strictness, rank))
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], MATCHES)
+    return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], MATCHES)])
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -90,9 +91,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Of equally good items the greatest ``item_id`` is named. A row without an id is never flagged.
     """
     best = F.max(F.struct("coverage", "has_answer", "item_id", "cosine"))
-    leaks = find_leaks(docs, benchmark).groupBy("doc_id").agg(
-        F.size(F.collect_set("item_id")).alias("n_items"), best.alias("best")
-    )
+    n_items = F.size(F.collect_set("item_id")).alias("n_items")
+    leaks = find_leaks(docs, benchmark).groupBy("doc_id").agg(n_items, best.alias("best"))
     return (
         docs.select("doc_id")
         .join(leaks, "doc_id", "left")
@@ -136,6 +136,51 @@ class Block:
         return text[max(start - int(before), 0) : start + PASSAGE_WORDS + int(after)].tolist()
 
 
+class Matcher:
+    """Searches texts, given as term numbers end to end with their offsets, for a block's items."""
+
+    def __init__(self, block: Block, vectors: np.ndarray, strictness: Strictness):
+        self.block, self.vectors, self.strictness = block, vectors, strictness
+        queries = project(block.passages, vectors)
+        norms = np.maximum(np.linalg.norm(queries, axis=1), 1e-9)
+        self.directions = (queries / norms[:, None]).T.copy()
+        self.least_weights = strictness.weight * norms
+
+    def candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Yield where a passage starts, a close passage of the benchmark, and their cosine."""
+        halves = terms.reshape(-1, STRIDE)
+        goes_on = np.ones(len(halves) + 1, bool)
+        goes_on[offsets // STRIDE] = False
+        at_once = max(SIMILARITIES_AT_ONCE // max(self.directions.shape), 1)
+        for first in range(0, len(halves), at_once):
+            sums = project(halves[first : first + at_once + 1], self.vectors)
+            passages = sums[:-1] + sums[1:]
+            along = passages @ self.directions
+            near, query = np.divmod(np.flatnonzero(along >= self.least_weights), along.shape[1])
+            cosines = along[near, query] / np.linalg.norm(passages[near], axis=1)
+            close = (cosines >= self.strictness.cosine) & goes_on[first + near + 1]
+            starts = (first + near[close]) * STRIDE
+            yield from zip(starts.tolist(), query[close].tolist(), cosines[close].tolist())
+
+    def confirmed(self, terms: np.ndarray, offsets: np.ndarray) -> dict[tuple, tuple]:
+        """By text and item: the best match's coverage, whether it has the answer, its cosine."""
+        block, strictness, best = self.block, self.strictness, {}
+        for start, passage, cosine in self.candidates(terms, offsets):
+            row, item = int(offsets.searchsorted(start, "right")) - 1, int(block.owners[passage])
+            text = terms[offsets[row] : offsets[row + 1]]
+            near = block.surroundings(passage, text, start - offsets[row])
+            words, answer = block.texts[item], block.answers[item]
+            common = common_subsequence(words, near)
+            if common < min(strictness.words, len(words)):
+                continue
+            coverage, has_answer = common / len(words), _share_a_run(answer, near, len(answer))
+            enough = strictness.coverage_with_answer if has_answer else strictness.coverage
+            if coverage >= enough or _share_a_run(words, near, strictness.excerpt):
+                evidence = coverage, has_answer, cosine
+                best[row, item] = max(evidence, best.get((row, item), evidence))
+        return best
+
+
 def common_subsequence(item: list[int], text: list[int]) -> int:
     """The length of the longest common subsequence, with a row of its table held as bits.
 
@@ -162,11 +207,11 @@ def _search(docs: DataFrame, block: Block, strictness: Strictness, rank: int) ->
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     corpus = stored(texts.mapInArrow(numbered, "doc_id long, terms binary"))
-    vectors = fit_term_vectors(corpus, block.passages, n_terms, rank)
+    matcher = Matcher(block, fit_term_vectors(corpus, block.passages, n_terms, rank), strictness)
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "terms"):
-            if found := _confirmed(*decode(batch["terms"], n_terms), block, vectors, strictness):
+            if found := matcher.confirmed(*decode(batch["terms"], n_terms)):
                 rows, items = zip(*found, strict=True)
                 coverage, has_answer, cosine = map(list, zip(*found.values(), strict=True))
                 item_ids = pa.array([block.item_ids[item] for item in items], pa.int64())
@@ -178,45 +223,8 @@ def _search(docs: DataFrame, block: Block, strictness: Strictness, rank: int) ->
     return corpus.mapInArrow(matches, MATCHES)
 
 
-def _candidates(
-    terms: np.ndarray, offsets: np.ndarray, block: Block, vectors: np.ndarray, strictness: Strictness
-) -> Iterator[tuple[int, int, float]]:
-    """Yield where a passage starts among the terms, a close benchmark passage, and their cosine."""
-    queries = project(block.passages, vectors)
-    query_norms = np.maximum(np.linalg.norm(queries, axis=1), 1e-9)
-    directions = (queries / query_norms[:, None]).T.copy()
-
-    halves = terms.reshape(-1, STRIDE)
-    goes_on = np.ones(len(halves) + 1, bool)
-    goes_on[offsets // STRIDE] = False
-    at_once = max(SIMILARITIES_AT_ONCE // max(len(queries), vectors.shape[1]), 1)
-    for first in range(0, len(halves), at_once):
-        sums = project(halves[first : first + at_once + 1], vectors)
-        passages = sums[:-1] + sums[1:]
-        norms = np.sqrt(np.einsum("ij,ij->i", passages, passages))
-        along = passages @ directions
-        near, query = np.divmod(np.flatnonzero(along >= strictness.weight * query_norms), len(queries))
-        cosines = along[near, query] / norms[near]
-        close = (cosines >= strictness.cosine) & goes_on[first + near + 1]
-        starts = (first + near[close]) * STRIDE
-        yield from zip(starts.tolist(), query[close].tolist(), cosines[close].tolist(), strict=True)
-
-
-def _confirmed(
-    terms: np.ndarray, offsets: np.ndarray, block: Block, vectors: np.ndarray, strictness: Strictness
-) -> dict[tuple[int, int], tuple[float, bool, float]]:
-    """By row and item, the best coverage that passes, whether the answer is there, and the cosine."""
-    best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-    for start, passage, cosine in _candidates(terms, offsets, block, vectors, strictness):
-        row, item = int(offsets.searchsorted(start, "right")) - 1, int(block.owners[passage])
-        near = block.surroundings(passage, terms[offsets[row] : offsets[row + 1]], start - offsets[row])
-        text, answer = block.texts[item], block.answers[item]
-        common = common_subsequence(text, near)
-        if common < min(strictness.words, len(text)):
-            continue
-        has_answer = any(near[at : at + len(answer)] == answer for at in range(len(near)))
-        enough = strictness.coverage_with_answer if has_answer else strictness.coverage
-        if (coverage := common / len(text)) >= enough:
-            evidence = coverage, has_answer, cosine
-            best[row, item] = max(evidence, best.get((row, item), evidence))
-    return best
+def _share_a_run(item: list[int], text: list[int], length: int) -> bool:
+    def all_runs(terms: list[int]) -> Iterator[tuple]:
+        return zip(*[terms[skip:] for skip in range(length)])
+
+    return not set(all_runs(item)).isdisjoint(all_runs(text))

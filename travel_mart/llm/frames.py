@@ -37,7 +37,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, a ``text`` that is never null, and a ``variant`` that tells an id's texts apart."""
+    """``doc_id``, a ``text`` that is never null, and a ``variant`` for each text of an id."""
     text = text_or_empty()
     return docs.select(
         F.col("doc_id").cast("long"), F.hash(text).alias("variant"), text.alias("text")
@@ -99,5 +99,6 @@ def occurring_once(rows: DataFrame, key: str) -> DataFrame:
     This is an aggregate and no join, so each task sends a key once however often it holds it.
     """
     others = [name for name in rows.columns if name != key]
-    counted = rows.groupBy(key).agg(F.count("*").alias("rows"), *[F.min(n).alias(n) for n in others])
+    only_values = [F.min(name).alias(name) for name in others]
+    counted = rows.groupBy(key).agg(F.count("*").alias("rows"), *only_values)
     return counted.where(F.col("rows") == 1).select(*others)

@@ -58,7 +58,8 @@ class Gru:
     def parts(self, vector: np.ndarray) -> SimpleNamespace:
         """Named views of a vector of weights or gradients. An output's last column is its bias."""
         pieces = np.split(vector, np.cumsum([np.prod(shape) for shape in self.shapes.values()]))
-        return SimpleNamespace(**{n: p.reshape(s) for (n, s), p in zip(self.shapes.items(), pieces)})
+        views = map(np.reshape, pieces, self.shapes.values())
+        return SimpleNamespace(**dict(zip(self.shapes, views, strict=True)))
 
     def log_likelihoods(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log of each whole text's probability. Texts lie end to end and end in END."""
@@ -137,7 +138,7 @@ class Gru:
     def _forward(
         self, weights: SimpleNamespace, inputs: np.ndarray, state: np.ndarray
     ) -> tuple[list[np.ndarray], list[tuple]]:
-        """The state after each step, and what the backward pass needs. END clears a lane's state."""
+        """The state after each step, and what the backward pass needs. END clears the state."""
         size, states, trace = self.hidden, [], []
         going_on = (inputs != END).astype(state.dtype)
         for embedded, goes_on in zip(weights.embedding.take(inputs, axis=0), going_on, strict=True):
@@ -158,20 +159,22 @@ class Gru:
         targets: np.ndarray,
         slopes: SimpleNamespace | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities. With ``slopes``, adds to them and gives the states' too."""
+        """The targets' log probabilities and, if there are ``slopes`` to add to, the states'."""
         features = np.ones((*targets.shape, self.hidden + 1), self.weights.dtype)
         for step, state in enumerate(states):
             features[step, :, :-1] = state.T
         order = np.argsort(self.classes.take(targets).ravel(), kind="stable")
         tokens = targets.take(order)
-        features, classes = features.reshape(len(order), -1).take(order, axis=0), self.classes[tokens]
+        classes, features = self.classes[tokens], features.reshape(len(order), -1).take(order, 0)
 
-        scores, d_features = _softmax(weights.to_class, features, classes, slopes and slopes.to_class)
+        slope = slopes and slopes.to_class
+        scores, d_features = _softmax(weights.to_class, features, classes, slope)
         for first, count in zip(*runs(changes(classes)), strict=True):
             low, high = self.class_starts[classes[first] : classes[first] + 2]
             if high - low > 1:
-                rows, slope = slice(first, first + count), slopes and slopes.to_token[low:high]
-                more, d_more = _softmax(weights.to_token[low:high], features[rows], tokens[rows] - low, slope)
+                layer, slope = weights.to_token[low:high], slopes and slopes.to_token[low:high]
+                rows = slice(first, first + count)
+                more, d_more = _softmax(layer, features[rows], tokens[rows] - low, slope)
                 scores[rows] += more
                 if slopes:
                     d_features[rows] += d_more
@@ -184,7 +187,7 @@ class Gru:
 def _softmax(
     weights: np.ndarray, features: np.ndarray, targets: np.ndarray, slope: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """One softmax layer's log probabilities. With ``slope``, adds to it and gives the features' too."""
+    """A layer's log probabilities and, if there is a ``slope`` to add to, the features' slope."""
     logits = weights @ features.T
     logits -= logits.max(axis=0)
     cells = targets.astype(np.intp) * len(targets) + np.arange(len(targets))

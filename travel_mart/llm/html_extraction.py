@@ -33,14 +33,15 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_pages: int =
     """The article of each row's whole ``html``: ``page_id``, ``url`` and its ``blocks`` in order.
 
     Character references are decoded and white space inside a block becomes one space. A class is
-    frequent on ``min_share`` of the host's pages, and a run of text only on ``min_pages`` too. Pages
-    with the same prose count once, so copies of an article do not make it template.
+    frequent on ``min_share`` of the host's pages, and a run of text only on ``min_pages`` too.
+    Pages with the same prose count once, so copies of an article do not make it template.
 
     Null or empty markup gives no blocks. Rows without a host in their ``url`` count as one host,
     and a host's only page is judged by itself. Of containers with equal prose the first wins. Every
     row, repeated or without an id, gives one row; other columns are ignored.
     """
-    pages = pages.select("page_id", "url", _host().alias("host"), text_or_empty("html").alias("html"))
+    html = text_or_empty("html").alias("html")
+    pages = pages.select("page_id", "url", _host().alias("host"), html)
     templates = deduce_templates(pages, min_share, min_pages)
     kind = dict(pages.dtypes)["page_id"]
     return attach(pages, templates, "host").mapInArrow(
@@ -191,7 +192,8 @@ def _host() -> Column:
 
 def _templates(batch: pa.RecordBatch) -> Iterator[tuple[int, Template]]:
     """Each row's host and template, which is unpacked once for all the host's rows in the batch."""
-    described, known = batch.select([n for n in ("classes", "slots") if n in batch.schema.names]), {}
+    described = batch.select([name for name in ("classes", "slots") if name in batch.schema.names])
+    known: dict[int, Template] = {}
     for row, host in enumerate(batch["host"].to_pylist()):
         if host not in known:
             known[host] = Template(**described[row : row + 1].to_pylist()[0])
@@ -227,7 +229,7 @@ def _validity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page and class on it: the tokens' order, and whether it repeats whole and nests."""
     for batch in batches:
         rows = []
-        for (host, template), tokens in zip(_templates(batch), _lists(batch["tokens"]), strict=True):
+        for (host, template), tokens in zip(_templates(batch), _lists(batch["tokens"])):
             _, crossed = template.walk(tokens)
             sequences = defaultdict(list)
             for token in filter(template.class_of.__contains__, tokens):
@@ -235,7 +237,8 @@ def _validity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for vector, sequence in sequences.items():
                 order = sequence[: template.sizes[vector]]
                 repeats = sequence == order * (len(sequence) // len(order))
-                rows.append((host, vector, hash(tuple(order)), int(repeats and vector not in crossed)))
+                is_sound = repeats and vector not in crossed
+                rows.append((host, vector, hash(tuple(order)), int(is_sound)))
         yield _batch(rows, ["host", "vector", "order", "sound"])
 
 

@@ -14,8 +14,8 @@ from xxhash import xxh3_64_intdigest
 
 # Elements that flow within a line of text.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp "
-    "rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q "
+    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 # Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,6 +41,9 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+# Names that start so, such as "has-sidebar", do not say what the element itself is.
+QUALIFIERS = frozenset("category has no tag with".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -64,7 +67,7 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text, token number ``at`` of its page, with its characters that read as ``prose``."""
+    """A run of text, token number ``at`` of its page, with its length as ``prose``."""
 
     at: int
     text: str
@@ -158,14 +161,14 @@ def _described(attributes: str) -> tuple[list[str], bool]:
 def _furniture(tag: str, names: list[str], parent: Element) -> str:
     """The mark by which a block element lies outside the article, or an empty string."""
     inherited = parent.furniture
-    # A wrapper of the whole page may be a form, or be named after the sidebar that it makes room for.
-    if (tag == "main" and inherited != "hidden") or (tag == "article" and inherited == "form"):
-        return ""
-    marks = [tag] * (tag in FURNITURE_TAGS)
-    for name in names:
-        words = name.replace("_", "-").split("-")
-        if words[0] not in ("has", "no", "with", "tag", "category"):
-            marks += [word for word in words if word in FURNITURE_WORDS]
-    if not inherited and marks[:1] == ["header"] and parent.in_article:
-        return "article header"
-    return inherited or "".join(marks[:1])
+    # A wrapper of the whole page may be a form, or be named after the sidebar that it has room for.
+    in_wrapper = tag == "article" and inherited in ("form", "sidebar")
+    if in_wrapper or (tag == "main" and inherited != "hidden"):
+        inherited = ""
+    named = [name.replace("_", "-").split("-") for name in names]
+    words = [word for parts in named if parts[0] not in QUALIFIERS for word in parts]
+    marks = [tag] * (tag in FURNITURE_TAGS) + [word for word in words if word in FURNITURE_WORDS]
+    if inherited or not marks or tag == "main":
+        return inherited
+    belongs_to_article = parent.in_article or not ARTICLE_WORDS.isdisjoint(words)
+    return "article header" if marks[0] == "header" and belongs_to_article else marks[0]

@@ -165,7 +165,7 @@ def _sieved_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _in_frequency_order(distinct: DataFrame, percent: int) -> DataFrame:
-    """Each set's shared ``shingles``, most frequent first. Any partner has one of the ``n_rare`` last."""
+    """Each set's shared ``shingles``, rarest last. A partner has one of the last ``n_rare``."""
     entries = distinct.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = stored(entries.groupBy("shingle").count().where(F.col("count") > 1))
     ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
@@ -242,7 +242,8 @@ def _join_blocks(meeting: pa.Table, percent: int) -> pa.Table:
     kept, probes = (np.flatnonzero(meeting[side].to_numpy()) for side in ("is_stored", "is_probe"))
 
     trie = SetTrie([sets[row] for row in kept], sizes[kept])
-    found = trie.join([sets[row] for row in probes], sizes[probes], len(numbered.dictionary), percent)
+    universe = len(numbered.dictionary)
+    found = trie.join([sets[row] for row in probes], sizes[probes], universe, percent)
     n_links, linked_ids = np.zeros(len(sets), np.int64), first_ids.copy()
     meets_itself = len(kept) == len(sets)
     for index, similar in found:

@@ -1,7 +1,7 @@
 """A latent semantic space: the leading right singular vectors of a TF-IDF matrix of passages.
 
-The matrix has a row for every passage of the corpus and is never gathered. Tasks multiply their rows
-with one random matrix, Spark adds up the products, and only that sum, of a size fixed by the
+The matrix has a row for every passage of the corpus and is never gathered. Tasks multiply their
+rows with one random matrix, Spark adds up the products, and only that sum, of a size fixed by the
 vocabulary, is factorised. This is the one-pass Nyström form of the randomised SVD (Halko,
 Martinsson and Tropp, "Finding structure with randomness", 2011).
 
@@ -39,7 +39,7 @@ def term_type(n_terms: int) -> np.dtype:
 
 
 def padded(values: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences cut into rows of one width, the last of each filled with zeros; and their offsets."""
+    """Sequences cut into rows of one width, filled up with zeros, and the rows' offsets."""
     offsets = offsets_of(-(-lengths // width))
     rows = np.zeros((offsets[-1], width), values.dtype)
     rows.put(ranges(offsets[:-1] * width, lengths), values)
@@ -89,7 +89,8 @@ def fit_term_vectors(corpus: DataFrame, queries: np.ndarray, n_terms: int, rank:
     def gram_product(passages: np.ndarray) -> np.ndarray:
         return _spread_back(passages, project(passages, weighted), n_terms)
 
-    parts = _sum_over_passages(corpus, gram_product, n_terms, random.shape[1]), gram_product(queries)
+    of_corpus = _sum_over_passages(corpus, gram_product, n_terms, random.shape[1])
+    parts = of_corpus, gram_product(queries)
     sketch = sum(idf * part / max((weighted * part).sum(), 1e-9) for part in parts)
     strengths, axes = np.linalg.eigh(random.T @ sketch)
     sound = strengths > 1e-6 * strengths[-1]

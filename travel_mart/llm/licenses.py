@@ -53,7 +53,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     row per ``doc_id`` and canonical text, so repeated rows give one:
 
     - ``digest``: SHA-256 of the entire canonical text, which for a null text is empty;
-    - ``license``: what the entire text is, or null; of licences with one wording, the first by name;
+    - ``license``: what the entire text is, or null; of equal wordings, the first by name;
     - ``licenses``: the sorted names that the text, a paragraph or a line matches.
 
     Known rows without a name or without words match nothing. Other columns are ignored.

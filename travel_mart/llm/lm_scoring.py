@@ -71,8 +71,9 @@ def train_language_model(
     totals = counts.agg(F.sum(count), F.count("*"), F.sum(F.when(size == 0, count))).first()
     tokens, types, texts = (total or 0 for total in totals)
 
-    # The first test leaves a bounded number of words, so that the tasks send few to the ranking.
-    eligible = counts.where((count * 32 * common_words >= tokens) & size.between(1, COMMON_WORD_BYTES))
+    # Only a bounded number of words can be this frequent, so the tasks send few to the ranking.
+    frequent = counts.where(count >= tokens / (32 * common_words))
+    eligible = frequent.where(size.between(1, COMMON_WORD_BYTES))
     top = eligible.orderBy(count.desc(), "word").limit(common_words).toArrow()
     common = pa.concat_tables([pa.table([[END_WORD], [texts]], top.schema), top]).combine_chunks()
 
@@ -160,12 +161,13 @@ def _numbered(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, budget=BATCH_BYTES):
-        yield pa.record_batch(pc.value_counts(_words(batch["text"])[0]).flatten(), ["word", "count"])
+        words, _ = _words(batch["text"])
+        yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
         yield pa.record_batch({"word": [END_WORD], "count": [len(batch)]})
 
 
 def _train_and_average(docs: DataFrame, network: Gru, words: pa.Array) -> Gru:
-    """Let each task train a copy on its documents, and average the steps by the tokens behind them."""
+    """Let each task train a copy on its documents, and average the steps by their tokens."""
     height = -(-(len(network.weights) + 1) // WEIGHTS_PER_ROW)
 
     def weighted_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +178,8 @@ def _train_and_average(docs: DataFrame, network: Gru, words: pa.Array) -> Gru:
             yield vector_rows(np.resize(vector, (height, WEIGHTS_PER_ROW)))
 
     steps = docs.select("text").mapInArrow(weighted_steps, "position long, vector array<float>")
-    total = matrix_of(sum_vectors(steps, WEIGHTS_PER_ROW).toArrow(), height, WEIGHTS_PER_ROW).ravel()
+    sums = sum_vectors(steps, WEIGHTS_PER_ROW).toArrow()
+    total = matrix_of(sums, height, WEIGHTS_PER_ROW).ravel()
     averaged = deepcopy(network)
     averaged.weights += total[1 : len(network.weights) + 1] / max(total[0], 1)
     return averaged

@@ -1,4 +1,4 @@
-"""Statistics of one text as column expressions. Words are runs of anything but ASCII white space."""
+"""Statistics of one text as column expressions. Words are parted by ASCII white space."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ targets bound. Each document is then drawn with the probability of its cell.
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +49,7 @@ def even_out(docs: DataFrame, share: float = 0.5, exponent: float = 0.5) -> Data
 
 
 def count_cells(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The ``tokens`` for each combination of values. A null or negative ``n_tokens`` counts as 0."""
+    """The ``tokens`` of each combination of values. A null or negative ``n_tokens`` is none."""
     values = [F.col(name).cast("string") for name in dimensions]
     tokens = F.sum(F.greatest(F.col("n_tokens").cast("long"), F.lit(0)))
     return stored(docs.groupBy(*values).agg(tokens).toDF(*dimensions, "tokens"))
@@ -87,9 +86,11 @@ def draw_mixture(
     it falls short by. The draw depends on ``doc_id`` and the seed alone, so repeated rows, and rows
     without an id, draw alike. Columns with the two new names are replaced.
     """
-    levels = [_level(name, list(weights)) for name, weights in targets.items()]
-    sizes = [len(weights) + 1 for weights in targets.values()]
-    cell = reduce(lambda code, pair: code * pair[1] + pair[0], zip(levels, sizes), F.lit(0).cast("long"))
+    if not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
+    sizes, cell = [len(weights) + 1 for weights in targets.values()], F.lit(0).cast("long")
+    for name, size in zip(targets, sizes, strict=True):
+        cell = cell * size + _level(name, list(targets[name]))
     totals = cells.groupBy(cell.alias("cell")).agg(F.sum("tokens")).toArrow().sort_by("cell")
     codes, tokens = (column.to_numpy() for column in totals.columns)
     weights = [np.array([0.0, *weights.values()]) for weights in targets.values()]
@@ -122,7 +123,8 @@ def rake(
         for level, goal in zip(levels, goals, strict=True):
             drawn = np.bincount(level, tokens * np.exp(np.minimum(log_product, 0)), len(goal))
             gap = max(gap, np.abs(drawn - goal).sum() / max(budget, 1))
-            log_product += np.log(np.divide(goal, drawn, np.ones_like(goal), where=drawn > 0))[level]
+            factors = np.divide(goal, drawn, np.ones_like(goal), where=drawn > 0)
+            log_product += np.log(factors)[level]
         if gap < TOLERANCE:
             break
     if gap > 0.01:
@@ -144,7 +146,8 @@ def _attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np
 def _level(name: str, values: list[str | None]) -> Column:
     """The value's place among the named ones, counted from 1; else that of None, or 0."""
     place = F.array_position(F.lit(values).cast("array<string>"), F.col(name).cast("string"))
-    return F.coalesce(F.nullif(place, F.lit(0)), F.lit(values.index(None) + 1 if None in values else 0))
+    unnamed = values.index(None) + 1 if None in values else 0
+    return F.when(place > 0, place).otherwise(unnamed)
 
 
 def _profile(texts: pa.Array, topics: int) -> pa.Array:

@@ -1,8 +1,8 @@
 """Find and mask personal data with a sequence tagger, on top of what patterns can vouch for.
 
-A conditional random field reads the shapes of each line's words. It finds what strict patterns miss:
-mistyped cards, local phone numbers, national ids, secrets, and names after a title. The tagger is
-small and travels with the tasks, so tagging a corpus is one scan without a shuffle.
+A conditional random field reads the shapes of each line's words. It finds what strict patterns
+miss: mistyped cards, local phone numbers, national ids, secrets, and names after a title. The
+tagger is small and travels with the tasks, so tagging a corpus is one scan without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -58,7 +58,8 @@ class Tagger:
         begins[offsets_of(tokens.line_lengths)[:-1]] = True
         firsts, sizes = runs(begins)
         firsts, lasts = firsts[kinds[firsts] > 0], (firsts + sizes - 1)[kinds[firsts] > 0]
-        (rows, _), (starts, ends) = tokens.locate(np.array([tokens.starts[firsts], tokens.ends[lasts]]))
+        edges = np.array([tokens.starts[firsts], tokens.ends[lasts]])
+        (rows, _), (starts, ends) = tokens.locate(edges)
         for row, kind, start, end in np.transpose([rows, kinds[firsts], starts, ends]).tolist():
             yield row, Span(self.kinds[kind - 1], start, end, False)
 
@@ -111,8 +112,9 @@ def fit_tagger(texts: pa.Array, spans: list[list[dict] | None]) -> Tagger:
     counted = {name: np.unique_counts(values) for name, values in tokens.attributes.items()}
     known = {name: seen.values[seen.counts >= MIN_OCCURRENCES] for name, seen in counted.items()}
     n_features = 1 + sum((len(known[name]) + 1) * len(at) for name, at in TEMPLATES.items())
-    features = _features(tokens, known)
-    return Tagger(kinds, known, fit_crf(features, tokens.line_lengths, labels, n_features, 2 * len(kinds) + 1))
+    features, n_labels = _features(tokens, known), 2 * len(kinds) + 1
+    crf = fit_crf(features, tokens.line_lengths, labels, n_features, n_labels)
+    return Tagger(kinds, known, crf)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, name: str = "spans") -> DataFrame:
@@ -130,7 +132,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, name: str = "spans") ->
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``; overlapping ones by the first's.
+    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans become one.
 
     Every row stays. Null texts, texts without personal data and all other columns are unchanged.
     """

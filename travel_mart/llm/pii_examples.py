@@ -43,7 +43,8 @@ CUES = {
 LOOK_ALIKES = (
     *("9", "99", "999", "9999", "99999", "9999999", "9.9", "99.99", "9.9.9", "v9.99.9", "(9999)"),
     *("9999-99-99", "99/99/9999", "99:99", "9999-9999", "9999 9999", "9,999", "w9", "w.w", "w-w"),
-    *("W W", "W W W", "is W", "is W W", "the name", "the token", "version 9", "w = w", "w/w.w", "www", "@w"),
+    *("W W", "W W W", "is W", "is W W", "the name", "the token", "version 9", "w = w", "w/w.w"),
+    *("www", "@w"),
 )
 # Words of the cues that mean nothing by themselves.
 COMMON_WORDS = ("is", "is", "is", "to", "my", "name", "number", "call", "the", "a")

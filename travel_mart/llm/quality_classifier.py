@@ -56,7 +56,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
     counts. With no labels at all, every text scores 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    chosen = bounded_sample(usable.join(docs.select("doc_id"), "doc_id", "semi"), max_rows, "doc_id")
+    present = usable.join(docs.select("doc_id"), "doc_id", "semi")
+    chosen = bounded_sample(present, max_rows, "doc_id")
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = (
         with_computed(labelled, "features", text_features(text_or_empty()))

@@ -81,7 +81,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch(counts: DataFrame) -> DataFrame:
-    """Per ``lang`` and ``source``, a sketch of each rule's ratio and one of the texts' ``length``."""
+    """Per ``lang`` and ``source``, a sketch of each rule's ratio and one of the ``length``."""
     values = {"length": F.col("n_words").cast("double")} | {r.name: r.ratio() for r in RULES}
     sketches = [F.kll_sketch_agg_double(v, SKETCH_SIZE).alias(name) for name, v in values.items()]
     return counts.where(~F.col("base_failed")).groupBy("lang", "source").agg(*sketches)

@@ -60,7 +60,7 @@ def fit_rule_ensemble(
     depth: int = 3,
     penalty: float = 5e-4,
 ) -> RuleEnsemble:
-    """Fit to labels of 0 and 1. Without both, the model is their smoothed share and has no rules."""
+    """Fit to labels of 0 and 1. Without both, the model is just their smoothed share."""
     ones = labels.sum()
     prior = float(np.log((ones + 1) / (len(labels) - ones + 1)))
     if ones in (0, len(labels)):

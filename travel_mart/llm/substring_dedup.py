@@ -77,7 +77,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, bucket_pieces: int = 8192)
 
 
 class Pieces(NamedTuple):
-    """Piece ``i`` is ``data[starts[i]:ends[i]]`` of text ``owners[i]``, its anchor ``leads[i]`` in."""
+    """Piece ``i`` is ``data[starts[i]:ends[i]]`` of text ``owners[i]``.
+
+    Its anchor starts ``leads[i]`` bytes into it.
+    """
 
     data: np.ndarray
     text_starts: np.ndarray
@@ -265,7 +268,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = pc.list_parent_indices(batch["starts"]).to_numpy()
         # The union of ranges depends only on their starts and their ends, each sorted by itself.
         starts, ends = (
-            np.sort(batch[name].flatten().to_numpy() + offsets[owners]) for name in ("starts", "ends")
+            np.sort(batch[name].flatten().to_numpy() + offsets[owners])
+            for name in ("starts", "ends")
         )
         firsts, sizes = runs(changes(owners) | (starts > np.roll(ends, 1)))
         owners, starts, ends = owners[firsts], starts[firsts], ends[firsts + sizes - 1]

@@ -54,7 +54,7 @@ class _Ranking:
 
 
 def _multikey_quicksort(ranking: _Ranking, data: np.ndarray, depth: int) -> None:
-    """Part each group in three around a pivot's next digit; only the equal part moves on a digit."""
+    """Part each group in three around a pivot's next digit; the equal part moves on a digit."""
     digits = eights(data, ">")
     agreed = np.zeros(len(ranking.order), np.int64)
     places = ranking.tied()
