@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STARTS = 96
-MAX_PASSES = 50
+# The passes end with the first that lowers the least cost by less than this share.
 MIN_GAIN = 1e-3
 
 NEAREST_CENTRE = """array_min(transform(centres, (centre, cluster) -> named_struct(
@@ -30,7 +30,7 @@ def k_means(points: DataFrame, column: str, k: int) -> DataFrame:
     vectors = points.select(F.col(column).alias("point"))
     starts = _seeds(vectors, k)
     best, least_cost = [], float("inf")
-    for _ in range(MAX_PASSES if starts[0] else 0):
+    while starts[0]:
         costs, moved = _advance(vectors, starts)
         if not costs:
             break

@@ -1,68 +1,110 @@
 """Counting the fields of JSON texts whose layout is not known.
 
-Spark's JSON functions need a schema or a fixed depth, so this step runs in Python.
-It takes Arrow batches and hands back only each task's totals.
+Spark parses each line and reduces it to its shape, such as ``OBJECT<a: ARRAY<STRING>>``. Millions
+of lines have a few shapes, so only those are taken apart. A shape cannot describe every line: a
+list may mix kinds, a name may come twice, nesting may be very deep, or the line may be no JSON at
+all. Only these lines are walked in Python.
 """
 
 import json
-from collections import Counter
+import re
+import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TASK_TOTALS = "field_path string, value_kind string, line_count bigint, first_file string"
+FIELDS = "array<struct<field_path:string,value_kind:string>>"
+# A shape with mixed kinds or with a name that needs quoting.
+UNCLEAR_SHAPE = "VARIANT|`"
 
+# Goes through a shape's members and closing brackets with a stack of the paths that are open.
+FIELDS_OF_SHAPE = rf"""aggregate(
+    transform(
+        regexp_extract_all(shape, r'(\w+: )?[A-Z]+<?|>', 0),
+        token -> named_struct(
+            'name', regexp_extract(token, r'(\w+): ', 1), 'type', substring_index(token, ' ', -1))),
+    named_struct('open', cast(array('') AS array<string>), 'found', cast(array() AS {FIELDS})),
+    (walk, token) -> named_struct(
+        'open', CASE WHEN token.type = '>' THEN slice(walk.open, 2, size(walk.open))
+            WHEN token.type LIKE '%<' THEN array_prepend(
+                walk.open, walk.open[0] || if(token.name = '', '', token.name || '.'))
+            ELSE walk.open END,
+        'found', if(token.name = '' OR token.type = 'VOID', walk.found, array_append(
+            walk.found, named_struct(
+                'field_path', walk.open[0] || token.name,
+                'value_kind', CASE token.type WHEN 'OBJECT<' THEN 'object'
+                    WHEN 'ARRAY<' THEN 'array' WHEN 'STRING' THEN 'string'
+                    WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END)))),
+    walk -> array_distinct(walk.found))"""
 
-def field_totals_per_task(lines: DataFrame) -> DataFrame:
-    """Per task, path and kind of value: the lines that hold it, and their first file."""
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SPACE = r"[ \t\r\n]*+"
+# A closing bracket, or the start of a value with the comma and the name before it.
+JSON_STEP = re.compile(
+    rf"""{_SPACE}(?:(?P<close>[\]}}])|(?P<comma>,{_SPACE})?(?:(?P<name>{_STRING}){_SPACE}:{_SPACE})?
+    (?:(?P<string>{_STRING})|(?P<number>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)
+    |(?P<boolean>true|false)|(?P<null>null)|(?P<object>\{{)|(?P<array>\[))){_SPACE}""",
+    re.VERBOSE,
+)
 
-    # Defined in here so that it travels to the executors without this package.
-    def count_fields(batches):
-        def refuse(constant):
-            raise ValueError(constant)
 
-        # Objects arrive as tuples of members, which keeps repeated names.
-        decode = json.JSONDecoder(
-            object_pairs_hook=tuple, parse_int=float, parse_constant=refuse
-        ).decode
-        kinds = {str: "string", float: "number", bool: "boolean", tuple: "object", list: "array"}
+def count_fields(lines: DataFrame) -> DataFrame:
+    """Per path and kind of value: the objects in ``body`` that hold it, and their first file."""
+    seal, body = uuid.uuid4().hex, F.make_valid_utf8("body")
+    # The parser ignores what follows a value, so the line must leave the seal second in a list.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{seal}"]')))
+    is_whole = F.try_variant_get("listed", "$[1]", "string") == seal
+    shape = F.when(is_whole, F.schema_of_variant(F.try_variant_get("listed", "$[0]", "variant")))
+    # Generators keep the optimizer from parsing a line once for every use.
+    shaped = lines.withColumn("listed", F.explode(F.array(listed)))
+    shaped = shaped.withColumn("outline", F.explode(F.array(shape)))
+    outline = F.col("outline")
+    is_clear = outline.startswith("OBJECT") & ~outline.rlike(UNCLEAR_SHAPE)
+    distinct = shaped.groupBy(
+        F.when(is_clear, outline).alias("shape"),
+        _fields_of_text(F.when(~is_clear.eqNullSafe(True), body)).alias("walked"),
+    ).agg(F.count("*").alias("lines"), F.min("file_name").alias("file_name"))
+    fields = F.coalesce(F.expr(FIELDS_OF_SHAPE), "walked")
+    return (
+        distinct.withColumn("fields", fields)
+        .select("lines", "file_name", F.inline("fields"))
+        .groupBy("field_path", "value_kind")
+        .agg(F.sum("lines").alias("line_count"), F.min("file_name").alias("first_file"))
+    )
 
-        def fields_of(body):
-            try:
-                root = decode(body)
-            except (ValueError, RecursionError):
-                return frozenset()
-            found, open_values = set(), [("", root)] if type(root) is tuple else []
-            while open_values:
-                prefix, value = open_values.pop()
-                if type(value) is list:
-                    open_values += [(prefix, item) for item in value if type(item) in (tuple, list)]
-                    continue
-                for name, member in value:
-                    if member is not None:
-                        found.add((prefix + name, type(member)))
-                        if type(member) in (tuple, list):
-                            open_values.append((f"{prefix}{name}.", member))
-            return frozenset(found)
 
-        line_counts, first_files = Counter(), {}
-        for batch in batches:
-            names, bodies = batch["file_name"].to_pylist(), batch["body"].to_pylist()
-            for (file_name, fields), repeats in Counter(zip(names, map(fields_of, bodies))).items():
-                for field in fields:
-                    line_counts[field] += repeats
-                    first_files[field] = min(file_name, first_files.get(field, file_name))
-        if line_counts:
-            paths = [path.encode(errors="replace").decode() for path, _ in line_counts]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "field_path": paths,
-                    "value_kind": [kinds[kind] for _, kind in line_counts],
-                    "line_count": list(line_counts.values()),
-                    "first_file": [first_files[field] for field in line_counts],
-                }
-            )
+def _fields_of_text(text: Column) -> Column:
+    """The distinct fields of a well-formed JSON object of any depth; none of any other text."""
 
-    texts = lines.select("file_name", F.make_valid_utf8("body").alias("body"))
-    return texts.mapInArrow(count_fields, TASK_TOTALS)
+    # Defined in here so that they travel to the executors without this package.
+    def walk(body: str) -> set[tuple[str, str]]:
+        found, open_values, at, is_first = set(), [], 0, True
+        while step := JSON_STEP.match(body, at):
+            at, kind = step.end(), step.lastgroup
+            closer, prefix = open_values[-1] if open_values else ("", "")
+            if kind == "close":
+                if step["close"] != closer:
+                    break
+                open_values.pop()
+                if not open_values:
+                    return found if at == len(body) else set()
+            else:
+                in_place = bool(step["comma"]) != is_first and bool(step["name"]) == (closer == "}")
+                if not in_place or not (closer or kind == "object"):
+                    break
+                if step["name"] and kind != "null":
+                    prefix += json.loads(step["name"]).encode(errors="replace").decode()
+                    found.add((prefix, kind))
+                    prefix += "."
+                if kind in ("object", "array"):
+                    open_values.append(("}" if kind == "object" else "]", prefix))
+            is_first = kind in ("object", "array")
+        return set()
+
+    def walk_all(bodies: pa.Array) -> pa.Array:
+        field = pa.struct({"field_path": pa.string(), "value_kind": pa.string()})
+        found = [sorted(walk(body)) if body else None for body in bodies.to_pylist()]
+        return pa.array(found, pa.list_(field))
+
+    return F.arrow_udf(walk_all, FIELDS)(text)

@@ -8,13 +8,13 @@ ends of the ranges are stitched together.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from travel_mart.operators.skew import hot_key_test
 from travel_mart.scratch import materialize
 
-Neighbours = Callable[[DataFrame], DataFrame]
+Neighbours = Callable[..., DataFrame]
 
 
 def along_timelines(
@@ -22,18 +22,18 @@ def along_timelines(
     keys: Sequence[str],
     order: Sequence[str],
     analyse: Callable[[DataFrame, Neighbours], DataFrame],
-    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``analyse(rows, neighbours)`` on the ordinary keys and on the hot keys.
 
     ``neighbours(rows)`` wants rows that are unique by ``keys`` and ``order``, with no nulls there.
     It adds ``position``, counting from 1 within the key, and the structs ``previous`` and ``next``
-    with the adjacent rows, null at the ends. For ordinary keys, all calls and all aggregates on
-    the keys share one shuffle.
+    with the adjacent rows, null at the ends. ``neighbours(rows, peak=name)`` also adds ``peak``,
+    that column's greatest value in all earlier rows of the key. For ordinary keys, all calls and
+    all aggregates on the keys share one shuffle.
 
-    ``sized_by`` is a table that shows the hot keys more cheaply than ``rows`` would.
+    ``rows`` is read more than once, so it should be a scan of a stored table.
     """
-    is_hot = hot_key_test(rows if sized_by is None else sized_by, keys)
+    is_hot = hot_key_test(rows, keys)
     calm_rows = rows if is_hot is None else rows.where(~is_hot)
     calm = analyse(calm_rows.repartition(*keys), partial(_in_one_window, keys=keys, order=order))
     if is_hot is None:
@@ -52,26 +52,32 @@ def periods(rows: DataFrame, neighbours: Neighbours, time: str, values: Sequence
     )
 
 
-def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _in_one_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], peak: str | None = None
+) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     row = _as_struct(rows, keys, order)
-    return rows.withColumns(
-        {
-            "position": F.row_number().over(window).cast("long"),
-            "previous": F.lag(row).over(window),
-            "next": F.lead(row).over(window),
-        }
-    )
+    added = {
+        "position": F.row_number().over(window).cast("long"),
+        "previous": F.lag(row).over(window),
+        "next": F.lead(row).over(window),
+    }
+    return rows.withColumns(added | ({"peak": _greatest_before(peak, window)} if peak else {}))
 
 
-def _stitched(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _stitched(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], peak: str | None = None
+) -> DataFrame:
     # Writing the ranges out fixes them, so both passes below see the same ones after a retry.
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranges, range_keys = materialize(ranges), [*keys, "_range"]
     row = _as_struct(rows, keys, order)
 
     ends = ranges.groupBy(*range_keys).agg(
-        F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("size")
+        F.min(row).alias("first"),
+        F.max(row).alias("last"),
+        F.count("*").alias("size"),
+        F.max(peak or F.lit(0)).alias("greatest"),
     )
     across = Window.partitionBy(*keys).orderBy("_range")
     seams = ends.select(
@@ -79,19 +85,25 @@ def _stitched(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
         (F.sum("size").over(across) - F.col("size")).alias("_rows_before"),
         F.lag("last").over(across).alias("_before"),
         F.lead("first").over(across).alias("_after"),
+        _greatest_before("greatest", across).alias("_peak"),
     )
     return (
-        _in_one_window(ranges, range_keys, order)
+        _in_one_window(ranges, range_keys, order, peak)
         .join(seams, range_keys)
         .select(
             *rows.columns,
             (F.col("position") + F.col("_rows_before")).alias("position"),
             F.coalesce("previous", "_before").alias("previous"),
             F.coalesce("next", "_after").alias("next"),
+            *([F.greatest("peak", "_peak").alias("peak")] if peak else []),
         )
     )
 
 
+def _greatest_before(name: str, window: WindowSpec) -> Column:
+    return F.max(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _as_struct(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     others = [name for name in rows.columns if name not in keys and name not in order]
     return F.struct(*order, *others)

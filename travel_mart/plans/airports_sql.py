@@ -7,18 +7,20 @@ DELIVERED_AIRPORTS = r"""(
         CASE WHEN regexp_full_match(field[1], '[+-]?\d+') THEN try_cast(field[1] AS BIGINT) END
             AS airport_id,
         field[2] AS airport_name, field[3] AS city, field[4] AS country, field[5] AS iata,
-        field[6] AS icao, try_cast(field[7] AS DOUBLE) AS latitude,
-        try_cast(field[8] AS DOUBLE) AS longitude,
+        field[6] AS icao, number[7] AS latitude,
+        number[8] AS longitude,
         CASE WHEN regexp_full_match(field[9], '[+-]?\d+') THEN try_cast(field[9] AS INTEGER) END
             AS altitude,
-        try_cast(field[10] AS DOUBLE) AS utc_offset, field[11] AS dst, field[12] AS tz,
+        number[10] AS utc_offset, field[11] AS dst, field[12] AS tz,
         field[13] AS airport_type, field[14] AS data_source
     FROM (
         SELECT list_transform(
             regexp_extract_all(',' || body, ',("(?:[^"]|"")*"|[^,]*)', 1),
             lambda text: nullif(nullif(
                 CASE WHEN text LIKE '"%"' THEN replace(text[2:-2], '""', '"') ELSE text END,
-                ''), '\N')) AS field
+                ''), '\N')) AS field,
+            list_transform(field, lambda text: CASE WHEN isfinite(try_cast(text AS DOUBLE))
+                THEN try_cast(text AS DOUBLE) END) AS number
         FROM airport_lines WHERE NOT regexp_full_match(body, ' *')
     )
 )"""

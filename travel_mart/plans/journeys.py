@@ -13,9 +13,12 @@ from travel_mart.functions.times import DAY, HOUR, MINUTE, elapsed
 from travel_mart.operators.timelines import Neighbours, along_timelines
 from travel_mart.plans.demand import ROUTE
 from travel_mart.plans.trips import HOME, Market, trips
+from travel_mart.scratch import materialize
 from travel_mart.warehouse import PAIR, Place, Warehouse
 
 LONGEST_WAIT = "INTERVAL 24 HOURS"
+# The uci that all unnamed group seats share.
+GROUP_SEATS = "0000000000000000"
 LEG = (*ROUTE, "departure_ts", "arrival_ts")
 COUNTRIES = ("origin_country", "destination_country")
 
@@ -100,24 +103,26 @@ def length_of_stay(spark: SparkSession, location: Place, market: Market = HOME)
 
 
 def double_bookings(spark: SparkSession, location: Place) -> DataFrame:
-    """The confirmed legs that depart before the passenger's leg before them has landed.
+    """The confirmed legs that depart before one of the passenger's earlier legs has landed.
 
-    Nobody can fly both, yet the reports count both. Each leg is compared with that one neighbour,
-    so the result has one row per leg at most.
+    Nobody can fly both, yet the reports count both. Each such leg comes once, with the earlier leg
+    that lands last. ``is_group_seat`` marks the unnamed group seats, which are not one person.
     """
 
     def clashes(legs: DataFrame, neighbours: Neighbours) -> DataFrame:
-        earlier = F.col("previous")
+        landings = legs.withColumn("landing", F.struct("arrival_ts", "flight_id", *ROUTE))
+        earlier = F.col("peak")
         overlap_ends = F.least("arrival_ts", earlier["arrival_ts"])
         same_route = F.array(*ROUTE) == F.array(*[earlier[name] for name in ROUTE])
         return (
-            neighbours(legs)
+            neighbours(landings, peak="landing")
             .where(F.col("departure_ts") < earlier["arrival_ts"])
             .select(
                 *PAIR,
                 earlier["flight_id"].alias("earlier_flight_id"),
                 elapsed(F.col("departure_ts"), overlap_ends, MINUTE).alias("overlap_minutes"),
                 same_route.alias("same_route"),
+                (F.col("uci") == GROUP_SEATS).alias("is_group_seat"),
             )
         )
 
@@ -127,11 +132,9 @@ def double_bookings(spark: SparkSession, location: Place) -> DataFrame:
 def _along_legs(
     warehouse: Warehouse, analyse: Callable[[DataFrame, Neighbours], DataFrame], *carried: str
 ) -> DataFrame:
-    history = warehouse.read("flight_bookings")
     flights = flyable(warehouse.read("flights")).select("flight_id", *LEG, *carried)
-    legs = trips(history, flights).drop("event_ts")
-    named = history.where(F.col("uci").isNotNull())
-    return along_timelines(legs, ["uci"], ["departure_ts", "flight_id"], analyse, sized_by=named)
+    legs = materialize(trips(warehouse.read("flight_bookings"), flights).drop("event_ts"))
+    return along_timelines(legs, ["uci"], ["departure_ts", "flight_id"], analyse)
 
 
 def _continues(first: Column, second: Column) -> Column:

@@ -68,12 +68,14 @@ FROM visits GROUP BY ALL
 """
 
 OVERLAPPING_LEGS = f"""
-SELECT uci, flight_id, lag(flight_id) OVER passenger AS earlier_flight_id,
-    epoch(least(arrival_ts, lag(arrival_ts) OVER passenger) - departure_ts) / 60 AS overlap_minutes,
-    origin_airport = lag(origin_airport) OVER passenger
-        AND destination_airport = lag(destination_airport) OVER passenger AS same_route
-FROM {confirmed()}
-WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL AND arrival_ts > departure_ts
-WINDOW passenger AS (PARTITION BY uci ORDER BY departure_ts, flight_id)
-QUALIFY departure_ts < lag(arrival_ts) OVER passenger
+WITH {_JOURNEYS}
+SELECT leg.uci, leg.flight_id, earlier.flight_id AS earlier_flight_id,
+    epoch(least(leg.arrival_ts, earlier.arrival_ts) - leg.departure_ts) / 60 AS overlap_minutes,
+    leg.origin_airport = earlier.origin_airport
+        AND leg.destination_airport = earlier.destination_airport AS same_route,
+    leg.uci = '0000000000000000' AS is_group_seat
+FROM legs leg JOIN legs earlier ON earlier.uci = leg.uci
+    AND earlier.leg_number < leg.leg_number AND leg.departure_ts < earlier.arrival_ts
+QUALIFY row_number() OVER (PARTITION BY leg.uci, leg.flight_id
+    ORDER BY earlier.arrival_ts DESC, earlier.flight_id DESC) = 1
 """

@@ -4,11 +4,11 @@ Each reduces the history to a summary on the executors first and learns from tha
 cost of learning does not grow with the number of bookings.
 """
 
+import json
 from datetime import date
-from functools import reduce
-from operator import add
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -28,10 +28,11 @@ from travel_mart.warehouse import PAIR, Place, Warehouse
 # Lead times are taken relative to this one, which lets the fit settle in fewer passes.
 USUAL_LEAD_DAYS = 30
 PASSENGER_TRAITS = ["category", "passenger_type"]
-# The most common values of those traits get a weight of their own; the others share the baseline.
-MAX_TRAIT_VALUES, MIN_BOOKINGS_PER_VALUE = 32, 30
-# A country's usual peak is its busiest month after this many, which may be one-off rushes.
-RUSH_MONTHS = 2
+# Every value of those traits is hashed to one of this many weights.
+TRAIT_WEIGHTS = 256
+# The square root of a count scatters by a half. A month counts less from this many such scatters
+# off the fit, or from this many of the country's own if those are larger (Huber's constant).
+ROOT_SCATTER, HUBER_SCATTERS = 0.5, 1.345
 # What visitors of a country do is mixed with what this many average passengers do.
 AVERAGE_VISITORS = 50
 
@@ -83,8 +84,7 @@ def forecast_country_demand(
     """Forecast each country's monthly passengers from the months before, beside the true count.
 
     Each country gets a level and one yearly wave. They are fitted to the square roots of its
-    counts, and a one-off rush counts as no more than twice its usual peak, so that a few full
-    flights do not bend the wave.
+    full counts by Huber's robust regression, so that a few overfull flights do not bend the wave.
     """
     if months < 1 or history_months < 12:
         raise ValueError("forecast at least one month from a history of at least twelve")
@@ -98,18 +98,16 @@ def forecast_country_demand(
     countries = flown.groupBy(COUNTRY).agg(
         series(range(-history_months, 0)).alias("past"), series(range(months)).alias("actual")
     )
-    ceiling = 2 * F.sort_array("past", asc=False)[RUSH_MONTHS] + 1
-    terms = F.zip_with("past", "weights", lambda n, weight: F.sqrt(F.least(n, ceiling)) * weight)
-    root = F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), F.lit(0.0))
-    weights = F.array(*map(F.lit, _wave_weights(history_months, months)))
+    roots = _robust_wave(F.col("past"), history_months, months)
     return (
         countries.where(F.array_max("past") > 0)
-        .select("*", F.posexplode(weights).alias("offset", "weights"))
+        .withColumn("roots", roots)
+        .select("*", F.posexplode("roots").alias("offset", "root"))
         .select(
             COUNTRY,
             F.add_months(first, "offset").alias("departure_month"),
             F.col("actual")[F.col("offset")].alias("actual_passengers"),
-            F.pow(root, 2).alias("forecast_passengers"),
+            F.pow(F.greatest("root", F.lit(0.0)), 2).alias("forecast_passengers"),
         )
     )
 
@@ -201,37 +199,46 @@ def _cancellation_chance(past: DataFrame) -> Column:
     if not size:
         return F.lit(0.5)
 
-    values = cells.unpivot("count", PASSENGER_TRAITS, "trait", "value").dropna()
-    common = (
-        values.groupBy("trait", "value")
-        .agg(F.sum("count").alias("bookings"))
-        .where(F.col("bookings") >= MIN_BOOKINGS_PER_VALUE)
-        .orderBy(F.desc("bookings"), "trait", "value")
-        .limit(MAX_TRAIT_VALUES)
+    lead = F.log((1 + F.greatest("lead_days", F.lit(0.0))) / USUAL_LEAD_DAYS)
+    slots = [F.pmod(F.hash(F.lit(name), name), F.lit(TRAIT_WEIGHTS)) for name in PASSENGER_TRAITS]
+    traits = F.transform(
+        F.sequence(F.lit(0), F.lit(TRAIT_WEIGHTS - 1)),
+        lambda index: sum((slot == index).cast("double") for slot in slots),
     )
-    log_lead = F.log((1 + F.greatest("lead_days", F.lit(0.0))) / USUAL_LEAD_DAYS)
-    features = [log_lead, log_lead * log_lead]
-    features += [F.col(row.trait).eqNullSafe(row.value).cast("double") for row in common.collect()]
-
     training = cells.select(
-        array_to_vector(F.array(*features)).alias("features"),
+        array_to_vector(F.concat(F.array(lead, lead * lead), traits)).alias("features"),
         F.col("cancelled").cast("double").alias("label"),
         "count",
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
-    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
-    return 1 / (1 + F.exp(-reduce(add, terms, F.lit(model.intercept))))
-
+    # Unscaled, the penalty draws the weights of rare values towards zero the most.
+    learner = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, tol=1e-4)
+    model = learner.fit(training)
+    slope, bend, *weights = model.coefficients.toArray().tolist()
+    by_slot = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+    log_odds = model.intercept + (slope + bend * lead) * lead + sum(by_slot[s] for s in slots)
+    return 1 / (1 + F.exp(-log_odds))
 
-def _wave_weights(history_months: int, months: int) -> np.ndarray:
-    """What each past month contributes to each forecast month under a ridge fit of level and wave.
 
-    This depends on the calendar alone, so the same weights serve every country.
-    """
+def _robust_wave(past: Column, history_months: int, months: int) -> Column:
+    """The roots of the coming months' counts, by reweighted ridge fits of a level and a wave."""
     angles = np.arange(-history_months, months) * 2 * np.pi / 12
     terms = np.column_stack([np.ones_like(angles), np.cos(angles), np.sin(angles)])
-    past, future = terms[:history_months], terms[history_months:]
-    return future @ np.linalg.solve(past.T @ past + np.diag([0, 1, 1]), past.T)
+    known, coming, ridge = terms[:history_months], terms[history_months:], np.diag([0, 1, 1])
+
+    # Defined in here so that it travels to the executors without this package.
+    def fit(counts: pa.Array) -> pa.Array:
+        roots = np.sqrt(counts.flatten().to_numpy().reshape(-1, history_months))
+        misses = np.abs(roots - np.median(roots, axis=1, keepdims=True))
+        # The median miss of a normal scatter is 0.6745 of that scatter.
+        scatter = np.maximum(np.median(misses, axis=1, keepdims=True) / 0.6745, ROOT_SCATTER)
+        while True:
+            weighted = known.T / np.maximum(misses / (HUBER_SCATTERS * scatter), 1)[:, None]
+            wave = np.linalg.solve(weighted @ known + ridge, weighted @ roots[..., None])
+            before, misses = misses, np.abs(roots - (known @ wave)[..., 0])
+            if np.allclose(misses, before, rtol=0, atol=1e-9):
+                return pa.array((coming @ wave)[..., 0].tolist(), pa.list_(pa.float64()))
+
+    return F.arrow_udf(fit, "array<double>")(past)
 
 
 def _dated_trips(warehouse: Warehouse, market: Market, *features: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from travel_mart.functions.flights import KEY_FIELDS
 from travel_mart.functions.statuses import ADULT, CHILD, CONFIRMED, STATUSES
 from travel_mart.functions.times import flight_time
-from travel_mart.operators.json_fields import field_totals_per_task
+from travel_mart.operators.json_fields import count_fields
 from travel_mart.operators.skew import dimension, join_lookup, narrow, small_side
 from travel_mart.plans.airports import ROLES
 from travel_mart.plans.history import latest_statuses
@@ -23,11 +23,7 @@ def booking_schema_drift(
 
     ``first_file`` shows with which delivery a new or retyped field began.
     """
-    return (
-        field_totals_per_task(raw_lines(Warehouse.at(spark, location), inbox))
-        .groupBy("field_path", "value_kind")
-        .agg(F.sum("line_count").alias("line_count"), F.min("first_file").alias("first_file"))
-    )
+    return count_fields(raw_lines(Warehouse.at(spark, location), inbox))
 
 
 def input_rules() -> dict[str, Column]:

@@ -2,22 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from travel_mart import schemas
 
 # A missing value is written as \N or left empty; a quote inside quotes is doubled.
 CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "nullValue": "\\N", "emptyValue": "\\N"}
+AS_TEXT = schemas.struct(**dict.fromkeys(schemas.AIRPORT.names, schemas.STRING))
+# Java would also read 52d, 0x1p3, NaN and Inf as numbers.
+DECIMAL_NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 
 
 def read_airports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per line that is not blank. A value that fits no number column is null."""
-    reader = spark.read.schema(schemas.AIRPORT).options(recursiveFileLookup=True, **CSV_OPTIONS)
-    return reader.csv(list(paths))
+    reader = spark.read.schema(AS_TEXT).options(recursiveFileLookup=True, **CSV_OPTIONS)
+    return reader.csv(list(paths)).select(*map(_typed, schemas.AIRPORT))
 
 
 def parse_airports(lines: DataFrame) -> DataFrame:
     """The same as :func:`read_airports`, for lines held in the column ``body``."""
-    airport = F.from_csv("body", schemas.AIRPORT.simpleString(), CSV_OPTIONS)
-    return lines.where(F.trim("body") != "").select(F.inline(F.array(airport)))
+    airport = F.from_csv("body", AS_TEXT.simpleString(), CSV_OPTIONS)
+    fields = lines.where(F.trim("body") != "").select(F.inline(F.array(airport)))
+    return fields.select(*map(_typed, schemas.AIRPORT))
+
+
+def _typed(field: T.StructField) -> Column:
+    text = F.col(field.name)
+    if field.dataType == schemas.STRING:
+        return text
+    number = text.try_cast(field.dataType)
+    fits = text.rlike(DECIMAL_NUMBER) & (F.abs(number.cast("double")) < float("inf"))
+    return F.when(fits, number).alias(field.name)

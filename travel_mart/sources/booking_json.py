@@ -3,6 +3,7 @@
 Both come out in one form: ``event_ts``, the list ``passengers`` and the list ``products``.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# Names the envelope around a line and marks its end. No sender can know it.
+SEAL = f"seal{uuid.uuid4().hex}"
 
 
 def parse_lines(lines: DataFrame, extra_passenger_fields: Iterable[str] = ()) -> DataFrame:
@@ -42,7 +45,7 @@ def parse_lines(lines: DataFrame, extra_passenger_fields: Iterable[str] = ()) ->
         .when(_is_one_object(_parse_whole(schemas.struct(timestamp=schemas.STRING))), WRONG_TYPE)
         .otherwise(MALFORMED)
     )
-    sent = F.when(fits, F.get("parsed.line", 0))
+    sent = F.when(fits, F.get(F.col("parsed")[SEAL], 0))
     return parsed.select(
         *[name for name in lines.columns if name != "body"],
         verdict.alias("verdict"),
@@ -86,15 +89,17 @@ def _record_columns(time_text: Column, payload: Column) -> list[Column]:
 
 
 def _parse_whole(record: T.StructType) -> Column:
-    """Parse the line inside an envelope, since ``from_json`` ignores what follows a value."""
-    envelope = schemas.struct(
-        line=T.ArrayType(record), read_to_end=T.BooleanType(), unreadable=schemas.STRING
-    )
-    text = F.concat(F.lit('{"line":['), F.col("body"), F.lit('],"read_to_end":true}'))
-    return F.from_json(text, envelope, STRICT_JSON)
+    """Parse the line as a list's first entry, since ``from_json`` ignores what follows a value.
+
+    Only a line that is exactly one value leaves the sealed entry as the second of that list.
+    """
+    envelope = schemas.struct(**{SEAL: T.ArrayType(record)}, unreadable=schemas.STRING)
+    opening, closing = f'{{"{SEAL}":[', f',{{"timestamp":"{SEAL}"}}]}}'
+    return F.from_json(F.concat(F.lit(opening), "body", F.lit(closing)), envelope, STRICT_JSON)
 
 
 def _is_one_object(envelope: Column) -> Column:
-    sound = envelope["unreadable"].isNull() & envelope["read_to_end"]
-    single = (F.array_size(envelope["line"]) == 1) & F.get(envelope["line"], 0).isNotNull()
-    return F.coalesce(sound & single, F.lit(False))
+    entries = envelope[SEAL]
+    sealed = (F.array_size(entries) == 2) & (F.get(entries, 1)["timestamp"] == SEAL)
+    sound = envelope["unreadable"].isNull() & F.get(entries, 0).isNotNull()
+    return F.coalesce(sound & sealed, F.lit(False))
