@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from travel_mart.functions.times import month_number
+
 # The fields of a sent flight that make up its key, in the order in which they are hashed.
 KEY_FIELDS = (
     "arrivalDate",
@@ -36,3 +38,12 @@ def great_circle_km(
     narrowing = F.cos(F.radians(from_latitude)) * F.cos(F.radians(to_latitude))
     haversine = F.abs(north * north + narrowing * east * east)
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+
+
+def flight_month(departure: Column, arrival: Column) -> Column:
+    """The number of the month in which a flight takes place, or 0 if it has no times.
+
+    The key leaves missing fields out, so a flight with only one time has the same key whichever it
+    is. It gets the same month too.
+    """
+    return F.coalesce(month_number(departure), month_number(arrival), F.lit(0))

@@ -17,6 +17,12 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
+def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly those rows whose key is among the wanted ones."""
+    wanted_keys = wanted.select(*[F.col(key).alias(key) for key in keys])
+    return rows.join(wanted_keys, same_key(rows, wanted_keys, keys), "left_semi")
+
+
 def missing_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Each distinct row of the batch that is not stored."""
     return differing_rows(stored.select(*batch.columns), batch).where("added").drop("added")

@@ -24,6 +24,8 @@ MAX_HOT_KEYS = 10_000
 SALTS_PER_HOT_KEY = 1_024
 SAMPLED_ROWS_PER_HOT_KEY = 100
 ROW_OVERHEAD_BYTES, FIELD_BYTES = 24, 8
+# A lookup whose files are this many times the broadcast limit is not read in order to measure it.
+HOPELESS_FILE_FACTOR = 32
 # Well under the size up to which Spark broadcasts a table without being asked.
 TINY_TABLE_BYTES = 2 * 1024 * 1024
 # A Parquet table with less than this per core is unlikely to have a row group for every core.
@@ -47,6 +49,8 @@ def small_side(rows: DataFrame) -> DataFrame | None:
     """The rows made ready for a join that shuffles neither side, or None if they are too large."""
     if _is_tiny(rows):
         return rows
+    if _file_bytes(rows) > HOPELESS_FILE_FACTOR * _broadcast_limit(rows.sparkSession):
+        return None
     return F.broadcast(rows) if fits_broadcast(rows) else None
 
 
@@ -133,7 +137,7 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     Other rows may remain, so an exact join or aggregate must follow. It then shuffles about as
     much as the batch instead of the whole table.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     if _is_tiny(rows) or not fits_broadcast(hashes):
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
@@ -151,6 +155,14 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from; other sources count as nothing."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    scans = [source for source in sources if source.nodeName() == "LogicalRelation"]
+    return sum(int(str(scan.stats().sizeInBytes())) for scan in scans)
+
+
 def _is_tiny(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= min(_broadcast_limit(rows.sparkSession), TINY_TABLE_BYTES)
 

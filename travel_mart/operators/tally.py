@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ class Tally:
 
     The first measure must count the bookings: a group goes when it falls to zero. ``describe``
     adds the columns of the groups and measures to a batch's latest rows.
+
+    Described rows have a ``flight_month``, a number that never changes for a flight. ``latest`` is
+    sorted by it, so a batch reads only the months of its own flights and none of those long flown.
     """
 
     latest: Table
@@ -35,7 +39,7 @@ class Tally:
     def apply(self, statuses: DataFrame, marks: Marks | None = None) -> None:
         """Take in rows with a non-null key, a ``booking_status`` and an ``event_ts``."""
         # The totals are committed last. Rows of a batch that stopped before that are undone.
-        settled = self.totals.marks.get("latest_version", 0)
+        settled = self.totals.marks["latest_version"] if self.totals.exists else 0
         if self.latest.number != settled:
             self.latest.restore(settled)
 
@@ -58,10 +62,18 @@ class Tally:
             {**(marks or {}), "latest_version": self.latest.number},
         )
 
+    def reset(self) -> None:
+        """Forget all batches."""
+        if self.totals.exists:
+            self.totals.restore(0)
+
     def _winners(self, offered: DataFrame) -> DataFrame:
         """The offered rows that are later than the stored ones, each with the row it replaces."""
         key, rank = list(self.latest.layout.key), F.struct(*latest_first())
-        stored = narrow(self.latest.read(), offered, key).select(
+        # The calendar bounds the number of months.
+        months = sorted(month for (month,) in offered.select("flight_month").distinct().collect())
+        nearby = self.latest.read().where(_in_months(months))
+        stored = narrow(nearby, offered, ["flight_id"]).select(
             *key, rank.alias("stored_rank"), F.struct(*self._values(offered)).alias("replaced")
         )
         is_later = F.col("replaced").isNull() | (rank < F.col("stored_rank"))
@@ -79,3 +91,10 @@ class Tally:
         sign = F.col("sign").cast("long")
         amounts = [(sign * value).alias(name) for name, value in self.measures.items()]
         return signed.where(has_status(CONFIRMED)).select(*self.groups, *amounts)
+
+
+def _in_months(months: list[int]) -> Column:
+    """A test by ranges, which unlike a long list lets Parquet skip the pages between them."""
+    runs = [list(run) for _, run in groupby(enumerate(months), lambda pair: pair[1] - pair[0])]
+    ranges = [f"flight_month BETWEEN {run[0][1]} AND {run[-1][1]}" for run in runs]
+    return F.expr(" OR ".join(ranges) or "false")

@@ -11,7 +11,7 @@ from travel_mart.operators.skew import dimension
 from travel_mart.scratch import materialize
 from travel_mart.sources.airport_csv import parse_airports, read_airports
 from travel_mart.sources.files import Location
-from travel_mart.sources.inbox import archive_receipted, deliveries, paths, receipt
+from travel_mart.sources.inbox import archive_batch, receipt, take_batch
 from travel_mart.warehouse import Place, Warehouse
 
 ROLES = ("origin", "destination")
@@ -47,17 +47,17 @@ def load_airports(spark: SparkSession, location: Place, inbox: object, archive:
 
     A missing or empty delivery leaves the table as it is. Returns whether it was replaced.
     """
-    table = Warehouse.at(spark, location).table("airports")
+    table = Warehouse.at(spark, location).lasting().table("airports")
     inbox, archive = Location(spark, inbox), Location(spark, archive) / "airports"
-    archive_receipted(inbox, table.marks, archive)
-    waiting = deliveries(inbox)
-    if not waiting:
+    archive_batch(inbox, table.marks, archive)
+    if not (batch := take_batch(inbox)):
         return False
-    delivered = read_airports(spark, paths(inbox, waiting))
+    delivered = read_airports(spark, [batch.pattern])
     if delivered.isEmpty():
+        archive_batch(inbox, receipt(batch), archive)
         return False
-    table.replace(delivered, receipt(waiting))
-    archive_receipted(inbox, table.marks, archive)
+    table.replace(delivered, receipt(batch))
+    archive_batch(inbox, table.marks, archive)
     return True
 
 

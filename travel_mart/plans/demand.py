@@ -20,7 +20,7 @@ from travel_mart.functions.times import month_number, month_of
 from travel_mart.operators.picking import least_per_key, nulls_last
 from travel_mart.plans.airports import ROLES, look_up
 from travel_mart.plans.records import per_passenger, product_entries
-from travel_mart.plans.reports import COUNTRY, PLANNING_END
+from travel_mart.plans.reports import COUNTRY
 from travel_mart.plans.staging import feed
 from travel_mart.plans.trips import HOME, Market, per_booking, trips
 from travel_mart.warehouse import PAIR, Place, Warehouse
@@ -126,7 +126,7 @@ def booking_curve(
 
 
 def booking_pace(
-    spark: SparkSession, location: Place, as_of: date | str = PLANNING_END, market: Market = HOME
+    spark: SparkSession, location: Place, as_of: date | str, market: Market = HOME
 ) -> DataFrame:
     """The passengers on the books for each country and coming month, against a year before.
 

@@ -1,9 +1,11 @@
-"""Keeping the passenger counts per country current from staged batches alone."""
+"""Keeping the passenger counts per country current from new rows alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_mart import schemas
+from travel_mart.functions.times import month_number
+from travel_mart.operators.skew import join_lookup, narrow
 from travel_mart.operators.tally import Tally
 from travel_mart.plans.loads import load_flights, pending_batches
 from travel_mart.plans.reports import COUNTRY
@@ -17,11 +19,13 @@ def refresh_report_from_batch(
 ) -> DataFrame:
     """Bring the confirmed passengers per country up to date, and return them before and after.
 
-    The first call reads the history once. From then on the staged bookings change the stored
-    latest statuses and the count per flight, and the countries are added up from those counts, so
-    a flight that is loaded late or moves to another country takes its passengers along.
+    The first call reads the history once. From then on the staged bookings, and the rows that loads
+    and streams have added to the history, change the stored latest statuses and the count per
+    flight. The countries are added up from those counts, so a flight that is loaded late or moves
+    to another country takes its passengers along. A history that was replaced or restored is
+    counted anew.
     """
-    warehouse = Warehouse.at(spark, location)
+    warehouse = Warehouse.at(spark, location).for_parameters([market], [HOME])
     tally = Tally(
         latest=warehouse.table("latest_statuses"),
         totals=warehouse.table("confirmed_per_flight"),
@@ -29,16 +33,24 @@ def refresh_report_from_batch(
         measures={"passengers": F.lit(1)},
     )
     per_country = warehouse.table("confirmed_per_country")
-    if not tally.totals.exists:
-        history = warehouse.table("flight_bookings")
-        tally.apply(_named(history.read()), history.marks)
+    history = warehouse.table("flight_bookings")
+    counted = tally.totals.marks.get("history_version")
+    if counted is None or not tally.totals.exists or not history.only_grew(counted):
+        tally.reset()
+        # Staged batches that the history lacks have to be counted again as well.
+        marks = {"history_version": history.number, "staged_bookings": None}
+        tally.apply(_by_flight_month(warehouse, history.read()), marks)
+    elif counted < history.number:
+        added = _by_flight_month(warehouse, history.read_appended(counted))
+        tally.apply(added, {"history_version": history.number})
     if not per_country.exists:
         per_country.replace(_add_up(tally, warehouse.read("flights"), market))
     before = per_country.read().withColumnRenamed("passengers", "passengers_before")
 
     def count_batches() -> None:
-        for batch, marks in pending_batches(warehouse, "staged_bookings", tally.totals.marks):
-            tally.apply(_named(batch), marks)
+        applied = tally.totals.marks, history.marks
+        for batch, marks in pending_batches(warehouse, "staged_bookings", *applied):
+            tally.apply(_by_flight_month(warehouse, batch), marks)
 
     flights, _ = run_together(spark, lambda: load_flights(spark, warehouse), count_batches)
     per_country.replace(_add_up(tally, flights, market))
@@ -52,8 +64,22 @@ def refresh_report_from_batch(
     )
 
 
-def _named(statuses: DataFrame) -> DataFrame:
-    return statuses.where(F.col("uci").isNotNull()).select(*schemas.BOOKING.names)
+def _by_flight_month(warehouse: Warehouse, statuses: DataFrame) -> DataFrame:
+    """The statuses of named passengers, each with the month that its flight is filed under.
+
+    Bookings may come before their flight, so this is the month in which the flight was last booked
+    when it was first seen, and it is noted for good.
+    """
+    named = statuses.where(F.col("uci").isNotNull()).select(*schemas.BOOKING.names)
+    months = warehouse.table("flight_months")
+    month = F.coalesce(month_number(F.max("event_ts")), F.lit(0)).alias("flight_month")
+    seen = named.groupBy("flight_id").agg(month)
+    if months.exists:
+        seen = seen.join(narrow(months.read(), named, ["flight_id"]), "flight_id", "left_anti")
+    months.append(seen)
+    months.tidy()
+    known = narrow(months.read(), named, ["flight_id"])
+    return join_lookup(named, known, "flight_id", "inner", sized_by=named)
 
 
 def _add_up(tally: Tally, flights: DataFrame, market: Market) -> DataFrame:

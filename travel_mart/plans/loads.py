@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from travel_mart import schemas
 from travel_mart.functions.times import day_of
-from travel_mart.operators.merge import changed_names, differing_rows, missing_rows
+from travel_mart.operators.merge import changed_names, differing_rows, missing_rows, with_keys_of
 from travel_mart.operators.skew import narrow
 from travel_mart.plans import records
 from travel_mart.plans.airports import with_places
@@ -25,12 +25,13 @@ NEW_PASSENGER_FIELDS = {"loyaltyTier": "loyalty_tier"}
 
 
 def pending_batches(
-    warehouse: Warehouse, staged_name: str, applied: Marks
+    warehouse: Warehouse, staged_name: str, *applied: Marks
 ) -> Iterator[tuple[DataFrame, Marks]]:
-    """The staged batches that ``applied`` does not cover, each with the marks that would."""
+    """The staged batches that none of ``applied`` covers, each with the marks that would."""
     staged = warehouse.table(staged_name)
-    for version in staged.versions_after(applied.get(staged_name)):
-        yield staged.read(version.number), {staged_name: version.id}
+    for version in min((staged.versions_after(m.get(staged_name)) for m in applied), key=len):
+        if version.parts:
+            yield staged.read(version.number), {staged_name: version.id}
 
 
 def unseen_rows(history: Table, batch: DataFrame) -> DataFrame:
@@ -144,8 +145,8 @@ def passenger_load_rollback(spark: SparkSession, location: Place) -> DataFrame:
     after, loaded = passengers.number, passengers.read_appended(since=before)
     passengers.restore(before)
 
-    former = narrow(passengers.read(before), loaded, ["uci"])
-    undone = differing_rows(former, narrow(passengers.read(after), loaded, ["uci"]))
+    former, latter = (with_keys_of(passengers.read(n), loaded, ["uci"]) for n in (before, after))
+    undone = differing_rows(former, latter)
     version = F.when(F.col("added"), after).otherwise(before)
     return undone.select(version.alias("table_version"), *former.columns)
 

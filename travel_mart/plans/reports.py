@@ -41,9 +41,6 @@ SEASON_REPORT = "passengers_by_country_weekday_season"
 DEMOGRAPHY_REPORT = "demography_by_destination_country"
 PLANNING_REPORT = "countries_by_season_and_weekday"
 
-# The booking period that the period reports cover unless they are given another.
-PLANNING_START, PLANNING_END = "2024-03-01", "2024-09-30"
-
 Day = date | str | None
 
 
@@ -117,23 +114,44 @@ def report_country_demography(
 
 
 def report_date_range(
-    spark: SparkSession,
-    location: Place,
-    start: Day = PLANNING_START,
-    end: Day = PLANNING_END,
-    market: Market = HOME,
+    spark: SparkSession, location: Place, start: Day = None, end: Day = None, market: Market = HOME
 ) -> DataFrame:
-    """Publish both reports for a booking period, and return the one by weekday and season."""
+    """Publish both reports for a booking period, and return the one by weekday and season.
+
+    The period applies only if both dates are given.
+    """
     warehouse = Warehouse.at(spark, location)
     return publish_reports(warehouse, Period.of(start, end), market).by_weekday_and_season
 
 
-def report_by_requirements(
+def catalog_reports(
     spark: SparkSession,
     location: Place,
-    start: Day = PLANNING_START,
-    end: Day = PLANNING_END,
+    bookings_table: str,
+    flights_table: str,
+    passengers_table: str,
+    start: Day = None,
+    end: Day = None,
     market: Market = HOME,
+) -> DataFrame:
+    """Publish both reports from tables of a catalog, which are read in place by qualified name.
+
+    Only the two files are written under the location. Returns the rows of both, told apart by
+    ``report_name``. The period applies only if both dates are given.
+    """
+    warehouse = Warehouse.at(spark, location).with_catalog(
+        flight_bookings=bookings_table, flights=flights_table, passengers=passengers_table
+    )
+    published = publish_reports(warehouse, Period.of(start, end), market)
+    seasons, countries = (
+        report.select(F.lit(name).alias("report_name"), "*")
+        for name, report in zip(("country_weekday_season", "country_demography"), published)
+    )
+    return seasons.unionByName(countries, allowMissingColumns=True)
+
+
+def report_by_requirements(
+    spark: SparkSession, location: Place, start: Day = None, end: Day = None, market: Market = HOME
 ) -> DataFrame:
     """Publish the planners' reading of the season report.
 
@@ -163,11 +181,7 @@ def report_by_requirements(
 
 
 def report_as_of(
-    spark: SparkSession,
-    location: Place,
-    start: date | str = PLANNING_START,
-    end: date | str = PLANNING_END,
-    market: Market = HOME,
+    spark: SparkSession, location: Place, start: date | str, end: date | str, market: Market = HOME
 ) -> DataFrame:
     """Passengers per country as they stood when a period ended, and how many are still confirmed.
 

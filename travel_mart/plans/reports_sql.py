@@ -20,6 +20,11 @@ FROM {home_trips()} GROUP BY ALL
 
 DEMOGRAPHY_REPORT = f"SELECT destination_country, {DEMOGRAPHY} FROM {home_trips()} GROUP BY ALL"
 
+BOTH_REPORTS = f"""
+SELECT 'country_weekday_season' AS report_name, * FROM ({SEASON_REPORT})
+UNION ALL BY NAME SELECT 'country_demography' AS report_name, * FROM ({DEMOGRAPHY_REPORT})
+"""
+
 SEASON_REPORT_FOR_PERIOD = f"""
 SELECT destination_country, {calendar(plus_whole_hours())}, {DEMOGRAPHY}
 FROM {home_trips()}

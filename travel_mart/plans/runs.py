@@ -12,6 +12,7 @@ from travel_mart.plans.trips import HOME, Market, Period
 from travel_mart.session import run_together
 from travel_mart.warehouse import Place, Warehouse
 
+STAGED_TABLES = ("staged_flights", "staged_passengers", "staged_bookings")
 MERGED_TABLES = ("flights", "passengers", "flight_bookings")
 
 
@@ -76,11 +77,16 @@ def table_growth(warehouse: Warehouse, since: Mapping[str, int]) -> DataFrame:
 
 
 def _merge_staged(warehouse: Warehouse) -> None:
+    """Commit the bookings last, so that no reader meets one before its flight and passenger."""
     spark = warehouse.spark
     if warehouse.has("staged_bookings"):
+        # Opened before the merge, so that clearing fails if another batch is staged meanwhile.
+        staged = [warehouse.table(name) for name in STAGED_TABLES]
         run_together(
             spark,
             lambda: loads.load_flights(spark, warehouse),
             lambda: loads.load_passengers(spark, warehouse),
-            lambda: loads.load_flight_bookings(spark, warehouse),
         )
+        loads.load_flight_bookings(spark, warehouse)
+        for table in staged:
+            table.clear()

@@ -1,5 +1,7 @@
 """From raw booking lines and feed messages to the staging layer."""
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +14,21 @@ from travel_mart.plans import records
 from travel_mart.scratch import materialize
 from travel_mart.session import run_together
 from travel_mart.sources import booking_json
-from travel_mart.sources.files import Entry, Location
-from travel_mart.sources.inbox import archive_receipted, deliveries, read_lines, receipt, receipted
+from travel_mart.sources.files import Location
+from travel_mart.sources.inbox import (
+    archive_batch,
+    deliveries,
+    read_lines,
+    receipt,
+    receipted_batch,
+    take_batch,
+)
 from travel_mart.sources.table import Marks, Table
 from travel_mart.warehouse import Place, Warehouse
 
+# The hidden folder of a batch that holds the files which were ingested before.
+SEEN_BEFORE = "_seen_before"
+
 
 def raw_lines(warehouse: Warehouse, inbox: object | None = None) -> DataFrame:
     """The lines of the JSON files in an inbox, or else those of the table ``booking_lines``.
@@ -26,7 +38,7 @@ def raw_lines(warehouse: Warehouse, inbox: object | None = None) -> DataFrame:
     if inbox is None:
         return spread(warehouse.read("booking_lines"), "line_id")
     inbox = Location(warehouse.spark, inbox)
-    lines = _delivered_lines(inbox, deliveries(inbox))
+    lines = _delivered_lines(warehouse.spark, inbox if inbox.exists() else None)
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
@@ -42,15 +54,14 @@ def stage_bookings(spark: SparkSession, location: Place, inbox: object, archive:
     the receipt, so files move to the archive only after all writes. Without input nothing changes.
     Returns whether a batch was staged.
     """
-    warehouse = Warehouse.at(spark, location)
+    warehouse = Warehouse.at(spark, location).lasting()
     inbox, archive = Location(spark, inbox), Location(spark, archive) / "bookings"
     quarantine = warehouse.table("quarantine")
-    archive_receipted(inbox, quarantine.marks, archive)
-    waiting = deliveries(inbox)
-    if not waiting:
+    archive_batch(inbox, quarantine.marks, archive)
+    if not (batch := take_batch(inbox)):
         return False
 
-    parsed = materialize(booking_json.parse_lines(_delivered_lines(inbox, waiting)))
+    parsed = materialize(booking_json.parse_lines(read_lines(batch)))
     valid = booking_json.accepted(parsed)
     passengers = records.newest_passengers(records.passenger_entries(valid))
     flights, bookings = records.newest_flights(valid), records.booking_rows(valid).distinct()
@@ -60,8 +71,8 @@ def stage_bookings(spark: SparkSession, location: Place, inbox: object, archive:
         lambda: warehouse.table("staged_flights").replace(flights),
         lambda: warehouse.table("staged_bookings").replace(bookings),
     )
-    quarantine.append(booking_json.rejected(parsed), receipt(waiting))
-    archive_receipted(inbox, quarantine.marks, archive)
+    quarantine.append(booking_json.rejected(parsed), receipt(batch))
+    archive_batch(inbox, quarantine.marks, archive)
     return True
 
 
@@ -74,18 +85,21 @@ def ingest_new_files(
     opened. Records and receipt are committed together, so a restart loads nothing twice. Returns
     each new file with its valid and rejected lines and the span of its events.
     """
-    warehouse = Warehouse.at(spark, location)
+    warehouse = Warehouse.at(spark, location).lasting()
     inbox, archive = Location(spark, inbox), Location(spark, archive) / "bookings"
     ingested, ledger = warehouse.table("ingested_records"), warehouse.table("archived_files")
     _settle(ingested.marks, ledger, inbox, archive)
 
-    waiting = deliveries(inbox)
-    new_names = _unknown_names(waiting, ledger)
-    wanted = {row.file_name for row in new_names.collect()}
-    lines = _delivered_lines(inbox, [entry for entry in waiting if entry.name in wanted])
-    parsed = materialize(booking_json.parse_lines(lines))
-    if waiting:
-        ingested.append(booking_json.accepted(parsed), receipt(waiting))
+    batch = take_batch(inbox)
+    if batch and ledger.exists:
+        seen = _names_in(spark, batch).join(ledger.read(), "file_name", "left_semi")
+        resent = batch / SEEN_BEFORE / uuid.uuid4().hex
+        resent.make_folder()
+        batch.move_entries((name for (name,) in seen.toLocalIterator()), resent)
+    new_names = _names_in(spark, batch)
+    parsed = materialize(booking_json.parse_lines(_delivered_lines(spark, batch)))
+    if batch:
+        ingested.append(booking_json.accepted(parsed), receipt(batch))
         _settle(ingested.marks, ledger, inbox, archive)
 
     # The names join in so that a file without any line is reported too.
@@ -186,22 +200,21 @@ def flatten_passenger_legs(spark: SparkSession, location: Place) -> DataFrame:
     )
 
 
-def _delivered_lines(inbox: Location, waiting: list[Entry]) -> DataFrame:
-    if waiting:
-        return read_lines(inbox, waiting)
-    return inbox.spark.createDataFrame([], T.StructType(schemas.BOOKING_LINE.fields[1:]))
+def _delivered_lines(spark: SparkSession, folder: Location | None) -> DataFrame:
+    if folder:
+        return read_lines(folder)
+    return spark.createDataFrame([], T.StructType(schemas.BOOKING_LINE.fields[1:]))
 
 
-def _unknown_names(entries: list[Entry], ledger: Table) -> DataFrame:
-    listed = pa.table({"file_name": pa.array([entry.name for entry in entries], pa.string())})
-    names = ledger.folder.spark.createDataFrame(listed)
-    return names.join(ledger.read(), "file_name", "left_anti") if ledger.exists else names
+def _names_in(spark: SparkSession, batch: Location | None) -> DataFrame:
+    names = pa.array(deliveries(batch) if batch else [], pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
 
 
 def _settle(marks: Marks, ledger: Table, inbox: Location, archive: Location) -> None:
     """Enter the files of the last receipt in the ledger and archive them, unless that was done."""
     if marks.get("receipt") != ledger.marks.get("receipt"):
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        entered = _unknown_names(receipted(marks), ledger).withColumn("archived_at", now)
-        ledger.append(entered, {"receipt": marks["receipt"]})
-    archive_receipted(inbox, marks, archive)
+        names = _names_in(inbox.spark, receipted_batch(inbox, marks))
+        ledger.append(names.withColumn("archived_at", now), {"receipt": marks["receipt"]})
+    archive_batch(inbox, marks, archive)

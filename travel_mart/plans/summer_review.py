@@ -1,0 +1,37 @@
+"""The standing review of one booking season, March to September 2024.
+
+The reports themselves have no default period; this module shows how a team pins one.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from travel_mart.plans import demand, housekeeping, reports
+from travel_mart.warehouse import Place
+
+START, END = "2024-03-01", "2024-09-30"
+FLOWN_BEFORE = "2024-07-01"
+
+
+def season_report(spark: SparkSession, location: Place) -> DataFrame:
+    """Publish both reports for the bookings last changed in the season."""
+    return reports.report_date_range(spark, location, START, END)
+
+
+def planning_report(spark: SparkSession, location: Place) -> DataFrame:
+    """Publish the planners' reading of the season's report."""
+    return reports.report_by_requirements(spark, location, START, END)
+
+
+def passengers_at_the_close(spark: SparkSession, location: Place) -> DataFrame:
+    """The passengers per country when the season ended, and how many are still confirmed."""
+    return reports.report_as_of(spark, location, START, END)
+
+
+def pace_at_the_close(spark: SparkSession, location: Place) -> DataFrame:
+    """The coming months' bookings when the season ended, against a year before."""
+    return demand.booking_pace(spark, location, END)
+
+
+def archive_earlier_flights(spark: SparkSession, location: Place) -> DataFrame:
+    """Archive the superseded statuses of the flights before the season's last quarter."""
+    return housekeeping.archive_flown_history(spark, location, FLOWN_BEFORE)

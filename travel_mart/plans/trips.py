@@ -24,8 +24,14 @@ class Market:
     origin_country: str
     airline: str
 
+    def __str__(self) -> str:
+        return f"{self.airline}-{self.origin_country}"
+
     def select(self, flights: DataFrame) -> DataFrame:
-        return flights.where(self.departs_here() & (F.col("operating_airline") == self.airline))
+        return flights.where(self.holds())
+
+    def holds(self) -> Column:
+        return self.departs_here() & (F.col("operating_airline") == self.airline)
 
     def departs_here(self) -> Column:
         return F.col("origin_country") == self.origin_country
@@ -42,6 +48,10 @@ class Period:
     end: date
     whole_end_day: bool = False
 
+    def __post_init__(self) -> None:
+        if self.start > self.end:
+            raise ValueError(f"the period starts on {self.start}, after its end on {self.end}")
+
     @classmethod
     def of(
         cls, start: date | str | None, end: date | str | None, whole_end_day: bool = False

@@ -50,6 +50,10 @@ FEED_MESSAGE = struct(event_id=LONG, received_at=TIME, event_time=STRING, payloa
 
 ARCHIVED_FILE = struct(file_name=STRING, archived_at=TIME)
 
+BINARY_FILE = struct(
+    path=STRING, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType()
+)
+
 AIRPORT_LINE = struct(line_id=LONG, body=STRING)
 
 AIRPORT = struct(

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import current_thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+CONCURRENT_STEP = "travel_mart-step"
 
 
 def build_session(
@@ -36,8 +38,11 @@ def build_session(
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    names = _unset(spark, settings)
+    """Apply, for the length of the block, those tuning settings that the session leaves open.
+
+    Steps of :func:`run_together` share the session, so they leave its settings as they are.
+    """
+    names = [] if current_thread().name.startswith(CONCURRENT_STEP) else _unset(spark, settings)
     for name in names:
         spark.conf.set(name, settings[name])
     try:
@@ -53,7 +58,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Waits for all steps, then returns their results or raises the first failure.
     """
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps), CONCURRENT_STEP) as pool:
         futures = [pool.submit(in_session(step)) for step in steps]
     return [future.result() for future in futures]
 

@@ -2,20 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-
-class Entry(NamedTuple):
-    """A file or folder as a listing shows it."""
-
-    name: str
-    size: int
-    modified: int
+PARALLEL_MOVES = 16
 
 
 class Location:
@@ -50,21 +44,20 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def holds(self, wildcard: str) -> bool:
-        matches = self._system.globStatus(self._java("fs.Path")(f"{self.pattern}/{wildcard}"))
+    def holds_any(self, names: Iterable[str]) -> bool:
+        wildcard = f"{self.pattern}/{{{','.join(names)}}}"
+        matches = self._system.globStatus(self._java("fs.Path")(wildcard))
         return matches is not None and len(matches) > 0
 
     def total_size(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
-    def entries(self) -> list[Entry]:
-        """List a folder by name; a missing folder is empty."""
+    def names(self) -> list[str]:
+        """List a folder in order; a missing folder is empty."""
         if not self.exists():
             return []
-        return sorted(
-            Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._system.listStatus(self._path)
-        )
+        paths = self._java("fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        return sorted(path.getName() for path in paths)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -99,7 +92,11 @@ class Location:
         try:
             yield draft
         finally:
-            draft._system.delete(draft._path, True)
+            draft.remove()
+
+    def remove(self) -> None:
+        """Delete a folder that this run has made itself."""
+        self._system.delete(self._path, True)
 
     def move_to(self, target: "Location") -> None:
         """Rename within one file system, into an existing folder, never over another file."""
@@ -108,6 +105,17 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def move_entries(self, names: Iterable[str], folder: "Location") -> None:
+        """Rename entries of this folder into another that does not hold their names."""
+        path, rename = self._java("fs.Path"), self._system.rename
+
+        def move(name: str) -> None:
+            if not rename(path(f"{self.uri}/{name}"), path(f"{folder.uri}/{name}")):
+                raise OSError(f"could not move {self / name} to {folder}")
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(move, names))
+
     def move_over(self, target: "Location") -> None:
         """Rename a file so that it takes the place of the target file in one step."""
         option = self._java("fs.Options$Rename")

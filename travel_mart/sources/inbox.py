@@ -2,80 +2,83 @@
 
 A delivery is an entry of that folder: a file, or a folder of part files. Senders write under a
 name that starts with ``_`` or ``.`` and rename the delivery once it is complete.
+
+A job first gathers what is waiting in a hidden folder of the inbox, with one rename per delivery.
+From then on the batch is that one folder: Spark lists and reads it, a commit names it, and a single
+rename archives it, however many files it holds.
 """
 
 import logging
 import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from travel_mart.sources.files import Entry, Location
+from travel_mart.sources.files import Location
 from travel_mart.sources.table import Marks
 
-PARALLEL_MOVES = 16
+BATCH = "_batch-"
 # Left to itself, a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
 log = logging.getLogger(__name__)
 
 
-def deliveries(inbox: Location) -> list[Entry]:
-    """The complete deliveries now waiting. Jobs read and archive this list, never the folder."""
-    waiting = [
-        entry
-        for entry in inbox.entries()
-        if not entry.name.startswith(("_", ".")) and not entry.name.endswith("._COPYING_")
-    ]
-    log.info("%s: %d deliveries waiting", inbox, len(waiting))
-    return waiting
+def deliveries(folder: Location) -> list[str]:
+    """The names of the complete deliveries in an inbox or a batch."""
+    visible = [name for name in folder.names() if not name.startswith(("_", "."))]
+    return [name for name in visible if not name.endswith("._COPYING_")]
 
 
-def paths(inbox: Location, waiting: Sequence[Entry]) -> list[str]:
-    return [(inbox / entry.name).pattern for entry in waiting]
+def take_batch(inbox: Location) -> Location | None:
+    """The folder of the deliveries to process now, or None if there are none.
 
+    A batch that a stopped job left unfinished is taken up again and joined by newer deliveries,
+    except those that bear the name of one in it; they wait for the next batch. Call
+    :func:`archive_batch` first, so that a batch already committed is out of the way.
+    """
+    unfinished = [name for name in inbox.names() if name.startswith(BATCH)]
+    fresh = f"{BATCH}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    batch = inbox / (unfinished[0] if unfinished else fresh)
+    taken = set(deliveries(batch))
+    if waiting := set(deliveries(inbox)) - taken:
+        batch.make_folder()
+        inbox.move_entries(waiting, batch)
+    log.info("%s: %d deliveries taken", inbox, len(taken | waiting))
+    return batch if taken or waiting else None
 
-def read_lines(inbox: Location, waiting: Sequence[Entry]) -> DataFrame:
-    """Read deliveries as ``file_name`` and ``body``, one row per line."""
-    lines = inbox.spark.read.text(paths(inbox, waiting), recursiveFileLookup=True)
-    return lines.select(_delivery_name(inbox).alias("file_name"), F.col("value").alias("body"))
 
+def receipt(batch: Location) -> Marks:
+    """Marks to commit with the last write of a batch, saying that it is used up."""
+    return {"receipt": batch.uri.rpartition(f"/{BATCH}")[2]}
 
-def stream_lines(inbox: Location, max_files: int) -> DataFrame:
-    """Follow the folder as a stream of ``file_name`` and ``body`` that reads each file once."""
-    reader = inbox.spark.readStream.option("maxFilesPerTrigger", max_files)
-    lines = reader.option("maxFileAge", ANY_FILE_AGE).text(inbox.uri, recursiveFileLookup=True)
-    return lines.select(_delivery_name(inbox).alias("file_name"), F.col("value").alias("body"))
 
+def receipted_batch(inbox: Location, marks: Marks) -> Location | None:
+    """The batch of the last receipt, unless it has been archived."""
+    batch = inbox / f"{BATCH}{marks.get('receipt')}"
+    return batch if batch.exists() else None
 
-def receipt(done: Sequence[Entry]) -> Marks:
-    """Marks to commit with the last write of a batch, saying which deliveries it has used up."""
-    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return {"receipt": name, "deliveries": list(done)}
 
+def archive_batch(inbox: Location, marks: Marks, archive: Location) -> None:
+    """Move the batch of the last receipt to the archive. This is safe to repeat."""
+    if batch := receipted_batch(inbox, marks):
+        archive.make_folder()
+        batch.move_to(archive / marks["receipt"])
+        log.info("%s: archived", batch)
 
-def receipted(marks: Marks) -> list[Entry]:
-    return [Entry(*entry) for entry in marks.get("deliveries", [])]
 
+def read_lines(folder: Location) -> DataFrame:
+    """Read the deliveries of an inbox or a batch as ``file_name`` and ``body``, a row per line."""
+    lines = folder.spark.read.text(folder.pattern, recursiveFileLookup=True)
+    return lines.select(_delivery_name(folder).alias("file_name"), F.col("value").alias("body"))
 
-def archive_receipted(inbox: Location, marks: Marks, archive: Location) -> None:
-    """Move the deliveries of the last receipt into a folder of their own in the archive.
 
-    This is safe to repeat, so a job that was stopped halfway starts with it. A delivery that was
-    replaced or sent again since the receipt is unread and stays in the inbox.
-    """
-    left = set(receipted(marks)) & set(inbox.entries())
-    if not left:
-        return
-    folder = archive / marks["receipt"]
-    folder.make_folder()
-    names = {entry.name for entry in left} - {entry.name for entry in folder.entries()}
-    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-        list(pool.map(lambda name: (inbox / name).move_to(folder / name), names))
-    log.info("%s: archived %d deliveries", folder, len(names))
+def stream_lines(inbox: Location, max_files: int) -> DataFrame:
+    """Follow the folder as a stream of ``file_name`` and ``body`` that reads each file once."""
+    reader = inbox.spark.readStream.option("maxFilesPerTrigger", max_files)
+    lines = reader.option("maxFileAge", ANY_FILE_AGE).text(inbox.uri, recursiveFileLookup=True)
+    return lines.select(_delivery_name(inbox).alias("file_name"), F.col("value").alias("body"))
 
 
 def _delivery_name(inbox: Location) -> Column:

@@ -27,7 +27,7 @@ def write_report(report: DataFrame, order: Sequence[Column | str], target: Locat
     with target.parent.draft_folder() as draft:
         written = draft / "report"
         ordered.write.options(**CSV_OPTIONS).csv(written.uri)
-        (name,) = [entry.name for entry in written.entries() if entry.name.endswith(".csv")]
+        (name,) = [name for name in written.names() if name.endswith(".csv")]
         (written / name).move_over(target)
     log.info("%s: published", target)
     return ordered

@@ -5,12 +5,15 @@ folder. A write that stops halfway therefore changes nothing, and former version
 
     <table>/data/part=<id>/[event_day=<day>/]*.parquet
     <table>/versions/<number>.json
+
+A run deletes only parts that it wrote itself. Those of earlier runs are left to the operator.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
@@ -35,6 +38,7 @@ MIN_TASK_BYTES, MAX_TASK_BYTES = 8 * 1024 * 1024, 256 * 1024 * 1024
 Marks = Mapping[str, Any]
 
 log = logging.getLogger(__name__)
+_written_in_this_run: defaultdict[str, dict[str, Location]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
@@ -42,13 +46,17 @@ class Layout:
     """How a table is kept.
 
     With a ``key``, an appended row takes the place of the stored row with that key. With
-    ``by_day``, rows lie in one folder per ``event_day``, the UTC day of their ``event_ts``.
+    ``by_day``, rows lie in one folder per ``event_day``, the UTC day of their ``event_ts``. Files
+    ``sorted_by`` a column are read only in part for a filter on it. A ``transient`` table is
+    replaced after every batch, and keeps only its last two versions readable.
     """
 
     layer: str
     schema: T.StructType | None = None
     key: tuple[str, ...] = ()
     by_day: bool = False
+    sorted_by: str | None = None
+    transient: bool = False
 
 
 @dataclass(frozen=True)
@@ -77,7 +85,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return bool(self.current.parts)
+        return bool(self.current.fields)
 
     @property
     def number(self) -> int:
@@ -103,16 +111,19 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version or of an earlier one."""
         version = self.current if number is None else self.version(number)
-        if not version.parts:
+        if not version.fields:
             raise FileNotFoundError(f"no table at {self.folder}")
         return self._combine(version.parts, version.fields)
 
     def read_appended(self, since: int) -> DataFrame:
         """The rows appended after the given version, as they were written."""
-        later = [self.version(number) for number in range(since + 1, self.number + 1)]
-        parts = [version.parts[-1] for version in later if version.action == "append"]
+        parts = [version.parts[-1] for version in self._after(since) if version.action == "append"]
         return self._scan(parts, self.current.fields) if parts else self.read().limit(0)
 
+    def only_grew(self, since: int) -> bool:
+        """Whether :meth:`read_appended` tells all that has changed after the given version."""
+        return {version.action for version in self._after(since)} <= {"append", "note", "compact"}
+
     def adopt(self, source: Location) -> None:
         """Make existing Parquet files the table's content without copying or changing them."""
         fields = self.layout.schema.jsonValue()["fields"]
@@ -121,6 +132,14 @@ class Table:
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         part, fields, _ = self._write(rows)
         self._commit("replace", [part], fields, marks)
+        if self.layout.transient:
+            self._free(keep_versions=2)
+
+    def clear(self) -> None:
+        """Empty the table and free what this run wrote to it."""
+        if self.current.parts:
+            self._commit("clear", [], self.current.fields)
+            self._free(keep_versions=1)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, with at most one per key. New columns widen the table; absent ones are null.
@@ -131,17 +150,23 @@ class Table:
         fields = _widened(self.current.fields, fields)
         if count or not self.exists:
             self._commit("append", [*self.current.parts, part], fields, marks)
-        elif marks or fields != self.current.fields:
+            return
+        _written_in_this_run[self.folder.uri].pop(part).remove()
+        if marks or fields != self.current.fields:
             self._commit("note", self.current.parts, fields, marks)
 
     def restore(self, number: int) -> None:
         """Make an earlier version's rows current again. Batches undone still count as applied."""
         earlier = self.version(number)
+        if not all(self._part(name).exists() for name in earlier.parts):
+            raise FileNotFoundError(f"the files of version {number} of {self.folder} are gone")
         self._commit("restore", earlier.parts, earlier.fields)
 
     def compact(self, keep: int = 0) -> None:
         """Rewrite all parts but the oldest ``keep`` as one. The table's rows stay the same."""
         parts, fields = self.current.parts, self.current.fields
+        if not self.exists:
+            raise FileNotFoundError(f"no table at {self.folder}")
         part, _, _ = self._write(self._combine(parts[keep:], fields))
         self._commit("compact", [*parts[:keep], part], fields)
 
@@ -154,9 +179,20 @@ class Table:
 
     def unused_folders(self, keep_versions: int) -> list[Location]:
         """The parts that none of the newest versions lists, those of stopped writes included."""
-        used = {part for kept in islice(self.versions(), keep_versions) for part in kept.parts}
-        written = [entry.name for entry in (self.folder / "data").entries()]
-        return [self.folder / "data" / name for name in written if name not in used]
+        used, data = self._used_parts(keep_versions), self.folder / "data"
+        return [data / name for name in data.names() if name not in used]
+
+    def _after(self, number: int) -> Iterator[Version]:
+        return map(self.version, range(number + 1, self.number + 1))
+
+    def _free(self, keep_versions: int) -> None:
+        """Delete the parts that this run wrote and that the newest versions do not list."""
+        own = _written_in_this_run[self.folder.uri]
+        for part in own.keys() - self._used_parts(keep_versions):
+            own.pop(part).remove()
+
+    def _used_parts(self, keep_versions: int) -> set[str]:
+        return {part for kept in islice(self.versions(), keep_versions) for part in kept.parts}
 
     def _write(self, rows: DataFrame) -> tuple[str, list[dict], int]:
         part, written = f"{OWN_PART}p{uuid.uuid4().hex}", Observation()
@@ -169,7 +205,11 @@ class Table:
                 ordered.write.partitionBy("event_day").parquet(self._part(part).uri)
             rows = rows.drop("event_day")
         else:
-            rows.observe(written, count).write.parquet(self._part(part).uri)
+            counted = rows.observe(written, count)
+            if self.layout.sorted_by:
+                counted = counted.sortWithinPartitions(self.layout.sorted_by)
+            counted.write.parquet(self._part(part).uri)
+        _written_in_this_run[self.folder.uri][part] = self._part(part)
         log.info("%s: wrote %d rows", self.folder, written.get["rows"])
         return part, rows.schema.toNullable().jsonValue()["fields"], written.get["rows"]
 
@@ -184,7 +224,7 @@ class Table:
 
     def _combine(self, parts: Sequence[str], fields: list[dict]) -> DataFrame:
         key = self.layout.key
-        if not key or len(parts) == 1:
+        if not key or len(parts) < 2:
             return self._scan(parts, fields)
         oldest, *newer = [self._scan([part], fields) for part in parts]
         changes = newer[0]
@@ -198,7 +238,7 @@ class Table:
         own = [self._part(name).pattern for name in parts if name.startswith(OWN_PART)]
         adopted = [self._part(name) for name in parts if not name.startswith(OWN_PART)]
         scans = [read_plain(source, layout) for source in adopted]
-        if own:
+        if own or not adopted:
             scans.append(self._scan_own(own, layout))
         return reduce(DataFrame.union, scans)
 
@@ -206,6 +246,8 @@ class Table:
         spark = self.folder.spark
         day = [T.StructField("event_day", T.DateType())] if layout.by_day else []
         schema = T.StructType(layout.schema.fields + day)
+        if not folders:
+            return spark.createDataFrame([], schema).limit(0)
         reader = spark.read.schema(schema).option("basePath", (self.folder / "data").uri)
         # Spark would list the folders with one task each; one task per core is enough.
         tasks = str(spark.sparkContext.defaultParallelism)

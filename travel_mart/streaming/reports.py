@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from travel_mart import schemas
 from travel_mart.functions import times
+from travel_mart.functions.flights import flight_month
 from travel_mart.functions.statuses import CANCELLED, CONFIRMED, has_status
 from travel_mart.operators.picking import least_per_key
-from travel_mart.operators.skew import join_lookup, join_unique, narrow
+from travel_mart.operators.skew import join_lookup, narrow
 from travel_mart.operators.tally import Tally
 from travel_mart.plans import records
 from travel_mart.plans.airports import ROLES, look_up
 from travel_mart.plans.loads import event_days, on_days, unseen_rows
-from travel_mart.plans.reports import CALENDAR_GROUPS, COUNTRY, calendar_flights, publish
+from travel_mart.plans.reports import CALENDAR_GROUPS, COUNTRY, calendar, local_departure, publish
 from travel_mart.plans.trips import HOME, PASSENGER_DETAILS, Market, demography, demography_amounts
-from travel_mart.scratch import cached
+from travel_mart.scratch import materialize
+from travel_mart.sources import booking_json
 from travel_mart.sources.table import Marks, with_event_day
+from travel_mart.streaming.history import follow_history, read_or_empty
 from travel_mart.streaming.runner import CATCH_UP, Pace, feed_stream, follow, merge_into
 from travel_mart.warehouse import Place, Warehouse
 
 LIVE_SEASON_REPORT = "live_passengers_by_country_weekday_season"
-# A message stamped further ahead of its arrival than this comes from a broken clock.
-CLOCK_TOLERANCE_HOURS = 1
 
 
 def stream_daily_country_counts(
@@ -30,24 +31,27 @@ def stream_daily_country_counts(
     """Count the different status events per day and destination country as the history grows.
 
     Each batch adds its new events to ``counted_events`` and counts just the days it touches again,
-    so a late row corrects its own day.
+    so a late row corrects its own day. A row waits until its flight is loaded. If the history is
+    replaced or restored, everything is counted anew.
     """
-    warehouse = Warehouse.at(spark, location)
+    warehouse = Warehouse.at(spark, location).for_parameters([market], [HOME])
 
-    def recount(rows: DataFrame, _: Marks) -> None:
+    def recount(rows: DataFrame, whole: bool) -> DataFrame:
         events, counts = warehouse.table("counted_events"), warehouse.table("daily_country_counts")
-        flights = market.select(warehouse.read("flights")).select("flight_id", COUNTRY)
-        with cached(join_unique(rows, narrow(flights, rows, ["flight_id"]), "flight_id")) as batch:
-            # Files that hold few days each can be skipped by their statistics.
-            new = unseen_rows(events, with_event_day(batch)).hint("rebalance", "event_day")
-            events.append(new.sortWithinPartitions("event_day"))
-            touched = on_days(events.read(), event_days(batch))
-        counts.append(touched.groupBy("event_day", COUNTRY).agg(*_activity()))
+        if whole and events.exists:
+            events.restore(0)
+        timed = rows.dropna(subset=["uci", "event_ts"])
+        placed = materialize(_on_flights(timed, warehouse, market))
+        batch = placed.where("has_flight").select(*schemas.BOOKING.names, COUNTRY)
+        events.append(unseen_rows(events, batch))
+        touched = events.read() if whole else on_days(events.read(), event_days(batch))
+        publish_counts = counts.replace if whole else counts.append
+        publish_counts(touched.groupBy("event_day", COUNTRY).agg(*_activity()))
         events.tidy()
         counts.tidy()
+        return placed.where("NOT has_flight")
 
-    rows = warehouse.stream("flight_bookings", pace.max_files).dropna(subset=["uci", "event_ts"])
-    follow(rows, warehouse, "daily_country_counts", recount, pace)
+    follow_history(warehouse, "daily_counts", ["flights"], recount, pace)
     return warehouse.read("daily_country_counts")
 
 
@@ -60,31 +64,35 @@ def stream_closed_day_counts(
 ) -> DataFrame:
     """Publish each day's status events per country once, when the day is closed, and for good.
 
-    A day closes ``grace_hours`` after its end. Messages received later are dropped, as are those
-    stamped far ahead of their arrival, which would close days early. The watermark frees a day's
-    state as it is published, so only the open days are held. The newest days are not in the result
-    yet. Copies of an event count once.
+    A day closes when the feed, in any market, has a message received ``grace_hours`` after the
+    day's end. Only messages that come later are dropped; one stamped ahead of its arrival counts
+    on its own day and closes none. The watermark frees a day's state as it is published, so only
+    open days are held. The newest days are not in the result yet. Copies of an event count once.
     """
-    warehouse = Warehouse.at(spark, location)
-    arrival, sent = F.col("received_at"), F.col("event_ts")
-    hours_into_day = times.elapsed(times.day_of(sent).cast("timestamp_ntz"), arrival, times.HOUR)
-    in_time = feed_stream(warehouse, pace).where(
-        (hours_into_day < 24 + grace_hours)
-        & (times.elapsed(arrival, sent, times.HOUR) <= CLOCK_TOLERANCE_HOURS)
+    warehouse = Warehouse.at(spark, location).for_parameters([market, grace_hours], [HOME, 24])
+    arrival, day = F.col("received_at"), times.day_of(F.col("event_ts"))
+    record = F.struct(*booking_json.RECORD_COLUMNS)
+    feed = (
+        feed_stream(warehouse, pace)
+        .withColumn("arrived", F.timestamp_micros(times.epoch_microseconds(arrival)))
+        .withWatermark("arrived", "0 seconds")
+        # No filter passes a generator, so every message moves the watermark.
+        .select("arrived", "received_at", F.inline(F.array(record)))
     )
-    events = (
-        _market_bookings(in_time, warehouse, market)
-        .withColumn("instant", F.timestamp_micros(times.epoch_microseconds(sent)))
-        .withWatermark("instant", f"{grace_hours + CLOCK_TOLERANCE_HOURS} hours")
-        # Grouping, unlike dropDuplicates, combines the copies of an event before the shuffle.
-        .groupBy(F.window("instant", "1 day"), *schemas.BOOKING.names, COUNTRY)
-        .count()
+    closing = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(24 + grace_hours))
+    seconds_left = times.microseconds_between(arrival, closing).cast("decimal(20)") / 1_000_000
+    # Every copy of an event opens a session that lasts until its day closes, so all of them merge
+    # into one, and all the events of a day come out in the same batch.
+    until_closing = F.session_window("arrived", F.make_interval(secs=seconds_left))
+    events = _market_bookings(feed, warehouse, market, "arrived", "received_at").groupBy(
+        until_closing, *schemas.BOOKING.names, COUNTRY
     )
-    days = events.groupBy("window", COUNTRY).agg(
-        F.min(times.day_of(sent)).alias("event_day"), *_activity()
-    )
-    closed = days.select("event_day", *days.drop("window", "event_day").columns)
-    follow(closed, warehouse, "closed_day_counts", merge_into(warehouse, "closed_day_counts"), pace)
+    merge = merge_into(warehouse, "closed_day_counts")
+
+    def publish_days(closed: DataFrame, marks: Marks) -> None:
+        merge(with_event_day(closed).groupBy("event_day", COUNTRY).agg(*_activity()), marks)
+
+    follow(events.count(), warehouse, "closed_days", publish_days, pace)
     return warehouse.read("closed_day_counts")
 
 
@@ -96,7 +104,7 @@ def stream_top_country(
     A booking counts on the day of its latest event if that confirms it, so a later change takes it
     back from the day it had counted on.
     """
-    warehouse = Warehouse.at(spark, location)
+    warehouse = Warehouse.at(spark, location).for_parameters([market], [HOME])
 
     def rank(rows: DataFrame, _: Marks) -> None:
         tally = Tally(
@@ -111,8 +119,9 @@ def stream_top_country(
         warehouse.table("top_country_per_day").replace(top)
 
     timed = feed_stream(warehouse, pace).where(F.col("event_ts").isNotNull())
-    bookings = _market_bookings(timed, warehouse, market).where(F.col(COUNTRY).isNotNull())
-    follow(bookings, warehouse, "top_country", rank, pace)
+    month = flight_month(*[times.flight_time(F.col(n)) for n in ("departure_ts", "arrival_ts")])
+    bookings = _market_bookings(timed, warehouse, market, month.alias("flight_month"))
+    follow(bookings.where(F.col(COUNTRY).isNotNull()), warehouse, "top_country", rank, pace)
     return warehouse.read("top_country_per_day")
 
 
@@ -121,41 +130,59 @@ def stream_season_report(
 ) -> DataFrame:
     """Publish the report by country, weekday and season again after every batch of statuses.
 
-    A booking takes its flight's and passenger's details from the time of its latest event.
+    A booking takes its flight's and passenger's details from the time of its latest event, and
+    waits until both are loaded. If the history is replaced or restored, everything is counted anew.
     """
-    warehouse = Warehouse.at(spark, location)
-
-    def update(rows: DataFrame, _: Marks) -> None:
-        flights = narrow(calendar_flights(warehouse.read("flights"), market), rows, ["flight_id"])
-        passengers = narrow(warehouse.read("passengers").select(*PASSENGER_DETAILS), rows, ["uci"])
-
-        def describe(latest: DataFrame) -> DataFrame:
-            for key, lookup in {"flight_id": flights, "uci": passengers}.items():
-                latest = join_lookup(latest, lookup, key, "inner", sized_by=rows)
-            return latest
+    warehouse = Warehouse.at(spark, location).for_parameters([market], [HOME])
+    month = flight_month(F.col("departure_ts"), F.col("arrival_ts")).alias("flight_month")
 
+    def update(rows: DataFrame, whole: bool) -> DataFrame:
         tally = Tally(
             latest=warehouse.table("season_report_bookings"),
             totals=warehouse.table("season_report_totals"),
             groups=CALENDAR_GROUPS,
             measures=demography_amounts(F.lit(1)),
-            describe=describe,
         )
-        tally.apply(narrow(rows, flights, ["flight_id"]))
+        if whole:
+            tally.reset()
+        named = rows.where(F.col("uci").isNotNull())
+        placed = _on_flights(named, warehouse, market, *calendar(local_departure()), month)
+        passengers = narrow(read_or_empty(warehouse, "passengers"), named, ["uci"])
+        details = passengers.select(*PASSENGER_DETAILS, F.lit(True).alias("has_passenger"))
+        described = materialize(join_lookup(placed, details, "uci", "left", sized_by=named))
+        is_complete = F.col("has_flight") & F.col("has_passenger").isNotNull()
+        tally.apply(described.where(is_complete).drop("has_flight", "has_passenger"))
         publish(warehouse, LIVE_SEASON_REPORT, tally.totals.read(), CALENDAR_GROUPS)
+        return described.where(~is_complete)
 
-    rows = warehouse.stream("flight_bookings", pace.max_files).where(F.col("uci").isNotNull())
-    follow(rows, warehouse, "season_report", update, pace)
+    follow_history(warehouse, "season_report", ["flights", "passengers"], update, pace)
     return warehouse.read("season_report_totals").select(*CALENDAR_GROUPS, *demography())
 
 
-def _market_bookings(feed: DataFrame, warehouse: Warehouse, market: Market) -> DataFrame:
+def _on_flights(
+    rows: DataFrame, warehouse: Warehouse, market: Market, *details: Column
+) -> DataFrame:
+    """The status rows on the market's flights, with their details, and those on unknown flights."""
+    flights = narrow(read_or_empty(warehouse, "flights"), rows, ["flight_id"])
+    in_market = market.holds().eqNullSafe(True).alias("in_market")
+    described = flights.select("flight_id", in_market, COUNTRY, *details)
+    return (
+        join_lookup(rows, described, "flight_id", "left", sized_by=rows)
+        .where("in_market IS NOT FALSE")
+        .withColumn("has_flight", F.col("in_market").isNotNull())
+        .drop("in_market")
+    )
+
+
+def _market_bookings(
+    feed: DataFrame, warehouse: Warehouse, market: Market, *carried: Column | str
+) -> DataFrame:
     """The feed's status rows of named passengers in the market, with their destination country."""
     products = records.product_entries(feed).withColumnsRenamed(records.FLIGHT_COLUMNS)
     for role in ROLES:
         products = look_up(products, warehouse.read("airports"), role, "country")
     bookings = records.per_passenger(market.select(products)).where(F.col("uci").isNotNull())
-    return bookings.select(*schemas.BOOKING.names, COUNTRY)
+    return bookings.select(*schemas.BOOKING.names, COUNTRY, *carried)
 
 
 def _activity() -> list[Column]:

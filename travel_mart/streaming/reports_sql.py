@@ -29,10 +29,10 @@ in_time AS (
     SELECT DISTINCT uci, flight_id, booking_status, event_ts, destination_country
     FROM {_TIMED_LEGS}
     WHERE {HOME_FLIGHT} AND received_at < event_ts::DATE + INTERVAL 48 HOURS
-        AND event_ts <= received_at + INTERVAL 1 HOUR
 )
 SELECT {_ACTIVITY} FROM in_time
-WHERE event_ts::DATE + INTERVAL 49 HOURS <= (SELECT max(event_ts) FROM in_time) GROUP BY ALL
+WHERE event_ts::DATE + INTERVAL 48 HOURS <= (SELECT max(received_at) FROM booking_events)
+GROUP BY ALL
 """
 
 TOP_COUNTRY_PER_DAY = f"""

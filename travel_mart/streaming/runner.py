@@ -16,6 +16,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Copies of a row meet before the shuffle even if they arrive at different times.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -66,7 +68,7 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
-    if not (progress / "offsets").entries():
+    if not (progress / "offsets").names():
         handle(warehouse.spark.createDataFrame([], stream.schema), {name: "empty"})
 
 

@@ -10,17 +10,28 @@
     checkpoints/  progress of the streaming jobs
 """
 
+import re
+from collections.abc import Mapping, Sequence
+from copy import copy
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from travel_mart import schemas
 from travel_mart.scratch import scratch_folder
+from travel_mart.sources.catalog import read_catalog_table
 from travel_mart.sources.files import Location
 from travel_mart.sources.inbox import ANY_FILE_AGE
 from travel_mart.sources.table import Layout, Table, read_plain
 
 PAIR = ("uci", "flight_id")
+LAYERS = ("landing", "staging", "normalized", "derived", "reporting")
+
+_LATEST_PER_BOOKING = Layout("derived", key=PAIR, sorted_by="flight_month")
+_REPLACED_PER_BATCH = Layout("derived", transient=True)
 
 TABLES = {
     # Written by others: lines of CSV and JSON files, and the messages of the live feed.
@@ -45,26 +56,31 @@ TABLES = {
     "flights": Layout("normalized", schemas.FLIGHT, key=("flight_id",)),
     "passengers": Layout("normalized", schemas.PASSENGER, key=("uci",)),
     "flight_bookings": Layout("normalized", schemas.BOOKING, by_day=True),
+    "archived_bookings": Layout("normalized"),
     # Kept by batch jobs: the rows that the reports count, daily sketches and running counts.
     "confirmed_trips": Layout("derived"),
     "daily_booker_sketches": Layout("derived"),
-    "latest_statuses": Layout("derived", key=PAIR),
-    "confirmed_per_flight": Layout("derived"),
-    "confirmed_per_country": Layout("derived"),
+    "latest_statuses": _LATEST_PER_BOOKING,
+    "flight_months": Layout("derived"),
+    "confirmed_per_flight": _REPLACED_PER_BATCH,
+    "confirmed_per_country": _REPLACED_PER_BATCH,
     # Published by the streams.
     "feed_bookings": Layout("derived", by_day=True),
     "feed_statuses": Layout("derived", key=PAIR),
-    "feed_delays": Layout("derived"),
+    "feed_delays": _REPLACED_PER_BATCH,
     "late_messages": Layout("derived"),
     "daily_country_counts": Layout("derived", key=("event_day", "destination_country")),
     "closed_day_counts": Layout("derived", key=("event_day", "destination_country")),
-    "top_country_per_day": Layout("derived"),
+    "top_country_per_day": _REPLACED_PER_BATCH,
     # What the streams have counted, so that they can ignore copies and take counts back.
-    "counted_events": Layout("derived"),
-    "top_country_bookings": Layout("derived", key=PAIR),
-    "top_country_totals": Layout("derived"),
-    "season_report_bookings": Layout("derived", key=PAIR),
-    "season_report_totals": Layout("derived"),
+    "counted_events": Layout("derived", by_day=True),
+    "top_country_bookings": _LATEST_PER_BOOKING,
+    "top_country_totals": _REPLACED_PER_BATCH,
+    "season_report_bookings": _LATEST_PER_BOOKING,
+    "season_report_totals": _REPLACED_PER_BATCH,
+    # Statuses that the streams hold back until their flight and passenger are loaded.
+    "daily_counts_waiting": _REPLACED_PER_BATCH,
+    "season_report_waiting": _REPLACED_PER_BATCH,
 }
 
 
@@ -79,52 +95,92 @@ class Warehouse:
         self.spark = spark
         self.base = Location(spark, base)
         self.landing = self.base / "landing" if landing is None else Location(spark, landing)
+        self.is_scratch = False
+        self.catalog_names: Mapping[str, str] = {}
+        self.variant = ""
 
     @classmethod
     def at(cls, spark: SparkSession, location: "Place") -> "Warehouse":
         """Open what a job was pointed at: a warehouse's base folder, or an export.
 
-        An export is a folder of ``<table>.parquet``. It is never changed: jobs on it write to a
-        scratch warehouse that lasts as long as the application.
+        An export is a folder of ``<table>.parquet`` that has none of a warehouse's layers. It is
+        never changed: jobs on it write to a scratch warehouse that ends with the application.
         """
         if isinstance(location, Warehouse):
             return location
-        if Location(spark, location).holds(f"{{{','.join(TABLES)}}}.parquet"):
-            return cls(spark, scratch_folder(spark), landing=location)
+        folder = Location(spark, location)
+        if folder.holds_any(f"{name}.parquet" for name in TABLES) and not folder.holds_any(LAYERS):
+            return cls(spark, scratch_folder(spark), landing=location)._changed(is_scratch=True)
         return cls(spark, location)
 
+    def lasting(self) -> "Warehouse":
+        """This warehouse, for a job that uses its input up and so must not write to scratch."""
+        if self.is_scratch:
+            raise ValueError(f"{self.landing} is an export; what is loaded into it would be lost")
+        return self
+
+    def with_catalog(self, **qualified_names: str) -> "Warehouse":
+        """The same warehouse, reading these tables in place from the session's catalogs."""
+        return self._changed(catalog_names={**self.catalog_names, **qualified_names})
+
+    def for_parameters(self, values: Sequence, defaults: Sequence) -> "Warehouse":
+        """The warehouse as a job sees it that keeps state which depends on these values.
+
+        Unless they are the defaults, its derived tables, checkpoints and reports get names of
+        their own, so that two markets can be followed side by side.
+        """
+        label = "-".join(map(str, values))
+        variant = f"-{re.sub(r'[^A-Za-z0-9-]', '_', label)}-{crc32(label.encode()):08x}"
+        return self._changed(variant="" if list(values) == list(defaults) else variant)
+
     def table(self, name: str) -> Table:
         """Open a table in order to change it or to read its versions."""
-        table = self._stored(name)
-        if not table.number and table.layout.schema and self._landed(name).exists():
-            table.adopt(self._landed(name))
+        if name in self.catalog_names:
+            raise ValueError(f"{self.catalog_names[name]} belongs to a catalog and is only read")
+        table = self.stored(name)
+        if not table.number and self._is_landed(name):
+            table.adopt(self.landed(name))
         return table
 
+    def stored(self, name: str) -> Table:
+        """Open a table as it is, without taking landed files over."""
+        if name not in TABLES:
+            raise ValueError(f"no table is called {name}; there are {', '.join(TABLES)}")
+        layout = TABLES[name]
+        variant = self.variant if layout.layer == "derived" else ""
+        return Table(self.base / layout.layer / f"{name}{variant}", layout)
+
+    def landed(self, name: str) -> Location:
+        return self.landing / f"{name}.parquet"
+
     def has(self, name: str) -> bool:
-        return self._stored(name).exists or self._is_landed(name)
+        return name in self.catalog_names or self.stored(name).exists or self._is_landed(name)
 
     def read(self, name: str) -> DataFrame:
-        table = self._stored(name)
+        if name in self.catalog_names:
+            return read_catalog_table(self.spark, self.catalog_names[name], TABLES[name])
+        table = self.stored(name)
         if not table.exists and self._is_landed(name):
-            return read_plain(self._landed(name), table.layout)
+            return read_plain(self.landed(name), table.layout)
         return table.read()
 
     def stream(self, name: str, max_files: int) -> DataFrame:
-        """Follow the files that others land for a table and those that loads add to it.
+        """Follow the rows that others land for a table."""
+        return self._follower(max_files).schema(TABLES[name].schema).parquet(self._pattern(name))
+
+    def stream_files(self, names: Sequence[str], max_files: int) -> DataFrame:
+        """Follow, without opening them, the files that change these tables: commits and landings.
 
-        Rows of a stored table come again when it is compacted, so readers must ignore copies.
+        Each row has a ``path``, and for a landed file the table that it is ``landed_for``.
         """
-        layout, landed = TABLES[name], self._landed(name)
-        reader = self.spark.readStream.schema(layout.schema).options(
-            maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
-        )
-        folders = []
-        if landed.exists() or layout.layer == "landing":
-            # A stream refuses the path of a single file, but takes a pattern that matches it.
-            folders.append(f"{self.landing.pattern}/{{{name}.parquet}}")
-        if layout.layer != "landing":
-            folders.append(f"{self._stored(name).folder.pattern}/{{data}}")
-        return reduce(DataFrame.union, map(reader.parquet, folders))
+        sources = {f"{self.stored(name).folder.pattern}/{{versions}}": "" for name in names}
+        sources |= {self._pattern(name): name for name in names}
+        reader = self._follower(max_files).format("binaryFile").schema(schemas.BINARY_FILE)
+        files = [
+            reader.load(pattern).select("path", F.lit(name).alias("landed_for"))
+            for pattern, name in sources.items()
+        ]
+        return reduce(DataFrame.union, files)
 
     def register_views(self, *names: str) -> None:
         """Make the named tables, or all that exist, available to ``spark.sql``."""
@@ -132,22 +188,27 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
 
     def report_file(self, name: str) -> Location:
-        return self.base / "reporting" / f"{name}.csv"
+        return self.base / "reporting" / f"{name}{self.variant}.csv"
 
     def checkpoint_folder(self, name: str) -> Location:
-        return self.base / "checkpoints" / name
+        return self.base / "checkpoints" / f"{name}{self.variant}"
 
-    def _stored(self, name: str) -> Table:
-        if name not in TABLES:
-            raise ValueError(f"no table is called {name}; there are {', '.join(TABLES)}")
-        layout = TABLES[name]
-        return Table(self.base / layout.layer / name, layout)
+    def _changed(self, **attributes: object) -> "Warehouse":
+        other = copy(self)
+        vars(other).update(attributes)
+        return other
 
-    def _landed(self, name: str) -> Location:
-        return self.landing / f"{name}.parquet"
+    def _follower(self, max_files: int) -> DataStreamReader:
+        return self.spark.readStream.options(
+            maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
+        )
+
+    def _pattern(self, name: str) -> str:
+        """A stream refuses a single or a missing file, but takes a pattern that matches it."""
+        return f"{self.landing.pattern}/{{{name}.parquet}}"
 
     def _is_landed(self, name: str) -> bool:
-        return TABLES[name].schema is not None and self._landed(name).exists()
+        return TABLES[name].schema is not None and self.landed(name).exists()
 
 
 Place = Warehouse | Location | str
