@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from travel_mart.warehouse import TABLES, Warehouse
@@ -102,11 +103,19 @@ def land(warehouse: Warehouse, **tables: Iterable[Mapping]) -> None:
 def store(warehouse: Warehouse, **tables: Iterable[Mapping]) -> None:
     """Make these rows the content of stored or staged tables."""
     for name, rows in tables.items():
-        content = warehouse.spark.createDataFrame(
-            pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name].schema)),
-            TABLES[name].schema,
-        )
-        warehouse.table(name).replace(content)
+        warehouse.table(name).replace(_content(warehouse, name, rows))
+
+
+def append(warehouse: Warehouse, **tables: Iterable[Mapping]) -> None:
+    """Add these rows to stored tables, as a load or a stream does."""
+    for name, rows in tables.items():
+        warehouse.table(name).append(_content(warehouse, name, rows))
+
+
+def _content(warehouse: Warehouse, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    schema = TABLES[name].schema
+    listed = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+    return warehouse.spark.createDataFrame(listed, schema)
 
 
 def deliver(inbox: Path, name: str, *lines: str) -> None:

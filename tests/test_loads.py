@@ -1,11 +1,13 @@
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import airport, at, booking, deliver, flight, line, passenger, store
-from tests.support import plan_of, rows_of
-from travel_mart.plans import airports, incremental, loads, upkeep
+from tests.builders import airport, append, at, booking, deliver, flight, line, passenger, store
+from tests.support import ordered, plan_of, rows_of, stopped_at
+from travel_mart.operators.skew import BROADCAST_BYTES
+from travel_mart.plans import airports, housekeeping, incremental, loads, upkeep
 from travel_mart.plans.trips import Period, trips
 from travel_mart.session import preferring
 from travel_mart.sources.table import MAX_PARTS
@@ -123,6 +125,45 @@ def test_counts_follow_the_batches_without_reading_the_history_again(spark, ware
     assert rows_of(refreshed) == [("Norway", 0, 2), ("Spain", 1, 1)]
 
     cancellation = booking("A", "f", "CANCELLED", "2024-05-01")
-    store(warehouse, flight_bookings=[], staged_bookings=[*late_and_new, cancellation])
+    store(warehouse, staged_bookings=[*late_and_new, cancellation])
+    # The stored history is corrupted on purpose, so that reading it would fail.
+    for path in Path(warehouse.base.uri).glob("normalized/flight_bookings/data/**/*.parquet"):
+        path.write_bytes(b"made-up junk")
     refreshed = incremental.refresh_report_from_batch(spark, warehouse)
     assert rows_of(refreshed) == [("Norway", 2, 2), ("Spain", 1, 0)]
+
+
+def test_counts_equal_a_rebuild_after_a_stream_has_loaded_and_after_a_restore(spark, warehouse):
+    def refreshed():
+        return rows_of(incremental.refresh_report_from_batch(spark, warehouse))
+
+    store(warehouse, flights=[flight("f")], flight_bookings=[booking("A", "f")])
+    assert refreshed() == [("Spain", 1, 1)]
+    append(warehouse, flight_bookings=[booking("B", "f")])
+    assert refreshed() == [("Spain", 1, 2)]
+    upkeep.restore_version(spark, warehouse, "flight_bookings", 1)
+    assert refreshed() == [("Spain", 2, 1)]
+
+
+def test_a_rollback_is_exact_when_the_load_makes_a_small_table_large(spark, warehouse):
+    added = [{**passenger(f"new{n}"), "crid": Random(n).randbytes(9000).hex()} for n in range(9)]
+    stored = [passenger(name) for name in ("untouched", "same", "changed", None)]
+    batch = [passenger("same"), passenger("changed", 31), passenger(None, 31), *added]
+    store(warehouse, passengers=stored, staged_passengers=batch)
+    with preferring(spark, {BROADCAST_BYTES: "30000"}):
+        undone = loads.passenger_load_rollback(spark, warehouse).where("crid IS NULL")
+        assert rows_of(undone.select("table_version", "uci")) == [
+            (version, uci) for version in (1, 2) for uci in ("changed", None)
+        ]
+
+
+def test_an_archiving_that_is_stopped_or_repeated_moves_each_row_once(spark, warehouse):
+    flights = [flight("flown"), flight("at the limit", departure_ts=at("2024-07-01"))]
+    rows = [booking(uci, one["flight_id"]) for one in flights for uci in ("A", "A", None)]
+    store(warehouse, flights=flights, flight_bookings=rows)
+    with stopped_at("flight_bookings/versions"):
+        housekeeping.archive_flown_history(spark, warehouse, "2024-07-01")
+    for _ in range(2):
+        both = housekeeping.archive_flown_history(spark, warehouse, "2024-07-01").collect()
+        moved = [row[1:3] for row in both if row.stored_in == "archive"]
+        assert len(both) == 6 and ordered(moved) == [("A", "flown"), (None, "flown")]

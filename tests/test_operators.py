@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import groupby
+from itertools import accumulate, groupby
 from random import Random
 
 import pytest
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.support import frame, ordered, plan_of, rows_of, stopped_at
+from travel_mart.operators.json_fields import count_fields
 from travel_mart.operators.merge import missing_rows
 from travel_mart.operators.skew import (
     BROADCAST_BYTES,
@@ -109,6 +110,14 @@ def test_periods_of_a_hot_key_are_stitched_across_tasks(spark):
     assert rows_of(along_timelines(rows, ["key"], ["time"], runs)) == ordered(expected)
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_the_peak_of_a_hot_key_carries_across_tasks(spark):
+    rows = skewed(spark).withColumn("value", F.expr("if(time = 2, 800, time)"))
+    found = along_timelines(rows, ["key"], ["time"], lambda part, look: look(part, peak="value"))
+    values, peaks = zip(*found.where("key = -1").orderBy("time").select("value", "peak").collect())
+    assert peaks == (None, *accumulate(values[:-1], max))
+
+
 @pytest.mark.usefixtures("large_table_plans")
 def test_no_task_gets_the_whole_timeline_of_a_hot_key(spark):
     seen = along_timelines(skewed(spark), ["key"], ["time"], lambda part, look: look(part))
@@ -131,7 +140,7 @@ def test_a_tally_equals_a_recount_after_late_repeated_and_stopped_batches(spark,
 
     for step in range(3):
         rows = [tuple(map(random.choice, choices)) for _ in range(15)]
-        batch = frame(spark, STATUS_COLUMNS, rows)
+        batch = frame(spark, STATUS_COLUMNS, rows).withColumn("flight_month", F.ascii("flight_id"))
         if step < 2:
             with stopped_at("confirmed_per_flight/versions"):
                 open_tally(warehouse).apply(batch)
@@ -144,3 +153,32 @@ def test_a_tally_equals_a_recount_after_late_repeated_and_stopped_batches(spark,
         latest = {row[:2]: row[2] for row in oldest_first}
         recount = Counter(flight for (_, flight), status in latest.items() if status == "CONFIRMED")
         assert dict(warehouse.read("confirmed_per_flight").collect()) == recount
+    assert len((warehouse.table("confirmed_per_flight").folder / "data").names()) == 2
+
+
+def test_fields_are_counted_in_every_well_formed_object_and_in_nothing_else(spark):
+    # All lines are made up, and the last ones corrupted on purpose.
+    deep = '{"top": 1, "deep": ' + "[" * 20_000 + '{"x": true}' + "]" * 20_000 + "}"
+    good = [
+        *['{"A": [{"b": 1.5, "n": null}, {"c": [[{"d": "<>"}]]}], "e": {}}'] * 2,
+        '{"A": [{"b": 1}, {"b": "one"}, 3]}',
+        '{"e": 1, "e": false, "odd: `name`": []}',
+        deep,
+    ]
+    bad = ['{"z": 1} x', '{"z": 1}]', '{"z": 1},', '[{"z": 1}]', '{"z": 1,}', '{"z": NaN}']
+    bad.append(deep[:-1])
+    lines = frame(spark, "file_name string, body string", [("f", body) for body in good + bad])
+    assert {row[:2]: row.line_count for row in count_fields(lines).collect()} == {
+        ("A", "array"): 3,
+        ("A.b", "number"): 3,
+        ("A.b", "string"): 1,
+        ("A.c", "array"): 2,
+        ("A.c.d", "string"): 2,
+        ("e", "object"): 2,
+        ("e", "number"): 1,
+        ("e", "boolean"): 1,
+        ("odd: `name`", "array"): 1,
+        ("top", "number"): 1,
+        ("deep", "array"): 1,
+        ("deep.x", "boolean"): 1,
+    }

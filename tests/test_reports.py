@@ -3,8 +3,8 @@
 import pytest
 
 from tests.builders import airport, at, booking, flight, passenger, write_export
-from tests.support import plan_of, read_csv, rows_of
-from travel_mart import Warehouse
+from tests.support import plan_of, read_csv, rows_of, visible_files
+from travel_mart import Warehouse, cli
 from travel_mart.plans import quality, reports
 from travel_mart.plans.trips import Market
 
@@ -21,6 +21,7 @@ CASES = {
     "other origin": ({"origin_country": "France"}, [("CONFIRMED", "2024-04-01")]),
     "summer time": ({"departure_ts": at("2024-08-31 22:30")}, [("CONFIRMED", "2024-04-01")]),
 }
+PERIOD = ("2024-03-01", "2024-09-30")
 IN_PERIOD = {"repeated", "rebooked", "summer time"}
 EVER = IN_PERIOD | {"untimed", "late on the end day"}
 
@@ -58,13 +59,44 @@ def test_who_is_counted(spark, cases, options, expected):
     assert counted_once(reports.report_country_demography(spark, cases, **options)) == expected
 
 
-def test_a_date_that_does_not_exist_is_refused(spark, cases):
+@pytest.mark.parametrize("start", ["2024-02-30", "2024-10-01"])
+def test_a_start_that_does_not_exist_or_follows_the_end_is_refused(spark, cases, start):
     with pytest.raises(ValueError):
-        reports.report_date_range(spark, cases, "2024-02-30", "2024-09-30")
+        reports.report_date_range(spark, cases, start, "2024-09-30")
+
+
+def test_one_date_alone_applies_no_range_in_python_or_on_the_command_line(spark, cases, capsys):
+    assert counted_once(reports.report_date_range(spark, cases, start="2024-11-01")) == EVER
+    cli.main(["report-date-range", cases.landing.uri, "--end", "2020-01-01"])
+    shown = capsys.readouterr().out
+    assert all(country in shown for country in EVER)
+
+
+def test_catalog_tables_are_read_in_place_and_anew_by_every_run(spark, warehouse, tmp_path):
+    people = [passenger("A"), passenger("B")]
+    folder = write_export(tmp_path / "theirs", flights=[flight("f")], passengers=people)
+    spark.sql(f"CREATE DATABASE theirs LOCATION '{folder}'")
+    for name in ("flights", "passengers"):
+        spark.catalog.createTable(f"theirs.{name}", f"{folder}/{name}.parquet", "parquet")
+    spark.sql(
+        """CREATE TABLE theirs.statuses (EVENT_TS timestamp, remark string, flight_id string,
+        booking_status string, uci string) USING parquet PARTITIONED BY (uci)"""
+    )
+    names, counts = ("theirs.statuses", "theirs.flights", "theirs.passengers"), []
+    for uci in "AB":
+        row = f"TIMESTAMP '2024-03-01 00:00:00Z', '', 'f', 'CONFIRMED', '{uci}'"
+        spark.sql(f"INSERT INTO theirs.statuses VALUES ({row})")
+        both = reports.catalog_reports(spark, warehouse, *names, *PERIOD)
+        counts.append([row.number_of_passengers for row in both.collect()])
+
+    assert counts == [[1, 1], [2, 2]]
+    assert visible_files(tmp_path / "warehouse") == [
+        f"{name}.csv" for name in (reports.DEMOGRAPHY_REPORT, reports.SEASON_REPORT)
+    ]
 
 
 def test_the_planning_report_takes_any_spelling_the_whole_end_day_and_summer_time(spark, cases):
-    planning = reports.report_by_requirements(spark, cases)
+    planning = reports.report_by_requirements(spark, cases, *PERIOD)
     standard = reports.report_country_weekday_season(spark, cases)
 
     def slot(report):
@@ -77,7 +109,7 @@ def test_the_planning_report_takes_any_spelling_the_whole_end_day_and_summer_tim
 
 
 def test_a_later_cancellation_does_not_change_the_report_as_of_a_period(spark, cases):
-    report = reports.report_as_of(spark, cases).where("destination_country = 'cancelled'")
+    report = reports.report_as_of(spark, cases, *PERIOD).where("destination_country = 'cancelled'")
     assert rows_of(report) == [("cancelled", 1, 0)]
 
 

@@ -4,11 +4,15 @@ Each runs on the sample with the default plans, and on awkward rows with the pla
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from tests.stated import STATED_IN_SQL
 from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, plan_of
+from travel_mart.operators import skew
+from travel_mart.plans import incremental, loads, quality
+from travel_mart.streaming import reports as live_reports
 
 JOBS_AT_ONCE = 5
 
@@ -26,7 +30,8 @@ def comparisons(request, spark):
     if request.param == "awkward":
         for name, value in LARGE_TABLE_SETTINGS.items():
             session.conf.set(name, value)
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    users = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [item.callspec.params for item in users]
     jobs = [params["job"] for params in selected if params["comparisons"] == request.param]
 
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
@@ -39,3 +44,18 @@ def test_a_job_matches_its_sql_without_cross_joins_or_row_wise_python(comparison
     plan = plan_of(comparisons[job].result())
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+
+
+def test_the_jobs_that_narrow_match_their_sql_with_narrowing_on(spark, awkward, monkeypatch):
+    """Tiny tables are never narrowed, and the settings for large ones turn narrowing off."""
+    monkeypatch.setattr(skew, "TINY_TABLE_BYTES", 0)
+    jobs = [
+        loads.load_flight_bookings,
+        loads.flight_merge_changes,
+        quality.unmatched_airports,
+        incremental.refresh_report_from_batch,
+        live_reports.stream_daily_country_counts,
+        live_reports.stream_season_report,
+    ]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        list(pool.map(partial(compare, spark, awkward), jobs))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, deliver, line, product, store
+from tests.builders import at, deliver, line, product, store, write_export
 from tests.support import read_csv, rows_of, stopped_at, visible_files
 from travel_mart import cli
 from travel_mart.plans import airports, quality, reports, runs, staging
@@ -54,6 +54,33 @@ def test_a_first_run_a_daily_run_and_an_idle_run(spark, warehouse, folders):
     assert visible_files(folders["archive"]) == ["airports.dat", "day-1.json", "day-1.json"]
 
 
+def test_merged_batches_and_empty_writes_leave_no_files_behind(spark, warehouse, folders):
+    runs.run_warehouse(spark, warehouse, **folders)
+    deliver(folders["bookings_inbox"], "again.json", BOOKED)
+    runs.load_bookings(spark, warehouse, folders["bookings_inbox"], folders["archive"])
+
+    assert not list(Path(warehouse.base.uri).glob("staging/staged_*/data/*"))
+    assert warehouse.read("staged_bookings").isEmpty()
+    assert warehouse.table("flight_bookings").unused_folders(keep_versions=1) == []
+
+
+def test_a_stray_result_does_not_turn_a_warehouse_into_an_export(spark, warehouse, folders):
+    store(warehouse, airports=[])
+    spark.range(1).write.parquet(f"{warehouse.base}/confirmed_trips.parquet")
+    staging.stage_bookings(spark, warehouse.base.uri, folders["bookings_inbox"], folders["archive"])
+    assert warehouse.read("staged_bookings").count() == 4
+
+
+@pytest.mark.parametrize(
+    "job", [staging.stage_bookings, staging.ingest_new_files, airports.load_airports]
+)
+def test_a_job_that_archives_its_input_refuses_an_export(spark, folders, tmp_path, job):
+    export = write_export(tmp_path / "export", passengers=[])
+    with pytest.raises(ValueError, match="export"):
+        job(spark, export, folders["bookings_inbox"], folders["archive"])
+    assert [path.name for path in folders["bookings_inbox"].iterdir()] == ["day-1.json"]
+
+
 def test_a_run_without_any_delivery_ends_cleanly(spark, warehouse, tmp_path):
     missing = [tmp_path / name for name in ("airports", "bookings", "archive")]
     assert runs.run_warehouse(spark, warehouse, *missing) is None

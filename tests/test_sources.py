@@ -30,6 +30,9 @@ LINES_BY_VERDICT = {
         GOOD_LINE + GOOD_LINE,
         f"{GOOD_LINE},{GOOD_LINE}",
         f"[{GOOD_LINE}]",
+        '{"a":1}],"x":[1',
+        '{"uci":"A"}],"productsList":[{"bookingStatus":"X"}',
+        '{},{"timestamp":"seal"}]}',
         "{'timestamp': 'single quotes'}",
         '{"weight": NaN}',
         "null",
@@ -54,12 +57,16 @@ AIRPORT_LINES = [
     '1,"Main, ""North""", São Tomé ,"Land","AAA",\\N,1.5,-2,10,5.75,"N","UTC","airport","User"',
     'one,"","Town",,"BBB","XBBB",north,2,10.5,\\N',
     '3,"C","C","C","CCC","C",0,0,0,0,"N","UTC","airport","User","extra",1',
+    "4L,D,D,D,DDD,D,52d,0x1p3,4f,NaN",
+    "5,E,E,E,EEE,E,Inf,1e999,2147483648,-.5e1",
     "",
     "   ",
 ]
 AIRPORT_ROWS = [
     (1, 'Main, "North"', " São Tomé ", "Land", "AAA", None, 1.5, -2.0, 10, 5.75, "N", "UTC"),
     (3, "C", "C", "C", "CCC", "C", 0.0, 0.0, 0, 0.0, "N", "UTC"),
+    (5, "E", "E", "E", "EEE", "E", None, None, None, -5.0, None, None),
+    (None, "D", "D", "D", "DDD", "D", None, None, None, None, None, None),
     (None, None, "Town", None, "BBB", "XBBB", None, 2.0, None, None, None, None),
 ]
 
@@ -89,7 +96,7 @@ def test_lines_carry_the_name_of_their_delivery(spark, tmp_path):
     (folder / "packed.json.gz").write_bytes(gzip.compress(b"text\n"))
     place = Location(spark, folder)
 
-    assert rows_of(inbox.read_lines(place, inbox.deliveries(place))) == [
+    assert rows_of(inbox.read_lines(inbox.take_batch(place))) == [
         (name, "text") for name in ("[x]{y}*.json", "a+b 100%.json", "folder", "packed.json.gz")
     ]
 
@@ -98,14 +105,15 @@ def test_only_deliveries_that_were_read_are_archived(spark, tmp_path):
     place, archive = Location(spark, tmp_path / "inbox"), Location(spark, tmp_path / "archive")
     for name in ("read.json", "replaced.json"):
         deliver(tmp_path / "inbox", name, "first")
-    receipt = inbox.receipt(inbox.deliveries(place))
+    receipt = inbox.receipt(inbox.take_batch(place))
     for name in ("replaced.json", "later.json"):
         deliver(tmp_path / "inbox", name, "something else")
 
     for _ in range(2):
-        inbox.archive_receipted(place, receipt, archive)
+        inbox.archive_batch(place, receipt, archive)
 
-    assert visible_files(tmp_path / "archive") == ["read.json"]
+    assert "json" not in str(receipt)
+    assert [file.read_text() for file in (tmp_path / "archive").glob("*/*")] == ["first\n"] * 2
     assert visible_files(tmp_path / "inbox") == ["later.json", "replaced.json"]
 
 

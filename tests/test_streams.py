@@ -9,6 +9,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.builders import (
     airport,
+    append,
     booking,
     deliver,
     flight,
@@ -21,8 +22,10 @@ from tests.builders import (
 )
 from tests.stated import STATED_IN_SQL
 from tests.support import assert_matches_sql, read_csv, rows_of, stopped_at
-from travel_mart.plans import loads
+from travel_mart.plans import loads, upkeep
+from travel_mart.plans.trips import HOME, Market
 from travel_mart.streaming import ingest, reports
+from travel_mart.streaming.history import follow_history
 from travel_mart.streaming.runner import Pace
 
 AIRPORTS = [airport(1, "AMS", "Netherlands"), airport(2, "MAD", "Spain"), airport(3, "LIM", "Peru")]
@@ -157,3 +160,63 @@ def test_a_closed_day_is_published_once_and_never_changes(spark, warehouse):
     too_late = message("2025-01-01 09:00", C, legs, received="2025-01-05")
     held_back = message("2025-01-01 10:00", C, legs)
     assert after(too_late, held_back, message("2025-01-09", A, legs)) == {1: 2, 4: 1}
+
+
+def test_an_early_message_counts_and_any_message_closes_the_days_before_it(spark, warehouse):
+    early = message("2025-01-02 00:30", A, [product()], received="2025-01-01 23:00")
+    at_closing = message("2025-01-02", B, [product()], received="2025-01-04")
+    elsewhere = {**message("2025-02-09", C, []), "event_time": None}
+    land(warehouse, airports=AIRPORTS, booking_events=[early, at_closing, elsewhere])
+    counts = reports.stream_closed_day_counts(spark, warehouse)
+    assert rows_of(counts) == [(date(2025, 1, 2), "Spain", 1, 1, 0)]
+
+
+def test_two_markets_are_followed_side_by_side(spark, warehouse):
+    legs = [product(), product(to="LIM", operatingAirline="AF")]
+    land(warehouse, airports=AIRPORTS, booking_events=[message("2025-01-01", A, legs)])
+    rival = Market("Netherlands", "AF")
+    for market, country in [(HOME, "Spain"), (rival, "Peru"), (HOME, "Spain")]:
+        top = reports.stream_top_country(spark, warehouse, market)
+        assert rows_of(top) == [(date(2025, 1, 1), country, 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "measure"),
+    [
+        (reports.stream_season_report, "number_of_passengers"),
+        (reports.stream_daily_country_counts, "status_events"),
+    ],
+)
+def test_a_history_stream_counts_committed_rows_whenever_their_lookups_come(
+    spark, warehouse, job, measure
+):
+    def counted():
+        return dict(job(spark, warehouse).select("destination_country", measure).collect())
+
+    rows = [booking("A", "f"), booking("A", "late"), booking("late", "f")]
+    store(warehouse, flights=[flight("f")], passengers=[passenger("A")], flight_bookings=rows[:1])
+    append(warehouse, flight_bookings=rows[1:])
+    job(spark, warehouse)
+
+    with stopped_at("flight_bookings/versions"):
+        append(warehouse, flight_bookings=[booking("late", "late")])
+    append(warehouse, flights=[flight("late", "Peru")], passengers=[passenger("late")])
+    assert counted() == {"Spain": 2, "Peru": 1}
+
+    upkeep.restore_version(spark, warehouse, "flight_bookings", 1)
+    assert counted() == {"Spain": 1}
+
+
+def test_laying_the_history_out_anew_sends_no_row_through_a_stream_again(spark, warehouse):
+    taken = []
+
+    def take(rows, _):
+        taken.extend(row.uci for row in rows.collect())
+        return rows.limit(0)
+
+    land(warehouse, flight_bookings=[booking("A", "f")])
+    follow_history(warehouse, "daily_counts", [], take, Pace())
+    append(warehouse, flight_bookings=[booking("B", "f")])
+    loads.partition_bookings_by_day(spark, warehouse)
+    follow_history(warehouse, "daily_counts", [], take, Pace())
+    assert taken == ["A", "B"]
