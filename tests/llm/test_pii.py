@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from travel_mart.llm.crf import Crf
+from travel_mart.llm.license_texts import WORDINGS
 from travel_mart.llm.pii import find_personal_data, mask_personal_data, train_tagger
 from travel_mart.llm.pii_examples import labelled_lines, seed_examples
 from travel_mart.llm.pii_patterns import pattern_spans
@@ -75,6 +76,8 @@ def test_spans_are_counted_in_code_points_to_the_end_of_long_texts(spark, tagger
 
 def test_masking_changes_nothing_but_the_personal_data(spark, tagger):
     clean = [*ODD_TEXTS, "Version 3.11.2 of 2024-05-01 costs 19.99. Is. Next", prose(2, 5000)]
+    clean += ["ÉLÉPHANTÉQUEÉMENTÉIERÉEAU!! AND", "call getDefaultSessionTimeZoneName now"]
+    clean += ["Licensed under CC BY-NC 4.0 (see a/b).", *WORDINGS.values()]
     private = "Dear Ada Quill, call (555) 555-0142 or write to zoë.q@example.org."
     masked = mask_personal_data(documents(spark, enumerate([private, *clean])), tagger).collect()
     assert masked[0].text == "Dear [NAME], call [PHONE] or write to [EMAIL]."

@@ -30,7 +30,7 @@ TEMPLATES = {
     "gap": (-1, 0),
 }
 # A value seen less often in training is treated as unknown, which chance words would otherwise be.
-MIN_OCCURRENCES = 8
+MIN_OCCURRENCES = 5
 SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
 
 
@@ -111,7 +111,7 @@ def fit_tagger(texts: pa.Array, spans: list[list[dict] | None]) -> Tagger:
 
     counted = {name: np.unique_counts(values) for name, values in tokens.attributes.items()}
     known = {name: seen.values[seen.counts >= MIN_OCCURRENCES] for name, seen in counted.items()}
-    n_features = 1 + sum((len(known[name]) + 1) * len(at) for name, at in TEMPLATES.items())
+    n_features = 2 + sum(len(known[name]) * len(at) for name, at in TEMPLATES.items())
     features, n_labels = _features(tokens, known), 2 * len(kinds) + 1
     crf = fit_crf(features, tokens.line_lengths, labels, n_features, n_labels)
     return Tagger(kinds, known, crf)
@@ -147,17 +147,22 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def _features(tokens: Tokens, known: dict[str, np.ndarray]) -> np.ndarray:
-    """A row of feature numbers per template; 0 where the template reaches out of the line."""
+    """A row of feature numbers per template, after one that every token has.
+
+    Where a template reaches out of the line or meets an unknown value there is no feature, or an
+    unusual shape would by itself be evidence of personal data.
+    """
     lengths = tokens.line_lengths
     before = ranges(0, lengths)
     after = np.repeat(lengths, lengths) - 1 - before
-    rows, first = [], 1
+    rows, first = [np.ones_like(before)], 1
     for name, distances in TEMPLATES.items():
         numbers = numbers_in(known[name], tokens.attributes[name])
         for distance in distances:
             in_line = before >= -distance if distance < 0 else after >= distance
-            rows.append((np.roll(numbers, -distance) + first) * in_line)
-            first += len(known[name]) + 1
+            there = np.roll(numbers, -distance)
+            rows.append((there + first) * (in_line & (there > 0)))
+            first += len(known[name])
     return np.array(rows)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # How values are written: 9 is a digit, 8 a number up to 255, f a hexadecimal digit, ? a letter or
-# digit, ^ a capital or digit, w a word and W a capitalised one.
+# digit, ^ a capital or digit, w a word, W a capitalised one and U one in capitals.
 FORMATS = {
     "email": ("w@w.com", "w.w@w.org", "w.99@w9.w.net", "w99@w.w.de", "W_W@w-w.io", "w+w@w9.com"),
     "ip": ("8.8.8.8",),
@@ -44,14 +44,15 @@ LOOK_ALIKES = (
     *("9", "99", "999", "9999", "99999", "9999999", "9.9", "99.99", "9.9.9", "v9.99.9", "(9999)"),
     *("9999-99-99", "99/99/9999", "99:99", "9999-9999", "9999 9999", "9,999", "w9", "w.w", "w-w"),
     *("W W", "W W W", "is W", "is W W", "the name", "the token", "version 9", "w = w", "w/w.w"),
-    *("www", "@w"),
+    *("www", "@w", "wWW", "WWWWW", "wWWWWW", "w_w_w_w_w", "w-w-w-w-w", "w9_w", "(", "-", "+"),
+    *("9999, 9999, 9999, 9999", "9999,9999,9999", 'w = "w', 'w "WW', "w=U", "w = 'w", 'w "('),
 )
 # Words of the cues that mean nothing by themselves.
 COMMON_WORDS = ("is", "is", "is", "to", "my", "name", "number", "call", "the", "a")
 GAPS = (*" " * 14, ", ", ", ", ". ", ". ", ". ", "! ", ": ", " | ", "!! ", "*** ", "### ", '" ')
 
 
-def seed_examples(spark: SparkSession, lines: int = 3000) -> DataFrame:
+def seed_examples(spark: SparkSession, lines: int = 4000) -> DataFrame:
     """Rows of ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``; always the same."""
     return spark.createDataFrame(pa.Table.from_pylist(labelled_lines(lines, seed=0)))
 
@@ -64,8 +65,8 @@ def labelled_lines(lines: int, seed: int) -> list[dict]:
 def _line(random: Random) -> dict:
     text, spans = _filler(random), []
     for _ in range(random.randint(1, 2)):
-        if random.random() < 0.45:
-            text += _value(random, random.choice(LOOK_ALIKES))
+        if random.random() < 0.55:
+            text += _value(random, random.choice([random.choice(LOOK_ALIKES), _compound(random)]))
         else:
             kind = random.choice([*FORMATS, "name"])
             text += random.choice(CUES[kind])
@@ -87,6 +88,14 @@ def _filler(random: Random, opens_sentence: bool = True) -> str:
     return text
 
 
+def _compound(random: Random) -> str:
+    """The format of a harmless token such as "(a)", "and/or" or "UTF-8"."""
+    form = random.choice("wWU")
+    for _ in range(random.choice([0, 0, 1, 1, 2, 4])):
+        form += random.choice("--/_.") + random.choice("wwWU9")
+    return random.choice(["{}", "{}", "({}", "{})", "({})", "--{}", "//{}/"]).format(form)
+
+
 def _word(random: Random) -> str:
     length = random.choice([1, 2, 2, 3, 3, 3, 4, 4, 5, 5, 6, 7, 8, 10, 12, 15, 21, 30])
     return "".join(random.choices(string.ascii_lowercase + "éö", k=length))
@@ -100,6 +109,7 @@ def _value(random: Random, form: str) -> str:
         "?": lambda: random.choice(string.ascii_letters + string.digits),
         "^": lambda: random.choice(string.ascii_uppercase + string.digits),
         "w": lambda: _word(random)[:10],
+        "U": lambda: _word(random)[:10].upper(),
         "W": lambda: (_word(random) + _word(random))[: random.randint(3, 9)].capitalize(),
     }
     return "".join(makers[sign]() if sign in makers else sign for sign in form)

@@ -20,12 +20,14 @@ def _table(groups: dict[str, int], default: int = 0) -> np.ndarray:
     return table
 
 
-# "Dr-42" has the shape "Xx-dd". Letters beyond ASCII count as small ones; 0 parts tokens.
+# "Dr-42" has the shape "Xx-dd", and 0 parts tokens. Beyond ASCII, all but capitals count as small.
 _SMALL = string.ascii_lowercase + "".join(map(chr, range(128, 256)))
 SHAPES = _table(
     {string.ascii_uppercase: ord("X"), _SMALL: ord("x"), string.digits: ord("d")}
     | {joiner: ord(joiner) for joiner in _JOINERS}
 )
+# Latin, Greek and Cyrillic capitals all lie among the characters of two bytes.
+IS_CAPITAL = np.array([chr(code).isupper() for code in range(0x800)])
 INGREDIENTS = _table({"X": 1, "x": 2, "d": 4, ".": 8, "@": 16, "-_/": 32, "+()": 64})
 # Counts up to 4 stand for themselves; larger ones are rounded down to one of these.
 SIZE_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 7, 10, 14, 20, 28], np.arange(29), "right")
@@ -54,6 +56,9 @@ def tokenize(texts: pa.Array) -> Tokens:
     """Tokens are runs of letters, digits and the signs that join them, less a closing full stop."""
     data, offsets = terminated(texts)
     shapes = np.frombuffer(bytearray(data).translate(SHAPES), np.uint8)
+    pairs = np.flatnonzero(data[:-1] >> 5 == 0b110)
+    capitals = pairs[IS_CAPITAL[(data[pairs] & 0x1F).astype(int) << 6 | data[pairs + 1] & 0x3F]]
+    shapes[capitals] = shapes[capitals + (data[capitals + 1] > 127)] = ord("X")
     shapes[:-1] *= (shapes[:-1] != ord(".")) | (shapes[1:] != 0)
     words = words_where(shapes != 0, data, offsets)
     starts, ends = words.starts, words.ends
