@@ -11,6 +11,7 @@ from travel_mart.operators.json_fields import count_fields
 from travel_mart.operators.merge import missing_rows
 from travel_mart.operators.skew import (
     BROADCAST_BYTES,
+    HotKeys,
     hot_key_test,
     join_lookup,
     join_unique,
@@ -65,6 +66,13 @@ def test_only_the_hot_key_is_found_hot(spark):
     assert hot_key_test(rows, ["time"]) is None
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_one_probe_tells_the_hot_values_of_each_key_apart(spark):
+    rows = skewed(spark).withColumn("other", F.col("time") - 1)
+    probe = HotKeys(rows, ["other"], ["key"])
+    assert probe.test(["other"]) is None and rows.where(probe.test(["key"])).count() == 600
+
+
 def test_by_default_a_key_is_hot_once_it_exceeds_the_share_of_one_task(spark):
     key = F.when(F.col("id") < 500_000, -1).when(F.col("id") < 600_000, -2).otherwise(F.col("id"))
     rows = spark.range(1_000_000).select(key.alias("key"))

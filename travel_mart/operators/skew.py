@@ -12,6 +12,8 @@ session settings draw the lines; they change the plan and never the result:
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,26 +61,46 @@ def dimension(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if stored_bytes(rows) <= TINY_TABLE_BYTES else rows
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if no key is hot.
+class HotKeys:
+    """The hot values of a table's keys, each a column or several, found in one pass when needed.
 
     Keys are counted on a sample and known by their hash. A wrong guess only sends a key down the
     other path, and both paths are exact. A key beyond the :data:`MAX_HOT_KEYS` largest holds less
     than a ten-thousandth of the rows.
     """
-    settings = rows.sparkSession.conf
-    fixed = settings.get(HOT_KEY_ROWS, None)
-    if not fixed and stored_bytes(rows) <= TINY_TABLE_BYTES:
-        return None
-    least_rows = int(fixed or MIN_HOT_KEY_ROWS)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    counts = sample.rollup("key").count().where(F.col("count") >= least_rows * fraction)
-    largest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
 
-    even_share = largest.pop(None, 0) / int(settings.get("spark.sql.shuffle.partitions"))
-    hashes = [f"{key}L" for key, count in largest.items() if fixed or count >= even_share]
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(hashes)})") if hashes else None
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self.rows, self.keys = rows, [list(key) for key in keys]
+
+    def test(self, key: Sequence[str]) -> Column | None:
+        """A condition that holds for the rows with a hot value of this key; None if it has none."""
+        hashes = ", ".join(self._hashes[self.keys.index(list(key))])
+        return F.expr(f"xxhash64({', '.join(key)}) IN ({hashes})") if hashes else None
+
+    @cached_property
+    def _hashes(self) -> list[list[str]]:
+        settings, found = self.rows.sparkSession.conf, [[] for _ in self.keys]
+        fixed = settings.get(HOT_KEY_ROWS, None)
+        if not fixed and stored_bytes(self.rows) <= TINY_TABLE_BYTES:
+            return found
+        least_rows = int(fixed or MIN_HOT_KEY_ROWS)
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+        sample = self.rows.select(*dict.fromkeys(chain(*self.keys))).sample(fraction, seed=0)
+        hashed = sample.select(F.posexplode(F.array(*[F.xxhash64(*key) for key in self.keys])))
+        counts = hashed.rollup("pos", "col").count().where(F.col("count") >= least_rows * fraction)
+        largest = counts.orderBy(F.desc("count")).limit((MAX_HOT_KEYS + 2) * len(found)).collect()
+
+        sampled = largest[0]["count"] / len(found) if largest else 0
+        even_share = sampled / int(settings.get("spark.sql.shuffle.partitions"))
+        for position, value, count in largest:
+            if value is not None and (fixed or count >= even_share):
+                found[position].append(f"{value}L")
+        return [hashes[:MAX_HOT_KEYS] for hashes in found]
+
+
+def hot_key_test(rows: DataFrame | HotKeys, keys: Sequence[str]) -> Column | None:
+    """:meth:`HotKeys.test` for a table, or for one that is being probed for several keys."""
+    return (rows if isinstance(rows, HotKeys) else HotKeys(rows, keys)).test(keys)
 
 
 def join_unique(
@@ -86,6 +108,7 @@ def join_unique(
     lookup: DataFrame,
     key: str,
     then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Inner join to a ``lookup`` that has one row per key, followed by ``then``.
 
@@ -96,7 +119,7 @@ def join_unique(
     small = small_side(lookup)
     if small is not None:
         return then(rows.join(small, key))
-    is_hot = hot_key_test(rows, [key])
+    is_hot = hot_key_test(hot_keys or rows, [key])
     if is_hot is None:
         return then(rows.join(lookup, key))
     calm = rows.where(~is_hot).join(lookup, key)
@@ -105,7 +128,7 @@ def join_unique(
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, sized_by: DataFrame
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, sized_by: DataFrame | HotKeys
 ) -> DataFrame:
     """Inner or left join that deals the rows of each hot key out to copies of its lookup row.
 
@@ -122,7 +145,7 @@ def join_salted(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, sized_by: DataFrame
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, sized_by: DataFrame | HotKeys
 ) -> DataFrame:
     """A broadcast join if the lookup is small, else :func:`join_salted`."""
     small = small_side(lookup)

@@ -21,7 +21,7 @@ from travel_mart.functions.statuses import CANCELLED, ends_in, first_confirmatio
 from travel_mart.operators.clustering import k_means
 from travel_mart.operators.skew import dimension, join_lookup, join_unique
 from travel_mart.plans.reports import COUNTRY
-from travel_mart.plans.trips import HOME, Market, per_booking, trips
+from travel_mart.plans.trips import HOME, Market, hot_keys_of, per_booking, trips
 from travel_mart.scratch import materialize, materialize_counting
 from travel_mart.warehouse import PAIR, Place, Warehouse
 
@@ -51,16 +51,18 @@ def predict_cancellation(
     warehouse, departure_day = Warehouse.at(spark, location), times.day_of(F.col("departure_ts"))
     flights = warehouse.read("flights").where(departure_day <= str(last_day))
     history = warehouse.read("flight_bookings")
+    hot_keys = hot_keys_of(history)
     outcomes = per_booking(
         history,
         flights.select("flight_id", "departure_ts"),
+        hot_keys,
         confirmed_ts=first_confirmation(),
         cancelled=ends_in(CANCELLED),
     ).where(F.col("confirmed_ts").isNotNull())
     lead_days = times.elapsed(F.col("confirmed_ts"), F.col("departure_ts"), times.DAY)
     traits = warehouse.read("passengers").select("uci", *PASSENGER_TRAITS)
     bookings = materialize(
-        join_lookup(outcomes, traits, "uci", "left", sized_by=history).select(
+        join_lookup(outcomes, traits, "uci", "left", sized_by=hot_keys).select(
             *PAIR,
             lead_days.alias("lead_days"),
             "cancelled",

@@ -12,7 +12,7 @@ from travel_mart.plans.airports import ROLES
 from travel_mart.plans.history import latest_statuses
 from travel_mart.plans.records import product_entries
 from travel_mart.plans.staging import feed, raw_lines
-from travel_mart.plans.trips import HOME, Market
+from travel_mart.plans.trips import HOME, Market, hot_keys_of
 from travel_mart.warehouse import PAIR, Place, Warehouse
 
 
@@ -121,9 +121,9 @@ def orphan_bookings(spark: SparkSession, location: Place) -> DataFrame:
         marked = history.join(passengers, "uci", "left").join(flights, "flight_id", "left")
         bookings = marked.groupBy(*PAIR, "has_passenger", "has_flight").agg(*counts)
     else:
-        bookings = history.groupBy(*PAIR).agg(*counts)
+        bookings, hot_keys = history.groupBy(*PAIR).agg(*counts), hot_keys_of(history)
         for key, lookup in stored.items():
-            bookings = join_lookup(bookings, lookup, key, "left", sized_by=history)
+            bookings = join_lookup(bookings, lookup, key, "left", sized_by=hot_keys)
     return bookings.select(
         *PAIR,
         F.col("has_passenger").isNull().alias("passenger_missing"),
@@ -156,9 +156,9 @@ def report_reconciliation(spark: SparkSession, location: Place, market: Market =
         .otherwise("counted")
     )
     history = warehouse.read("flight_bookings")
-    bookings = latest_statuses(history)
+    bookings, hot_keys = latest_statuses(history), hot_keys_of(history)
     for key, lookup in {"flight_id": flights, "uci": passengers}.items():
-        bookings = join_lookup(bookings, lookup, key, "left", sized_by=history)
+        bookings = join_lookup(bookings, lookup, key, "left", sized_by=hot_keys)
     return bookings.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("bookings"))
 
 

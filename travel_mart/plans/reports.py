@@ -24,6 +24,7 @@ from travel_mart.plans.trips import (
     Period,
     demography,
     demography_sums,
+    hot_keys_of,
     per_booking,
     travellers,
     trips,
@@ -315,7 +316,9 @@ def confirmed_trips(spark: SparkSession, location: Place, market: Market = HOME)
     )
     history = warehouse.read("flight_bookings")
     passengers = warehouse.read("passengers").select(*PASSENGER_DETAILS)
-    detailed = join_lookup(trips(history, flights), passengers, "uci", "inner", sized_by=history)
+    hot_keys = hot_keys_of(history)
+    rows = trips(history, flights, hot_keys=hot_keys)
+    detailed = join_lookup(rows, passengers, "uci", "inner", sized_by=hot_keys)
     table = warehouse.table("confirmed_trips")
     table.replace(detailed.select(*PAIR, "event_ts", *flights.columns[1:], "passenger_type", "age"))
     warehouse.register_views("confirmed_trips")

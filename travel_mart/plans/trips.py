@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from travel_mart.functions.statuses import ADULT, CHILD, CONFIRMED, ends_in
 from travel_mart.functions.times import moment
-from travel_mart.operators.skew import join_unique, small_side
+from travel_mart.operators.skew import HotKeys, join_unique, small_side
 
 PASSENGER_DETAILS = ("uci", "passenger_type", "age")
 
@@ -72,7 +72,14 @@ class Period:
         return history.where(F.col("event_day") >= self.start)
 
 
-def per_booking(history: DataFrame, flights: DataFrame, **aggregates: Column) -> DataFrame:
+def hot_keys_of(statuses: DataFrame) -> HotKeys:
+    """One probe for a job that joins the statuses to both their flights and their passengers."""
+    return HotKeys(statuses, ["flight_id"], ["uci"])
+
+
+def per_booking(
+    history: DataFrame, flights: DataFrame, hot_keys: HotKeys | None = None, **aggregates: Column
+) -> DataFrame:
     """Aggregate the status rows of each booking on the given flights, in one shuffle.
 
     The result has ``uci``, every column of ``flights`` and the aggregates, so cut ``flights`` down
@@ -84,17 +91,23 @@ def per_booking(history: DataFrame, flights: DataFrame, **aggregates: Column) ->
         flights,
         "flight_id",
         then=lambda rows: rows.groupBy("uci", *flights.columns).agg(*outcomes),
+        hot_keys=hot_keys,
     )
 
 
-def trips(history: DataFrame, flights: DataFrame, period: Period | None = None) -> DataFrame:
+def trips(
+    history: DataFrame,
+    flights: DataFrame,
+    period: Period | None = None,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
     """The confirmed bookings on the given flights, with the ``event_ts`` of their latest row.
 
     With a period, only those whose latest row lies in it.
     """
     recent = period.from_start(history) if period else history
     bookings = per_booking(
-        recent, flights, confirmed=ends_in(CONFIRMED), event_ts=F.max("event_ts")
+        recent, flights, hot_keys, confirmed=ends_in(CONFIRMED), event_ts=F.max("event_ts")
     )
     confirmed = bookings.where("confirmed").drop("confirmed")
     return confirmed.where(period.holds()) if period else confirmed
