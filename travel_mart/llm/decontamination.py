@@ -205,7 +205,7 @@ def _search(docs: DataFrame, block: Block, strictness: Strictness, rank: int) ->
             terms = encode(numbers_in(vocabulary, words.hashes()), words.counts, n_terms)
             yield pa.record_batch({"doc_id": batch["doc_id"], "terms": terms})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     corpus = stored(texts.mapInArrow(numbered, "doc_id long, terms binary"))
     matcher = Matcher(block, fit_term_vectors(corpus, block.passages, n_terms, rank), strictness)
 

@@ -40,7 +40,7 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_pages: int =
     and a host's only page is judged by itself. Of containers with equal prose the first wins. Every
     row, repeated or without an id, gives one row; other columns are ignored.
     """
-    html = text_or_empty("html").alias("html")
+    html = F.make_valid_utf8(text_or_empty("html")).alias("html")
     pages = pages.select("page_id", "url", _host().alias("host"), html)
     templates = deduce_templates(pages, min_share, min_pages)
     kind = dict(pages.dtypes)["page_id"]

@@ -38,7 +38,7 @@ def with_profile(docs: DataFrame, topics: int = 8) -> DataFrame:
     def profiles(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_profile(texts[cut], topics) for cut in text_cuts(texts)])
 
-    profile = F.arrow_udf(profiles, "n_tokens long, topic long")("text")
+    profile = F.arrow_udf(profiles, "n_tokens long, topic long")(F.make_valid_utf8("text"))
     return docs.withColumns({"n_tokens": profile["n_tokens"], "topic": profile["topic"]})
 
 

@@ -128,7 +128,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, name: str = "spans") ->
         fields = zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.bool_()], strict=True)
         return pa.array(tagger.spans(texts), pa.list_(pa.struct(fields)))
 
-    return docs.withColumn(name, F.arrow_udf(spans, SPANS)("text"))
+    return docs.withColumn(name, F.arrow_udf(spans, SPANS)(F.make_valid_utf8("text")))
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -143,7 +143,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         has_spans = pa.array(map(bool, found), pa.bool_())
         return pc.replace_with_mask(texts, has_spans, pa.array(changed, texts.type))
 
-    return docs.withColumn("text", F.arrow_udf(masked, "string")("text"))
+    return docs.withColumn("text", F.arrow_udf(masked, "string")(F.make_valid_utf8("text")))
 
 
 def _features(tokens: Tokens, known: dict[str, np.ndarray]) -> np.ndarray:
