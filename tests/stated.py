@@ -21,7 +21,7 @@ from travel_mart.plans import (
     reports_sql,
     staging,
     staging_sql,
-    summer_review,
+    summer_season,
 )
 from travel_mart.streaming import ingest, ingest_sql
 from travel_mart.streaming import reports as live_reports
@@ -56,13 +56,13 @@ STATED_IN_SQL = {
     history.status_transitions: history_sql.STATUS_TRANSITIONS,
     history.passenger_history: history_sql.PASSENGER_VERSIONS,
     housekeeping.profile_stored_tables: housekeeping_sql.COLUMN_PROFILES,
-    summer_review.archive_earlier_flights: housekeeping_sql.HISTORY_AND_ARCHIVE,
+    summer_season.archive_earlier_flights: housekeeping_sql.HISTORY_AND_ARCHIVE,
     reports.report_country_weekday_season: reports_sql.SEASON_REPORT,
     reports.report_country_demography: reports_sql.DEMOGRAPHY_REPORT,
     reports.confirmed_trips: reports_sql.CONFIRMED_TRIPS,
-    summer_review.season_report: reports_sql.SEASON_REPORT_FOR_PERIOD,
-    summer_review.passengers_at_the_close: reports_sql.PASSENGERS_AS_OF_PERIOD_END,
-    summer_review.planning_report: reports_sql.PLANNING_REPORT,
+    summer_season.season_report: reports_sql.SEASON_REPORT_FOR_PERIOD,
+    summer_season.passengers_at_the_close: reports_sql.PASSENGERS_AS_OF_PERIOD_END,
+    summer_season.planning_report: reports_sql.PLANNING_REPORT,
     reports.report_by_arrival: reports_sql.PASSENGERS_BY_ARRIVAL,
     reports.report_by_booking_day: reports_sql.PASSENGERS_BY_BOOKING_DAY,
     reports.report_all_markets: reports_sql.ALL_MARKETS,
@@ -73,7 +73,7 @@ STATED_IN_SQL = {
     demand.route_monthly_demand: demand_sql.ROUTE_MONTHLY_DEMAND,
     demand.cancellation_rates: demand_sql.CANCELLATION_RATES,
     demand.booking_curve: demand_sql.BOOKING_CURVE,
-    summer_review.pace_at_the_close: demand_sql.BOOKING_PACE,
+    summer_season.pace_at_the_close: demand_sql.BOOKING_PACE,
     demand.passenger_kilometres: demand_sql.PASSENGER_KILOMETRES,
     demand.codeshare_passengers: demand_sql.CODESHARE_PASSENGERS,
     journeys.hub_connections: journeys_sql.HUB_CONNECTIONS,

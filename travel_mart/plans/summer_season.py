@@ -1,4 +1,4 @@
-"""The standing review of one booking season, March to September 2024.
+"""The standing jobs for one booking season, March to September 2024.
 
 The reports themselves have no default period; this module shows how a team pins one.
 """
