@@ -66,10 +66,16 @@ def test_an_empty_table_stays_empty(spark):
         ("<article><p>x</article><div id=comments><article><p>a long reply</article></div>", ["x"]),
         ("<div class=has-sidebar><p>x<i hidden>y</i></b></td><p><a>z</a> too", ["x", "z too"]),
         ("<div class=sidebar-left><article><div class=post-header><h1>T</h1></div>x", ["T", "x"]),
+        ("<table><tr><td><p>side<td><p>the story<table><tr><td>1<td>2", ["the story", *"12"]),
+        ("<body><div><p>side</div><div><p>the story</div>", ["the story"]),
+        ("<body><div>one</div><div>and the other</div>", ["one", "and the other"]),
+        ("<h1>T</h1><div class=a><p>the story</div><div class=b>a longer reply", ["T", "the story"]),
+        ("<div class=a>one<div class=b>box</div>two<div class=c>reply", ["one", "box", "two"]),
+        ("<article><h1>T</h1>x</article><div class=b>a far longer reply", ["T", "x"]),
         ("<p>cut off <a href='", ["cut off"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=["text", "raw", "furniture", "header", "comments", "stray", "wrapper", "cut", "deep"],
+    ids=lambda value: value[:24] if isinstance(value, str) else "",
 )
 def test_a_single_page_is_judged_by_itself(html, blocks):
     assert Template(None).article(Page(html)) == blocks

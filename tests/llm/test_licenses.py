@@ -2,7 +2,7 @@ import textwrap
 from hashlib import sha256
 
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows
-from travel_mart.llm.license_texts import WORDINGS, known_licenses
+from travel_mart.llm.license_texts import WORDINGS, known_licenses, read_licenses
 from travel_mart.llm.licenses import scan_licenses
 
 
@@ -33,9 +33,10 @@ def test_only_insignificant_differences_keep_a_match(spark):
         assert (row.license, row.licenses) == cases.get(dict(rows)[row.doc_id], (None, []))
 
 
-def test_a_catalogue_may_be_given_and_too_large_to_broadcast(spark, large_table_plans):
-    known = documents(spark, enumerate([None, "use it and SMILE!", "Use it & smile", "..."]))
-    known = known.selectExpr("concat('L', doc_id) AS license", "text")
+def test_a_catalogue_may_be_a_folder_and_too_large_to_broadcast(spark, large_table_plans, tmp_path):
+    for number, text in enumerate(["...", "use it\nand SMILE!", "Use it & smile"]):
+        (tmp_path / f"L{number}.txt").write_text(text)
+    known = read_licenses(spark, str(tmp_path)).union(spark.sql("VALUES ('L3', NULL), (NULL, 'x')"))
     found = scan_licenses(documents(spark, [(1, "Use it\nand smile."), (2, None)]), known).collect()
     assert sorted(map(tuple, found)) == [
         (1, sha256(b"use it and smile").hexdigest(), "L1", ["L1"]),

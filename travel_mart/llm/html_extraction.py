@@ -12,6 +12,7 @@ every page of a host counts, yet no task ever holds a host's pages, only its tem
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import dropwhile
 from math import sqrt
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ from travel_mart.llm.html_tokens import Block, Page
 OUTLINE = ("tokens", "distinct", "counts", "roles", "chars", "prose")
 # A slot with a smaller share of prose is a menu or other furniture.
 MIN_PROSE_SHARE = 0.4
+# The first container after the headline is the article if it has this share of the most prose.
+MIN_WEIGHT_AFTER_HEADLINE = 0.4
 # So many constant blocks, if they are most of the article, are a text that pages have in common.
 SHARED_ARTICLE_BLOCKS = 3
 
@@ -141,28 +144,45 @@ class Template:
         lengths, prose = [len(b.text) for b in page.blocks], [b.prose for b in page.blocks]
         sizes = {s: self.slots.get(s, own) for s, own in _totals(slots, lengths, prose).items()}
         readable = {s: size[1] for s, size in sizes.items() if size[1] >= MIN_PROSE_SHARE * size[0]}
-        containers = {slot: block.element.container for slot, block in zip(slots, page.blocks)}
+        filled = [
+            (slot, block)
+            for slot, block in zip(slots, page.blocks, strict=True)
+            if slot in readable and (block.prose or not block.element.furniture)
+        ]
+        if not filled:
+            return []
         weights, instances = Counter(), Counter(page.tokens)
-        for slot, size in readable.items():
+        for slot, container in {s: block.element.container for s, block in filled}.items():
             # Many small containers, such as comments, weigh less than one of their total size.
-            weights[containers[slot]] += size / sqrt(instances[containers[slot]] or 1)
-        if not weights:
-            return []
-        inside = {max(weights, key=weights.get)}
+            weights[container] += readable[slot] / sqrt(instances[container] or 1)
+
+        blocks = [block for _, block in filled]
+        main = _main_container(blocks, weights)
+        inside = {main}
         for container, outer in page.outer.items():
             if outer in inside:
                 inside.add(container)
+        article = [block for block in blocks if block.element.container in inside]
+        # Boxes after the last paragraph hold comments, tags and the like; a table is no such box.
+        while (last := article[-1].element).container != main and last.block not in ("td", "th"):
+            article.pop()
 
-        filled, constant = [], []
-        for slot, block in zip(slots, page.blocks, strict=True):
-            if slot in readable and (block.prose or not block.element.furniture):
-                filled.append(block)
-            elif slot is None and block.prose and block.element.container in inside:
-                constant.append(block)
-        article = [block for block in filled if block.element.container in inside]
+        constant = [b for slot, b in zip(slots, page.blocks) if slot is None and b.prose]
+        constant = [block for block in constant if block.element.container in inside]
         if len(constant) >= SHARED_ARTICLE_BLOCKS and _prose(constant) > _prose(article):
             article = sorted(article + constant)
-        return [block.text for block in _headline_before(article, filled) + article]
+        return [block.text for block in _headline_before(article, blocks) + article]
+
+
+def _main_container(blocks: list[Block], weights: Counter) -> int:
+    """The article around the headline, the first weighty container after it, or the weightiest."""
+    heaviest = max(weights, key=weights.get)
+    later = [b.element for b in dropwhile(lambda block: block.element.block != "h1", blocks)]
+    if later and later[0].in_article:
+        return later[0].container
+    containers = (element.container for element in later if element.block != "h1")
+    enough = MIN_WEIGHT_AFTER_HEADLINE * weights[heaviest]
+    return next((one for one in containers if weights[one] >= enough), heaviest)
 
 
 def _prose(blocks: list[Block]) -> int:

@@ -23,6 +23,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ARTICLE_PARTS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
+DIVISIONS = ("div", "section")
 # Start tags that end these open elements, besides a paragraph and the head.
 ENDS = {
     "li": {"li"},
@@ -57,6 +58,11 @@ _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 
 
 class Element(NamedTuple):
+    """An open element, with the tag and role of its nearest ``block`` and what it lies inside.
+
+    A ``container`` is the role of an element that could hold a whole article.
+    """
+
     tag: str = ""
     block: str = ""
     role: int = 0
@@ -82,7 +88,9 @@ class Page:
         self.tokens: list[int] = []
         self.blocks: list[Block] = []
         self.outer: dict[int, int] = {}
-        self._open, self._depths = [Element()], Counter()
+        self._open, self._depths, self._unnamed = [Element()], Counter(), Counter()
+        # Unnamed divisions: text that stands directly in one is a paragraph of what surrounds it.
+        self._loose: set[int] = set()
         self._text, self._linked = [], 0
         pieces = iter([None] * 4 + _MARKUP.split(html))
         for _, closing, tag, attributes, text in zip(*[pieces] * 5, strict=True):
@@ -102,25 +110,36 @@ class Page:
             return
         names, is_hidden = _described(attributes) if attributes else ([], False)
         if tag in INLINE:
-            _, block, role, container, furniture, in_link, in_article = self._open[-1]
-            in_link |= tag == "a" and block != "h1"
+            parent = self._open[-1]
+            in_link = parent.in_link or (tag == "a" and parent.block != "h1")
+            element = Element(tag, *parent[1:5], in_link, parent.in_article)
         else:
             while (block := self._open[-1].block) in ("p", "head") or block in ENDS.get(tag, ()):
                 self._pop()
-            parent = self._open[-1]
-            names = [] if tag in ("html", "body") else names
-            role = _hash(f"{tag} {names and _SERIAL_NUMBER.sub('', names[0])}", parent.role) & ~3
-            is_plain = tag in ("div", "section") and not names and parent.block not in ("body", "")
-            is_part = parent.in_article or is_plain or tag in ARTICLE_PARTS
-            block, container, furniture = tag, parent.container, _furniture(tag, names, parent)
-            if not is_part:
-                self.outer[role], container = container, role
-            in_link, in_article = parent.in_link, parent.in_article or tag == "article"
-            self.tokens.append(role)
-        furniture = "hidden" if is_hidden or tag == "svg" else furniture
-        self._open.append(Element(tag, block, role, container, furniture, in_link, in_article))
+            element = self._block_element(tag, [] if tag in ("html", "body") else names)
+            self.tokens.append(element.role)
+        if is_hidden or tag == "svg":
+            element = element._replace(furniture="hidden")
+        self._open.append(element)
         self._depths[tag] += 1
 
+    def _block_element(self, tag: str, names: list[str]) -> Element:
+        parent = self._open[-1]
+        name = _SERIAL_NUMBER.sub("", names[0]) if names else ""
+        # The columns of a table and the top-level parts of a page are told apart by their place.
+        if not names and (tag == "td" or (tag in DIVISIONS and parent.block in ("body", ""))):
+            self._unnamed[parent.role] += 1
+            name = f"#{self._unnamed[parent.role]}"
+        role = _hash(f"{tag} {name}", parent.role) & ~3
+        self._unnamed[role], container = 0, parent.container
+        if not (parent.in_article or tag in ARTICLE_PARTS or (tag in DIVISIONS and not name)):
+            self.outer[role], container = container, role
+            if tag in DIVISIONS and not names:
+                self._loose.add(role)
+        furniture = _furniture(tag, names, parent)
+        in_article = parent.in_article or tag == "article"
+        return Element(tag, tag, role, container, furniture, parent.in_link, in_article)
+
     def _end(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
@@ -140,6 +159,8 @@ class Page:
         if self._text:
             if text := " ".join("".join(self._text).split()):
                 element = self._open[-1]
+                if element.role in self._loose:
+                    element = element._replace(container=self.outer[element.role])
                 is_headline = element.furniture == "article header" and element.block == "h1"
                 prose = max(len(text) - self._linked, 0) * (is_headline or not element.furniture)
                 self.blocks.append(Block(len(self.tokens), text, prose, element))

@@ -113,6 +113,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return pairs.select(F.col("pair")[0].alias("license"), F.col("pair")[1].alias("text"))
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows from a folder with a file per licence, such as the texts of the SPDX list."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(name.alias("license"), F.col("value").alias("text"))
+
+
 def _names() -> dict[str, tuple[str, ...]]:
     names = dict(PLAIN_NAMES)
     for short, (full, versions) in VERSIONED_NAMES.items():
