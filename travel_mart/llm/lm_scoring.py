@@ -11,7 +11,7 @@ stays distributed: its bounded top goes to the tasks, and only the other words a
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,15 @@ from travel_mart.llm.frames import stored, sum_vectors, uniform
 from travel_mart.llm.gru import END, RARE, Gru
 from travel_mart.llm.words import split_words
 from travel_mart.operators.skew import join_salted
+from travel_mart.session import preferring
 
 END_WORD = b""
 # The top of the counts that goes to the tasks: so many words, of so many bytes, at most.
 COMMON_WORDS, COMMON_WORD_BYTES = 1 << 18, 64
-BATCH_BYTES = 16 << 20
+# Words are looked up in small batches, which keeps the buffers of both Python and the JVM small.
+# The network then runs on the token numbers of many lookups, which keeps its lanes full.
+LOOKUP_BYTES, LOOKUPS_PER_RUN = 4 << 20, 12
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(LOOKUP_BYTES)}
 # Tasks train apart and are averaged when these shares of the corpus are done. The early averages
 # come soon, because models that have drifted far from an untrained one do not average well.
 AVERAGED_AT = (0.0, 0.05, 0.2, 0.5, 1.0)
@@ -66,7 +70,8 @@ def train_language_model(
     one pass by averaging the tasks' models, so its weights depend a little on the partitioning.
     """
     counted = docs.select("text").mapInArrow(_count_words, "word binary, count long")
-    counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    with preferring(docs.sparkSession, SMALL_BATCHES):
+        counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
     size, count = F.length("word"), F.col("count")
     totals = counts.agg(F.sum(count), F.count("*"), F.sum(F.when(size == 0, count))).first()
     tokens, types, texts = (total or 0 for total in totals)
@@ -102,32 +107,37 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.r_[0, common["count"].to_numpy()]
         numbers, log_counts = np.arange(len(counts)), np.log10(counts + 1)
-        inputs = np.where(numbers < n_network, numbers, RARE).astype(np.int32)
+        inputs = np.where(numbers < n_network, numbers, RARE).astype(np.min_scalar_type(n_network))
         among_rare = np.where(inputs == RARE, log_counts - rare, 0)
-        for batch in sliced(batches, budget=BATCH_BYTES):
+
+        def from_counts(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
             tokens, lengths, uncommon = _numbered(batch["text"], common["word"])
             starts = offsets_of(lengths)[:-1]
-            likelihoods = network.log_likelihoods(inputs[tokens], lengths) / np.log(10)
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_tokens": lengths,
                 "n_known": np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
                 "unigram_score": np.add.reduceat(log_counts[tokens], starts) - lengths * everything,
-                "score": likelihoods + np.add.reduceat(among_rare[tokens], starts),
+                "rare_score": np.add.reduceat(among_rare[tokens], starts),
                 "uncommon": list_column(uncommon, np.add.reduceat(tokens == 0, starts, dtype=int)),
             }
-            yield pa.record_batch(columns)
-
-    # So far the uncommon words count as unseen. The join adds what their true counts make of them.
-    partly = stored(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(
-            scored,
-            "doc_id long, n_tokens long, n_known long, unigram_score double, score double, "
-            "uncommon array<binary>",
-        )
-        .withColumn("row", F.monotonically_increasing_id())
+            return pa.record_batch(columns), inputs[tokens]
+
+        looked_up = map(from_counts, sliced(batches, budget=LOOKUP_BYTES))
+        while gathered := list(islice(looked_up, LOOKUPS_PER_RUN)):
+            parts, tokens = zip(*gathered, strict=True)
+            rows = pa.concat_batches(parts)
+            logs = network.log_likelihoods(np.concatenate(tokens), rows["n_tokens"].to_numpy())
+            yield rows.append_column("network_score", pa.array(logs / np.log(10)))
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        scored,
+        "doc_id long, n_tokens long, n_known long, unigram_score double, rare_score double, "
+        "uncommon array<binary>, network_score double",
     )
+    with preferring(docs.sparkSession, SMALL_BATCHES):
+        partly = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    # So far the uncommon words count as unseen. The join adds what their true counts make of them.
     uncommon = partly.select("row", F.explode("uncommon").alias("word"))
     gains = (
         join_salted(uncommon, model.counts, "word", "inner", uncommon)
@@ -140,7 +150,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         (F.col("unigram_score") + gain).alias("unigram_score"),
-        (F.col("score") + gain).alias("score"),
+        (F.col("network_score") + F.col("rare_score") + gain).alias("score"),
     )
 
 
@@ -160,7 +170,7 @@ def _numbered(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, budget=BATCH_BYTES):
+    for batch in sliced(batches, budget=LOOKUP_BYTES):
         words, _ = _words(batch["text"])
         yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
         yield pa.record_batch({"word": [END_WORD], "count": [len(batch)]})
@@ -172,13 +182,14 @@ def _train_and_average(docs: DataFrame, network: Gru, words: pa.Array) -> Gru:
 
     def weighted_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy = deepcopy(network)
-        streams = (_numbered(b["text"], words)[0] for b in sliced(batches, budget=BATCH_BYTES))
+        streams = (_numbered(b["text"], words)[0] for b in sliced(batches, budget=LOOKUP_BYTES))
         if seen := copy.train(streams):
             vector = seen * np.r_[1, copy.weights - network.weights]
             yield vector_rows(np.resize(vector, (height, WEIGHTS_PER_ROW)))
 
     steps = docs.select("text").mapInArrow(weighted_steps, "position long, vector array<float>")
-    sums = sum_vectors(steps, WEIGHTS_PER_ROW).toArrow()
+    with preferring(docs.sparkSession, SMALL_BATCHES):
+        sums = sum_vectors(steps, WEIGHTS_PER_ROW).toArrow()
     total = matrix_of(sums, height, WEIGHTS_PER_ROW).ravel()
     averaged = deepcopy(network)
     averaged.weights += total[1 : len(network.weights) + 1] / max(total[0], 1)
