@@ -8,7 +8,7 @@ from travel_mart.llm.frames import stored
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir: Path):
-    folder = data_dir / "sf0.01"
+    folder = data_dir / "sf0.1"
     item = pq.read_table(folder / "benchmark.parquet")["text"][0].as_py()
     clean = {n: prose(n, 300) for n in range(60)} | {None: prose(99, 300), 60: prose(60, 20_000)}
     # The junk, the copies, the leak and the address are made up.

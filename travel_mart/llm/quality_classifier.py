@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from travel_mart.llm import measures
 from travel_mart.llm.frames import bounded_sample, let, text_or_empty, unused_name, with_computed
 from travel_mart.llm.measures import count_of, repeats, share
-from travel_mart.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from travel_mart.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, with_jittered_copies
 
 ACCEPTED_FROM = 0.5
 
@@ -68,7 +68,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
         .sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     )
     features = {name: examples[name].to_numpy() for name in examples.column_names[2:]}
-    return fit_rule_ensemble(features, examples["quality"].to_numpy())
+    return fit_rule_ensemble(*with_jittered_copies(features, examples["quality"].to_numpy()))
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, name: str = "score") -> DataFrame:

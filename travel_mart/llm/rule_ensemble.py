@@ -74,6 +74,23 @@ def fit_rule_ensemble(
     return RuleEnsemble(intercept, {r: w for r, w in zip(rules, weights, strict=True) if w})
 
 
+def with_jittered_copies(
+    features: Mapping[str, np.ndarray], labels: np.ndarray, rows: int = 1500
+) -> tuple[Mapping[str, np.ndarray], np.ndarray]:
+    """Fill a small sample up with copies that are moved by about an interquartile range.
+
+    Many rules part a few examples by a hair. Only those with a wide margin part the copies too.
+    """
+    if not 0 < len(labels) < rows:
+        return features, labels
+    random = np.random.default_rng(0)
+    copied, filled = random.integers(0, len(labels), rows - len(labels)), {}
+    for name, values in features.items():
+        moves = random.normal(0, np.ptp(np.quantile(values, [0.25, 0.75])), len(copied))
+        filled[name] = np.concatenate([values, values[copied] + moves])
+    return filled, np.concatenate([labels, labels[copied]])
+
+
 def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
     """Minimise the mean log loss plus ``penalty`` times the weights' absolute sum.
 
