@@ -4,8 +4,8 @@
    of each set, and leaves a small share of the corpus for the later steps.
 2. Equal sets are reduced to one, so a group of copies costs no more than one document.
 3. The sets are put in one global order, from their most to their least frequent shingle.
-4. Similar sets share one of their rarest shingles. Each set moves to the home of one such shingle,
-   crowded homes are cut into blocks, and blocks meet only if their homes share a rare shingle.
+4. Similar sets share one of their rarest shingles. Each set has its home at one such shingle,
+   crowded homes are cut into blocks, and a set visits only homes that hold one of its rare ones.
 5. Where two blocks meet, one is stored in a prefix tree and the other walks it. Only each set's
    number of links and a spanning forest leave the task, never the pairs.
 
@@ -190,7 +190,7 @@ def _meetings(ordered: DataFrame, block_shingles: int) -> DataFrame:
         "size",
         F.explode(F.slice("shingles", -F.col("n_rare"), F.col("n_rare"))).alias("shingle"),
     )
-    loads = (
+    loads = stored(
         rare.groupBy("shingle")
         .agg(F.count("*").alias("sets"), F.sum(F.col("size") + SET_OVERHEAD).alias("load"))
         .where(F.col("sets") > 1)
@@ -207,21 +207,18 @@ def _meetings(ordered: DataFrame, block_shingles: int) -> DataFrame:
             F.collect_list("shingle").alias("rare"),
         )
     )
-    held = homes.select(F.explode("rare").alias("shingle"), "home", "blocks").distinct()
-    neighbours = (
-        held.join(held.toDF("shingle", "other_home", "other_blocks"), "shingle")
-        .select("home", "other_home", "other_blocks")
-        .distinct()
-    )
+    sought = homes.select("set_id", "home", "blocks", F.explode("rare").alias("shingle"))
+    held = sought.selectExpr("shingle", "home AS other_home", "blocks AS other_blocks").distinct()
+    visits = join_salted(sought, stored(held), "shingle", "inner", sought).drop("shingle")
 
     def block(home: str, number: Column) -> Column:
         return F.struct(F.col(home).alias("home"), number.alias("number"))
 
     own = block("home", F.pmod(F.xxhash64("set_id"), "blocks"))
     other = block("other_home", F.col("other_number"))
-    visits = join_salted(homes.drop("rare"), neighbours, "home", "inner", homes)
     return (
-        visits.join(ordered, "set_id")
+        visits.distinct()
+        .join(ordered, "set_id")
         .withColumn("other_number", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
         .select(
             F.least(own, other).alias("low_block"),
