@@ -69,7 +69,7 @@ def test_an_empty_table_stays_empty(spark):
         ("<table><tr><td><p>side<td><p>the story<table><tr><td>1<td>2", ["the story", *"12"]),
         ("<body><div><p>side</div><div><p>the story</div>", ["the story"]),
         ("<body><div>one</div><div>and the other</div>", ["one", "and the other"]),
-        ("<h1>T</h1><div class=a><p>the story</div><div class=b>a longer reply", ["T", "the story"]),
+        ("<h1>T</h1><div class=a><p>a story</div><div class=b>a longer reply", ["T", "a story"]),
         ("<div class=a>one<div class=b>box</div>two<div class=c>reply", ["one", "box", "two"]),
         ("<article><h1>T</h1>x</article><div class=b>a far longer reply", ["T", "x"]),
         ("<p>cut off <a href='", ["cut off"]),
