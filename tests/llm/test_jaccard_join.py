@@ -13,7 +13,7 @@ from tests.llm.corpus import (
     with_odd_rows,
     words_of,
 )
-from travel_mart.llm import set_trie
+from travel_mart.llm import jaccard_join, set_trie
 from travel_mart.llm.jaccard_join import similarity_classes
 
 
@@ -58,6 +58,21 @@ def test_cutting_crowded_homes_into_blocks_and_salting_loses_no_link(spark, larg
     assert as_bag(found.collect()) == as_bag(brute_force(rows, 5, 80))
 
 
+def test_a_crowd_of_close_copies_is_not_compared_with_itself(spark, monkeypatch):
+    close = [edited(prose(6, 300), seed, 2) for seed in range(200)]
+    strays = [edited(prose(6, 300), seed, edits) for seed, edits in enumerate((5, 6, 7))]
+    rows, meetings, copies = with_odd_rows([*close, *strays]), jaccard_join._meetings, []
+
+    def counted(*tables):
+        copies.append((result := meetings(*tables)).count())
+        return result
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counted)
+    found = similarity_classes(documents(spark, rows), 5, 80, block_shingles=2500)
+    assert as_bag(found.collect()) == as_bag(brute_force(rows, 5, 80))
+    assert 0 < sum(copies) < 4 * len(rows)
+
+
 def test_a_similarity_of_nothing_is_refused(spark):
     with pytest.raises(ValueError):
         similarity_classes(documents(spark, []), percent=0)

@@ -6,7 +6,9 @@
 3. The sets are put in one global order, from their most to their least frequent shingle.
 4. Similar sets share one of their rarest shingles. Each set has its home at one such shingle,
    crowded homes are cut into blocks, and a set visits only homes that hold one of its rare ones.
-5. Where two blocks meet, one is stored in a prefix tree and the other walks it. Only each set's
+5. In a crowd, the sets that lie close to its common core provably all link with each other. Such a
+   clique gets a home of its own, whose blocks meet other homes but never each other.
+6. Where two blocks meet, one is stored in a prefix tree and the other walks it. Only each set's
    number of links and a spanning forest leave the task, never the pairs.
 
 Shingles are known by 64-bit hashes, so the join is exact unless two within a pair of texts collide.
@@ -32,7 +34,7 @@ from travel_mart.llm.arrays import (
     ranges,
     sliced,
 )
-from travel_mart.llm.frames import keyed_texts, occurring_once, stored
+from travel_mart.llm.frames import attach, keyed_texts, occurring_once, stored
 from travel_mart.llm.set_trie import SetTrie
 from travel_mart.llm.words import split_words
 from travel_mart.operators.graphs import connected_components
@@ -69,13 +71,15 @@ def similarity_classes(
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    meetings = _meetings(stored(_in_frequency_order(distinct, percent)), block_shingles)
-    links = stored(
-        meetings.groupBy("low_block", "high_block").applyInArrow(
-            lambda meeting: _join_blocks(meeting, percent),
-            "set_id long, first_id long, linked_id long, n_links long",
-        )
+    ordered = stored(_in_frequency_order(distinct, percent))
+    homes = _homes(ordered)
+    cliques = _cliques(ordered, homes.where(F.col("home.load") > block_shingles), percent)
+    meetings = _meetings(ordered, _in_blocks(homes, cliques, block_shingles))
+    compared = meetings.groupBy("low_block", "high_block").applyInArrow(
+        lambda meeting: _join_blocks(meeting, percent),
+        "set_id long, first_id long, linked_id long, n_links long",
     )
+    links = stored(compared.unionByName(_links_within(cliques)))
     members = hopeful.select("doc_id", "size", "digest")
     classed = join_salted(members, _class_of_each_set(distinct, links), "digest", "inner", members)
     alone = sets.where(F.col("digest").isNull()).withColumns(
@@ -183,33 +187,87 @@ def _in_frequency_order(distinct: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _meetings(ordered: DataFrame, block_shingles: int) -> DataFrame:
-    """A copy of each set for every pair of ``low_block`` and ``high_block`` that it is part of."""
+def _homes(ordered: DataFrame) -> DataFrame:
+    """Each set's ``rare`` shingles that are rare in another too, and the busiest as ``home``."""
     rare = ordered.select(
         "set_id",
-        "size",
+        (F.col("size") + SET_OVERHEAD).alias("weight"),
         F.explode(F.slice("shingles", -F.col("n_rare"), F.col("n_rare"))).alias("shingle"),
     )
     loads = stored(
         rare.groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.sum(F.col("size") + SET_OVERHEAD).alias("load"))
+        .agg(F.count("*").alias("sets"), F.sum("weight").alias("load"))
         .where(F.col("sets") > 1)
     )
     # The busiest rare shingle is the one that most of a group of near copies can agree on.
     busiest = F.max(F.struct("load", "shingle"))
-    homes = stored(
+    return stored(
         join_salted(rare, loads, "shingle", "inner", rare)
         .repartition("set_id")
-        .groupBy("set_id")
-        .agg(
-            busiest["shingle"].alias("home"),
-            F.ceil(busiest["load"] / block_shingles).alias("blocks"),
-            F.collect_list("shingle").alias("rare"),
-        )
+        .groupBy("set_id", "weight")
+        .agg(busiest.alias("home"), F.collect_list("shingle").alias("rare"))
     )
-    sought = homes.select("set_id", "home", "blocks", F.explode("rare").alias("shingle"))
+
+
+def _cliques(ordered: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Those sets of the ``crowded`` homes that link with all others of their ``clique``.
+
+    A crowd's core is the shingles that most of its sets have, so it is under twice their mean size.
+    Sets with a and b of its c shingles overlap by a + b - c at least. A set is in the clique if its
+    half of that, a - c / 2, covers its half of the overlap that a link needs.
+    """
+    columns = ["set_id", "first_id", "copies"]
+    if crowded.isEmpty():
+        return ordered.select(*columns, F.lit(None).cast("long").alias("clique")).limit(0)
+    # A near copy that lacks the busiest shingle finds its crowd through its other rare ones.
+    sought = crowded.select("set_id", "home", F.explode("rare").alias("shingle"))
+    leaders = stored(sought.groupBy("shingle").agg(F.max("home").alias("leader")))
+    crowd = F.xxhash64(F.max("leader")).alias("clique")
+    chosen = attach(sought, leaders, "shingle").groupBy("set_id").agg(crowd)
+    crowds = stored(ordered.join(chosen, "set_id").select(*columns, "size", "shingles", "clique"))
+
+    headcounts = stored(crowds.groupBy("clique").agg(F.count("*").alias("sets")))
+    entries = crowds.select("clique", F.explode("shingles").alias("shingle"))
+    cores = stored(
+        attach(entries.groupBy("clique", "shingle").count(), headcounts, "clique")
+        .where(2 * F.col("count") > F.col("sets"))
+        .groupBy("clique")
+        .agg(F.collect_list("shingle").alias("core"))
+    )
+    in_core = F.size(F.array_intersect("shingles", "core")).cast("long")
+    is_close = (100 + percent) * (2 * in_core - F.array_size("core")) >= 2 * percent * F.col("size")
+    return stored(attach(crowds, cores, "clique").where(is_close).select(*columns, "clique"))
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    """What :func:`_join_blocks` would find inside each clique, from its totals alone."""
+    totals = cliques.groupBy("clique").agg(
+        F.min("first_id").alias("linked_id"), F.sum("copies").alias("rows")
+    )
+    return attach(cliques, totals, "clique").select(
+        "set_id", "first_id", "linked_id", (F.col("rows") - F.col("copies")).alias("n_links")
+    )
+
+
+def _in_blocks(homes: DataFrame, cliques: DataFrame, block_shingles: int) -> DataFrame:
+    """Each set's final ``home``, which is its ``clique`` if it has one, and that home's blocks."""
+    settled = homes.join(cliques.select("set_id", "clique"), "set_id", "left").withColumn(
+        "home", F.coalesce("clique", "home.shingle")
+    )
+    blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+    divided = stored(settled.groupBy("home").agg(blocks).where(F.col("blocks") > 1))
+    return stored(attach(settled, divided, "home").fillna({"blocks": 1}))
+
+
+def _meetings(ordered: DataFrame, homes: DataFrame) -> DataFrame:
+    """A copy of each set for every pair of ``low_block`` and ``high_block`` that it is part of."""
+    sought = homes.select("set_id", "home", "clique", "blocks", F.explode("rare").alias("shingle"))
     held = sought.selectExpr("shingle", "home AS other_home", "blocks AS other_blocks").distinct()
-    visits = join_salted(sought, stored(held), "shingle", "inner", sought).drop("shingle")
+    visits = (
+        join_salted(sought, stored(held), "shingle", "inner", sought)
+        .where(~F.col("clique").eqNullSafe(F.col("other_home")))
+        .drop("shingle", "clique")
+    )
 
     def block(home: str, number: Column) -> Column:
         return F.struct(F.col(home).alias("home"), number.alias("number"))
