@@ -59,14 +59,24 @@ def newest_passengers(entries: DataFrame) -> DataFrame:
 
 
 def newest_flights(records: DataFrame) -> DataFrame:
-    """Each booked flight as it was last sent. Ties go to the greatest raw fields.
+    """Each booked flight as it was last sent. Ties go to the greatest raw fields."""
+    return typed_flights(newest_flight_entries(records))
+
+
+def newest_flight_entries(records: DataFrame) -> DataFrame:
+    """Each booked flight's newest entry: ``flight_id``, ``event_ts`` and the raw fields.
 
     A flight is sent with every booking on it, so equal entries are combined before any is hashed.
     """
     booked = product_entries(records, *FLIGHT_COLUMNS).where(F.array_size("ucis") > 0)
     variants = booked.groupBy(*FLIGHT_COLUMNS).agg(F.max("event_ts").alias("event_ts"))
     keyed = variants.select(flight_key().alias("flight_id"), "event_ts", *FLIGHT_COLUMNS)
-    newest = greatest_per_key(keyed, ["flight_id"]).drop("event_ts")
-    return newest.withColumnsRenamed(FLIGHT_COLUMNS).withColumns(
+    return greatest_per_key(keyed, ["flight_id"])
+
+
+def typed_flights(entries: DataFrame) -> DataFrame:
+    """Flight entries with the column names and parsed times of staged flights."""
+    named = entries.drop("event_ts").withColumnsRenamed(FLIGHT_COLUMNS)
+    return named.withColumns(
         {name: flight_time(F.col(name)) for name in ("arrival_ts", "departure_ts")}
     )

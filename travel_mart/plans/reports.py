@@ -76,8 +76,12 @@ def publish(warehouse: Warehouse, name: str, totals: DataFrame, groups: Sequence
 def publish_reports(
     warehouse: Warehouse, period: Period | None = None, market: Market = HOME
 ) -> Reports:
-    """Rewrite both reports from one pass: the demography is the season report added up."""
-    totals = materialize(_calendar_totals(warehouse, period, market))
+    """Rewrite both reports from one pass over the history."""
+    return publish_totals(warehouse, materialize(_calendar_totals(warehouse, period, market)))
+
+
+def publish_totals(warehouse: Warehouse, totals: DataFrame) -> Reports:
+    """Write stored totals as both reports: the demography is the season report added up."""
     measures = [name for name in totals.columns if name not in CALENDAR_GROUPS]
     per_country = totals.groupBy(COUNTRY).agg(*[F.sum(name).alias(name) for name in measures])
     return Reports(

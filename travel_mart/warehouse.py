@@ -78,6 +78,10 @@ TABLES = {
     "top_country_totals": _REPLACED_PER_BATCH,
     "season_report_bookings": _LATEST_PER_BOOKING,
     "season_report_totals": _REPLACED_PER_BATCH,
+    "report_totals": _REPLACED_PER_BATCH,
+    # The feed's newest entry for each flight and passenger, which no late message may overrule.
+    "newest_sent_flights": Layout("derived", key=("flight_id",)),
+    "newest_sent_passengers": Layout("derived", key=("uci",)),
     # Statuses that the streams hold back until their flight and passenger are loaded.
     "daily_counts_waiting": _REPLACED_PER_BATCH,
     "season_report_waiting": _REPLACED_PER_BATCH,
