@@ -84,6 +84,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     people = list(dict.fromkeys(UCIS))
     legs = [_leg(*leg) for leg in ITINERARY]
     transfers = [booking("TRANSFERS", leg["flight_id"]) for leg in legs]
+    lapsed = [booking("LAPSED", "unstored", time=time) for time in ("2023-12-31 23:59:59", None)]
 
     records = [_record(random, sent[:12] + sent[-4:]) for _ in range(200)]
     records += records[:20]
@@ -98,7 +99,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "passengers": [_stored_passenger(random, uci) for uci in people if uci not in people[3:6]],
         "staged_passengers": [_stored_passenger(random, uci) for uci in people[5::2]],
-        "flight_bookings": history + history[:100] + transfers,
+        "flight_bookings": history + history[:100] + transfers + lapsed,
         "staged_bookings": list({tuple(row.values()): row for row in staged}.values()),
         "booking_events": [_message(random, n, *record) for n, record in enumerate(records)],
         "booking_lines": [

@@ -1,5 +1,6 @@
-"""Knowing what the stored tables hold, and keeping the status history short."""
+"""Knowing what the stored tables hold, and keeping in them only what is still needed."""
 
+import logging
 from datetime import date
 from functools import reduce
 
@@ -11,7 +12,8 @@ from travel_mart import schemas
 from travel_mart.functions.times import moment
 from travel_mart.operators.skew import join_lookup
 from travel_mart.plans.history import latest_statuses
-from travel_mart.scratch import materialize
+from travel_mart.plans.loads import pending_batches
+from travel_mart.scratch import materialize, materialize_counting
 from travel_mart.warehouse import Place, Warehouse
 
 PROFILED_TABLES = ("airports", "flights", "passengers", "flight_bookings")
@@ -19,6 +21,10 @@ PROFILED_TABLES = ("airports", "flights", "passengers", "flight_bookings")
 VALUE = schemas.struct(
     text=schemas.STRING, whole=schemas.LONG, real=schemas.DOUBLE, time=schemas.TIME
 )
+# The tables that name passengers, in the order of erasure, each with its staged table.
+PERSONAL_TABLES = {"passengers": "staged_passengers", "flight_bookings": "staged_bookings"}
+
+log = logging.getLogger(__name__)
 
 
 def profile_stored_tables(spark: SparkSession, location: Place) -> DataFrame:
@@ -79,6 +85,56 @@ def archive_flown_history(spark: SparkSession, location: Place, before: date | s
     return reduce(DataFrame.union, labelled)
 
 
+def erase_lapsed_passengers(spark: SparkSession, location: Place, before: date | str) -> DataFrame:
+    """Delete the passengers whose last booking event and last departure lie before a day.
+
+    Their rows go from ``passengers`` and then from the history, so a stopped run finds them again.
+    Passengers who are staged, or have no known time at all, stay. Returns each erased ``uci`` with
+    its ``last_activity`` and what this run deleted.
+
+    Files that earlier runs wrote are not removed. To finish the erasure, remove the folders that
+    ``list_unused_folders`` names with one version kept, and any files the tables were taken from.
+    """
+    warehouse = Warehouse.at(spark, location)
+    history = warehouse.table("flight_bookings").read()
+    departures = warehouse.read("flights").select("flight_id", "departure_ts")
+    named = history.where(F.col("uci").isNotNull())
+    stored = warehouse.read("passengers").select("uci", F.lit(True).alias("passenger_deleted"))
+    lapsed, count = materialize_counting(
+        join_lookup(named, departures, "flight_id", "left", sized_by=history)
+        .groupBy("uci")
+        .agg(
+            F.max(F.greatest("event_ts", "departure_ts")).alias("last_activity"),
+            F.count("*").alias("booking_rows_deleted"),
+        )
+        .where(F.col("last_activity") < moment(before))
+        .join(_staged_ucis(warehouse), "uci", "left_anti")
+        .join(stored.distinct(), "uci", "left")
+        .fillna({"passenger_deleted": False})
+        .select("uci", "last_activity", "passenger_deleted", "booking_rows_deleted")
+    )
+    marks = lapsed.select("uci", F.lit(True).alias("is_lapsed"))
+    for table in map(warehouse.table, PERSONAL_TABLES):
+        if count:
+            rows = table.read()
+            marked = join_lookup(rows, marks, "uci", "left", sized_by=rows)
+            table.replace(marked.where("is_lapsed IS NULL").select(*rows.columns))
+            table.free_earlier_versions()
+        if left := table.unused_folders(keep_versions=1):
+            log.warning("%s: %d unused folders may hold erased rows", table.folder, len(left))
+    return lapsed
+
+
+def _staged_ucis(warehouse: Warehouse) -> DataFrame:
+    """The passengers of the latest staged batch and of all that wait to be merged."""
+    batches = [warehouse.read("passengers").limit(0)]
+    for name, staged in PERSONAL_TABLES.items():
+        if warehouse.has(staged):
+            waiting = pending_batches(warehouse, staged, warehouse.table(name).marks)
+            batches += [batch for batch, _ in waiting] or [warehouse.read(staged)]
+    return reduce(DataFrame.union, [batch.select("uci") for batch in batches]).distinct()
+
+
 def _cells(table: str, rows: DataFrame) -> DataFrame:
     """A row per value, and one that counts for nothing per column, so that empty tables appear."""
 

@@ -35,3 +35,15 @@ SELECT CASE WHEN departure_ts < TIMESTAMP '2024-07-01' AND (uci IS NULL OR row_n
     uci, flight_id, booking_status, event_ts
 FROM flight_bookings LEFT JOIN flights USING (flight_id)
 """
+
+LAPSED_PASSENGERS = """
+WITH staged AS (SELECT uci FROM staged_passengers UNION SELECT uci FROM staged_bookings),
+activity AS (
+    SELECT uci, max(greatest(event_ts, departure_ts)) AS last_activity, count(*) AS booking_rows
+    FROM flight_bookings LEFT JOIN flights USING (flight_id) WHERE uci IS NOT NULL GROUP BY uci
+)
+SELECT uci, last_activity,
+    EXISTS (SELECT 1 FROM passengers WHERE passengers.uci = activity.uci) AS passenger_deleted,
+    booking_rows AS booking_rows_deleted
+FROM activity ANTI JOIN staged USING (uci) WHERE last_activity < TIMESTAMP '2024-01-01'
+"""

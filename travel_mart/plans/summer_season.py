@@ -10,6 +10,7 @@ from travel_mart.warehouse import Place
 
 START, END = "2024-03-01", "2024-09-30"
 FLOWN_BEFORE = "2024-07-01"
+RETAINED_FROM = "2024-01-01"
 
 
 def season_report(spark: SparkSession, location: Place) -> DataFrame:
@@ -35,3 +36,8 @@ def pace_at_the_close(spark: SparkSession, location: Place) -> DataFrame:
 def archive_earlier_flights(spark: SparkSession, location: Place) -> DataFrame:
     """Archive the superseded statuses of the flights before the season's last quarter."""
     return housekeeping.archive_flown_history(spark, location, FLOWN_BEFORE)
+
+
+def erase_earlier_passengers(spark: SparkSession, location: Place) -> DataFrame:
+    """Erase the passengers who have neither booked nor flown since the season's year began."""
+    return housekeeping.erase_lapsed_passengers(spark, location, RETAINED_FROM)

@@ -139,7 +139,11 @@ class Table:
         """Empty the table and free what this run wrote to it."""
         if self.current.parts:
             self._commit("clear", [], self.current.fields)
-            self._free(keep_versions=1)
+            self.free_earlier_versions()
+
+    def free_earlier_versions(self) -> None:
+        """Free what this run wrote to the table and the current version does not need."""
+        self._free(keep_versions=1)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, with at most one per key. New columns widen the table; absent ones are null.
