@@ -26,6 +26,8 @@ from travel_mart.plans import (
 from travel_mart.streaming import ingest, ingest_sql
 from travel_mart.streaming import reports as live_reports
 from travel_mart.streaming import reports_sql as live_reports_sql
+from travel_mart.streaming import runs as live_runs
+from travel_mart.streaming import runs_sql as live_runs_sql
 
 STATED_IN_SQL = {
     staging.read_booking_records: staging_sql.RECORD_OUTLINES,
@@ -57,6 +59,7 @@ STATED_IN_SQL = {
     history.passenger_history: history_sql.PASSENGER_VERSIONS,
     housekeeping.profile_stored_tables: housekeeping_sql.COLUMN_PROFILES,
     summer_season.archive_earlier_flights: housekeeping_sql.HISTORY_AND_ARCHIVE,
+    summer_season.erase_earlier_passengers: housekeeping_sql.LAPSED_PASSENGERS,
     reports.report_country_weekday_season: reports_sql.SEASON_REPORT,
     reports.report_country_demography: reports_sql.DEMOGRAPHY_REPORT,
     reports.confirmed_trips: reports_sql.CONFIRMED_TRIPS,
@@ -89,4 +92,5 @@ STATED_IN_SQL = {
     live_reports.stream_closed_day_counts: live_reports_sql.CLOSED_DAY_COUNTS,
     live_reports.stream_top_country: live_reports_sql.TOP_COUNTRY_PER_DAY,
     live_reports.stream_season_report: reports_sql.SEASON_REPORT,
+    live_runs.stream_warehouse_run: live_runs_sql.SEASON_REPORT_AFTER_FEED,
 }

@@ -24,7 +24,7 @@ from tests.stated import STATED_IN_SQL
 from tests.support import assert_matches_sql, read_csv, rows_of, stopped_at
 from travel_mart.plans import loads, upkeep
 from travel_mart.plans.trips import HOME, Market
-from travel_mart.streaming import ingest, reports
+from travel_mart.streaming import ingest, reports, runs
 from travel_mart.streaming.history import follow_history
 from travel_mart.streaming.runner import Pace
 
@@ -42,6 +42,8 @@ A, B, C = [{"uci": "A"}], [{"uci": "B"}], [{"uci": "C"}]
         (reports.stream_top_country, "booking_events", "top_country_per_day"),
         (reports.stream_daily_country_counts, "flight_bookings", "daily_country_counts"),
         (reports.stream_season_report, "flight_bookings", "season_report_totals"),
+        (runs.stream_warehouse_run, "booking_events", "newest_sent_passengers"),
+        (runs.stream_warehouse_run, "booking_events", "report_totals"),
     ],
 )
 def test_batches_and_a_failure_in_one_do_not_change_the_result(

@@ -13,6 +13,7 @@ from travel_mart.plans import (
     demand,
     estimates,
     history,
+    housekeeping,
     incremental,
     journeys,
     loads,
@@ -27,6 +28,7 @@ from travel_mart.plans import (
 from travel_mart.session import build_session
 from travel_mart.streaming import ingest
 from travel_mart.streaming import reports as live_reports
+from travel_mart.streaming import runs as live_runs
 
 JOB_MODULES = (
     runs,
@@ -42,8 +44,10 @@ JOB_MODULES = (
     network,
     estimates,
     models,
+    live_runs,
     ingest,
     live_reports,
+    housekeeping,
     upkeep,
 )
 JOB_SIGNATURE = ["spark", "location"]
