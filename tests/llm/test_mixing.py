@@ -11,6 +11,7 @@ from travel_mart.llm.mixing import (
     draw_mixture,
     even_out,
     rake,
+    tempered_targets,
     with_profile,
 )
 
@@ -39,6 +40,30 @@ def test_related_dimensions_all_meet_their_targets(spark):
         assert sampled.tolist() == pytest.approx(wanted, abs=0.05)
 
 
+def test_each_of_many_sources_has_its_own_target(spark):
+    docs = spark.range(1000).selectExpr(
+        "id doc_id", "string(id) source", "'en' lang", "0 topic", "if(id < 500, 400, 100) n_tokens"
+    )
+    drawn = even_out(docs).orderBy("doc_id").toPandas()
+    assert drawn.probability.tolist() == pytest.approx([5 / 12] * 500 + [5 / 6] * 500)
+
+
+def test_raking_by_joins_gives_the_probabilities_of_raking_in_memory(spark):
+    sources = {"crawl": 900, "books": 400, "scarce": 1, None: 100, "blank": 0}
+    rows = [(s, lang, n * k) for s, n in sources.items() for lang, k in (("en", 3), ("de", 2))]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(rows) if row[:2] != ("scarce", "en")]
+    named = [dict(zip(["doc_id", "source", "lang", "n_tokens"], row)) for row in rows]
+    docs = spark.createDataFrame(pa.Table.from_pylist(named))
+    cells = count_cells(docs, ["source", "lang"])
+
+    def chances(local_cells):
+        drawn = draw_mixture(docs, cells, tempered_targets(cells), local_cells=local_cells)
+        return {(row.source, row.lang): row.probability for row in drawn.collect()}
+
+    by_joins = chances(0)
+    assert by_joins == pytest.approx(chances(100), abs=1e-9) and by_joins["scarce", "de"] == 1
+
+
 def test_a_scarce_value_is_taken_whole_and_the_others_make_up_for_it():
     chances = rake(np.array([10.0, 390.0, 600.0]), [np.arange(3)], [np.ones(3)], share=0.5)
     assert chances == pytest.approx([1, 245 / 390, 245 / 600])

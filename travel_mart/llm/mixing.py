@@ -2,8 +2,9 @@
 
 Weighting each dimension by itself misses the targets as soon as the dimensions are related, as when
 a source is mostly German. Iterative proportional fitting adjusts them in turn until all hold. It
-works on the token totals of cells, which Spark counts over all documents and whose number the
-targets bound. Each document is then drawn with the probability of its cell.
+works on the token totals of cells, which Spark counts over all documents. Cells that are counted
+to fit into memory are raked there, and any more by joins, with the same result. Each document is
+then drawn with the probability of its cell.
 """
 
 import logging
@@ -15,14 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travel_mart.llm.arrays import changes, runs, text_cuts
-from travel_mart.llm.frames import attach, stored, uniform, unused_name
+from travel_mart.llm.frames import STEP_SETTINGS, attach, stored, uniform, unused_name
 from travel_mart.llm.words import plain_words, split_words
+from travel_mart.scratch import materialize_counting, scratch_folder
+from travel_mart.session import preferring
+from travel_mart.sources.files import Location
 
 # Per column, the weight of each value written as text. None stands for null and all values unnamed.
-Targets = Mapping[str, Mapping[str | None, float]]
+# Any number of weights can be given as a table with one row of ``value`` and ``weight`` each.
+Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
 
 DIMENSIONS = ("source", "lang", "topic")
 MAX_SWEEPS, TOLERANCE = 2000, 1e-7
+# With three dimensions, so many cells are 128 MB of numbers.
+LOCAL_CELLS = 2_000_000
 KEYWORD_BYTES = 6
 
 log = logging.getLogger(__name__)
@@ -55,29 +62,19 @@ def count_cells(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return stored(docs.groupBy(*values).agg(tokens).toDF(*dimensions, "tokens"))
 
 
-def tempered_targets(cells: DataFrame, exponent: float = 0.5, named: int = 200) -> Targets:
-    """Targets that even out the corpus: each value weighs its tokens to the given power.
-
-    Each dimension names its ``named`` largest values. The others, with null, make up one long tail
-    that is weighed like a single value.
-    """
-    pairs = [F.struct(F.lit(n).alias("name"), F.col(n).alias("value")) for n in cells.columns[:-1]]
-    margins = stored(
-        cells.select(F.inline(F.array(*pairs)), "tokens")
-        .groupBy("name", "value")
-        .agg(F.sum("tokens").alias("tokens"))
-    )
-    total, targets = cells.agg(F.sum("tokens")).first()[0] or 0, {}
-    for name in cells.columns[:-1]:
-        values = margins.where((F.col("name") == name) & F.col("value").isNotNull()).drop("name")
-        tokens = dict(values.orderBy(F.desc("tokens"), "value").limit(named).collect())
-        tokens[None] = total - sum(tokens.values())
-        targets[name] = {value: count**exponent for value, count in tokens.items() if count}
-    return targets
+def tempered_targets(cells: DataFrame, exponent: float = 0.5) -> Targets:
+    """Targets that even out the corpus: every value, null too, weighs its tokens to this power."""
+    filled, weight = cells.where("tokens > 0"), F.pow(F.sum("tokens"), exponent).alias("weight")
+    return {n: filled.groupBy(F.col(n).alias("value")).agg(weight) for n in cells.columns[:-1]}
 
 
 def draw_mixture(
-    docs: DataFrame, cells: DataFrame, targets: Targets, share: float = 0.5, seed: int = 0
+    docs: DataFrame,
+    cells: DataFrame,
+    targets: Targets,
+    share: float = 0.5,
+    seed: int = 0,
+    local_cells: int = LOCAL_CELLS,
 ) -> DataFrame:
     """Set each row's ``probability`` and whether it is ``selected``, for ``share`` of all tokens.
 
@@ -88,16 +85,16 @@ def draw_mixture(
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    sizes, cell = [len(weights) + 1 for weights in targets.values()], F.lit(0).cast("long")
-    for name, size in zip(targets, sizes, strict=True):
-        cell = cell * size + _level(name, list(targets[name]))
-    totals = cells.groupBy(cell.alias("cell")).agg(F.sum("tokens")).toArrow().sort_by("cell")
-    codes, tokens = (column.to_numpy() for column in totals.columns)
-    weights = [np.array([0.0, *weights.values()]) for weights in targets.values()]
-    chances = rake(tokens.astype(float), np.unravel_index(codes, sizes), weights, share)
+    cell = F.xxhash64(*map(_level, targets))
+    members = stored(_with_weights(cells, cell, targets))
+    described = members.drop("cell", "tokens").columns
+    totals = members.groupBy(*described).agg(F.sum("tokens").alias("tokens"))
+    pools, count = materialize_counting(totals)
+    fit = _rake_in_memory if count <= local_cells else _rake_by_joins
+    chances = attach(members.select("cell", "pool"), fit(pools, len(targets), share), "pool")
 
     key, chance = unused_name(docs, "cell"), unused_name(docs, "chance")
-    table = docs.sparkSession.createDataFrame(pa.table({key: codes, chance: chances}))
+    table = stored(chances.select("cell", "chance")).toDF(key, chance)
     probability = F.coalesce(chance, F.lit(0.0))
     drawn = {"probability": probability, "selected": uniform(seed, "doc_id") < probability}
     return attach(docs.withColumn(key, cell), table, key).withColumns(drawn).drop(key, chance)
@@ -127,8 +124,7 @@ def rake(
             log_product += np.log(factors)[level]
         if gap < TOLERANCE:
             break
-    if gap > 0.01:
-        log.warning("The targets conflict; %.1f%% of the tokens miss them.", 100 * gap)
+    _warn_of_conflict(gap)
     return np.exp(np.minimum(log_product, 0)) * wanted
 
 
@@ -143,11 +139,92 @@ def _attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np
     return available.astype(float)
 
 
-def _level(name: str, values: list[str | None]) -> Column:
-    """The value's place among the named ones, counted from 1; else that of None, or 0."""
-    place = F.array_position(F.lit(values).cast("array<string>"), F.col(name).cast("string"))
-    unnamed = values.index(None) + 1 if None in values else 0
-    return F.when(place > 0, place).otherwise(unnamed)
+def _warn_of_conflict(gap: float) -> None:
+    if gap > 0.01:
+        log.warning("The targets conflict; %.1f%% of the tokens miss them.", 100 * gap)
+
+
+def _level(value: str | Column) -> Column:
+    """A 64-bit hash of the value as text. Null has one of its own."""
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.xxhash64(text.isNull(), text)
+
+
+def _with_weights(cells: DataFrame, cell: Column, targets: Targets) -> DataFrame:
+    """Each cell's level and weight per dimension. Cells that no target tells apart share a pool."""
+    levels = {f"level{n}": _level(name) for n, name in enumerate(targets)}
+    rows = cells.groupBy(cell, *levels.values()).sum("tokens").toDF("cell", *levels, "tokens")
+    for n, weights in enumerate(targets.values()):
+        if not isinstance(weights, DataFrame):
+            columns = [pa.array(list(weights), pa.string()), np.array([*weights.values()], float)]
+            weights = cells.sparkSession.createDataFrame(pa.table(columns, ["value", "weight"]))
+        level, weight = f"level{n}", f"weight{n}"
+        ((unnamed,),) = weights.where("value IS NULL").agg(F.sum("weight")).collect()
+        named = weights.select(_level("value"), F.col("weight").cast("double")).toDF(level, weight)
+        pooled = F.when(F.isnull(weight), _level(F.lit(None))).otherwise(F.col(level))
+        rows = attach(rows, stored(named), level).withColumns(
+            {level: pooled, weight: F.coalesce(weight, F.lit(float(unnamed or 0)))}
+        )
+    return rows.withColumn("pool", F.xxhash64(*levels))
+
+
+def _rake_in_memory(pools: DataFrame, dimensions: int, share: float) -> DataFrame:
+    table, levels, weights = pools.toArrow().sort_by("pool"), [], []
+    for n in range(dimensions):
+        values = np.unique_all(table[f"level{n}"].to_numpy())
+        levels.append(values.inverse_indices)
+        weights.append(table[f"weight{n}"].to_numpy()[values.indices])
+    chances = rake(table["tokens"].to_numpy().astype(float), levels, weights, share)
+    return pools.sparkSession.createDataFrame(pa.table({"pool": table["pool"], "chance": chances}))
+
+
+def _rake_by_joins(pools: DataFrame, dimensions: int, share: float) -> DataFrame:
+    """The steps of :func:`rake` with cells, margins and factors as tables."""
+    budget = share * (pools.agg(F.sum("tokens")).first()[0] or 0)
+    wanted = pools.where(" AND ".join(f"weight{n} > 0" for n in range(dimensions)))
+    goals = {f"level{n}": _goals(wanted, n, budget) for n in range(dimensions)}
+    rows = wanted.select("pool", "tokens", *goals, F.lit(0.0).alias("log_product"))
+    chance = F.exp(F.least("log_product", F.lit(0.0)))
+    drawn, goal, earlier = F.col("drawn"), F.col("goal"), None
+    log_factor = F.when(drawn > 0, F.log(goal / drawn)).otherwise(0.0).alias("log_factor")
+    for _ in range(MAX_SWEEPS):
+        gap, folder = 0.0, scratch_folder(pools.sparkSession)
+        for level, level_goals in goals.items():
+            margins = rows.groupBy(level).agg(F.sum(F.col("tokens") * chance).alias("drawn"))
+            margins = _written(margins.join(level_goals, level), folder / f"margins-{level}")
+            ((missed,),) = margins.agg(F.sum(F.abs(drawn - goal))).collect()
+            gap = max(gap, (missed or 0) / max(budget, 1))
+            scaled = attach(rows, margins.select(level, log_factor), level)
+            scaled = scaled.withColumn("log_product", F.col("log_product") + F.col("log_factor"))
+            rows = _written(scaled.drop("log_factor"), folder / f"cells-{level}")
+        if earlier:
+            earlier.remove()
+        earlier = folder
+        if gap < TOLERANCE:
+            break
+    _warn_of_conflict(gap)
+    return rows.select("pool", chance.alias("chance"))
+
+
+def _goals(pools: DataFrame, dimension: int, budget: float) -> DataFrame:
+    """The split of :func:`_attainable` as a table of each level's ``goal``."""
+    level, weight, available = f"level{dimension}", F.col(f"weight{dimension}"), F.col("available")
+    margins = stored(pools.groupBy(level, weight).agg(F.sum("tokens").alias("available")))
+    rate = 0.0
+    while True:
+        exhausted = available <= rate * weight
+        sums = F.sum(F.when(exhausted, available)), F.sum(F.when(~exhausted, weight))
+        taken, open_weight = margins.agg(*sums).first()
+        if not open_weight or (raised := (budget - (taken or 0)) / open_weight) <= rate:
+            return margins.select(level, F.least(available, rate * weight).alias("goal"))
+        rate = raised
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    """Like :func:`stored`, in a known folder that can be freed after the next sweep."""
+    with preferring(rows.sparkSession, STEP_SETTINGS):
+        rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
 def _profile(texts: pa.Array, topics: int) -> pa.Array:
