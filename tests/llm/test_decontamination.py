@@ -47,6 +47,31 @@ def test_an_excerpt_counts_but_a_loose_rewording_only_with_its_answer(spark):
     assert sorted(found) == [(1, 5, True), (3, 9, True), (4, 12, False)]
 
 
+def among_benchmark_words(words, seed):
+    """The words between others that weigh as much in the latent space."""
+    others = Random(seed).sample(" ".join(ITEMS).split(), 80)
+    return " ".join([*others[: seed % 41], *words, *others[40 + seed % 3 * 20 :]])
+
+
+def test_an_excerpt_is_found_at_every_offset_but_not_with_a_word_less(spark):
+    essay = prose(77, 300).split()
+    rows = [(at, among_benchmark_words(essay[at : at + 20], at)) for at in range(281)]
+    rows += [(1000 + at, " ".join(essay[at : at + 19])) for at in range(282)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [*ITEMS, " ".join(essay)]))
+    found = sorted(leaks.select("doc_id", "item_id").collect())
+    assert len(found) == 281 and found == [(at, 150) for at in range(281)]
+
+
+def test_short_items_are_found_whole_and_with_a_word_put_in(spark):
+    short = [[f"w{n}x{at}" for at in range(1 + n % 12)] for n in range(120)]
+    rows = [(n, among_benchmark_words(words, n)) for n, words in enumerate(short)]
+    longer = {n: [*w[:4], "indeed", *w[4:]] for n, w in enumerate(short) if len(w) >= 10}
+    rows += [(120 + n, among_benchmark_words(words, n)) for n, words in longer.items()]
+    items = benchmark(spark, [*map(" ".join, short), *ITEMS])
+    found = sorted(find_leaks(documents(spark, rows), items).select("doc_id", "item_id").collect())
+    assert len(found) == len(rows) and found == [(n, n % 120) for n, _ in rows]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     report = contamination_report(documents(spark, [(1, ITEMS[0])]), benchmark(spark, []))
     assert [(row.contaminated, row.n_items) for row in report.collect()] == [(False, 0)]

@@ -4,6 +4,9 @@ Every document is cut into half-overlapping passages, which are compared with th
 latent semantic space. Closeness there only makes a candidate. It becomes a match if the longest
 common subsequence of words covers most of the item, or much of it with the item's answer close by.
 
+Short items are also compared with windows of half the length, where other words drown them less.
+No closeness is certain, so verbatim excerpts and whole short items are looked up by hash as well.
+
 The benchmark is taken in blocks of bounded size that go to the documents, so no text is shuffled.
 The space's terms are the block's words, as other words add nothing to a product with an item.
 """
@@ -11,6 +14,7 @@ The space's terms are the block's words, as other words add nothing to a product
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travel_mart.llm.arrays import numbers_in, owners_of, ranges, sliced
+from travel_mart.llm.arrays import GOLDEN, cuts, numbers_in, offsets_of, owners_of, ranges, sliced
 from travel_mart.llm.frames import stored
 from travel_mart.llm.latent_space import (
     PASSAGE_WORDS,
@@ -36,6 +40,7 @@ CLOSING_WORDS = 4
 # A rewording may be this much longer than the item.
 STRETCH = 1.5
 SIMILARITIES_AT_ONCE = 1 << 18
+EXCERPTS_AT_ONCE = 1 << 15
 MATCHES = "doc_id long, item_id long, cosine double, coverage double, has_answer boolean"
 
 
@@ -136,6 +141,39 @@ class Block:
         return text[max(start - int(before), 0) : start + PASSAGE_WORDS + int(after)].tolist()
 
 
+class Excerpts:
+    """Every run of ``length`` words of a block's items, and every shorter item whole, by hash."""
+
+    def __init__(self, block: Block, length: int):
+        terms = block.passages[block.passages != 0]
+        passages = owners_of(block.ends - block.starts)
+        widths = np.clip(block.lengths, 1, length)
+        counts = block.lengths - widths + 1
+        starts, widths = ranges(offsets_of(block.lengths)[:-1], counts), np.repeat(widths, counts)
+        self.by_width = []
+        for width in np.unique(widths).tolist():
+            starts, widths = starts[widths >= width], widths[widths >= width]
+            openings = _run_hashes(terms, starts, width)
+            hashes, homes = openings[widths == width], passages[starts[widths == width]]
+            # Sorts by hash, and keeps a run once for each item that has it.
+            _, kept = np.unique(np.c_[hashes, block.owners[homes]], axis=0, return_index=True)
+            self.by_width.append((width, np.unique(openings), hashes[kept], homes[kept]))
+
+    def find(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield, in bounded batches, where runs start and the items' passages that they open in."""
+        starts = np.flatnonzero(terms)
+        for width, openings, known, passages in self.by_width:
+            starts = starts[starts + width <= len(terms)]
+            hashes = _run_hashes(terms, starts, width)
+            opens = numbers_in(openings, hashes) > 0
+            starts, hashes = starts[opens], hashes[opens]
+            firsts = known.searchsorted(hashes)
+            counts = known.searchsorted(hashes, "right") - firsts
+            for cut in cuts(counts, EXCERPTS_AT_ONCE):
+                entries = ranges(firsts[cut], counts[cut])
+                yield np.repeat(starts[cut], counts[cut]), passages[entries]
+
+
 class Matcher:
     """Searches texts, given as term numbers end to end with their offsets, for a block's items."""
 
@@ -143,24 +181,44 @@ class Matcher:
         self.block, self.vectors, self.strictness = block, vectors, strictness
         queries = project(block.passages, vectors)
         norms = np.maximum(np.linalg.norm(queries, axis=1), 1e-9)
-        self.directions = (queries / norms[:, None]).T.copy()
-        self.least_weights = strictness.weight * norms
+        self.directions = queries / norms[:, None]
+        self.excerpts = Excerpts(block, strictness.excerpt)
+        self.searches = []
+        for width in (PASSAGE_WORDS // 2, PASSAGE_WORDS):
+            fitting = np.flatnonzero(block.ends - block.starts <= width)
+            least_weights = strictness.weight * norms[fitting]
+            self.searches.append((width, fitting, self.directions[fitting].T.copy(), least_weights))
 
     def candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Yield where a passage starts, a close passage of the benchmark, and their cosine."""
-        halves = terms.reshape(-1, STRIDE)
-        goes_on = np.ones(len(halves) + 1, bool)
-        goes_on[offsets // STRIDE] = False
-        at_once = max(SIMILARITIES_AT_ONCE // max(self.directions.shape), 1)
-        for first in range(0, len(halves), at_once):
-            sums = project(halves[first : first + at_once + 1], self.vectors)
-            passages = sums[:-1] + sums[1:]
-            along = passages @ self.directions
-            near, query = np.divmod(np.flatnonzero(along >= self.least_weights), along.shape[1])
-            cosines = along[near, query] / np.linalg.norm(passages[near], axis=1)
-            close = (cosines >= self.strictness.cosine) & goes_on[first + near + 1]
-            starts = (first + near[close]) * STRIDE
-            yield from zip(starts.tolist(), query[close].tolist(), cosines[close].tolist())
+        """Yield where a window starts, a passage of the benchmark to check, and their cosine."""
+        return chain(self.close(terms, offsets), self.verbatim(terms, offsets))
+
+    def close(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The half-overlapping windows of either length that are close to a passage."""
+        at_once = max(SIMILARITIES_AT_ONCE // max(self.directions.shape), 1) * STRIDE
+        for first in range(0, len(terms), at_once):
+            quarters = terms[first : first + at_once + STRIDE].reshape(-1, STRIDE // 2)
+            halves = project(quarters, self.vectors)
+            for width, passages, directions, least_weights in self.searches:
+                windows = halves[:-1] + halves[1:]
+                halves, along = windows[::2], windows @ directions
+                near, query = np.divmod(np.flatnonzero(along >= least_weights), along.shape[1])
+                cosines = along[near, query] / np.linalg.norm(windows[near], axis=1)
+                starts = first + near * (width // 2)
+                in_one_text = starts + width <= offsets[offsets.searchsorted(starts, "right")]
+                close = (cosines >= self.strictness.cosine) & in_one_text
+                yield from zip(*(c[close].tolist() for c in (starts, passages[query], cosines)))
+
+    def verbatim(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The windows in which an excerpt starts, whatever their cosine."""
+        for starts, passages in self.excerpts.find(terms):
+            last_windows = offsets[offsets.searchsorted(starts, "right")] - PASSAGE_WORDS
+            starts = np.minimum(starts - starts % STRIDE, last_windows)
+            starts, passages = np.unique([starts, passages], axis=1)
+            windows = project(terms[starts[:, None] + np.arange(PASSAGE_WORDS)], self.vectors)
+            norms = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
+            cosines = (windows * self.directions[passages]).sum(axis=1) / norms
+            yield from zip(starts.tolist(), passages.tolist(), cosines.tolist())
 
     def confirmed(self, terms: np.ndarray, offsets: np.ndarray) -> dict[tuple, tuple]:
         """By text and item: the best match's coverage, whether it has the answer, its cosine."""
@@ -223,6 +281,13 @@ def _search(docs: DataFrame, block: Block, strictness: Strictness, rank: int) ->
     return corpus.mapInArrow(matches, MATCHES)
 
 
+def _run_hashes(terms: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for skip in range(width):
+        hashes = hashes * GOLDEN + terms[skip:].take(starts).astype(np.uint64)
+    return hashes.view(np.int64)
+
+
 def _share_a_run(item: list[int], text: list[int], length: int) -> bool:
     def all_runs(terms: list[int]) -> Iterator[tuple]:
         return zip(*[terms[skip:] for skip in range(length)])
