@@ -81,6 +81,15 @@ def test_a_single_page_is_judged_by_itself(html, blocks):
     assert Template(None).article(Page(html)) == blocks
 
 
+@pytest.mark.parametrize("lead_words", [3, 60])
+@pytest.mark.parametrize("tags", [("main", "section"), ("main", "div"), ("div id=x", "section")])
+def test_a_lead_and_its_named_sections_are_one_article(tags, lead_words):
+    (outer, inner), lead, parts = tags, line(1, lead_words), [line(2, 40), line(3, 40)]
+    body = "".join(f"<{inner} class=part><div class=text><p>{p}</div></{inner}>" for p in parts)
+    html = f"<{outer}><h1>T</h1><p>{lead}</p>{body}<section class=comments><p>{line(4, 90)}"
+    assert Template(None).article(Page(html)) == ["T", lead, *parts]
+
+
 def test_a_class_that_an_outer_one_cuts_through_does_not_nest():
     template = Template([{"vector": 1, "members": [2, 4, 6]}, {"vector": 2, "members": [8, 10]}])
     assert template.walk([2, 8, 3, 10, 5, 4, 7, 6]) == ([8, 2, 4], set())

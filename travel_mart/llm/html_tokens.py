@@ -91,6 +91,9 @@ class Page:
         self._open, self._depths, self._unnamed = [Element()], Counter(), Counter()
         # Unnamed divisions: text that stands directly in one is a paragraph of what surrounds it.
         self._loose: set[int] = set()
+        # The containers in which a headline has stood so far, and those with other prose.
+        self._headed: set[int] = set()
+        self._led: set[int] = set()
         self._text, self._linked = [], 0
         pieces = iter([None] * 4 + _MARKUP.split(html))
         for _, closing, tag, attributes, text in zip(*[pieces] * 5, strict=True):
@@ -132,14 +135,22 @@ class Page:
             name = f"#{self._unnamed[parent.role]}"
         role = _hash(f"{tag} {name}", parent.role) & ~3
         self._unnamed[role], container = 0, parent.container
-        if not (parent.in_article or tag in ARTICLE_PARTS or (tag in DIVISIONS and not name)):
+        furniture = _furniture(tag, names, parent)
+        is_part = parent.in_article or (not furniture and self._continues_text(tag, parent))
+        if not (is_part or tag in ARTICLE_PARTS or (tag in DIVISIONS and not name)):
             self.outer[role], container = container, role
             if tag in DIVISIONS and not names:
                 self._loose.add(role)
-        furniture = _furniture(tag, names, parent)
-        in_article = parent.in_article or tag == "article"
+        in_article = is_part or tag == "article"
         return Element(tag, tag, role, container, furniture, parent.in_link, in_article)
 
+    def _continues_text(self, tag: str, parent: Element) -> bool:
+        """A section goes on from a headline or lead, and a division of ``main`` from both."""
+        headed, led = parent.container in self._headed, parent.container in self._led
+        if tag == "section":
+            return (headed or led) if parent.container else (headed and led)
+        return tag == "div" and parent.block == "main" and headed and led
+
     def _end(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
@@ -163,6 +174,8 @@ class Page:
                     element = element._replace(container=self.outer[element.role])
                 is_headline = element.furniture == "article header" and element.block == "h1"
                 prose = max(len(text) - self._linked, 0) * (is_headline or not element.furniture)
+                if prose:
+                    (self._headed if element.block == "h1" else self._led).add(element.container)
                 self.blocks.append(Block(len(self.tokens), text, prose, element))
                 self.tokens.append(_hash(text, element.role) | 1)
             self._text, self._linked = [], 0
