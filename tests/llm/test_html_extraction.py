@@ -52,6 +52,17 @@ def test_a_hosts_template_tells_the_article_from_unmarked_furniture(spark):
     assert {row.page_id: row.blocks for row in found} == dict(expected)
 
 
+def test_a_rare_layout_of_a_large_host_has_its_own_template(spark):
+    articles = [[line(50 * n + k, 40) for k in range(2 + n % 5)] for n in range(208)]
+    cases = [unmarked_page(n, paragraphs) for n, paragraphs in enumerate(articles[:200])]
+    notice = "<p>Prices may change without notice.</p>"
+    cases += [(f"<div class=shop><p>{'<p>'.join(a)}{notice}</div>", a) for a in articles[200:]]
+    rows = [(n, f"https://example.org/{n}", html) for n, (html, _) in enumerate(cases)]
+    found = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    assert [row.page_id for row in found] == list(range(208))
+    assert [row.page_id for row in found if row.blocks != cases[row.page_id][1]] == []
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 

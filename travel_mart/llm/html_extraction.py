@@ -8,6 +8,9 @@ most prose across the host.
 
 A vector is known by a hash that tasks can combine, and validity and slot sizes are sums as well. So
 every page of a host counts, yet no task ever holds a host's pages, only its template.
+
+A layout, known by the containers on its pages, may be too rare to shape its host's template. It is
+then treated as a host of its own.
 """
 
 from collections import Counter, defaultdict
@@ -37,7 +40,8 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_pages: int =
 
     Character references are decoded and white space inside a block becomes one space. A class is
     frequent on ``min_share`` of the host's pages, and a run of text only on ``min_pages`` too.
-    Pages with the same prose count once, so copies of an article do not make it template.
+    Pages with the same prose count once, so copies of an article do not make it template. A layout
+    with ``min_pages`` pages but less than ``min_share`` of its host's has a template of its own.
 
     Null or empty markup gives no blocks. Rows without a host in their ``url`` count as one host,
     and a host's only page is judged by itself. Of containers with equal prose the first wins. Every
@@ -45,27 +49,49 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_pages: int =
     """
     html = F.make_valid_utf8(text_or_empty("html")).alias("html")
     pages = pages.select("page_id", "url", _host().alias("host"), html)
-    templates = deduce_templates(pages, min_share, min_pages)
+    outlines = outline_pages(pages)
+    rare = rare_layouts(outlines, min_share, min_pages)
+    if not rare.isEmpty():
+        apart = attach(outlines.withColumn("layout", F.xxhash64("host", "layout")), rare, "layout")
+        apart = apart.where("is_rare").withColumn("host", F.col("layout"))
+        outlines = stored(outlines.unionByName(apart.drop("is_rare")))
+        layout = F.xxhash64("host", F.arrow_udf(_layouts, "long")("html"))
+        host = F.when(F.col("is_rare"), F.col("layout")).otherwise(F.col("host"))
+        pages = attach(pages.withColumn("layout", layout), rare, "layout")
+        pages = pages.select("page_id", "url", host.alias("host"), "html")
+    templates = deduce_templates(outlines.drop("layout"), min_share, min_pages)
     kind = dict(pages.dtypes)["page_id"]
     return attach(pages, templates, "host").mapInArrow(
         _articles, f"page_id {kind}, url string, blocks array<string>"
     )
 
 
-def deduce_templates(pages: DataFrame, min_share: float, min_pages: int) -> DataFrame:
-    """For each ``host``, its valid ``classes`` of tokens and the mean sizes of its ``slots``.
-
-    Both are frequent, so a template is no larger than its mean page divided by ``min_share``.
-    """
-    schema = ", ".join(["host long, page long", *[f"`{name}` array<long>" for name in OUTLINE]])
-    outlines = stored(
+def outline_pages(pages: DataFrame) -> DataFrame:
+    """The outline and ``layout`` of each page, once for all pages of a host with the same prose."""
+    lists = [f"`{name}` array<long>" for name in OUTLINE]
+    return stored(
         pages.select("host", "html")
-        .mapInArrow(_outlines, schema)
+        .mapInArrow(_outlines, ", ".join(["host long, page long, layout long", *lists]))
         .groupBy("host", "page")
-        .agg(F.min(F.struct(*OUTLINE)).alias("outline"))
+        .agg(F.min(F.struct(*OUTLINE, "layout")).alias("outline"))
         .select("host", "page", "outline.*")
     )
-    hosts = stored(outlines.groupBy("host").agg((F.count("*") * min_share).alias("quorum")))
+
+
+def rare_layouts(outlines: DataFrame, min_share: float, min_pages: int) -> DataFrame:
+    """Each ``layout``, hashed with its host, that has enough pages but misses the host's quorum."""
+    layouts = outlines.groupBy("host", "layout").count().where(F.col("count") >= min_pages)
+    rare = attach(layouts, _quorums(outlines, min_share), "host").where("count < quorum")
+    key = F.xxhash64("host", "layout").alias("layout")
+    return stored(rare.select(key, F.lit(True).alias("is_rare")))
+
+
+def deduce_templates(outlines: DataFrame, min_share: float, min_pages: int) -> DataFrame:
+    """For each ``host``, its valid ``classes`` of tokens and the mean sizes of its ``slots``.
+
+    Both are frequent, so a template is no larger than its mean page divided by ``min_share``.
+    """
+    hosts = _quorums(outlines, min_share)
     frequent = F.col("support") >= F.col("quorum")
 
     is_text = F.col("token") % 2 == 1
@@ -210,6 +236,18 @@ def _host() -> Column:
     return F.xxhash64(F.coalesce(F.lower(name), F.lit("")))
 
 
+def _quorums(outlines: DataFrame, min_share: float) -> DataFrame:
+    return stored(outlines.groupBy("host").agg((F.count("*") * min_share).alias("quorum")))
+
+
+def _layout(page: Page) -> int:
+    return hash(tuple(sorted(page.outer)))
+
+
+def _layouts(htmls: pa.Array) -> pa.Array:
+    return pa.array([_layout(Page(html.as_py())) for html in htmls], pa.int64())
+
+
 def _templates(batch: pa.RecordBatch) -> Iterator[tuple[int, Template]]:
     """Each row's host and template, which is unpacked once for all the host's rows in the batch."""
     described = batch.select([name for name in ("classes", "slots") if name in batch.schema.names])
@@ -235,6 +273,7 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (
             host,
             hash(tuple(page.tokens[block.at] for block in blocks if block.prose)),
+            _layout(page),
             *(page.tokens, list(counts), list(counts.values())),
             *([b.element.role for b in blocks], [len(b.text) for b in blocks]),
             [block.prose for block in blocks],
@@ -242,7 +281,7 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in sliced(batches, "html"):
         rows = map(outline, batch["host"].to_pylist(), map(Page, batch["html"].to_pylist()))
-        yield _batch(list(rows), ["host", "page"], OUTLINE)
+        yield _batch(list(rows), ["host", "page", "layout"], OUTLINE)
 
 
 def _validity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
