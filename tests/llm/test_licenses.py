@@ -1,10 +1,15 @@
 import textwrap
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows
 from travel_mart.llm.license_texts import WORDINGS, known_licenses, read_licenses
 from travel_mart.llm.licenses import scan_licenses
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def commented(text, width):
     paragraphs = text.replace("\n1.", "\n\n-").replace("\n2.", "\n\n(b)").split("\n\n")
@@ -33,6 +38,18 @@ def test_only_insignificant_differences_keep_a_match(spark):
         assert (row.license, row.licenses) == cases.get(dict(rows)[row.doc_id], (None, []))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_entire_long_licenses_are_known(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    texts = {name: (SYSTEM_LICENSES / file).read_text() for name, file in files.items()}
+    terms = "".join(texts["Apache-2.0"].partition("END OF TERMS AND CONDITIONS")[:2])
+    # The added clause is made up for the test.
+    cases = [*texts.items(), ("Apache-2.0", terms.upper()), (None, f"{terms} Not on Sundays.")]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    found = sorted(scan_licenses(docs, known_licenses(spark)).collect())
+    assert [row.license for row in found] == [name for name, _ in cases]
+
+
 def test_a_catalogue_may_be_a_folder_and_too_large_to_broadcast(spark, large_table_plans, tmp_path):
     for number, text in enumerate(["...", "use it\nand SMILE!", "Use it & smile"]):
         (tmp_path / f"L{number}.txt").write_text(text)

@@ -1,4 +1,4 @@
-"""The licences known without further setup: short public licences and common one-line notices."""
+"""The licences known without further setup: public licences and common one-line notices."""
 
 import json
 from itertools import product
@@ -68,6 +68,40 @@ https://mozilla.org/MPL/2.0/.""",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The canonical digests of long licences as published, and without the appendix after their terms.
+DIGESTS = {
+    "Apache-2.0": (
+        "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+        "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe",
+    ),
+    "CC0-1.0": ("908f7e4cf2d7bd3b70c816f652cefc83b24cc66abf27bceef5b28d9cdd4a148e",),
+    "GFDL-1.2": ("450e2698788e3550bf5ab60a4f03c29aa9e03b79b536585688be1cdc0e2fbc68",),
+    "GFDL-1.3": ("173cd8bcb31e4bd2e23f1b47a5c832d0c3ab401f661aa6ad11b7834b38fc20b8",),
+    "GPL-1.0": (
+        "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b",
+        "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4",
+    ),
+    "GPL-2.0": (
+        "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b",
+        "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39",
+    ),
+    "GPL-3.0": (
+        "819b06c3996f37850917e7a4bd9811c4ff2e4e1b9fa0722a8cfb495eab6588cf",
+        "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1",
+    ),
+    "LGPL-2.0": (
+        "62c306bba7828a02209a0800a2da19ae063811f86f71a2638a0ef1d8b335004f",
+        "2894b2cb46a2c83844eec54a57337498c55bc0779fe2dbdd14bc94a567a3c32e",
+    ),
+    "LGPL-2.1": (
+        "b62d04c0ab535d82cb96aefa3f4237155d798a1f839aca5ae98ba49f03f3bc7b",
+        "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3",
+    ),
+    "LGPL-3.0": ("cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",),
+    "MPL-1.1": ("a1ea0c4b634aa7b4256d56525c941092a1facf7d3e96c4ecb68ba71bc6744f7d",),
+    "MPL-2.0": ("2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b",),
+}
+
 # How notices begin, and the names that they give each licence.
 NOTICE_SUBJECTS = ("", "This work is", "This file is", "This project is", "This software is")
 NOTICE_VERBS = ("licensed under", "released under", "distributed under", "available under")
@@ -98,7 +132,10 @@ CREATIVE_COMMONS_TERMS = {
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Rows of ``license`` and ``text``: each wording with and without a title, and each notice."""
+    """Rows of ``license`` and ``text``: each wording with and without a title, and each notice.
+
+    A long licence has its canonical ``digest`` in place of the text.
+    """
     rows = list(WORDINGS.items())
     openings = list(map(" ".join, product(NOTICE_SUBJECTS, NOTICE_VERBS, NOTICE_ARTICLES)))
     for identifier, names in _names().items():
@@ -107,14 +144,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         if identifier in WORDINGS:
             titles = map("".join, product(("", "The "), names))
             rows += [(identifier, f"{title}\n{WORDINGS[identifier]}") for title in titles]
+    rows += [(name, None, digest) for name, digests in DIGESTS.items() for digest in digests]
     # One literal keeps the table inside the JVM; a list of rows would start Python workers.
     listed = F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")
-    pairs = spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("pair"))
-    return pairs.select(F.col("pair")[0].alias("license"), F.col("pair")[1].alias("text"))
+    entries = spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("entry"))
+    return entries.select(*[F.get("entry", n) for n in range(3)]).toDF("license", "text", "digest")
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows from a folder with a file per licence, such as the texts of the SPDX list."""
+    """Names and texts from a folder with a file per licence, such as the texts of the SPDX list."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     files = spark.read.text(folder, wholetext=True)
     return files.select(name.alias("license"), F.col("value").alias("text"))

@@ -56,12 +56,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     - ``license``: what the entire text is, or null; of equal wordings, the first by name;
     - ``licenses``: the sorted names that the text, a paragraph or a line matches.
 
-    Known rows without a name or without words match nothing. Other columns are ignored.
+    A known row may give its ``digest`` in place of the text. Known rows without a name, or with
+    neither words nor digest, match nothing. Other columns are ignored.
     """
-    wordings = known.select("license", _one_line(canonical_lines(F.col("text"))).alias("text"))
+    stated = F.col("digest") if "digest" in known.columns else F.lit(None)
+    canonical = _one_line(canonical_lines(F.col("text"))).alias("text")
+    wordings = known.select("license", canonical, stated.alias("digest"))
     digests = (
-        wordings.where(F.col("text") != "")
-        .groupBy(F.sha2("text", 256).alias("part"))
+        wordings.where((F.col("text") != "") | F.col("digest").isNotNull())
+        .groupBy(F.coalesce("digest", F.sha2("text", 256)).alias("part"))
         .agg(F.min("license").alias("license"))
     )
 
