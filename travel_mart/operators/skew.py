@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of all rows.
 
-Every broadcast lies behind a check of its size, and every join has a way beyond that size. Two
+Every broadcast lies behind a check of its size, and every join has a way beyond that size. Three
 session settings draw the lines; they change the plan and never the result:
 
 ``spark.travel_mart.broadcastBytes``
@@ -8,12 +8,16 @@ session settings draw the lines; they change the plan and never the result:
     if the session has turned Spark's own broadcasts off.
 ``spark.travel_mart.hotKeyRows``
     The number of rows from which a key is hot. If unset, a key is hot when it alone would fill a
-    shuffle partition's even share of the rows.
+    shuffle partition's even share of the rows, or a task.
+``spark.travel_mart.taskRows``
+    About how many rows of a large table one task sorts or groups. Spark sizes tasks by compressed
+    bytes, and narrow rows take many times those in memory.
 """
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +25,7 @@ from pyspark.sql import types as T
 
 BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES = "spark.travel_mart.broadcastBytes", 64 * 1024 * 1024
 HOT_KEY_ROWS, MIN_HOT_KEY_ROWS = "spark.travel_mart.hotKeyRows", 50_000
+TASK_ROWS, DEFAULT_TASK_ROWS = "spark.travel_mart.taskRows", 500_000
 
 MAX_HOT_KEYS = 10_000
 SALTS_PER_HOT_KEY = 1_024
@@ -30,6 +35,8 @@ ROW_OVERHEAD_BYTES, FIELD_BYTES = 24, 8
 HOPELESS_FILE_FACTOR = 32
 # Well under the size up to which Spark broadcasts a table without being asked.
 TINY_TABLE_BYTES = 2 * 1024 * 1024
+# A table up to this size is taken to fit one task, which saves counting its rows.
+ONE_TASK_BYTES = 4 * 1024 * 1024
 # A Parquet table with less than this per core is unlikely to have a row group for every core.
 SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
 
@@ -77,6 +84,15 @@ class HotKeys:
         hashes = ", ".join(self._hashes[self.keys.index(list(key))])
         return F.expr(f"xxhash64({', '.join(key)}) IN ({hashes})") if hashes else None
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """How many tasks should share the table's rows; None if one task could hold them all."""
+        spark = self.rows.sparkSession
+        if not spark.conf.get(TASK_ROWS, None) and stored_bytes(self.rows) <= ONE_TASK_BYTES:
+            return None
+        needed = ceil(self.rows.count() / _task_rows(spark))
+        return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
     @cached_property
     def _hashes(self) -> list[list[str]]:
         settings, found = self.rows.sparkSession.conf, [[] for _ in self.keys]
@@ -92,8 +108,9 @@ class HotKeys:
 
         sampled = largest[0]["count"] / len(found) if largest else 0
         even_share = sampled / int(settings.get("spark.sql.shuffle.partitions"))
+        full_task = _task_rows(self.rows.sparkSession) * fraction
         for position, value, count in largest:
-            if value is not None and (fixed or count >= even_share):
+            if value is not None and (fixed or count >= min(even_share, full_task)):
                 found[position].append(f"{value}L")
         return [hashes[:MAX_HOT_KEYS] for hashes in found]
 
@@ -103,6 +120,41 @@ def hot_key_test(rows: DataFrame | HotKeys, keys: Sequence[str]) -> Column | Non
     return (rows if isinstance(rows, HotKeys) else HotKeys(rows, keys)).test(keys)
 
 
+def task_count(rows: DataFrame | HotKeys) -> int | None:
+    """:attr:`HotKeys.tasks` for a table, or for one that is being probed."""
+    return (rows if isinstance(rows, HotKeys) else HotKeys(rows)).tasks
+
+
+def deal(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | HotKeys) -> DataFrame:
+    """Share the rows out to tasks of bounded size, ahead of an aggregate on these keys.
+
+    Tasks are counted, and hot keys looked for, in ``sized_by``, the table that the rows come from.
+    The aggregate needs no shuffle of its own, unless a key is hot: its rows are spread out, and
+    the aggregate then brings their partial results together.
+    """
+    tasks = task_count(sized_by)
+    if tasks is None:
+        return rows
+    is_hot = hot_key_test(sized_by, keys)
+    if is_hot is None:
+        return rows.repartition(tasks, *keys)
+    # The partition that a row comes from also parts exact copies, and is the same after a retry.
+    salt = F.when(is_hot, F.hash(F.spark_partition_id(), *rows.columns))
+    return rows.withColumn("_salt", salt).repartition(tasks, *keys, "_salt").drop("_salt")
+
+
+def join_dealt(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, sized_by: DataFrame | HotKeys
+) -> DataFrame:
+    """Join on keys that are not hot, in tasks of bounded size if ``sized_by`` is a large table."""
+    tasks = task_count(sized_by)
+    if tasks is None:
+        return rows.join(lookup, keys, how)
+    # Spark underrates a few columns of a wide table, and would broadcast them on that estimate.
+    shuffled = lookup.repartition(tasks, *keys).hint("merge")
+    return rows.repartition(tasks, *keys).join(shuffled, keys, how)
+
+
 def join_unique(
     rows: DataFrame,
     lookup: DataFrame,
@@ -137,11 +189,11 @@ def join_salted(
     """
     is_hot = hot_key_test(sized_by, [key])
     if is_hot is None:
-        return rows.join(lookup, key, how)
+        return join_dealt(rows, lookup, [key], how, sized_by)
     salts = F.when(is_hot, SALTS_PER_HOT_KEY).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+    return join_dealt(dealt, copies, [key, "_salt"], how, sized_by).drop("_salt")
 
 
 def join_lookup(
@@ -190,6 +242,10 @@ def _is_tiny(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= min(_broadcast_limit(rows.sparkSession), TINY_TABLE_BYTES)
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0

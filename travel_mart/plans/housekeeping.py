@@ -10,11 +10,12 @@ from pyspark.sql import types as T
 
 from travel_mart import schemas
 from travel_mart.functions.times import moment
-from travel_mart.operators.skew import join_lookup
+from travel_mart.operators.skew import HotKeys, deal, join_lookup
 from travel_mart.plans.history import latest_statuses
 from travel_mart.plans.loads import pending_batches
 from travel_mart.scratch import materialize, materialize_counting
-from travel_mart.warehouse import Place, Warehouse
+from travel_mart.session import preferring
+from travel_mart.warehouse import PAIR, Place, Warehouse
 
 PROFILED_TABLES = ("airports", "flights", "passengers", "flight_bookings")
 # The values of all columns are counted in one table, which has a field for each kind of value.
@@ -23,6 +24,8 @@ VALUE = schemas.struct(
 )
 # The tables that name passengers, in the order of erasure, each with its staged table.
 PERSONAL_TABLES = {"passengers": "staged_passengers", "flight_bookings": "staged_bookings"}
+# Frees a step's shuffle files as soon as its rows are written.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 log = logging.getLogger(__name__)
 
@@ -72,13 +75,16 @@ def archive_flown_history(spark: SparkSession, location: Place, before: date | s
 
     flown = warehouse.read("flights").where(F.col("departure_ts") < moment(before))
     closed = flown.select("flight_id", F.lit(True).alias("is_closed"))
-    rows = join_lookup(history.read(), closed, "flight_id", "left", sized_by=history.read())
-    on_closed = rows.where("is_closed").select(*columns)
-    on_open = rows.where("is_closed IS NULL").select(*columns)
-    latest = materialize(latest_statuses(on_closed))
-    archive.append(on_closed.exceptAll(latest))
-    if archive.number != settled:
-        history.replace(on_open.union(latest), {"archive_version": archive.number})
+    statuses = history.read().select(*columns)
+    hot_keys = HotKeys(statuses, ["flight_id"], PAIR)
+    with preferring(spark, FREE_SHUFFLE_FILES):
+        rows = materialize(join_lookup(statuses, closed, "flight_id", "left", sized_by=hot_keys))
+        on_closed = deal(rows.where("is_closed").select(*columns), PAIR, sized_by=hot_keys)
+        on_open = rows.where("is_closed IS NULL").select(*columns)
+        latest = materialize(latest_statuses(on_closed))
+        archive.append(on_closed.exceptAll(deal(latest, PAIR, sized_by=hot_keys)))
+        if archive.number != settled:
+            history.replace(on_open.union(latest), {"archive_version": archive.number})
 
     places = {"history": history.read(), "archive": archive.read()}
     labelled = [rows.select(F.lit(n).alias("stored_in"), *columns) for n, rows in places.items()]
