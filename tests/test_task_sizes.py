@@ -7,7 +7,8 @@ from tests.builders import at, booking, flight, passenger, write_export
 from tests.support import assert_matches_sql, rows_of
 from travel_mart import Warehouse
 from travel_mart.operators import skew
-from travel_mart.plans import housekeeping, housekeeping_sql
+from travel_mart.plans import housekeeping, housekeeping_sql, journeys, journeys_sql
+from travel_mart.plans.trips import trips
 
 TASK_ROWS = 200
 JOIN_SETTINGS = {
@@ -77,3 +78,12 @@ def test_dealing_spreads_even_exact_copies_of_a_row(session):
 def test_a_key_that_overfills_a_task_is_hot_however_few_the_shuffle_partitions(session):
     rows = session.range(1_000_000).selectExpr("if(id < 100000, -1, id) AS key")
     assert rows_of(rows.where(skew.hot_key_test(rows, ["key"])).distinct()) == [(-1,)]
+
+
+def test_the_legs_behind_double_bookings_are_found_in_small_tasks(session, export):
+    warehouse = Warehouse.at(session, export)
+    legs = trips(warehouse.read("flight_bookings"), warehouse.read("flights"))
+
+    assert largest(legs) <= TASK_ROWS
+    clashes = journeys.double_bookings(session, export)
+    assert assert_matches_sql(clashes, journeys_sql.OVERLAPPING_LEGS, export) > 600

@@ -161,22 +161,30 @@ def join_unique(
     key: str,
     then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
     hot_keys: HotKeys | None = None,
+    grouped_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner join to a ``lookup`` that has one row per key, followed by ``then``.
 
     A small lookup is broadcast. Otherwise only its rows for hot keys are, :data:`MAX_HOT_KEYS` at
     most, so that the rows of those keys stay spread out, and the rest is shuffled by key. ``then``
-    must treat each key on its own; an aggregate there reuses that shuffle.
+    must treat each key on its own; an aggregate there reuses that shuffle. Name its keys in
+    ``grouped_by``, so that the rows which the join did not shuffle are dealt out by them.
     """
+    sized_by = hot_keys or rows
+
+    def after_broadcast(joined: DataFrame) -> DataFrame:
+        return then(deal(joined, grouped_by, sized_by) if grouped_by else joined)
+
     small = small_side(lookup)
     if small is not None:
-        return then(rows.join(small, key))
-    is_hot = hot_key_test(hot_keys or rows, [key])
+        return after_broadcast(rows.join(small, key))
+    is_hot = hot_key_test(sized_by, [key])
+    calm_rows = rows if is_hot is None else rows.where(~is_hot)
+    calm = then(join_dealt(calm_rows, lookup, [key], "inner", sized_by))
     if is_hot is None:
-        return then(rows.join(lookup, key))
-    calm = rows.where(~is_hot).join(lookup, key)
+        return calm
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)
-    return then(calm).unionByName(then(hot))
+    return calm.unionByName(after_broadcast(hot))
 
 
 def join_salted(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from travel_mart.functions.statuses import ADULT, CHILD, CONFIRMED, ends_in
 from travel_mart.functions.times import moment
 from travel_mart.operators.skew import HotKeys, join_unique, small_side
+from travel_mart.warehouse import PAIR
 
 PASSENGER_DETAILS = ("uci", "passenger_type", "age")
 
@@ -73,8 +74,8 @@ class Period:
 
 
 def hot_keys_of(statuses: DataFrame) -> HotKeys:
-    """One probe for a job that joins the statuses to both their flights and their passengers."""
-    return HotKeys(statuses, ["flight_id"], ["uci"])
+    """One probe for a job that joins or groups the statuses by flight, passenger and booking."""
+    return HotKeys(statuses, ["flight_id"], ["uci"], PAIR)
 
 
 def per_booking(
@@ -83,7 +84,8 @@ def per_booking(
     """Aggregate the status rows of each booking on the given flights, in one shuffle.
 
     The result has ``uci``, every column of ``flights`` and the aggregates, so cut ``flights`` down
-    to ``flight_id`` and the columns in use.
+    to ``flight_id`` and the columns in use. A longer history gets more tasks, not larger ones; a
+    booking that is hot then costs a second shuffle.
     """
     outcomes = [value.alias(name) for name, value in aggregates.items()]
     return join_unique(
@@ -91,7 +93,8 @@ def per_booking(
         flights,
         "flight_id",
         then=lambda rows: rows.groupBy("uci", *flights.columns).agg(*outcomes),
-        hot_keys=hot_keys,
+        hot_keys=hot_keys or hot_keys_of(history),
+        grouped_by=PAIR,
     )
 
 
