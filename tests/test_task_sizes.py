@@ -87,3 +87,11 @@ def test_the_legs_behind_double_bookings_are_found_in_small_tasks(session, expor
     assert largest(legs) <= TASK_ROWS
     clashes = journeys.double_bookings(session, export)
     assert assert_matches_sql(clashes, journeys_sql.OVERLAPPING_LEGS, export) > 600
+
+
+@pytest.mark.parametrize("session", ["skewed"], indirect=True)
+def test_journeys_of_ordinary_and_of_hot_passengers_are_chained_in_small_tasks(session, export):
+    chained = journeys.passenger_journeys(session, export)
+
+    assert assert_matches_sql(chained, journeys_sql.PASSENGER_JOURNEYS, export) == 1800
+    assert largest(chained) <= 2 * TASK_ROWS

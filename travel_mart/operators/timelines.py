@@ -2,7 +2,7 @@
 
 A window sends all rows of a key to one task. That is the cheapest plan for ordinary keys, so they
 get it. The rows of hot keys are cut into ranges instead, each range gets its own window, and the
-ends of the ranges are stitched together.
+ends of the ranges are stitched together. Either way a large table gets more tasks, not larger ones.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +11,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from travel_mart.operators.skew import hot_key_test
+from travel_mart.operators.skew import hot_key_test, task_count
 from travel_mart.scratch import materialize
 
 Neighbours = Callable[..., DataFrame]
 
+# Ranges reach their tasks by hash, which evens out only if there are several for each task.
+RANGES_PER_TASK = 4
+
 
 def along_timelines(
     rows: DataFrame,
@@ -33,12 +36,15 @@ def along_timelines(
 
     ``rows`` is read more than once, so it should be a scan of a stored table.
     """
-    is_hot = hot_key_test(rows, keys)
+    is_hot, tasks = hot_key_test(rows, keys), task_count(rows)
     calm_rows = rows if is_hot is None else rows.where(~is_hot)
-    calm = analyse(calm_rows.repartition(*keys), partial(_in_one_window, keys=keys, order=order))
+    dealt = calm_rows.repartition(tasks, *keys) if tasks else calm_rows.repartition(*keys)
+    calm = analyse(dealt, partial(_in_one_window, keys=keys, order=order))
     if is_hot is None:
         return calm
-    return calm.unionByName(analyse(rows.where(is_hot), partial(_stitched, keys=keys, order=order)))
+    hot_rows = rows.where(is_hot)
+    stitched = partial(_stitched, keys=keys, order=order, tasks=tasks and task_count(hot_rows))
+    return calm.unionByName(analyse(hot_rows, stitched))
 
 
 def periods(rows: DataFrame, neighbours: Neighbours, time: str, values: Sequence[str]) -> DataFrame:
@@ -66,11 +72,18 @@ def _in_one_window(
 
 
 def _stitched(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], peak: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    tasks: int | None,
+    peak: str | None = None,
 ) -> DataFrame:
+    cut = rows.repartitionByRange(*([tasks * RANGES_PER_TASK] if tasks else []), *keys, *order)
     # Writing the ranges out fixes them, so both passes below see the same ones after a retry.
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranges, range_keys = materialize(ranges), [*keys, "_range"]
+    ranges = materialize(cut.withColumn("_range", F.spark_partition_id()))
+    range_keys = [*keys, "_range"]
+    if tasks:
+        ranges = ranges.repartition(tasks, *range_keys)
     row = _as_struct(rows, keys, order)
 
     ends = ranges.groupBy(*range_keys).agg(
