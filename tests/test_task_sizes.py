@@ -7,8 +7,15 @@ from tests.builders import at, booking, flight, passenger, write_export
 from tests.support import assert_matches_sql, rows_of
 from travel_mart import Warehouse
 from travel_mart.operators import skew
-from travel_mart.plans import housekeeping, housekeeping_sql, journeys, journeys_sql
-from travel_mart.plans.trips import trips
+from travel_mart.plans import (
+    housekeeping,
+    housekeeping_sql,
+    journeys,
+    journeys_sql,
+    reports,
+    reports_sql,
+)
+from travel_mart.plans.trips import travellers, trips
 
 TASK_ROWS = 200
 JOIN_SETTINGS = {
@@ -95,3 +102,16 @@ def test_journeys_of_ordinary_and_of_hot_passengers_are_chained_in_small_tasks(s
 
     assert assert_matches_sql(chained, journeys_sql.PASSENGER_JOURNEYS, export) == 1800
     assert largest(chained) <= 2 * TASK_ROWS
+
+
+def test_the_travellers_of_all_markets_are_counted_in_small_tasks(session, export, monkeypatch):
+    joined = []
+
+    def watched(*arguments, **named):
+        joined.append(travellers(*arguments, **named))
+        return joined[-1]
+
+    monkeypatch.setattr(reports, "travellers", watched)
+    assert_matches_sql(reports.report_all_markets(session, export), reports_sql.ALL_MARKETS, export)
+    (people,) = joined
+    assert largest(people) <= TASK_ROWS

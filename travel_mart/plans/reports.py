@@ -193,15 +193,16 @@ def report_as_of(
     Unlike the other reports, this one does not change when a booking is cancelled afterwards.
     """
     warehouse, period = Warehouse.at(spark, location), Period.of(start, end, whole_end_day=True)
+    history = period.from_start(warehouse.read("flight_bookings"))
     bookings = per_booking(
-        period.from_start(warehouse.read("flight_bookings")),
+        history,
         market.select(warehouse.read("flights")).select("flight_id", COUNTRY),
         confirmed_then=ends_in(CONFIRMED, among=period.holds()),
         confirmed_now=ends_in(CONFIRMED),
     )
     rows = bookings.where("confirmed_then")
     return (
-        with_passengers(rows, warehouse.read("passengers"), [COUNTRY, "confirmed_now"])
+        with_passengers(rows, warehouse.read("passengers"), [COUNTRY, "confirmed_now"], history)
         .groupBy(COUNTRY)
         .agg(
             F.sum("trips").alias("number_of_passengers"),
@@ -241,8 +242,10 @@ def report_all_markets(spark: SparkSession, location: Place) -> DataFrame:
     warehouse = Warehouse.at(spark, location)
     groups = ["origin_country", "operating_airline", COUNTRY]
     flights = warehouse.read("flights").select("flight_id", *groups)
-    rows = trips(warehouse.read("flight_bookings"), flights)
-    people = travellers(rows, warehouse.read("passengers"), groups)
+    history = warehouse.read("flight_bookings")
+    hot_keys = hot_keys_of(history)
+    rows = trips(history, flights, hot_keys=hot_keys)
+    people = travellers(rows, warehouse.read("passengers"), groups, sized_by=hot_keys)
 
     # Marking each passenger's first row per subtotal makes travellers a sum, which spares the
     # rollup a copy of every row per level. A passenger has one row per market here at most.
@@ -295,8 +298,9 @@ def country_age_profile(spark: SparkSession, location: Place, market: Market = H
     Missing ages and those outside 0 to 119 form the null band.
     """
     warehouse, age = Warehouse.at(spark, location), F.col("age")
+    history, passengers = warehouse.read("flight_bookings"), warehouse.read("passengers")
     bands = (
-        travellers(_country_trips(warehouse, market), warehouse.read("passengers"), [COUNTRY])
+        travellers(_country_trips(warehouse, market), passengers, [COUNTRY], sized_by=history)
         .groupBy(COUNTRY, F.when(age.between(0, 119), age - age % 10).alias("age_from"))
         .agg(F.sum("trips").alias("trips"), F.count("*").alias("travellers"))
     )

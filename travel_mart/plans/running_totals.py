@@ -44,7 +44,7 @@ def _count(
     flights: DataFrame, passengers: DataFrame, statuses: DataFrame, market: Market, sign: int = 1
 ) -> DataFrame:
     rows = trips(statuses, calendar_flights(flights, market))
-    people = with_passengers(rows, passengers, CALENDAR_GROUPS)
+    people = with_passengers(rows, passengers, CALENDAR_GROUPS, sized_by=statuses)
     signed = people.withColumn("trips", sign * F.col("trips"))
     return signed.groupBy(*CALENDAR_GROUPS).agg(*demography_sums())
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from travel_mart.functions.statuses import ADULT, CHILD, CONFIRMED, ends_in
 from travel_mart.functions.times import moment
-from travel_mart.operators.skew import HotKeys, join_unique, small_side
+from travel_mart.operators.skew import HotKeys, join_dealt, join_unique, small_side
 from travel_mart.warehouse import PAIR
 
 PASSENGER_DETAILS = ("uci", "passenger_type", "age")
@@ -116,17 +116,27 @@ def trips(
     return confirmed.where(period.holds()) if period else confirmed
 
 
-def travellers(trip_rows: DataFrame, passengers: DataFrame, groups: Sequence[str]) -> DataFrame:
+def travellers(
+    trip_rows: DataFrame,
+    passengers: DataFrame,
+    groups: Sequence[str],
+    sized_by: DataFrame | HotKeys | None = None,
+) -> DataFrame:
     """One row per stored passenger and group, with their type, age and number of ``trips``.
 
-    Counting comes first, so a uci with very many trips enters the join as a few rows.
+    Counting comes first, so a uci with very many trips enters the join as a few rows. The join's
+    tasks are ``sized_by`` the history that the trips come from, or else by the passengers.
     """
     counts = trip_rows.groupBy("uci", *groups).agg(F.count("*").alias("trips"))
-    return counts.join(passengers.select(*PASSENGER_DETAILS), "uci")
+    details = passengers.select(*PASSENGER_DETAILS)
+    return join_dealt(counts, details, ["uci"], "inner", sized_by or passengers)
 
 
 def with_passengers(
-    trip_rows: DataFrame, passengers: DataFrame, groups: Sequence[str]
+    trip_rows: DataFrame,
+    passengers: DataFrame,
+    groups: Sequence[str],
+    sized_by: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Like :func:`travellers`, for sums: a passenger may have several rows in a group.
 
@@ -134,7 +144,7 @@ def with_passengers(
     """
     details = small_side(passengers.select(*PASSENGER_DETAILS))
     if details is None:
-        return travellers(trip_rows, passengers, groups)
+        return travellers(trip_rows, passengers, groups, sized_by)
     return trip_rows.select("uci", *groups, F.lit(1).alias("trips")).join(details, "uci")
 
 
